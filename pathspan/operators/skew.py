@@ -16,6 +16,9 @@ DEFAULT_HOT_KEY_ROWS = 3000
 # processed whole like every ordinary key.
 MAX_HOT_KEYS = 1000
 
+# The most rows of keys that are sent to every executor instead of being shuffled.
+MAX_BROADCAST_KEYS = 500_000
+
 _SLICE = "_slice"
 
 

@@ -13,10 +13,11 @@ from pathspan.functions.text import is_blank
 from pathspan.operators.groups import with_group_totals
 from pathspan.operators.intervals import explode_days, with_range
 from pathspan.operators.ordered import with_earlier
-from pathspan.operators.skew import find_hot_keys
+from pathspan.operators.skew import MAX_BROADCAST_KEYS, find_hot_keys, null_safe_join
 from pathspan.plans.attribution.credit import drop_unset_transactions
 from pathspan.sources.pages import FETCH, VIEW_DAY, parse_pages
 from pathspan.sources.sites import listed_sites, parse_site_lines
+from pathspan.workspace import checkpoint
 
 
 def judge_site_lines(lines: DataFrame) -> DataFrame:
@@ -142,8 +143,12 @@ def duplicate_transactions(paths: DataFrame) -> DataFrame:
         F.min_by("row_ord", "ga_date").alias("first_row_ord"),
         recounted.cast("decimal(22,2)").alias("recounted_value"),
     )
-    variants = identified.groupBy(*key).agg(F.count_distinct(F.struct(*NODE_LISTS)).alias("n_paths"))
-    repeated = totals.filter(F.col("n_rows") > 1).join(variants, key)
-    return repeated.select(
+    repeated = checkpoint(totals.filter(F.col("n_rows") > 1))
+    # Few transactions repeat, so if their keys can be broadcast, most lists are never shuffled.
+    keys = repeated.select(*key)
+    keys = F.broadcast(keys) if repeated.count() <= MAX_BROADCAST_KEYS else keys
+    versions = null_safe_join(identified, keys, key, "left_semi").groupBy(*key)
+    variants = versions.agg(F.count_distinct(F.struct(*NODE_LISTS)).alias("n_paths"))
+    return repeated.join(variants, key).select(
         *key, "n_rows", "n_days", "n_paths", "first_date", "first_row_ord", "recounted_value"
     )

@@ -50,18 +50,38 @@ def first_paths(paths: DataFrame, key: Sequence[str] = PATH_KEY) -> DataFrame:
 
 
 def with_touches(paths: DataFrame, keep_direct: bool = False) -> DataFrame:
-    """Replace the three node lists by an array of ``touches``. Paths without any drop out."""
-    aligned = paths.filter(touch_count(*NODE_LISTS) > 0)
-    aligned = aligned.withColumn("touches", zip_touches(*NODE_LISTS)).drop(*NODE_LISTS)
+    """Replace the three node lists by an array of ``touches``."""
+    aligned = paths.withColumn("touches", zip_touches(*NODE_LISTS)).drop(*NODE_LISTS)
     if keep_direct:
         return aligned
     return aligned.withColumn("touches", drop_direct_touches(F.col("touches")))
 
 
+def _has_touches() -> Column:
+    return touch_count(*NODE_LISTS) > 0
+
+
+def _value() -> Column:
+    return F.coalesce("conversion_value", F.lit(0).cast(MONEY))
+
+
 def kept_paths(paths: DataFrame, keep_direct: bool = False) -> DataFrame:
-    """The paths that attribution counts, with their ``touches`` and their ``value`` (null: 0)."""
-    value = F.coalesce("conversion_value", F.lit(0).cast(MONEY))
-    return with_touches(first_paths(paths), keep_direct).withColumn("value", value)
+    """The paths that attribution counts, with their ``touches`` and their ``value`` (null: 0).
+
+    A transaction whose first path has no touches earns nothing; no later path takes its place.
+    """
+    counted = first_paths(paths).filter(_has_touches())
+    return with_touches(counted, keep_direct).withColumn("value", _value())
+
+
+def kept_path_facts(paths: DataFrame, *facts: Column | str, keep_direct: bool = False) -> DataFrame:
+    """The keys and ``row_ord`` of ``kept_paths``, with ``facts`` about their touches and value.
+
+    The facts are worked out before the shuffle, so that it does not carry the node lists.
+    """
+    valued = paths.withColumns({"value": _value(), "has_touches": _has_touches()})
+    narrow = with_touches(valued, keep_direct).select(*PATH_KEY, "row_ord", "has_touches", *facts)
+    return first_paths(narrow).filter("has_touches").drop("has_touches")
 
 
 def explode_touches(paths: DataFrame) -> DataFrame:
@@ -114,7 +134,8 @@ def position_credit(
     """
     paths = paths.select(*key, "row_ord", *NODE_LISTS)
     if not string_paths:
-        return channel_credit(with_touches(first_paths(paths, key)), key, weights)
+        counted = first_paths(paths, key).filter(_has_touches())
+        return channel_credit(with_touches(counted), key, weights)
 
     lists = {name: path_from_string(_blank_lone_slash(path_to_string(name))) for name in NODE_LISTS}
     restrung = paths.withColumn("transaction_id", _blank_lone_slash(F.col("transaction_id")))

@@ -94,13 +94,15 @@ def load_attribution(
     ``backfill_attribution`` is the job to rerun freely.
     """
     default_day = yesterday(as_of or datetime.now())
-    in_range = F.col("ga_date").between(start or default_day, end or default_day)
+    start, end = start or default_day, end or default_day
+    in_range = F.col("ga_date").between(start, end)
     lines = read_site_list(spark, site_file)
     reject_site_lines(lines, folder)
     table = attribution_table(spark, folder)
     with cached(parse_pages(read_report_pages(spark, pages_path).filter(in_range))) as parsed:
         quarantine_pages(parsed, folder)
-        table.append(attribute_conversions(parsed, listed_sites(lines), weights, string_paths))
+        rows = attribute_conversions(parsed, listed_sites(lines), weights, string_paths)
+        table.append(rows, clustered=start == end)
     return table.read()
 
 

@@ -17,7 +17,7 @@ from pathspan.plans.attribution.flatten import refresh_path_rows
 from pathspan.plans.defaults import AS_OF, FIRST_REPORT_DAY, LAST_REPORT_DAY
 from pathspan.sources.inputs import input_path, read_input
 from pathspan.sources.jdbc import Database, embedded_database
-from pathspan.sources.pages import VIEW_DAY
+from pathspan.sources.pages import VIEW_DAY, read_report_pages
 from pathspan.workspace import cached, checkpoint, new_run_folder
 
 _SECOND_DELIVERY_FROM = date(2025, 1, 1)
@@ -27,6 +27,10 @@ def _load_inputs(data_dir: str) -> tuple[str, str]:
     return input_path(data_dir, "site_list"), input_path(data_dir, "report_pages")
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_report_pages(spark, input_path(data_dir, "report_pages"))
+
+
 def _new_load(spark: SparkSession, data_dir: str) -> partial:
     folder = new_run_folder(spark, "attribution")
     return partial(load.load_attribution, spark, *_load_inputs(data_dir), folder)
@@ -67,7 +71,7 @@ def attribution_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame
 
 def attribution_refetch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each view-day's first fetch, merge in its last, and list what that did to each share."""
-    pages = read_input(spark, data_dir, "report_pages")
+    pages = _pages(spark, data_dir)
     folder = new_run_folder(spark, "refetch")
     earliest = pages.groupBy(*VIEW_DAY).agg(F.min("fetched_at").alias("fetched_at"))
     before = refetch.merge_fetches(refetch.pages_of(pages, earliest), folder)
@@ -96,7 +100,7 @@ def attribution_database_append(
 
 def report_pages_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows of all saved pages as one ordered table of path strings."""
-    pages = read_input(spark, data_dir, "report_pages")
+    pages = _pages(spark, data_dir)
     return refresh_path_rows(pages, new_run_folder(spark, "flatten"))
 
 
@@ -125,13 +129,13 @@ def site_list_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which days of which listed sites are missing or damaged and need fetching again."""
     lines = read_input(spark, data_dir, "site_list")
-    pages = read_input(spark, data_dir, "report_pages")
+    pages = _pages(spark, data_dir)
     return audits.site_day_coverage(lines, pages, FIRST_REPORT_DAY, LAST_REPORT_DAY)
 
 
 def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fetch's pages form a whole chain with the announced number of rows."""
-    return audits.page_chain_audit(read_input(spark, data_dir, "report_pages"))
+    return audits.page_chain_audit(_pages(spark, data_dir))
 
 
 def path_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,15 +25,12 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return last_per_key(changes, RECORD, F.struct("changed_at", "change_id"))
 
 
-def _unchanged(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    # No change has a null number, so rows with one are always kept.
-    return null_safe_join(rows, changes.select(*RECORD).distinct(), RECORD, "left_anti")
-
-
 def corrected_stays(stays: DataFrame, changes: DataFrame) -> DataFrame:
     """``stays`` with all ``changes`` applied."""
     replacements = latest_changes(changes).filter(~is_deletion()).select(*STAYS.names)
-    return _unchanged(stays, changes).unionByName(replacements)
+    # No change has a null number, so rows with one are always kept.
+    unchanged = null_safe_join(stays, changes.select(*RECORD).distinct(), RECORD, "left_anti")
+    return unchanged.unionByName(replacements)
 
 
 class StoredStays:
@@ -53,11 +50,10 @@ class StoredStays:
 
     def apply(self, changes: DataFrame) -> None:
         """Merge one batch of changes, rewriting only the buckets that it touches."""
-        touched = self._table.partitions_of(changes)
-        stored, is_original = self._table.read(touched), F.col("change_id").isNull()
-        winners = latest_changes(stored.filter(~is_original).unionByName(changes))
-        merged = _unchanged(stored.filter(is_original), changes).unionByName(winners)
-        self._table.replace_partitions(merged, touched)
+        records = changes.select(*RECORD).distinct()
+        applied = self._table.read(self._table.partitions_of(changes)).dropna(subset="change_id")
+        rivals = applied.join(records, list(RECORD), "left_semi")
+        self._table.replace_keys(latest_changes(rivals.unionByName(changes)), records)
 
     def read(self) -> DataFrame:
         """The corrected extract."""

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathspan.functions.dates import Period
@@ -21,10 +21,10 @@ def hold_day_reasons(stays: DataFrame, segments: DataFrame, as_of: datetime) ->
     ranges = distinct_stay_ranges(stays, as_of)
     pieces = cut_at_gaps(ranges, segments, as_of, hot_bookings(stays, segments))
     remaining, in_custody = Period.of_row(), F.col("covering") == 0
-    allowed = (remaining & rules.recognizance_limit(strict=True)).when(in_custody)
-    pieces = pieces.withColumns(allowed.columns() | {"booked": remaining.days()})
+    inside = pieces.withColumns(remaining.when(in_custody).columns() | {"booked": remaining.days()})
+    pieces = rules.recognizance_filter(inside, strict=True)
 
-    def days_in(window: Period, applies):
+    def days_in(window: Period, applies: Column) -> Column:
         return F.when(applies, (remaining & window).days()).otherwise(0)
 
     sentenced = rules.has_disposition(rules.SENTENCED)

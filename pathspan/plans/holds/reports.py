@@ -22,7 +22,7 @@ from pathspan.operators.intervals import (
     month_masks,
 )
 from pathspan.operators.ordered import with_islands
-from pathspan.operators.skew import HotKeys
+from pathspan.operators.skew import HotKeys, task_count
 from pathspan.plans.holds.days import eligible_ranges, stay_ranges
 from pathspan.plans.holds.gaps import hot_bookings
 from pathspan.plans.holds.rules import SENTENCED, has_disposition
@@ -61,6 +61,20 @@ def _day_count(mask: Column | str = "day_mask") -> Column:
     return F.sum(F.bit_count(mask))
 
 
+def _court_inmates(held: DataFrame) -> DataFrame:
+    """The distinct ``hold_days`` of each court and inmate, and their distinct ``bookings``."""
+    pair = ["court", "inmate_number"]
+    by_month, by_booking = [*pair, "month_start"], [*pair, "booking_number"]
+    cells = month_masks(held).groupingSets([by_month, by_booking], *by_month, "booking_number")
+    inmates = cells.agg(F.bit_or("day_mask").alias("day_mask")).groupBy(*pair)
+    return inmates.agg(_month_days().alias("hold_days"), F.count("booking_number").alias("bookings"))
+
+
+def _month_days() -> Column:
+    """The days in those of several grouping sets that are by month."""
+    return _day_count(F.when(F.col("month_start").isNotNull(), F.col("day_mask")))
+
+
 def holds_by_court(held: DataFrame, courts: str, start: date, end: date) -> DataFrame:
     """Distinct inmates, bookings and inmate-days of each listed court, and of ``ALL`` together.
 
@@ -71,16 +85,20 @@ def holds_by_court(held: DataFrame, courts: str, start: date, end: date) -> Data
     chosen = clip_ranges(held.filter(is_listed("court_code", courts)), Period(*map(F.lit, (start, end))))
     lines = chosen.withColumn("court", F.explode(F.array_append(matching, ALL_COURTS)))
 
-    days = _inmate_months(month_masks(lines), ["court"]).groupBy("court")
-    people = lines.groupBy("court").agg(
-        F.count_distinct("inmate_number").alias("inmates"),
-        F.count_distinct("booking_number").alias("bookings"),
-    )
-    wanted = held.sparkSession.range(1).select(
-        F.explode(F.array_append(names, ALL_COURTS)).alias("court")
+    inmate, month, booking = "inmate_number", "month_start", "booking_number"
+    sets = [["court", inmate], ["court", inmate, month], ["court", booking]]
+    cells = month_masks(lines).groupingSets(sets, "court", inmate, month, booking)
+    counted = (
+        cells.agg(F.bit_or("day_mask").alias("day_mask"))
+        .groupBy("court")
+        .agg(
+            (F.count(inmate) - F.count(month)).alias("inmates"),
+            F.count(booking).alias("bookings"),
+            _month_days().alias("inmate_days"),
+        )
     )
-    counted = people.join(days.agg(_day_count().alias("inmate_days")), "court")
-    return wanted.join(counted, "court", "left").fillna(0)
+    every_line = F.explode(F.array_append(names, ALL_COURTS)).alias("court")
+    return held.sparkSession.range(1).select(every_line).join(counted, "court", "left").fillna(0)
 
 
 def answer_hold_requests(held: DataFrame, requests: DataFrame) -> DataFrame:
@@ -94,7 +112,7 @@ def answer_hold_requests(held: DataFrame, requests: DataFrame) -> DataFrame:
     wanted = in_month & Period(F.col("start_date"), F.col("end_date"))
     # Placing inmate-months before the requests multiply them lets the courts merge in place.
     matched = (
-        months.repartition("inmate_number", "month_start")
+        months.repartition(task_count(held.sparkSession), "inmate_number")
         .join(wishes, "court")
         .filter(wanted.has_days())
         .withColumn("day_mask", F.col("day_mask").bitwiseAND(wanted.day_mask()))
@@ -205,14 +223,10 @@ def hold_spells(held: DataFrame, hot: HotKeys) -> DataFrame:
 
 def top_inmates_by_court(held: DataFrame, count: int = 20) -> DataFrame:
     """The inmates with the most hold days of each court, and their running share of its total."""
-    pair = ["court", "inmate_number"]
-    days = _inmate_months(month_masks(held), ["court"]).groupBy(*pair)
-    days = checkpoint(days.agg(_day_count().alias("hold_days")))
-    totals = days.groupBy("court").agg(F.sum("hold_days").alias("court_days"))
-    top = top_per_key(days, ["court"], [F.desc("hold_days"), "inmate_number"], count, "place")
-    bookings = held.groupBy(*pair).agg(F.count_distinct("booking_number").alias("bookings"))
+    inmates = checkpoint(_court_inmates(held))
+    totals = inmates.groupBy("court").agg(F.sum("hold_days").alias("court_days"))
+    top = top_per_key(inmates, ["court"], [F.desc("hold_days"), "inmate_number"], count, "place")
     so_far = F.sum("hold_days").over(Window.partitionBy("court").orderBy("place"))
-    ranked = top.join(totals, "court").withColumn("cumulative_share", so_far / F.col("court_days"))
-    return ranked.join(bookings, pair).select(
-        "court", "place", "inmate_number", "hold_days", "bookings", "cumulative_share"
-    )
+    share = (so_far / F.col("court_days")).alias("cumulative_share")
+    ranked = top.join(totals, "court")
+    return ranked.select("court", "place", "inmate_number", "hold_days", "bookings", share)

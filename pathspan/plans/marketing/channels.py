@@ -14,6 +14,7 @@ from pathspan.plans.attribution.credit import (
     channel_credit,
     exact_credit,
     explode_touches,
+    kept_path_facts,
     kept_paths,
     position_counts,
 )
@@ -28,6 +29,12 @@ WEIGHT_SCENARIOS = (
 )
 
 
+def medium_paths(paths: DataFrame) -> DataFrame:
+    """The kept paths with their ``value``, and with nothing but the medium in their ``touches``."""
+    mediums = F.arrays_zip(F.col("touches.medium").alias("medium"))
+    return kept_path_facts(paths, "value", mediums.alias("touches"))
+
+
 def position_totals(paths: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Touches and their paths' values per key and path length: in all, when first and when last.
 
@@ -158,7 +165,7 @@ def assisted_conversions(paths: DataFrame) -> DataFrame:
 def medium_credit_trend(paths: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Each medium's credit on every date, with its last week, the week before and its total."""
     keys = ["medium", "ga_date"]
-    totals = position_totals(kept_paths(paths), keys)
+    totals = position_totals(medium_paths(paths), keys)
     daily = checkpoint(totals.groupBy(*keys).agg(conversions(weights).alias("credit")))
     history = Period(*[daily.agg(extreme("ga_date")).scalar() for extreme in (F.min, F.max)])
     mediums = daily.select("medium").distinct().withColumns(history.columns())
@@ -181,9 +188,9 @@ def direct_share_alerts(
     paths: DataFrame, base_days: int = 28, min_conversions: int = 3, min_base: int = 20
 ) -> DataFrame:
     """Flag site-days whose share of all-direct paths is a half or more above the days before."""
-    site_days = kept_paths(paths, keep_direct=True).groupBy("website", "ga_date")
-    counts = site_days.agg(
-        F.count("*").alias("conversions"), F.count_if(is_all_direct("touches")).alias("all_direct")
+    judged = kept_path_facts(paths, is_all_direct("touches").alias("direct"), keep_direct=True)
+    counts = judged.groupBy("website", "ga_date").agg(
+        F.count("*").alias("conversions"), F.count_if("direct").alias("all_direct")
     )
     base = Window.partitionBy("website").orderBy(F.unix_date("ga_date")).rangeBetween(-base_days, -1)
     names = ("conversions", "all_direct")

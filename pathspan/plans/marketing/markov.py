@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from pathspan.operators.groups import with_group_totals
 from pathspan.operators.skew import null_safe_join
-from pathspan.plans.attribution.credit import kept_paths
 from pathspan.plans.marketing.routes import path_steps
 from pathspan.workspace import checkpoint
 
@@ -26,7 +25,7 @@ _NEGLIGIBLE_CHANCE = 1e-16
 
 def markov_attribution(paths: DataFrame, max_dense_mediums: int = MAX_DENSE_MEDIUMS) -> DataFrame:
     """Per site and medium, the ``removal_effect`` and the site's conversions shared by it."""
-    steps = path_steps(kept_paths(paths), "medium")
+    steps = path_steps(paths, "medium")
     counts = checkpoint(steps.groupBy("website", "from_node", "to_node").count())
     leaving = counts.groupBy("website", "from_node").agg(F.sum("count").alias("visits"))
     nodes = checkpoint(

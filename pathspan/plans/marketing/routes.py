@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pathspan.functions.paths import collapse_runs, is_direct, join_nodes, node_count
 from pathspan.operators.groups import top_per_key, with_group_totals
 from pathspan.operators.skew import null_safe_join
-from pathspan.plans.attribution.credit import PATH_KEY, kept_paths
+from pathspan.plans.attribution.credit import PATH_KEY, kept_path_facts
 from pathspan.workspace import checkpoint
 
 _ROUTE_COUNTERS = 1 << 16
@@ -14,8 +14,8 @@ _ROUTE_COUNTERS = 1 << 16
 
 def top_routes(paths: DataFrame, count: int = 10) -> DataFrame:
     """Each site's most common sequences of mediums, with runs of one medium counted once."""
-    route = join_nodes(collapse_runs(F.col("mediums"))).alias("route")
-    with_mediums = kept_paths(paths, keep_direct=True).withColumn("mediums", F.col("touches.medium"))
+    route = join_nodes(collapse_runs(F.col("medium"))).alias("route")
+    with_mediums = kept_path_facts(paths, "value", "touches.medium", keep_direct=True)
     routes = checkpoint(
         with_mediums.groupBy("website", route).agg(
             F.count("*").alias("conversions"), F.sum("value").alias("revenue")
@@ -30,8 +30,12 @@ def top_routes(paths: DataFrame, count: int = 10) -> DataFrame:
 
 def path_length_profile(paths: DataFrame) -> DataFrame:
     """Per site, the paths of each length once direct touches are removed, and what was removed."""
-    counted = kept_paths(paths, keep_direct=True).withColumns(
-        {"full_length": F.size("touches"), "direct": F.size(F.filter("touches", is_direct))}
+    counted = kept_path_facts(
+        paths,
+        "value",
+        F.size("touches").alias("full_length"),
+        F.size(F.filter("touches", is_direct)).alias("direct"),
+        keep_direct=True,
     )
     all_direct = F.col("direct") == F.col("full_length")
     removed = F.when(all_direct, 0).otherwise(F.col("direct"))
@@ -46,12 +50,13 @@ def path_length_profile(paths: DataFrame) -> DataFrame:
     return lengths.withColumn("cumulative_share", share)
 
 
-def path_steps(paths: DataFrame, field: str) -> DataFrame:
-    """One row per step ``from_node`` to ``to_node`` along one field of each path's touches.
+def path_steps(paths: DataFrame, field: str, keep_direct: bool = False) -> DataFrame:
+    """One row per step ``from_node`` to ``to_node`` along one field of each kept path's touches.
 
     The first step comes from null, the start, and the last goes to null, the conversion.
     """
-    nodes = paths.withColumn("nodes", F.array_append(F.col(f"touches.{field}"), F.lit(None)))
+    ends = F.array_append(F.col(f"touches.{field}"), F.lit(None))
+    nodes = kept_path_facts(paths, ends.alias("nodes"), keep_direct=keep_direct)
     steps = nodes.select("*", F.posexplode_outer("nodes").alias("position", "to_node"))
     return steps.select(*PATH_KEY, F.get("nodes", F.col("position") - 1).alias("from_node"), "to_node")
 
@@ -59,7 +64,7 @@ def path_steps(paths: DataFrame, field: str) -> DataFrame:
 def source_transitions(paths: DataFrame) -> DataFrame:
     """How often converting visitors go from each source to each other, and how likely that is."""
     step = ["from_node", "to_node"]
-    per_path = path_steps(kept_paths(paths, keep_direct=True), "source").groupBy(*PATH_KEY, *step)
+    per_path = path_steps(paths, "source", keep_direct=True).groupBy(*PATH_KEY, *step)
     counts = per_path.count().groupBy(*step)
     steps = checkpoint(counts.agg(F.sum("count").alias("n_steps"), F.count("*").alias("n_paths")))
     kind = F.when(F.isnull("from_node"), "start").when(F.isnull("to_node"), "conversion")
@@ -80,7 +85,7 @@ def source_pair_lift(paths: DataFrame, min_paths: int = 5) -> DataFrame:
     removed from them. Pairs are only formed from what is left of one path.
     """
     sources = F.sort_array(F.array_distinct("touches.source")).alias("sources")
-    alike = kept_paths(paths).groupBy(sources)
+    alike = kept_path_facts(paths, sources).groupBy("sources")
     sets = checkpoint(alike.agg(F.min("row_ord").alias("set_id"), F.count("*").alias("paths")))
     members = sets.select("set_id", "paths", F.explode("sources").alias("source"))
     support = members.groupBy("source").agg(F.sum("paths").alias("support"))

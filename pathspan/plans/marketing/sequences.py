@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pathspan.functions.paths import join_nodes
 from pathspan.operators.groups import with_group_totals
-from pathspan.plans.attribution.credit import kept_paths
+from pathspan.plans.attribution.credit import kept_path_facts
 from pathspan.workspace import checkpoint
 
 
@@ -18,7 +18,7 @@ def frequent_sequences(paths: DataFrame, min_percent: int = 3) -> DataFrame:
     for each frequent pattern, what remains of each path after its earliest match. Equal remainders
     are one weighted row, so the passes cost what the distinct paths do, not what the rows do.
     """
-    distinct = kept_paths(paths).groupBy(F.col("touches.medium").alias("rest"))
+    distinct = kept_path_facts(paths, F.col("touches.medium").alias("rest")).groupBy("rest")
     state = checkpoint(distinct.agg(F.count("*").alias("paths")))
     total = state.agg(F.sum("paths")).first()[0] or 0
     state = state.withColumn("pattern", F.array().cast("array<string>"))

@@ -11,7 +11,7 @@ from pathspan.functions.paths import NODE_LISTS, drop_direct_touches, zip_touche
 from pathspan.operators.groups import with_group_totals
 from pathspan.operators.skew import null_safe_join
 from pathspan.plans.attribution.credit import PATH_KEY, first_paths
-from pathspan.workspace import cached
+from pathspan.workspace import checkpoint
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -39,28 +39,27 @@ def train_value_model(paths: DataFrame, before: date, model_folder: str) -> None
     The model is a level per site plus a ridge regression on the path. The levels are a table rather
     than coefficients, so there may be any number of sites.
     """
-    orders = first_paths(paths.filter(F.col("ga_date") < before)).filter("conversion_value > 0")
-    examples = _with_terms(orders).select(
-        "website", "ends", "middle", F.log("conversion_value").alias("log_value")
-    )
-    with cached(examples):
-        centred = with_group_totals(examples, ["website"], site_mean=F.avg("log_value"))
-        labelled = centred.select("ends", "middle", F.expr("log_value - site_mean AS label"))
-        # One neutral example keeps the fit defined when there is no history yet.
-        neutral = paths.sparkSession.range(1).select(F.array(), F.array(), F.lit(0.0))
-        alike = labelled.union(neutral).groupBy("ends", "middle")
-        weighted = alike.agg(F.avg("label").alias("label"), F.count("*").alias("orders"))
-        learner = LinearRegression(solver="normal", regParam=0.01, weightCol="orders")
-        regression = learner.fit(_with_features(weighted))
-        regression.save(f"{model_folder}/regression")
-
-        residual = F.col("log_value") - F.col("prediction")
-        sites = regression.transform(_with_features(examples)).rollup("website")
-        with cached(sites.agg(F.sum(residual).alias("total"), F.count("*").alias("n"))) as sums:
-            overall = sums.filter(F.isnull("website")).agg(F.sum("total") / F.sum("n")).scalar()
-            prior = _SITE_PRIOR_ORDERS
-            level = (F.col("total") + overall * prior) / (F.col("n") + prior)
-            sums.select("website", level.alias("level")).write.parquet(f"{model_folder}/site_levels")
+    history = _described_orders(paths.filter(F.col("ga_date") < before))
+    alike = history.filter("conversion_value > 0").groupBy("website", "ends", "middle")
+    cells = checkpoint(alike.agg(F.count("*").alias("n"), F.sum(F.log("conversion_value")).alias("total")))
+    n, total = F.col("n"), F.col("total")
+
+    centred = with_group_totals(cells, ["website"], site_mean=F.sum(total) / F.sum(n))
+    excess = centred.select("ends", "middle", n, (total - n * F.col("site_mean")).alias("total"))
+    # One neutral example keeps the fit defined when there is no history yet.
+    neutral = paths.sparkSession.range(1).select(F.array(), F.array(), F.lit(1), F.lit(0.0))
+    examples = excess.union(neutral).groupBy("ends", "middle")
+    weighted = examples.agg((F.sum(total) / F.sum(n)).alias("label"), F.sum(n).alias("n"))
+    learner = LinearRegression(solver="normal", regParam=0.01, weightCol="n")
+    regression = learner.fit(checkpoint(_with_features(weighted)))
+    regression.save(f"{model_folder}/regression")
+
+    sites = regression.transform(_with_features(cells)).rollup("website")
+    unexplained = F.sum(total - n * F.col("prediction"))
+    sums = checkpoint(sites.agg(unexplained.alias("total"), F.sum(n).alias("n")))
+    overall = sums.filter(F.isnull("website")).agg(F.sum(total) / F.sum(n)).scalar()
+    level = (total + overall * _SITE_PRIOR_ORDERS) / (n + _SITE_PRIOR_ORDERS)
+    sums.select("website", level.alias("level")).write.parquet(f"{model_folder}/site_levels")
 
 
 def predict_values(paths: DataFrame, model_folder: str) -> DataFrame:
@@ -71,15 +70,15 @@ def predict_values(paths: DataFrame, model_folder: str) -> DataFrame:
     regression = LinearRegressionModel.load(f"{model_folder}/regression")
     levels = paths.sparkSession.read.schema(_SITE_LEVELS).parquet(f"{model_folder}/site_levels")
     overall = levels.filter(F.isnull("website")).agg(F.max("level")).scalar()
-    scored = regression.transform(_with_features(_with_terms(first_paths(paths))))
+    scored = regression.transform(_with_features(_described_orders(paths)))
     predicted = F.exp(F.col("prediction") + F.coalesce("level", overall, F.lit(0.0)))
     return null_safe_join(scored, levels, ["website"], "left").select(
         "row_ord", "website", "conversion_value", predicted.alias("predicted_value")
     )
 
 
-def _with_terms(paths: DataFrame) -> DataFrame:
-    """Describe a path by terms for its ``ends`` and length, and by its ``middle`` mediums."""
+def _described_orders(paths: DataFrame) -> DataFrame:
+    """Each first path, as terms for its ``ends`` and length, and its ``middle`` mediums."""
     touched = paths.withColumn("touches", zip_touches(*NODE_LISTS))
     mediums = touched.withColumn("mediums", drop_direct_touches(F.col("touches"))["medium"])
     length = F.size("mediums")
@@ -90,7 +89,8 @@ def _with_terms(paths: DataFrame) -> DataFrame:
         F.concat_ws(":", F.lit("length"), F.round(2 * F.log2(F.size("touches") + 1))),
     )
     middle = F.sort_array(F.slice("mediums", 2, F.greatest(length - 2, F.lit(0))))
-    return mediums.withColumns({"ends": ends, "middle": middle})
+    terms = ends.alias("ends"), middle.alias("middle")
+    return first_paths(mediums.select(*PATH_KEY, "row_ord", "conversion_value", *terms))
 
 
 def _with_features(terms: DataFrame) -> DataFrame:

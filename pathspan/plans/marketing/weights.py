@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pathspan.functions.credit import STANDARD_WEIGHTS
 from pathspan.operators.groups import with_group_totals
 from pathspan.operators.skew import null_safe_join
-from pathspan.plans.attribution.credit import kept_paths
+from pathspan.plans.attribution.credit import kept_path_facts
 from pathspan.workspace import checkpoint
 
 POSITIONS = ("first", "middle", "last")
@@ -36,10 +36,8 @@ def learn_position_weights(paths: DataFrame) -> DataFrame:
     fit is a ridge regression that pulls a site towards the weights of all sites, and those towards
     the standard ones, so a site without evidence simply gets the common weights.
     """
-    valued = kept_paths(paths).filter("value > 0")
-    orders = checkpoint(
-        valued.select("row_ord", "website", "touches.medium", F.log("value").alias("log_value"))
-    )
+    valued = kept_path_facts(paths, "touches.medium", F.log("value").alias("log_value")).dropna()
+    orders = checkpoint(valued.select("row_ord", "website", "medium", "log_value"))
     sites = paths.select("website").distinct().join(_site_moments(orders), "website", "left")
     sites = checkpoint(sites.fillna(0))
 

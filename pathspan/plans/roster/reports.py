@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pathspan.functions.dates import Period, after_all_days, day_of
 from pathspan.functions.text import code_label, code_list, is_listed, norm_code
 from pathspan.operators.intervals import daily_totals, explode_ranges
+from pathspan.operators.skew import task_count
 from pathspan.plans.roster.current import (
     is_active_sentence,
     is_blocking,
@@ -27,30 +28,30 @@ def _any(condition: Column) -> Column:
 
 def answer_roster_requests(roster: DataFrame, requests: DataFrame) -> DataFrame:
     """The qualifying inmates of every ``roster`` request, each as of the time it was made."""
-    wishes = requests.filter(F.col("report_kind") == "roster").select(
-        "request_id",
-        "requested_at",
-        code_list("courts").alias("courts"),
-        F.explode(code_list("locations")).alias("facility"),
-    )
+    asked = requests.filter(F.col("report_kind") == "roster")
+    places = asked.select("request_id", F.explode(code_list("locations")).alias("facility"))
+    terms = asked.select("request_id", "requested_at", code_list("courts").alias("courts"))
     rows = _identified(roster)
     beds = rows.groupBy("inmate_number", norm_code("category1").alias("facility")).count()
     cases = rows.groupBy("inmate_number", norm_code("court").alias("court")).agg(
         F.max(sentence_end()).alias("completion"), _any(is_undecided()).alias("undecided")
     )
+    serving = cases.filter(F.col("completion") >= asked.agg(F.min("requested_at")).scalar())
     # Inmates are placed before the requests multiply them. From here on an inmate has at most one
     # row per request, facility and court, and every step is by inmate.
     located = (
-        beds.repartition("inmate_number")
-        .join(wishes, "facility")
-        .groupBy("inmate_number", "request_id", "requested_at", "courts")
+        beds.join(serving, "inmate_number", "left_semi")
+        .repartition(task_count(roster.sparkSession), "inmate_number")
+        .join(places, "facility")
+        .groupBy("inmate_number", "request_id")
         .agg(F.sum("count").alias("offense_rows"))
     )
     active = F.col("completion") >= F.col("requested_at")
     listed = F.array_contains("courts", F.col("court"))
-    qualifies = _any(listed & active) & ~_any(~listed & (active | F.col("undecided")))
+    qualifies = _any(active & listed) & ~_any((active | F.col("undecided")) & ~listed)
     return (
-        located.join(cases, "inmate_number")
+        located.join(cases.filter("undecided OR completion IS NOT NULL"), "inmate_number")
+        .join(terms, "request_id")
         .groupBy("request_id", "inmate_number", "offense_rows")
         .agg(F.max("completion").alias("last_completion"), qualifies.alias("qualifies"))
         .filter("qualifies")

@@ -19,6 +19,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def is_small_file(spark: SparkSession, path: str, limit: int) -> bool:
+    """Whether ``path`` is a single file of fewer than ``limit`` bytes."""
+    system, location = _locate(spark, path)
+    return system.isFile(location) and system.getFileStatus(location).getLen() < limit
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, VariantType
 
 from pathspan.functions.paths import NODE_LISTS
 from pathspan.schemas import LONG, MONEY, REPORT_PAGES, REPORT_ROW, TEXT, record
+from pathspan.sources.files import is_small_file
 from pathspan.sources.inputs import is_parquet
 
 VIEW_DAY = ("view_id", "ga_date")
@@ -20,6 +21,8 @@ PARSED_PAGES = record(
     UNREADABLE_PAGES, next_index=LONG, total_results=LONG, paths=ArrayType(REPORT_ROW)
 )
 
+_SPLIT_BYTES = 4 << 20
+
 _CELL = record(conversionPathValue=ArrayType(record(nodeValue=TEXT)), primitiveValue=TEXT)
 _BODY = record(
     totalResults=LONG,
@@ -44,7 +47,11 @@ def read_report_pages(spark: SparkSession, path: str) -> DataFrame:
     views skips whole folders.
     """
     if is_parquet(path):
-        return spark.read.schema(REPORT_PAGES).parquet(path)
+        pages = spark.read.schema(REPORT_PAGES).parquet(path)
+        cores = spark.sparkContext.defaultParallelism
+        # Bodies compress so well that a file too small to split is still slow to parse on one core.
+        idles_cores = is_small_file(spark, path, cores * _SPLIT_BYTES)
+        return pages.repartition(cores, "page_id") if idles_cores else pages
     layout = "value string, ga_date date, view_id string, fetched_at timestamp_ntz"
     files = spark.read.schema(layout).text(path, wholetext=True, pathGlobFilter="*.json")
     page_id = F.regexp_extract("_metadata.file_name", r"([0-9]+)\.json$", 1).try_cast("bigint")

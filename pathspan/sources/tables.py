@@ -7,15 +7,22 @@ replacing, and no job ever deletes a file. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pathspan.operators.skew import null_safe_join
+from pathspan.operators.skew import MAX_BROADCAST_KEYS, null_safe_join, task_count
 from pathspan.sources.files import create_text, list_names, read_text
 
+# Partitions are hashed into at least this many slots, so that few of them have to share a task.
+_MIN_WRITE_SLOTS = 256
+
+# How many small files or folders a partition may gather before it is written again as one.
+_MAX_FRAGMENTS = 16
+
 
 class Table:
     """A Parquet table at ``path``.
@@ -24,7 +31,8 @@ class Table:
     in ``schema``, ``partition_value`` derives it. Files are sorted by ``sort_by``.
 
     A write that carries a ``batch_id`` is skipped if the table has already taken that batch, which
-    makes a replayed micro-batch harmless.
+    makes a replayed micro-batch harmless. Rows that are ``clustered`` already, because they derive
+    from ``cluster`` or all fall in one partition, are written without a shuffle.
     """
 
     def __init__(
@@ -74,45 +82,66 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{f}" for f in folders]).select(*self.schema.names)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None, clustered: bool = False) -> None:
         """Add ``rows`` and leave the stored ones as they are."""
-        self._publish(self.cluster(rows), lambda partition, written: True, batch_id)
+        self._publish(rows, lambda partition, written: True, batch_id, clustered)
 
     def refresh(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Replace all rows. ``clustered`` rows derive from ``cluster`` and need no shuffle."""
-        self._publish(rows if clustered else self.cluster(rows), lambda partition, written: False)
+        """Replace all rows."""
+        self._publish(rows, lambda partition, written: False, None, clustered)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection = (), batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection = (),
+        batch_id: int | None = None,
+        clustered: bool = False,
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and ``partitions`` even if none do."""
         named = {str(value) for value in partitions}
-        self._publish(
-            self.cluster(rows),
-            lambda partition, written: partition not in named and partition not in written,
-            batch_id,
-        )
+
+        def stays(partition: str, written: set[str]) -> bool:
+            return partition not in named and partition not in written
+
+        self._publish(rows, stays, batch_id, clustered)
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None) -> None:
-        """Replace the stored rows of ``keys`` by ``rows``, of which a key may have none.
+        """Replace the stored rows of the distinct ``keys`` by ``rows``, of which a key may have none.
 
-        The columns of ``keys`` must decide the partition. Other partitions are not rewritten.
+        The columns of ``keys`` must decide the partition. Other partitions are not rewritten. If
+        the keys are few enough to broadcast, the rows that stay are copied without a shuffle.
         """
-        touched = self.partitions_of(keys)
-        if touched:
-            kept = null_safe_join(self.read(touched), keys.distinct(), keys.columns, "left_anti")
-            self.replace_partitions(kept.union(rows.select(*kept.columns)), touched, batch_id)
+        touched = self._partition_sizes(keys)
+        if not touched:
+            return
+        is_small = sum(touched.values()) <= MAX_BROADCAST_KEYS
+        lookup = F.broadcast(keys) if is_small else keys
+        kept = null_safe_join(self.read(touched), lookup, keys.columns, "left_anti")
+        rows = rows.select(*kept.columns)
+        # Each such copy leaves one more file per partition, so now and then they are all merged.
+        if is_small and self._published()["version"] % _MAX_FRAGMENTS:
+            merged = self._with_partition(kept).union(self.cluster(rows))
+        else:
+            merged = self.cluster(kept.union(rows))
+        self.replace_partitions(merged, touched, batch_id, clustered=True)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that many appends have scattered. The rows stay the same."""
+        folders = Counter(_partition_of(folder) for folder in self.folders())
+        scattered = [partition for partition, count in folders.items() if count > _MAX_FRAGMENTS]
+        if scattered:
+            self.replace_partitions(self.read(scattered), scattered)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in."""
-        values = self._with_partition(rows).select(F.col(self.partition_by).cast("string"))
-        return [value for (value,) in values.distinct().collect()]
+        return list(self._partition_sizes(rows))
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Adaptive execution splits the large ones."""
         if self.partition_by is None:
             return rows
-        return self._with_partition(rows).hint("rebalance", self.partition_by)
+        slots = max(task_count(self.spark), _MIN_WRITE_SLOTS)
+        return self._with_partition(rows).hint("rebalance", slots, self.partition_by)
 
     def folders(self) -> list[str]:
         """The folders, relative to ``path``, that make up the table."""
@@ -121,7 +150,12 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention job to remove."""
         in_use = {folder.split("/")[0] for folder in self.folders()}
-        return [name for name in list_names(self.spark, self.path) if _is_unused(name, in_use)]
+        writes = [name for name in list_names(self.spark, self.path) if name.startswith("write=")]
+        return [name for name in writes if name not in in_use]
+
+    def _partition_sizes(self, rows: DataFrame) -> dict[str, int]:
+        partition = F.col(self.partition_by).cast("string")
+        return dict(self._with_partition(rows).groupBy(partition).count().collect())
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if self.partition_value is None:
@@ -135,13 +169,17 @@ class Table:
         return json.loads(read_text(self.spark, f"{self.path}/_published/{lists[-1]}"))
 
     def _publish(
-        self, rows: DataFrame, stays: Callable[[str, set[str]], bool], batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        stays: Callable[[str, set[str]], bool],
+        batch_id: int | None,
+        clustered: bool,
     ) -> None:
         """Publish ``rows`` with the old folders for which ``stays(partition, written)`` holds."""
         before = self._published()
         if batch_id is not None and batch_id <= before["batch_id"]:
             return
-        new = self._write(rows)
+        new = self._write(rows if clustered else self.cluster(rows))
         written = {_partition_of(folder) for folder in new}
         after = {
             "version": before["version"] + 1,
@@ -164,8 +202,5 @@ class Table:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-def _is_unused(name: str, in_use: set[str]) -> bool:
-    return name.startswith("write=") and name not in in_use
+    """The value in ``write=…/column=value``; ``''`` in a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]

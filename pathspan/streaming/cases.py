@@ -11,6 +11,7 @@ from pathspan.plans.holds.rules import PENDING, has_disposition
 from pathspan.schemas import LONG, TEXT, record
 from pathspan.sources.tables import Table
 from pathspan.streaming.inbox import start_batches
+from pathspan.workspace import checkpoint
 
 _OPEN_CASES = record(booking_number=LONG, offense_number=LONG, court=TEXT, pending=BooleanType())
 _COURT_COUNTS = record(court=TEXT, open_bookings=LONG, open_cases=LONG, pending_cases=LONG)
@@ -58,7 +59,8 @@ def start_open_case_counts(changes: DataFrame, stays: DataFrame, folder: str) ->
         cases.refresh(open_cases(stays))
         counts.refresh(court_counts(cases.read()))
 
-    def apply(winners: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        winners = checkpoint(batch)
         stored = _cases(winners.sparkSession, folder)
         replacements = open_cases(winners.filter(~is_deletion()))
         stored.replace_keys(replacements, winners.select(*RECORD), batch_id)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pathspan.schemas import INPUTS
-from pathspan.workspace import checkpoint
 
 
 def read_inbox(
@@ -22,8 +21,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``apply`` with the new or updated rows of each micro-batch and the batch's id.
 
-    The rows are computed once, however often ``apply`` reads them. A batch that was interrupted is
-    offered again under the same id, so ``apply`` must be safe to repeat.
+    An interrupted batch is offered again under the same id, so ``apply`` must be safe to repeat.
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_folder)
-    return writer.foreachBatch(lambda rows, batch_id: apply(checkpoint(rows), batch_id)).start()
+    return writer.foreachBatch(apply).start()

@@ -40,6 +40,7 @@ def start_leaves(segments: DataFrame, folder: str) -> StreamingQuery:
         spark = batch.sparkSession
         log = Table.bucketed(spark, f"{folder}/leave_movements", MOVEMENTS, "booking_number")
         log.append(batch.distinct(), batch_id)
+        log.compact()
         touched = batch.select("booking_number").distinct()
         known = log.read(log.partitions_of(batch))
         hot = find_hot_keys(known, ["booking_number"])

@@ -9,6 +9,7 @@ from pathspan.plans.holds.gaps import is_temporary_release
 from pathspan.schemas import LONG, TEXT, TIME, record
 from pathspan.sources.tables import Table
 from pathspan.streaming.inbox import start_batches
+from pathspan.workspace import checkpoint
 
 ARRIVAL, RELEASE, TEMPORARY_RELEASE = "arrival", "release", "temporary_release"
 
@@ -50,8 +51,9 @@ def start_shift_counts(segments: DataFrame, folder: str) -> StreamingQuery:
     kinds = (ARRIVAL, RELEASE, TEMPORARY_RELEASE)
     counts = shifts.agg(*[F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in kinds])
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        table = _shift_counts(changed.sparkSession, folder)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed = checkpoint(batch)
+        table = _shift_counts(batch.sparkSession, folder)
         table.replace_keys(changed, changed.select("shift_start"), batch_id)
 
     return start_batches(counts, apply, f"{folder}/shift_counts_progress")

@@ -20,6 +20,7 @@ from pathspan.sources.pages import (
 from pathspan.sources.sites import listed_sites, read_site_list
 from pathspan.sources.tables import Table
 from pathspan.streaming.inbox import start_batches
+from pathspan.workspace import cached
 
 
 def _attribution(spark: SparkSession, folder: str) -> Table:
@@ -40,17 +41,20 @@ def start_page_attribution(
     kept in parsed form, and each view-day that a batch touches is credited again from all of its.
     """
 
-    def apply(parsed: DataFrame, batch_id: int) -> None:
-        spark = parsed.sparkSession
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         quarantine = Table(spark, f"{folder}/quarantined_pages", UNREADABLE_PAGES)
-        quarantine.append(unreadable_pages(parsed), batch_id)
         seen = Table(spark, f"{folder}/parsed_pages", PARSED_PAGES, "ga_date")
-        seen.append(parsed, batch_id)
-        touched = parsed.select(*VIEW_DAY).distinct()
-        their_days = seen.read(seen.partitions_of(parsed))
-        their_pages = null_safe_join(their_days, touched, VIEW_DAY, "left_semi")
-        rows = attribute_conversions(their_pages, listed_sites(read_site_list(spark, site_file)))
-        _attribution(spark, folder).replace_keys(rows, touched, batch_id)
+        with cached(parse_pages(batch)) as parsed:
+            for table, rows in ((quarantine, unreadable_pages(parsed)), (seen, parsed)):
+                table.append(rows, batch_id)
+                table.compact()
+        touched = batch.select(*VIEW_DAY).distinct()
+        their_days = seen.read(seen.partitions_of(batch))
+        sites = listed_sites(read_site_list(spark, site_file))
+        with cached(null_safe_join(their_days, touched, VIEW_DAY, "left_semi")) as their_pages:
+            rows = attribute_conversions(their_pages, sites)
+            _attribution(spark, folder).replace_keys(rows, touched, batch_id)
 
     in_range = pages.filter(F.col("ga_date").between(start.isoformat(), end.isoformat()))
-    return start_batches(parse_pages(in_range), apply, f"{folder}/live_attribution_progress")
+    return start_batches(in_range, apply, f"{folder}/live_attribution_progress")

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, StructType
 
 from pathspan.functions.credit import STANDARD_WEIGHTS, Weights
-from pathspan.plans.attribution.credit import PATH_KEY, drop_unset_transactions, kept_paths
-from pathspan.plans.marketing.channels import conversions, position_totals, revenue
+from pathspan.plans.attribution.credit import PATH_KEY, drop_unset_transactions
+from pathspan.plans.marketing.channels import conversions, medium_paths, position_totals, revenue
 from pathspan.schemas import DATE, LONG, TEXT, record
 from pathspan.sources.tables import Table
 from pathspan.streaming.inbox import start_batches
@@ -43,7 +43,7 @@ def start_medium_revenue(
         totals = _totals(batch.sparkSession, folder)
         seen = _by_month(batch.sparkSession, f"{folder}/seen_transactions", _TRANSACTIONS)
         months = seen.partitions_of(batch)
-        fresh = kept_paths(batch).join(seen.read(months), list(PATH_KEY), "left_anti")
+        fresh = medium_paths(batch).join(seen.read(months), list(PATH_KEY), "left_anti")
         by_key = position_totals(fresh, _KEY.names).groupBy(*_KEY.names)
         added = by_key.agg(F.sum("n_touches"), conversions(weights), revenue(weights))
         both = totals.read(months).union(added).groupBy(*_KEY.names)
@@ -51,5 +51,6 @@ def start_medium_revenue(
         # Totals go first: after a stop in between, the batch's paths must still count as unseen.
         totals.replace_partitions(summed, batch_id=batch_id)
         seen.append(batch.select(*PATH_KEY).distinct(), batch_id)
+        seen.compact()
 
     return start_batches(drop_unset_transactions(paths), apply, f"{folder}/medium_revenue_progress")
