@@ -59,9 +59,7 @@ def with_earlier(
         name: _COMBINE[fn](within[name], F.col(_carry(name)))
         for name, (fn, _) in aggregates.items()
     }
-    ordinary = df.filter(~hot.matches()).withColumns(scan(keys))
-    spread = _with_carries(blocks, totals, keys, carries).withColumns(corrected)
-    return ordinary.union(spread.select(*ordinary.columns))
+    return _correct(df, hot, blocks, totals.select(*keys, _BLOCK, *carries), corrected)
 
 
 def with_neighbours(
@@ -79,10 +77,9 @@ def with_neighbours(
     keys = hot.columns
     shifts = {name: (F.lag, F.max_by, source) for name, source in previous.items()}
     shifts |= {name: (F.lead, F.min_by, source) for name, source in following.items()}
-    whole_key = Window.partitionBy(*keys).orderBy(*order)
-    plain = {name: shift(source).over(whole_key) for name, (shift, _, source) in shifts.items()}
     if not hot:
-        return df.withColumns(plain)
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumns({n: shift(c).over(whole) for n, (shift, _, c) in shifts.items()})
 
     blocks = _in_blocks(df.filter(hot.matches()), [*keys, *order])
     ends = blocks.groupBy(*keys, _BLOCK).agg(
@@ -92,14 +89,12 @@ def with_neighbours(
     carries = [shift(name).over(across).alias(_carry(name)) for name, (shift, *_) in shifts.items()]
     within = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
     corrected = {
-        name: F.when(shift(_BLOCK).over(within).isNull(), F.col(_carry(name))).otherwise(
+        name: F.when(shift(F.lit(True)).over(within).isNull(), F.col(_carry(name))).otherwise(
             shift(source).over(within)
         )
         for name, (shift, _, source) in shifts.items()
     }
-    ordinary = df.filter(~hot.matches()).withColumns(plain)
-    spread = _with_carries(blocks, ends, keys, carries).withColumns(corrected)
-    return ordinary.union(spread.select(*ordinary.columns))
+    return _correct(df, hot, blocks, ends.select(*keys, _BLOCK, *carries), corrected)
 
 
 def with_islands(df: DataFrame, hot: HotKeys, start: str, end: str, name: str) -> DataFrame:
@@ -138,12 +133,14 @@ def _in_blocks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpoint(ranged.withColumn(_BLOCK, F.spark_partition_id()))
 
 
-def _with_carries(
-    blocks: DataFrame, summaries: DataFrame, keys: Sequence[str], carries: Sequence[Column]
+def _correct(
+    df: DataFrame, hot: HotKeys, blocks: DataFrame, carries: DataFrame, values: dict[str, Column]
 ) -> DataFrame:
-    # Blocks are ranges of the key, so there are at most MAX_HOT_KEYS + task_count summaries.
-    carried = F.broadcast(summaries.select(*keys, _BLOCK, *carries))
-    return null_safe_join(blocks, carried, [*keys, _BLOCK])
+    """Add ``values`` to ``df``. An ordinary key is a single block, with nothing carried into it."""
+    # Blocks are ranges of the key, so there are at most MAX_HOT_KEYS + task_count carries.
+    carried = null_safe_join(blocks, F.broadcast(carries), [*hot.columns, _BLOCK])
+    rows = carried.unionByName(df.filter(~hot.matches()), allowMissingColumns=True)
+    return rows.select(*df.columns, *[value.alias(name) for name, value in values.items()])
 
 
 def _carry(name: str) -> str:

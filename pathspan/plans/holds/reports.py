@@ -40,8 +40,18 @@ def held_ranges(
 
     ``court`` is the label of ``court_code``; ``sentenced_from`` is null unless the case is sentenced.
     """
-    ranges = stay_ranges(stays.dropna(subset="inmate_number"), as_of)
-    return eligible_ranges(ranges, segments, as_of, hot_bookings(stays, segments), strict).select(
+    ranges, hot = stay_ranges(stays, as_of), hot_bookings(stays, segments)
+    return _for_reports(eligible_ranges(ranges, segments, as_of, hot, strict))
+
+
+def stored_held_ranges(hold_days: DataFrame) -> DataFrame:
+    """The same from the hold-day table, each row a range of one day."""
+    day = F.col("booking_day")
+    return _for_reports(hold_days.withColumns(Period(day, day).columns()))
+
+
+def _for_reports(ranges: DataFrame) -> DataFrame:
+    return ranges.filter(F.col("inmate_number").isNotNull()).select(
         "inmate_number",
         "booking_number",
         "court_code",

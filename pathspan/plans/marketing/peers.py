@@ -46,11 +46,9 @@ def _cluster(mixes: DataFrame, groups: int) -> DataFrame:
     """The ``peer_group`` of each ``website``."""
     usage = mixes.groupBy("medium").agg(F.sum("count").alias("uses"))
     leading = [row.medium for row in usage.orderBy(F.desc("uses"), "medium").take(_OWN_DIMENSIONS)]
-    if not leading:
-        return mixes.select("website", F.lit(0).alias("peer_group"))
-
-    own = F.nullif(F.array_position(F.lit(leading), F.col("medium")), F.lit(0)) - 1
-    shared = len(leading) + F.pmod(F.xxhash64("medium"), F.lit(len(leading)))
+    place = F.array_position(F.lit(leading).cast("array<string>"), F.col("medium"))
+    own = F.nullif(place, F.lit(0)) - 1
+    shared = len(leading) + F.pmod(F.xxhash64("medium"), F.lit(_OWN_DIMENSIONS))
     cells = mixes.groupBy("website", F.coalesce(own, shared).cast("int").alias("dimension"))
     entries = F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("entries")
     sparse = cells.agg(F.sum("share").alias("share")).groupBy("website").agg(entries)
@@ -59,7 +57,11 @@ def _cluster(mixes: DataFrame, groups: int) -> DataFrame:
     points = sparse.select("website", array_to_vector(dense).alias("features"))
     points = checkpoint(points.sortWithinPartitions("website"))
 
-    learner = KMeans(k=groups, predictionCol="peer_group", initSteps=3, maxIter=100, tol=0.0)
+    groups = points.select("features").distinct().limit(groups).count()
+    if groups < 2:
+        return points.select("website", F.lit(0).alias("peer_group"))
+    learner = KMeans(k=groups, predictionCol="peer_group", maxIter=100, tol=1e-9, solver="row")
+    learner.setInitSteps(groups)
     models = [learner.setSeed(seed).fit(points) for seed in range(_STARTS)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("website", "peer_group")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pathspan.schemas import INPUTS
+from pathspan.sources.tables import Table
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -11,7 +12,10 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` from a folder of inputs."""
+    """The table ``name`` from a folder of inputs: as staged there, or else as a Parquet file."""
+    staged = Table(spark, f"{data_dir.rstrip('/')}/{name}", INPUTS[name])
+    if staged.folders():
+        return staged.read()
     return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
 
 
