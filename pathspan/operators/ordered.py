@@ -66,8 +66,8 @@ def with_neighbours(
     df: DataFrame,
     hot: HotKeys,
     order: Sequence[str],
-    previous: dict[str, str],
-    following: dict[str, str],
+    previous: dict[str, str] | None = None,
+    following: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add values from the rows just before and just after each row of a key.
 
@@ -75,8 +75,8 @@ def with_neighbours(
     ``order`` is ascending with nulls first, and must tell a key's rows apart.
     """
     keys = hot.columns
-    shifts = {name: (F.lag, F.max_by, source) for name, source in previous.items()}
-    shifts |= {name: (F.lead, F.min_by, source) for name, source in following.items()}
+    shifts = {name: (F.lag, F.max_by, source) for name, source in (previous or {}).items()}
+    shifts |= {name: (F.lead, F.min_by, source) for name, source in (following or {}).items()}
     if not hot:
         whole = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumns({n: shift(c).over(whole) for n, (shift, _, c) in shifts.items()})

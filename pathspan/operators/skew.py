@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathspan.workspace import checkpoint
+
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.pathspan.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 3000
@@ -16,7 +18,7 @@ DEFAULT_HOT_KEY_ROWS = 3000
 # processed whole like every ordinary key.
 MAX_HOT_KEYS = 1000
 
-# The most rows of keys that are sent to every executor instead of being shuffled.
+# The most narrow rows, such as keys, that are sent to every executor instead of being shuffled.
 MAX_BROADCAST_KEYS = 500_000
 
 _SLICE = "_slice"
@@ -46,6 +48,14 @@ class HotKeys:
         by_hash = counts.cast("map<bigint,int>")[F.xxhash64(*self.columns)]
         return F.when(self.matches(), by_hash).otherwise(1)
 
+    def slice_of(self, rows: DataFrame) -> Column:
+        """The slice of each of ``rows``, from its values and the partition that it is in.
+
+        The partition tells identical rows apart. Neither depends on the order of the rows, so a
+        retried task sends every row where it went before.
+        """
+        return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self.slice_count())
+
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that the session runs after a shuffle."""
@@ -69,6 +79,15 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(tuple(keys), slices)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute a narrow ``lookup`` now, and mark it for broadcast if its count allows.
+
+    A larger one is left to a shuffle join.
+    """
+    computed = checkpoint(lookup)
+    return F.broadcast(computed) if computed.count() <= MAX_BROADCAST_KEYS else computed
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -78,15 +97,14 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows`` on ``hot.columns`` to a ``lookup`` that has few rows per key.
 
-    The rows of a hot key are salted into slices, and its lookup rows are copied to each slice. The
-    salt is a hash of the row, so a retried task sends every row where it went before. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``condition`` narrows the matches.
+    The rows of a hot key are salted into slices, and its lookup rows are copied to each slice.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``condition`` must hold too.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup rows that were copied")
     keys = list(hot.columns)
     if hot:
-        rows = rows.withColumn(_SLICE, F.pmod(F.hash(*rows.columns), hot.slice_count()))
+        rows = rows.withColumn(_SLICE, hot.slice_of(rows))
         lookup = lookup.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), hot.slice_count() - 1)))
         keys.append(_SLICE)
     return _join(rows, lookup, keys, operator.eq, how, condition).drop(_SLICE)

@@ -13,7 +13,7 @@ from pathspan.functions.text import is_blank
 from pathspan.operators.groups import with_group_totals
 from pathspan.operators.intervals import explode_days, with_range
 from pathspan.operators.ordered import with_earlier
-from pathspan.operators.skew import MAX_BROADCAST_KEYS, find_hot_keys, null_safe_join
+from pathspan.operators.skew import broadcast_if_small, find_hot_keys, null_safe_join
 from pathspan.plans.attribution.credit import drop_unset_transactions
 from pathspan.sources.pages import FETCH, VIEW_DAY, parse_pages
 from pathspan.sources.sites import listed_sites, parse_site_lines
@@ -113,9 +113,9 @@ def path_quality_audit(paths: DataFrame) -> DataFrame:
         "unset_id": F.coalesce(F.col("transaction_id") == UNSET_TRANSACTION, F.lit(True)),
         "no_touches": shortest == 0,
         "uneven_lists": shortest != F.greatest(*[node_count(name) for name in NODE_LISTS]),
-        "empty_node": F.exists("nodes", lambda node: node.isNull() | (node == "")),
-        "separator_in_node": F.exists("nodes", lambda node: node.contains("/") | node.contains(">")),
-        "padded_node": F.exists("nodes", lambda node: node.startswith(" ") | node.endswith(" ")),
+        "empty_node": F.exists("nodes", lambda n: n.isNull() | (n == "")),
+        "separator_in_node": F.exists("nodes", lambda n: n.contains("/") | n.contains(">")),
+        "padded_node": F.exists("nodes", lambda n: n.startswith(" ") | n.endswith(" ")),
         "bad_value": F.coalesce(F.col("conversion_value") < 0, F.lit(True)),
     }
     flagged = paths.withColumn("nodes", nodes).withColumns(faults)
@@ -145,8 +145,7 @@ def duplicate_transactions(paths: DataFrame) -> DataFrame:
     )
     repeated = checkpoint(totals.filter(F.col("n_rows") > 1))
     # Few transactions repeat, so if their keys can be broadcast, most lists are never shuffled.
-    keys = repeated.select(*key)
-    keys = F.broadcast(keys) if repeated.count() <= MAX_BROADCAST_KEYS else keys
+    keys = broadcast_if_small(repeated.select(*key))
     versions = null_safe_join(identified, keys, key, "left_semi").groupBy(*key)
     variants = versions.agg(F.count_distinct(F.struct(*NODE_LISTS)).alias("n_paths"))
     return repeated.join(variants, key).select(

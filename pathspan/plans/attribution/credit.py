@@ -175,7 +175,8 @@ def allocate_revenue(paths: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> D
     floor = whole_quotient(cents, den) * num + whole_quotient(odd_part, den)
     portions = channels.withColumns({"floor": floor, "remainder": odd_part % den})
 
-    by_claim = Window.partitionBy("row_ord", *PATH_KEY).orderBy(F.desc("remainder"), "first_position")
+    path = Window.partitionBy("row_ord", *PATH_KEY)
+    by_claim = path.orderBy(F.desc("remainder"), "first_position")
     whole_path = by_claim.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left_over = cents - F.sum("floor").over(whole_path)
     allotted = F.col("floor") + (F.row_number().over(by_claim) <= left_over).cast("bigint")

@@ -52,7 +52,7 @@ def credit_pages(
     weights: Weights = STANDARD_WEIGHTS,
     string_paths: bool = False,
 ) -> DataFrame:
-    """Credit the pages of one fetch per ``report``. A transaction's first row in page order wins."""
+    """Credit one fetch per ``report``. A transaction's first row in page order wins."""
     order = [part.alias(f"part_{index}") for index, part in enumerate(page_order())]
     paths = flatten_pages(parsed).withColumn("row_ord", F.struct(*order, "row_in_page"))
     return position_credit(paths, weights, ["transaction_id", *report], string_paths)

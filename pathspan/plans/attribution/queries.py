@@ -70,7 +70,7 @@ def attribution_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def attribution_refetch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each view-day's first fetch, merge in its last, and list what that did to each share."""
+    """Store each view-day's first fetch, merge in its last, and show the effect on each share."""
     pages = _pages(spark, data_dir)
     folder = new_run_folder(spark, "refetch")
     earliest = pages.groupBy(*VIEW_DAY).agg(F.min("fetched_at").alias("fetched_at"))

@@ -18,8 +18,9 @@ from pathspan.sources.tables import Table
 
 def stay_faults(as_of: datetime) -> Column:
     """A stay's faults, separated by commas; ``''`` if it has none."""
-    stay_days = F.datediff(F.coalesce("out_date", moment(as_of)), "in_date") + 1
-    billed_days = F.datediff(F.coalesce("billing_end_date", moment(as_of)), "billing_start_date") + 1
+    now = moment(as_of)
+    stay_days = F.datediff(F.coalesce("out_date", now), "in_date") + 1
+    billed_days = F.datediff(F.coalesce("billing_end_date", now), "billing_start_date") + 1
     faults = {
         "missing_id": (
             F.isnull("inmate_number") | F.isnull("booking_number") | F.isnull("offense_number")
@@ -91,14 +92,15 @@ def segment_audit(segments: DataFrame, stays: DataFrame, as_of: datetime) -> Dat
 def reconcile_roster(roster: DataFrame, stays: DataFrame) -> DataFrame:
     """Per inmate, whether the roster and the open stays both know them and name the same courts."""
     listed = roster.select("inmate_number", "court", F.lit(True).alias("on_roster"))
-    still_open = stays.filter(F.isnull("out_date")).select("inmate_number", "court_code", F.lit(False))
+    open_stays = stays.filter(F.isnull("out_date"))
+    staying = open_stays.select("inmate_number", "court_code", F.lit(False))
     on_roster = F.col("on_roster")
 
     def courts(side: Column) -> Column:
         named = F.when(side & ~is_blank("court"), norm_code("court"))
         return F.array_join(F.sort_array(F.collect_set(named)), ",")
 
-    inmates = listed.union(still_open).dropna(subset="inmate_number").groupBy("inmate_number")
+    inmates = listed.union(staying).dropna(subset="inmate_number").groupBy("inmate_number")
     status = (
         F.when(F.col("open_stay_rows") == 0, "roster_only")
         .when(F.col("roster_rows") == 0, "stays_only")

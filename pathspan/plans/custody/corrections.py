@@ -11,6 +11,7 @@ from pathspan.operators.groups import last_per_key
 from pathspan.operators.skew import null_safe_join
 from pathspan.schemas import STAY_CHANGES, STAYS
 from pathspan.sources.tables import Table
+from pathspan.workspace import checkpoint
 
 RECORD = ("booking_number", "offense_number")
 
@@ -45,15 +46,16 @@ class StoredStays:
 
     def reset(self, stays: DataFrame) -> None:
         """Start again from a full extract."""
-        added = [field for field in STAY_CHANGES if field.name not in STAYS.names]
-        self._table.refresh(stays.withColumns({f.name: F.lit(None).cast(f.dataType) for f in added}))
+        header = [field for field in STAY_CHANGES if field.name not in STAYS.names]
+        no_change = {field.name: F.lit(None).cast(field.dataType) for field in header}
+        self._table.refresh(stays.withColumns(no_change))
 
     def apply(self, changes: DataFrame) -> None:
-        """Merge one batch of changes, rewriting only the buckets that it touches."""
-        records = changes.select(*RECORD).distinct()
+        """Merge one batch, rewriting only the buckets in which it has something new."""
         applied = self._table.read(self._table.partitions_of(changes)).dropna(subset="change_id")
-        rivals = applied.join(records, list(RECORD), "left_semi")
-        self._table.replace_keys(latest_changes(rivals.unionByName(changes)), records)
+        winners = latest_changes(applied.unionByName(changes))
+        news = checkpoint(winners.join(applied, "change_id", "left_anti"))
+        self._table.replace_keys(news, news.select(*RECORD))
 
     def read(self) -> DataFrame:
         """The corrected extract."""

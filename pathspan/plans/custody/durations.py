@@ -20,8 +20,9 @@ def length_of_stay_profile(stays: DataFrame, as_of: datetime) -> DataFrame:
     """The mean, exact median, 90th percentile and longest of completed stays by court and year."""
     keys = ["court", "release_year"]
     completed = court_bookings(stays, as_of).filter(~F.col("is_open"))
-    lengths = completed.withColumn("release_year", F.year("last_day")).groupBy(*keys, "n_days")
-    flagged = histograms.with_quantile_flags(lengths.count(), keys, "n_days", "count", p50=50, p90=90)
+    dated = completed.withColumn("release_year", F.year("last_day"))
+    lengths = dated.groupBy(*keys, "n_days").count()
+    flagged = histograms.with_quantile_flags(lengths, keys, "n_days", "count", p50=50, p90=90)
     return flagged.groupBy(*keys).agg(
         F.sum("count").alias("bookings"),
         histograms.mean("n_days", "count").alias("mean_days"),
@@ -70,7 +71,7 @@ def readmission_rates(stays: DataFrame, as_of: datetime) -> DataFrame:
             F.bool_or("is_open").alias("is_open"),
         )
     )
-    linked = with_neighbours(episodes, hot, ["episode"], previous={}, following={"back_at": "since"})
+    linked = with_neighbours(episodes, hot, ["episode"], following={"back_at": "since"})
     wait = F.datediff("back_at", "until")
     months = (
         linked.filter(~F.col("is_open"))

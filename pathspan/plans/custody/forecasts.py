@@ -123,7 +123,7 @@ def project_bed_need(
 
 
 def _monthly_use(stays: DataFrame, segments: DataFrame, as_of: datetime) -> DataFrame:
-    """Admissions, their mean capped stay, occupied bed-nights and the peak of the last 24 months."""
+    """For the last 24 months: admissions, their mean capped stay, bed-nights and the peak."""
     cap = F.lit(_COMPARED_STAY_DAYS)
     is_settled = F.datediff(F.lit(as_of.date()), F.last_day(F.max("first_day"))) >= cap
     cohorts = bookings(stays, as_of).groupBy(F.trunc("first_day", "month").alias("month_start"))

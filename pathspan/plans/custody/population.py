@@ -41,11 +41,12 @@ def daily_population(stays: DataFrame, segments: DataFrame, as_of: datetime) ->
         return period.tagged(**{name: int(name == measure) for name in measures})
 
     piece = Period.of_row()
+    release_day = Period.between("ended_at", "ended_at").when(~F.col("is_open"))
     counted = explode_ranges(
         _booking_pieces(stays, segments, as_of).withColumnRenamed("away", "is_away"),
         counting(piece, "on_books"),
         counting(piece & Period.between("started_at", "started_at"), "admissions"),
-        counting(piece & Period.between("ended_at", "ended_at").when(~F.col("is_open")), "releases"),
+        counting(piece & release_day, "releases"),
         counting(piece.when(F.col("is_away")), "away"),
     )
     totals = daily_totals(counted, [], measures, "census_date")
@@ -64,7 +65,7 @@ def peak_occupancy(segments: DataFrame, as_of: datetime) -> DataFrame:
     overnight = with_range(periods, midnights).withColumn("at_midnight", F.lit(1))
     at_midnight = daily_totals(overnight, [], ["at_midnight"], "census_date")
 
-    moves = periods.select(F.stack(F.lit(2), "since", F.lit(1), "until", F.lit(-1)).alias("at", "net"))
+    moves = periods.selectExpr("stack(2, since, 1, until, -1) AS (at, net)")
     midnight = F.col("census_date").cast("timestamp_ntz")
     instants = (
         moves.groupBy("at")
@@ -95,7 +96,8 @@ def _periods_inside(segments: DataFrame, as_of: datetime) -> DataFrame:
     longest = periods.groupBy("booking_number", "since").agg(F.max("until").alias("until"))
     hot = find_hot_keys(periods, ["booking_number"])
     ordered = with_earlier(longest, hot, ["since"], covered_until=(F.max, "until"))
-    return ordered.select(F.greatest("since", "covered_until").alias("since"), "until").filter(is_real)
+    uncovered = ordered.select(F.greatest("since", "covered_until").alias("since"), "until")
+    return uncovered.filter(is_real)
 
 
 def _fold_rises(steps: DataFrame, keys: list[str]) -> DataFrame:

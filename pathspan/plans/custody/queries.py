@@ -26,12 +26,12 @@ def _extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def stay_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the stays and merge the week's corrections into them in two batches."""
+    """Store the stays and merge in the week's corrections: two batches, then the first again."""
     stored = StoredStays(spark, new_run_folder(spark, "stays"))
     stored.reset(read_input(spark, data_dir, "stays"))
     changes = read_input(spark, data_dir, "stay_changes")
     is_early = F.col("changed_at") < moment(_SECOND_BATCH_FROM)
-    for batch in (is_early, ~is_early):
+    for batch in (is_early, ~is_early, is_early):
         stored.apply(changes.filter(batch))
     return stored.read()
 

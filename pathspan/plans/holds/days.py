@@ -7,13 +7,16 @@ expanded to single days only on their way into the files.
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pathspan.functions.text import flatten_newlines
+from pathspan.functions.dates import Period
+from pathspan.functions.text import code_label, flatten_newlines
 from pathspan.operators.intervals import (
     day_ranges,
     distinct_day_ranges,
     explode_days,
     fill_open_ends,
+    split_ranges,
     truncate_to_dates,
 )
 from pathspan.operators.rows import repeat_rows
@@ -95,7 +98,7 @@ def refresh_hold_days(
     table = hold_day_table(stays.sparkSession, folder)
     hot = hot_bookings(stays, segments)
     ranges = _hold_ranges(stays, segments, as_of or datetime.now(), hot, strict)
-    table.refresh(_expand(table.cluster(ranges)), clustered=True)
+    table.refresh(_expand(table.cluster(ranges, hot)), clustered=True)
     return table.read()
 
 
@@ -113,12 +116,46 @@ def update_hold_days(
     and ``strict`` must be those of the last refresh.
     """
     table = hold_day_table(stays.sparkSession, folder)
-    hot = hot_bookings(stays.unionByName(changes.select(*STAYS.names)), segments)
+    their_stays, their_segments, hot = _corrected_bookings(stays, changes, segments)
+    ranges = _hold_ranges(corrected_stays(their_stays, changes), their_segments, as_of, hot, strict)
     bookings = changes.select("booking_number").distinct()
-    their_stays, their_segments = (
-        spread_join(rows, bookings, hot, "left_semi") for rows in (stays, segments)
-    )
-    corrected = corrected_stays(their_stays, changes)
-    ranges = _hold_ranges(corrected, their_segments, as_of, hot, strict)
-    table.replace_keys(_expand(ranges), bookings)
+    table.replace_keys(_expand(table.cluster(ranges, hot)), bookings, clustered=True)
     return table.read()
+
+
+def hold_day_adjustments(
+    stays: DataFrame, changes: DataFrame, segments: DataFrame, as_of: datetime, strict: bool = False
+) -> DataFrame:
+    """The courts and months whose number of hold-day rows ``changes`` alter, and by how many.
+
+    ``bookings`` counts those that gain or lose rows there, for restating statements already sent.
+    """
+    their_stays, their_segments, hot = _corrected_bookings(stays, changes, segments)
+
+    def monthly_rows(version: DataFrame, sign: int) -> DataFrame:
+        months = split_ranges(_hold_ranges(version, their_segments, as_of, hot, strict), "month")
+        rows = Period.of_row().days() * F.col("copies") * sign
+        court = code_label("court_code").alias("court")
+        return months.select(court, "month_start", "booking_number", rows.alias("net"))
+
+    after = monthly_rows(corrected_stays(their_stays, changes), 1)
+    both = after.union(monthly_rows(their_stays, -1))
+    court_month, net = ["court", "month_start"], F.col("net")
+    per_booking = both.groupBy(*court_month, "booking_number").agg(F.sum(net).alias("net"))
+    months = per_booking.filter(net != 0).groupBy(*court_month)
+    return months.agg(
+        F.count("*").alias("bookings"),
+        F.sum(F.greatest(net, F.lit(0))).alias("rows_added"),
+        F.sum(F.greatest(-net, F.lit(0))).alias("rows_removed"),
+        F.sum(net).alias("net_rows"),
+    )
+
+
+def _corrected_bookings(
+    stays: DataFrame, changes: DataFrame, segments: DataFrame
+) -> tuple[DataFrame, DataFrame, HotKeys]:
+    """The stays, as extracted, and the segments of the bookings that ``changes`` touch."""
+    hot = hot_bookings(stays.unionByName(changes.select(*STAYS.names)), segments)
+    bookings = changes.select("booking_number").distinct()
+    their_stays = spread_join(stays, bookings, hot, "left_semi")
+    return their_stays, spread_join(segments, bookings, hot, "left_semi"), hot

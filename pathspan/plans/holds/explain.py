@@ -42,9 +42,10 @@ def hold_day_reasons(stays: DataFrame, segments: DataFrame, as_of: datetime) ->
         "recognizance": F.when(in_custody, removed),
         "outside": remaining.days() - sum(F.col(reason) for reason in counted),
     }
-    per_piece = pieces.withColumns(counted | {"court": code_label("court_code")}).withColumns(dropped)
+    per_piece = pieces.withColumns(counted).withColumns(dropped)
     return (
-        per_piece.unpivot(["court", "booking_number"], [*counted, *dropped], "reason", "days")
+        per_piece.withColumn("court", code_label("court_code"))
+        .unpivot(["court", "booking_number"], [*counted, *dropped], "reason", "days")
         .filter(F.col("days") > 0)
         .groupBy("court", "reason")
         .agg(F.sum("days").alias("day_rows"), F.count_distinct("booking_number").alias("bookings"))
@@ -80,7 +81,7 @@ def hold_rule_differences(stays: DataFrame, segments: DataFrame, as_of: datetime
 
 
 def recognizance_notes(stays: DataFrame) -> DataFrame:
-    """Each stay's cleaned notes, and whether the default and strict rules see recognizance there."""
+    """Each stay's cleaned notes, and whether the default and strict rules see recognizance."""
     notes = F.col("offense_notes")
     return stays.select(
         "booking_number",

@@ -46,6 +46,13 @@ def hold_days_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.update_hold_days(stays, changes, segments, folder, AS_OF)
 
 
+def hold_day_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By court and month, the hold-day rows that the week's corrections add and remove."""
+    stays, segments = _extracts(spark, data_dir)
+    changes = read_input(spark, data_dir, "stay_changes")
+    return days.hold_day_adjustments(stays, changes, segments, AS_OF)
+
+
 def booking_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays expanded to one row per day, before any rule is applied."""
     return days.booking_days(read_input(spark, data_dir, "stays"), AS_OF)

@@ -22,7 +22,7 @@ from pathspan.operators.intervals import (
     month_masks,
 )
 from pathspan.operators.ordered import with_islands
-from pathspan.operators.skew import HotKeys, task_count
+from pathspan.operators.skew import HotKeys, broadcast_if_small, task_count
 from pathspan.plans.holds.days import eligible_ranges, stay_ranges
 from pathspan.plans.holds.gaps import hot_bookings
 from pathspan.plans.holds.rules import SENTENCED, has_disposition
@@ -38,7 +38,7 @@ def held_ranges(
 ) -> DataFrame:
     """The hold days of identified inmates as ranges, which may overlap. The reports take these.
 
-    ``court`` is the label of ``court_code``; ``sentenced_from`` is null unless the case is sentenced.
+    ``court`` is the label of ``court_code``, and only sentenced cases have a ``sentenced_from``.
     """
     ranges, hot = stay_ranges(stays, as_of), hot_bookings(stays, segments)
     return _for_reports(eligible_ranges(ranges, segments, as_of, hot, strict))
@@ -77,7 +77,9 @@ def _court_inmates(held: DataFrame) -> DataFrame:
     by_month, by_booking = [*pair, "month_start"], [*pair, "booking_number"]
     cells = month_masks(held).groupingSets([by_month, by_booking], *by_month, "booking_number")
     inmates = cells.agg(F.bit_or("day_mask").alias("day_mask")).groupBy(*pair)
-    return inmates.agg(_month_days().alias("hold_days"), F.count("booking_number").alias("bookings"))
+    return inmates.agg(
+        _month_days().alias("hold_days"), F.count("booking_number").alias("bookings")
+    )
 
 
 def _month_days() -> Column:
@@ -92,7 +94,8 @@ def holds_by_court(held: DataFrame, courts: str, start: date, end: date) -> Data
     """
     names = F.array_distinct(F.lit(courts.split(",")))
     matching = F.filter(names, lambda name: norm_code(name) == F.col("court"))
-    chosen = clip_ranges(held.filter(is_listed("court_code", courts)), Period(*map(F.lit, (start, end))))
+    in_range = clip_ranges(held, Period(F.lit(start), F.lit(end)))
+    chosen = in_range.filter(is_listed("court_code", courts))
     lines = chosen.withColumn("court", F.explode(F.array_append(matching, ALL_COURTS)))
 
     inmate, month, booking = "inmate_number", "month_start", "booking_number"
@@ -123,7 +126,7 @@ def answer_hold_requests(held: DataFrame, requests: DataFrame) -> DataFrame:
     # Placing inmate-months before the requests multiply them lets the courts merge in place.
     matched = (
         months.repartition(task_count(held.sparkSession), "inmate_number")
-        .join(wishes, "court")
+        .join(broadcast_if_small(wishes), "court")
         .filter(wanted.has_days())
         .withColumn("day_mask", F.col("day_mask").bitwiseAND(wanted.day_mask()))
         .filter(F.col("day_mask") != 0)
@@ -209,7 +212,8 @@ def court_overlap(held: DataFrame) -> DataFrame:
     return (
         pairs.join(side(totals, "a"), "court_a")
         .join(side(totals, "b"), "court_b")
-        .select(*pairs.columns, "days_a", "days_b", (F.col("shared_days") / either).alias("overlap"))
+        .select(*pairs.columns, "days_a", "days_b")
+        .withColumn("overlap", F.col("shared_days") / either)
     )
 
 

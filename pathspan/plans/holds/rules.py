@@ -57,7 +57,7 @@ def disposed_window() -> Period:
 
 
 def recognizance_filter(ranges: DataFrame, strict: bool = False) -> DataFrame:
-    """Clip the ranges of stays released on recognizance to their billing period, even to no days."""
+    """Clip stays released on recognizance to their billing period, which may leave no days."""
     flagged = ranges.withColumn("_released", mentions_recognizance(F.col("offense_notes"), strict))
     stay = Period.of_row()
     allowed = (stay & billing_window()).when(F.col("_released"), otherwise=stay)

@@ -1,7 +1,8 @@
 WITH days AS (
     SELECT court, booking_day, count(DISTINCT inmate_number) AS inmates,
-           count(DISTINCT inmate_number) FILTER (upper(rtrim(disposition, ' ')) = 'SEN'
-                                                 AND sentence_start_date <= booking_day) AS sentenced
+           count(DISTINCT inmate_number) FILTER (
+               upper(rtrim(disposition, ' ')) = 'SEN' AND sentence_start_date <= booking_day
+           ) AS sentenced
     FROM ${holds.strict_court_days}
     GROUP BY ALL
 )

@@ -90,8 +90,8 @@ def revenue_rollup(paths: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> Dat
             F.sum(share * F.col("value")).alias("revenue"),
         )
     )
-    depth = F.col("depth")
-    groups = finest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(levels))))).groupBy(
+    depth, depths = F.col("depth"), F.sequence(F.lit(0), F.lit(len(levels)))
+    groups = finest.withColumn("depth", F.explode(depths)).groupBy(
         "website",
         "depth",
         *[F.when(depth > index, F.col(level)).alias(level) for index, level in enumerate(levels)],
@@ -192,7 +192,8 @@ def direct_share_alerts(
     counts = judged.groupBy("website", "ga_date").agg(
         F.count("*").alias("conversions"), F.count_if("direct").alias("all_direct")
     )
-    base = Window.partitionBy("website").orderBy(F.unix_date("ga_date")).rangeBetween(-base_days, -1)
+    site = Window.partitionBy("website").orderBy(F.unix_date("ga_date"))
+    base = site.rangeBetween(-base_days, -1)
     names = ("conversions", "all_direct")
     compared = counts.withColumns(
         {f"base_{name}": F.coalesce(F.sum(name).over(base), F.lit(0)) for name in names}
@@ -202,4 +203,5 @@ def direct_share_alerts(
         F.col(prefix + name).cast("decimal(18,0)") for prefix in ("", "base_") for name in names
     )
     jumped = 2 * (direct * base_total - base_direct * total) >= total * base_total
-    return compared.withColumn("alert", (total >= min_conversions) & (base_total >= min_base) & jumped)
+    has_enough = (total >= min_conversions) & (base_total >= min_base)
+    return compared.withColumn("alert", has_enough & jumped)

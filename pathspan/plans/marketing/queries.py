@@ -9,7 +9,7 @@ from pathspan.plans.marketing import channels, routes, values
 from pathspan.plans.marketing.markov import markov_attribution
 from pathspan.plans.marketing.peers import peer_groups
 from pathspan.plans.marketing.sequences import frequent_sequences
-from pathspan.plans.marketing.spellings import spelling_groups
+from pathspan.plans.marketing.spellings import merged_campaign_credit, spelling_groups
 from pathspan.plans.marketing.weights import learn_position_weights
 from pathspan.sources.inputs import read_input
 from pathspan.workspace import new_run_folder
@@ -91,6 +91,11 @@ def campaign_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling_groups(_paths(spark, data_dir))
 
 
+def campaign_credit_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's credit once its variant spellings are counted together."""
+    return merged_campaign_credit(_paths(spark, data_dir))
+
+
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of each site's order values."""
     return values.value_quantiles(_paths(spark, data_dir))
@@ -100,7 +105,8 @@ def conversion_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order values from 2025 on, as predicted by a saved model of the earlier ones."""
     paths, model_folder = _paths(spark, data_dir), new_run_folder(spark, "value-model")
     values.train_value_model(paths, _FIRST_PREDICTED_DAY, model_folder)
-    return values.predict_values(paths.filter(F.col("ga_date") >= _FIRST_PREDICTED_DAY), model_folder)
+    later = paths.filter(F.col("ga_date") >= _FIRST_PREDICTED_DAY)
+    return values.predict_values(later, model_folder)
 
 
 def site_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

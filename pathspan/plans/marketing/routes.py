@@ -58,7 +58,8 @@ def path_steps(paths: DataFrame, field: str, keep_direct: bool = False) -> DataF
     ends = F.array_append(F.col(f"touches.{field}"), F.lit(None))
     nodes = kept_path_facts(paths, ends.alias("nodes"), keep_direct=keep_direct)
     steps = nodes.select("*", F.posexplode_outer("nodes").alias("position", "to_node"))
-    return steps.select(*PATH_KEY, F.get("nodes", F.col("position") - 1).alias("from_node"), "to_node")
+    from_node = F.get("nodes", F.col("position") - 1)
+    return steps.select(*PATH_KEY, from_node.alias("from_node"), "to_node")
 
 
 def source_transitions(paths: DataFrame) -> DataFrame:
@@ -105,7 +106,8 @@ def source_pair_lift(paths: DataFrame, min_paths: int = 5) -> DataFrame:
     )
     all_paths = sets.agg(F.sum("paths")).scalar()
     lift = F.col("paths_both") / F.col("paths_a") * all_paths / F.col("paths_b")
-    return pairs.select("source_a", "source_b", "paths_both", "paths_a", "paths_b", lift.alias("lift"))
+    counts = pairs.select("source_a", "source_b", "paths_both", "paths_a", "paths_b")
+    return counts.withColumn("lift", lift)
 
 
 def frequent_routes(paths: DataFrame, one_in: int = 500) -> DataFrame:
@@ -115,13 +117,15 @@ def frequent_routes(paths: DataFrame, one_in: int = 500) -> DataFrame:
     number of hashed counters instead. A frequent route's counter is at least as full as the route
     is frequent, so the second pass counts just the routes of the fullest counters and misses none.
     """
-    routes = paths.filter(node_count("source_path") > 0).select(join_nodes("source_path").alias("route"))
+    filled = paths.filter(node_count("source_path") > 0)
+    routes = filled.select(join_nodes("source_path").alias("route"))
     counter = F.pmod(F.xxhash64("route"), F.lit(_ROUTE_COUNTERS))
-    counters = routes.groupBy(counter.alias("counter")).count().rollup("counter").agg(F.sum("count"))
+    counters = routes.withColumn("counter", counter).rollup("counter").count()
     # The grand total comes first, and no more than one_in counters can each hold that share of it.
-    fullest = dict(counters.orderBy(F.desc("sum(count)")).limit(one_in + 1).collect())
+    fullest = dict(counters.orderBy(F.desc("count")).limit(one_in + 1).collect())
     total = fullest.pop(None, 0)
     heavy = [index for index, rows in fullest.items() if rows * one_in >= total]
-    counted = routes.filter(counter.isin(heavy)).groupBy("route").agg(F.count("*").alias("approx_count"))
-    frequent = counted.filter(F.col("approx_count") * one_in >= total)
-    return frequent.withColumn("n_total", F.lit(total).cast("bigint"))
+    counted = routes.filter(counter.isin(heavy)).groupBy("route").count()
+    return counted.filter(F.col("count") * one_in >= total).select(
+        "route", F.col("count").alias("approx_count"), F.lit(total).cast("bigint").alias("n_total")
+    )

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from pathspan.operators.graph import connected_components, link_by_shared_keys
 from pathspan.operators.groups import with_group_totals
+from pathspan.plans.attribution.credit import kept_paths
+from pathspan.plans.marketing.channels import conversions, position_totals, revenue
 from pathspan.workspace import checkpoint
 
 # Shorter names that differ by one character are more often two campaigns than one typing error.
@@ -37,6 +39,20 @@ def spelling_groups(paths: DataFrame) -> DataFrame:
     ).select("campaign", "uses", "usual_spelling", "group_size")
 
 
+def merged_campaign_credit(paths: DataFrame) -> DataFrame:
+    """Each campaign's credit under its usual spelling, and how much of it other spellings held."""
+    totals = position_totals(kept_paths(paths), ["campaign"]).groupBy("campaign")
+    credit = totals.agg(conversions().alias("conversions"), revenue().alias("revenue"))
+    is_variant = F.col("campaign") != F.col("usual_spelling")
+    merged = credit.join(spelling_groups(paths), "campaign").groupBy("usual_spelling")
+    return merged.agg(
+        F.count("*").alias("spellings"),
+        F.sum("conversions").alias("conversions"),
+        F.sum("revenue").alias("revenue"),
+        F.sum(F.when(is_variant, F.col("conversions")).otherwise(0)).alias("variant_conversions"),
+    )
+
+
 def _edit_keys(forms: DataFrame) -> DataFrame:
     """Keys that two forms share exactly when they are one edit apart.
 

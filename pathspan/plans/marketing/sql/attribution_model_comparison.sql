@@ -3,7 +3,8 @@ WITH weighed AS (
            count(*) OVER (PARTITION BY path_id, source, medium, campaign) AS repeats
     FROM ${attribution.kept_touches}
 )
-SELECT source, medium, count(*) FILTER (i = 1) AS first_touch, count(*) FILTER (i = n) AS last_touch,
+SELECT source, medium,
+       count(*) FILTER (i = 1) AS first_touch, count(*) FILTER (i = n) AS last_touch,
        sum(1 / n) AS linear, sum(1 / channels / repeats) AS equal_channel,
        sum(numerator / denominator) AS position_based
 FROM weighed

@@ -1,5 +1,6 @@
 WITH RECURSIVE campaigns AS (
-    SELECT campaign, count(*) AS uses, lower(regexp_replace(campaign, '[^A-Za-z0-9]', '', 'g')) AS form
+    SELECT campaign, count(*) AS uses,
+           lower(regexp_replace(campaign, '[^A-Za-z0-9]', '', 'g')) AS form
     FROM (SELECT unnest(campaign_path) AS campaign FROM conversion_paths)
     WHERE campaign IS NOT NULL GROUP BY campaign
 ), links AS (

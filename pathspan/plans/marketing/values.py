@@ -41,7 +41,8 @@ def train_value_model(paths: DataFrame, before: date, model_folder: str) -> None
     """
     history = _described_orders(paths.filter(F.col("ga_date") < before))
     alike = history.filter("conversion_value > 0").groupBy("website", "ends", "middle")
-    cells = checkpoint(alike.agg(F.count("*").alias("n"), F.sum(F.log("conversion_value")).alias("total")))
+    log_values = F.sum(F.log("conversion_value"))
+    cells = checkpoint(alike.agg(F.count("*").alias("n"), log_values.alias("total")))
     n, total = F.col("n"), F.col("total")
 
     centred = with_group_totals(cells, ["website"], site_mean=F.sum(total) / F.sum(n))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pathspan.functions.credit import STANDARD_WEIGHTS
 from pathspan.operators.groups import with_group_totals
-from pathspan.operators.skew import null_safe_join
+from pathspan.operators.skew import broadcast_if_small, null_safe_join
 from pathspan.plans.attribution.credit import kept_path_facts
 from pathspan.workspace import checkpoint
 
@@ -79,7 +79,8 @@ def _site_moments(orders: DataFrame) -> DataFrame:
     path = ["row_ord", "website", "length", "log_value"]
     longer = orders.withColumn("length", F.size("medium")).filter("length >= 3")
     touches = longer.select(*path, F.posexplode("medium").alias("position", "medium"))
-    rated = null_safe_join(touches, _medium_effects(orders), ["medium"], "left").fillna(0, "effect")
+    effects = broadcast_if_small(_medium_effects(orders))
+    rated = null_safe_join(touches, effects, ["medium"], "left").fillna(0, "effect")
     is_first, is_last = F.col("position") == 0, F.col("position") == F.col("length") - 1
     places = dict(zip(POSITIONS, (is_first, ~is_first & ~is_last, is_last)))
     examples = rated.groupBy(*path).agg(
@@ -89,7 +90,8 @@ def _site_moments(orders: DataFrame) -> DataFrame:
         F.count("*").alias("n_paths"),
         *[(F.covar_pop(*pair) * F.count("*")).alias(name) for name, pair in _MOMENTS.items()],
     )
-    return cells.groupBy("website").agg(*[F.sum(name).alias(name) for name in ("n_paths", *_MOMENTS)])
+    sums = [F.sum(name).alias(name) for name in ("n_paths", *_MOMENTS)]
+    return cells.groupBy("website").agg(*sums)
 
 
 def _ridge(prior: list[float]) -> list[Column]:

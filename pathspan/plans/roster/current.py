@@ -9,6 +9,7 @@ from pathspan.functions.dates import moment
 from pathspan.functions.text import is_blank, is_listed, norm_code, norm_name
 from pathspan.operators.groups import groups_with_any
 from pathspan.operators.ordered import with_row_number
+from pathspan.operators.skew import find_hot_keys, spread_join
 from pathspan.schemas import ROSTER
 from pathspan.sources.tables import Table
 
@@ -51,9 +52,10 @@ def in_name_order(rows: DataFrame) -> DataFrame:
     key = F.struct(*[norm_name(part).alias(part) for part in NAME], "inmate_number")
     keyed = rows.withColumn("sort_key", key)
     ranks = with_row_number(keyed.select("sort_key").distinct(), ["sort_key"], "sort_rank")
-    ranked = keyed.join(ranks, "sort_key").drop("sort_key")
-    # The hash orders nothing that matters. It lets one inmate's rows span several tasks.
-    return ranked.orderBy("sort_rank", F.hash(*rows.columns))
+    hot = find_hot_keys(keyed, ["sort_key"])
+    # The slice orders nothing that matters. It lets one inmate's rows span several tasks.
+    order = ["sort_rank", hot.slice_of(rows)] if hot else ["sort_rank"]
+    return spread_join(keyed, ranks, hot).orderBy(*order).drop("sort_key")
 
 
 def current_roster(roster: DataFrame, courts: str, locations: str, as_of: datetime) -> DataFrame:

@@ -1,5 +1,6 @@
 """Finding the inmate numbers that belong to one person."""
 
+from datetime import datetime
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,34 @@ from pyspark.sql import functions as F
 from pathspan.functions.text import norm_name
 from pathspan.operators.graph import connected_components, link_by_shared_keys
 from pathspan.operators.groups import with_group_totals
-from pathspan.plans.roster.current import NAME
+from pathspan.operators.skew import null_safe_join
+from pathspan.plans.roster.current import NAME, is_blocking, is_wanted
 
 
 def identity_groups(roster: DataFrame) -> DataFrame:
-    """Each inmate number with its ``person_id``, the lowest number of its group, and group size.
+    """Each inmate number with its ``person_id``, the lowest number of its group, and group size."""
+    return with_group_totals(_persons(roster), ["person_id"], group_size=F.count("*"))
+
+
+def transfer_identity_risks(roster: DataFrame, courts: str, as_of: datetime) -> DataFrame:
+    """Inmates who qualify for a move, although the same person is blocked under another number."""
+    numbers = roster.groupBy("inmate_number").agg(
+        F.count_if(is_wanted(courts, as_of)).alias("wanted_rows"),
+        F.count_if(is_blocking(courts, as_of)).alias("blocking_rows"),
+    )
+    judged, is_blocked = numbers.join(_persons(roster), "inmate_number"), F.col("blocking_rows") > 0
+    qualifying = judged.filter(~is_blocked & (F.col("wanted_rows") > 0))
+    blocked = judged.filter(is_blocked).groupBy("person_id")
+    obstacles = blocked.agg(
+        F.min("inmate_number").alias("first_blocked_number"),
+        F.count("*").alias("blocked_numbers"),
+        F.sum("blocking_rows").alias("blocking_rows"),
+    )
+    return null_safe_join(qualifying.select("inmate_number", "person_id"), obstacles, ["person_id"])
+
+
+def _persons(roster: DataFrame) -> DataFrame:
+    """The ``person_id`` of each inmate number.
 
     Numbers are linked by rows with the same birth date and two of three names in common. Each such
     pair of names is a key to group by, so rows are never compared with one another.
@@ -28,7 +52,6 @@ def identity_groups(roster: DataFrame) -> DataFrame:
     complete = keyed.filter(F.col("key.a").isNotNull() & F.col("key.b").isNotNull())
     roots = connected_components(link_by_shared_keys(complete))
     numbers = rows.select("node").distinct().join(roots, "node", "left")
-    persons = numbers.select(
+    return numbers.select(
         F.col("node").alias("inmate_number"), F.coalesce("root", "node").alias("person_id")
     )
-    return with_group_totals(persons, ["person_id"], group_size=F.count("*"))

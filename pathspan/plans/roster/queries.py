@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pathspan.operators.rows import split_to_rows
 from pathspan.plans.defaults import AS_OF, TRANSFER_COURTS, TRANSFER_LOCATIONS
-from pathspan.plans.roster import reports
+from pathspan.plans.roster import identity, reports
 from pathspan.plans.roster.current import refresh_roster
-from pathspan.plans.roster.identity import identity_groups
 from pathspan.sources.inputs import read_input
 from pathspan.workspace import new_run_folder
 
@@ -53,4 +52,10 @@ def transfer_gain_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inmate_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inmate numbers grouped by the person that they seem to belong to."""
-    return identity_groups(read_input(spark, data_dir, "roster"))
+    return identity.identity_groups(read_input(spark, data_dir, "roster"))
+
+
+def transfer_identity_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movable inmates who seem to have a blocking case under another inmate number."""
+    roster = read_input(spark, data_dir, "roster")
+    return identity.transfer_identity_risks(roster, TRANSFER_COURTS, AS_OF)

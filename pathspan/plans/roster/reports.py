@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pathspan.functions.dates import Period, after_all_days, day_of
 from pathspan.functions.text import code_label, code_list, is_listed, norm_code
 from pathspan.operators.intervals import daily_totals, explode_ranges
-from pathspan.operators.skew import task_count
+from pathspan.operators.skew import broadcast_if_small, task_count
 from pathspan.plans.roster.current import (
     is_active_sentence,
     is_blocking,
@@ -42,7 +42,7 @@ def answer_roster_requests(roster: DataFrame, requests: DataFrame) -> DataFrame:
     located = (
         beds.join(serving, "inmate_number", "left_semi")
         .repartition(task_count(roster.sparkSession), "inmate_number")
-        .join(places, "facility")
+        .join(broadcast_if_small(places), "facility")
         .groupBy("inmate_number", "request_id")
         .agg(F.sum("count").alias("offense_rows"))
     )
@@ -51,7 +51,7 @@ def answer_roster_requests(roster: DataFrame, requests: DataFrame) -> DataFrame:
     qualifies = _any(active & listed) & ~_any((active | F.col("undecided")) & ~listed)
     return (
         located.join(cases.filter("undecided OR completion IS NOT NULL"), "inmate_number")
-        .join(terms, "request_id")
+        .join(broadcast_if_small(terms), "request_id")
         .groupBy("request_id", "inmate_number", "offense_rows")
         .agg(F.max("completion").alias("last_completion"), qualifies.alias("qualifies"))
         .filter("qualifies")

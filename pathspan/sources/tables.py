@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pathspan.operators.skew import MAX_BROADCAST_KEYS, null_safe_join, task_count
+from pathspan.operators.skew import MAX_BROADCAST_KEYS, HotKeys, null_safe_join, task_count
 from pathspan.sources.files import create_text, list_names, read_text
 
 # Partitions are hashed into at least this many slots, so that few of them have to share a task.
-_MIN_WRITE_SLOTS = 256
+_MIN_WRITE_SLOTS = 64
 
 # How many small files or folders a partition may gather before it is written again as one.
 _MAX_FRAGMENTS = 16
@@ -62,7 +62,7 @@ class Table:
     ) -> "Table":
         """A table partitioned by a hash of ``key``, so that a change rewrites only its bucket.
 
-        A new table gets one bucket per core of the cluster, and keeps that number while it has rows.
+        A new table gets a bucket per core of the cluster, and keeps that number while it has rows.
         """
         folders = cls(spark, path, schema).folders()
         count = int(folders[0].split("-of-")[-1]) if folders else None
@@ -74,7 +74,7 @@ class Table:
         """The rows published now, in all or the given partitions. Later writes do not show."""
         folders = self.folders()
         if partitions is not None:
-            wanted = {str(value) for value in partitions}
+            wanted = _folder_values(partitions)
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
@@ -98,15 +98,17 @@ class Table:
         clustered: bool = False,
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and ``partitions`` even if none do."""
-        named = {str(value) for value in partitions}
+        named = _folder_values(partitions)
 
         def stays(partition: str, written: set[str]) -> bool:
             return partition not in named and partition not in written
 
         self._publish(rows, stays, batch_id, clustered)
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None) -> None:
-        """Replace the stored rows of the distinct ``keys`` by ``rows``, of which a key may have none.
+    def replace_keys(
+        self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None, clustered: bool = False
+    ) -> None:
+        """Replace the stored rows of the distinct ``keys`` by ``rows``, which need not have all.
 
         The columns of ``keys`` must decide the partition. Other partitions are not rewritten. If
         the keys are few enough to broadcast, the rows that stay are copied without a shuffle.
@@ -117,13 +119,11 @@ class Table:
         is_small = sum(touched.values()) <= MAX_BROADCAST_KEYS
         lookup = F.broadcast(keys) if is_small else keys
         kept = null_safe_join(self.read(touched), lookup, keys.columns, "left_anti")
-        rows = rows.select(*kept.columns)
-        # Each such copy leaves one more file per partition, so now and then they are all merged.
-        if is_small and self._published()["version"] % _MAX_FRAGMENTS:
-            merged = self._with_partition(kept).union(self.cluster(rows))
-        else:
-            merged = self.cluster(kept.union(rows))
-        self.replace_partitions(merged, touched, batch_id, clustered=True)
+        # Each such copy leaves one more file per partition, so now and then they are merged.
+        in_place = is_small and self._published()["version"] % _MAX_FRAGMENTS > 0
+        kept = self._with_partition(kept) if in_place else self.cluster(kept)
+        added = (rows if clustered else self.cluster(rows)).select(*kept.columns)
+        self.replace_partitions(kept.union(added), touched, batch_id, clustered=True)
 
     def compact(self) -> None:
         """Rewrite the partitions that many appends have scattered. The rows stay the same."""
@@ -136,12 +136,18 @@ class Table:
         """The partitions that ``rows`` fall in."""
         return list(self._partition_sizes(rows))
 
-    def cluster(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together. Adaptive execution splits the large ones."""
+    def cluster(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """Bring each partition's rows together, so that it is written as few files.
+
+        Adaptive execution splits the partitions that are large now. If the rows will be multiplied
+        before they are written, pass their ``hot`` keys to have those spread regardless.
+        """
         if self.partition_by is None:
             return rows
         slots = max(task_count(self.spark), _MIN_WRITE_SLOTS)
-        return self._with_partition(rows).hint("rebalance", slots, self.partition_by)
+        salt = {"_slice": hot.slice_of(rows)} if hot else {}
+        placed = self._with_partition(rows).withColumns(salt)
+        return placed.hint("rebalance", slots, self.partition_by, *salt).drop(*salt)
 
     def folders(self) -> list[str]:
         """The folders, relative to ``path``, that make up the table."""
@@ -201,6 +207,11 @@ class Table:
         return [f"{folder}/{name}" for name in list_names(self.spark, f"{self.path}/{folder}")]
 
 
+def _folder_values(partitions: Collection) -> set[str]:
+    """Partition values as Spark spells them in folder names."""
+    return {"__HIVE_DEFAULT_PARTITION__" if value is None else str(value) for value in partitions}
+
+
 def _partition_of(folder: str) -> str:
     """The value in ``write=…/column=value``; ``''`` in a table without partitions."""
     return folder.partition("/")[2].partition("=")[2]

@@ -57,7 +57,7 @@ class _Maker(random.Random):
         days = [date(2024, 12, 1) + timedelta(days=later) for later in (0, 1, 7, 28, 29, 31, 45)]
         sites = ("a.example", "a.example", "A.example", "")
         return [
-            {"row_ord": n, "website": self.choice(sites), "ga_date": self.choice(days)} | self.path()
+            dict(row_ord=n, website=self.choice(sites), ga_date=self.choice(days), **self.path())
             for n in self.sample(range(-50, 5000), 600)
         ]
 

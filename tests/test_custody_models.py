@@ -48,7 +48,8 @@ def test_the_sample_is_even_and_depends_only_on_its_seed(spark, medium_dir, stay
         assert sorted(row.draw_no for row in drawn) == list(range(1, size + 1))
         assert len({row.booking_number for row in drawn} & members) == size
         assert {row[3:] for row in drawn} == {(len(members), len(members) / size)}
-        places += [(sorted(members).index(row.booking_number) + 0.5) / len(members) for row in drawn]
+        ranked = sorted(members)
+        places += [(ranked.index(row.booking_number) + 0.5) / len(ranked) for row in drawn]
     assert np.mean(places) == pytest.approx(0.5, abs=0.05)
 
     assert_same_rows(audit_sample(stays.union(stays).repartition(5)).collect(), sample)
@@ -91,7 +92,8 @@ def projection(spark, admissions_per_day) -> list:
     spans = [(n, start, start + timedelta(days=10, hours=6)) for n, start in enumerate(starts)]
     stays = [dict(zip(("booking_number", "in_date", "out_date"), span)) for span in spans]
     segments = frame(spark, "custody_segments", [segment(*span, "Bail") for span in spans])
-    return sorted(forecasts.project_bed_need(frame(spark, "stays", stays), segments, AS_OF).collect())
+    years = forecasts.project_bed_need(frame(spark, "stays", stays), segments, AS_OF)
+    return sorted(years.collect())
 
 
 def test_a_steady_jail_needs_the_beds_of_its_daily_peak(spark):

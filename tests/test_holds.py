@@ -110,7 +110,7 @@ def test_recognizance_mentions(spark):
     assert dict(notes.select("note", F.struct(*flags)).collect()) == expected
 
 
-def test_refresh_replaces_the_table_with_sorted_files_that_reports_can_use(spark, small_dir, folder):
+def test_refresh_leaves_one_copy_in_sorted_files_that_reports_can_use(spark, small_dir, folder):
     inputs = [read_input(spark, small_dir, name) for name in ("stays", "custody_segments")]
     first = days.refresh_hold_days(*inputs, folder, AS_OF)
     second = days.refresh_hold_days(*inputs, folder, AS_OF)

@@ -1,4 +1,4 @@
-"""Marketing queries that SQL cannot state, against brute force, planted truth or held-out orders."""
+"""Marketing queries that SQL cannot state, against brute force, planted truth or later orders."""
 
 import math
 import random
@@ -104,8 +104,8 @@ def test_spellings_link_by_one_edit_anywhere_but_not_by_a_swap(spark):
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, sample_rows):
     draw = random.Random(0)
     rows = sample_rows + [
-        path("", -n, website="large.example", conversion_value=Decimal(draw.randrange(10**12)) / 100)
-        for n in range(1, 30_000)
+        path("", -n, website="large.example", conversion_value=Decimal(cents) / 100)
+        for n, cents in enumerate(draw.sample(range(10**12), 30_000), 1)
     ]
     amounts = defaultdict(list)
     for row in first_rows(rows):

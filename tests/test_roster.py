@@ -49,8 +49,8 @@ def test_who_qualifies(spark):
 
 def test_rows_come_in_name_order_with_dense_ranks(spark):
     # The names are made up for the test.
-    in_order = [(None, "z", 9), ("ash", None, 8), ("ASH ", "b", 3), ("Ash", "B", 4), ("Zed", "a", 2)]
-    in_order += [("Émile", "a", 1)] * 3
+    in_order = [(None, "z", 9), ("ash", None, 8), ("ASH ", "b", 3), ("Ash", "B", 4)]
+    in_order += [("Zed", "a", 2)] + [("Émile", "a", 1)] * 3
     columns = ("last_nm", "first_nm", "inmate_number")
     rows = [SERVING | dict(zip(columns, person)) for person in reversed(in_order)]
     report = current_roster(frame(spark, "roster", rows), "C1", "MAIN", CLOCK).collect()
