@@ -17,7 +17,7 @@ from pathspan.plans.attribution.delivery import deliver_attribution, delivered_t
 from pathspan.plans.attribution.load import attribution_table, load_attribution
 from pathspan.plans.custody.staging import load_profile, stage_extracts
 from pathspan.plans.holds.days import refresh_hold_days, update_hold_days
-from pathspan.plans.holds.reports import held_ranges, holds_by_court
+from pathspan.plans.holds.reports import count_holds
 from pathspan.plans.roster.current import refresh_roster
 from pathspan.session import build_session
 from pathspan.sources.inputs import read_input
@@ -92,8 +92,7 @@ def _update_holds(spark: SparkSession, args: Namespace) -> None:
 def _count_holds(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the inmates and inmate-days that courts held in a range of days."""
     stays, segments = _inputs(spark, args, "stays", "custody_segments")
-    held = held_ranges(stays, segments, args.as_of or datetime.now(), args.strict)
-    return holds_by_court(held, args.courts, args.start, args.end)
+    return count_holds(stays, segments, args.courts, args.start, args.end, args.as_of, args.strict)
 
 
 def _roster(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -89,4 +89,4 @@ class Period:
     def tagged(self, **fields: Column | int | bool) -> Column:
         """A struct of the bounds and ``fields``, for ``explode_ranges``."""
         values = self.columns() | fields
-        return F.struct(*[F.lit(value).alias(name) for name, value in values.items()])
+        return F.named_struct(*[F.lit(part) for field in values.items() for part in field])

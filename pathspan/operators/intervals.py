@@ -7,13 +7,14 @@ they shuffle does not grow with the length of the ranges.
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathspan.functions.dates import Period, day_of, moment
 
 RANGE = ("first_day", "last_day")
 
+_HAS_DAYS = "first_day <= last_day"
 _MONTHS_IN = {"month": 1, "year": 12}
 
 
@@ -40,7 +41,7 @@ def truncate_to_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def with_range(df: DataFrame, period: Period) -> DataFrame:
     """Make ``period`` the range of each row, dropping the rows for which it has no days."""
-    return df.withColumns(period.columns()).filter(Period.of_row().has_days())
+    return df.withColumns(period.columns()).filter(_HAS_DAYS)
 
 
 def clip_ranges(df: DataFrame, period: Period) -> DataFrame:
@@ -50,8 +51,8 @@ def clip_ranges(df: DataFrame, period: Period) -> DataFrame:
 
 def explode_ranges(df: DataFrame, *ranges: Column) -> DataFrame:
     """Replace each row by one per non-empty range, given as ``Period.tagged`` structs."""
-    parts = df.withColumn("_range", F.explode(F.array(*ranges))).drop(*RANGE)
-    return parts.select("*", "_range.*").drop("_range").filter(Period.of_row().has_days())
+    rest = [name for name in df.columns if name not in RANGE]
+    return df.select(*rest, F.inline(F.array(*ranges))).filter(_HAS_DAYS)
 
 
 def day_ranges(df: DataFrame, start: str, end: str, max_days: int) -> DataFrame:
@@ -77,21 +78,23 @@ def distinct_day_ranges(df: DataFrame, start: str, end: str, max_days: int) -> D
 
 def explode_days(df: DataFrame, name: str) -> DataFrame:
     """Replace each range by one row per day, with the date in column ``name``."""
-    period = Period.of_row()
-    offsets = F.when(period.has_days(), F.sequence(F.lit(0), F.datediff(period.last, period.first)))
-    days = df.withColumn("_offset", F.explode(offsets))
-    return days.withColumn(name, F.date_add(period.first, "_offset")).drop("_offset", *RANGE)
+    offsets = f"if({_HAS_DAYS}, sequence(0, datediff(last_day, first_day)), NULL)"
+    days = df.selectExpr("*", f"explode({offsets}) AS _offset")
+    return days.withColumn(name, F.date_add("first_day", "_offset")).drop("_offset", *RANGE)
 
 
 def split_ranges(df: DataFrame, unit: str) -> DataFrame:
     """Cut ranges at each new ``month`` or ``year``, whose first date is in ``<unit>_start``."""
     name, months = f"{unit}_start", _MONTHS_IN[unit]
-    origin = F.trunc("first_day", unit)
-    span = F.months_between(F.trunc("last_day", unit), origin).cast("int")
-    parts = df.withColumn(name, F.explode(F.sequence(F.lit(0), span, F.lit(months))))
-    parts = parts.withColumn(name, F.add_months(origin, F.col(name)))
-    whole_unit = Period(F.col(name), F.date_sub(F.add_months(name, months), 1))
-    return parts.withColumns((Period.of_row() & whole_unit).columns())
+    origin = f"trunc(first_day, '{unit}')"
+    span = f"(year(last_day) - year({origin})) * 12 + month(last_day) - month({origin})"
+    parts = df.selectExpr("*", f"explode(sequence(0, {span}, {months})) AS _months")
+    return parts.selectExpr(
+        "* EXCEPT (first_day, last_day, _months)",
+        f"add_months({origin}, _months) AS {name}",
+        f"greatest(first_day, {name}) AS first_day",
+        f"least(last_day, add_months({name}, {months}) - 1) AS last_day",
+    )
 
 
 def month_masks(df: DataFrame) -> DataFrame:
@@ -108,24 +111,18 @@ def coverage(df: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> Data
     Days on which the first weight sums to zero are left out. Range ends are summed per date before
     the window, which therefore sees at most one row per key and calendar date.
     """
-    opening = F.struct(F.col("first_day"), *weights)
-    closing = F.struct(
-        F.date_add("last_day", 1).alias("first_day"), *[(-F.col(w)).alias(w) for w in weights]
-    )
-    steps = (
-        df.select(*keys, F.inline(F.array(opening, closing)))
-        .groupBy(*keys, "first_day")
-        .agg(*[F.sum(w).alias(w) for w in weights])
-    )
-    by_date = Window.partitionBy(*keys).orderBy("first_day")
-    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pieces = steps.select(
+    opening, closing = ", ".join(weights), ", ".join(f"-{weight}" for weight in weights)
+    ends = f"stack(2, first_day, {opening}, last_day + 1, {closing}) AS (first_day, {opening})"
+    per_date = df.selectExpr(*keys, ends).groupBy(*keys, "first_day")
+    steps = per_date.agg(*[F.expr(f"sum({weight}) AS {weight}") for weight in weights])
+    by_date = f"PARTITION BY {', '.join(keys)} ORDER BY first_day"
+    pieces = steps.selectExpr(
         *keys,
         "first_day",
-        F.date_sub(F.lead("first_day").over(by_date), 1).alias("last_day"),
-        *[F.sum(w).over(so_far).alias(w) for w in weights],
+        f"lead(first_day) OVER ({by_date}) - 1 AS last_day",
+        *[f"sum({w}) OVER ({by_date} ROWS UNBOUNDED PRECEDING) AS {w}" for w in weights],
     )
-    return pieces.filter(F.col(weights[0]) != 0)
+    return pieces.filter(f"{weights[0]} != 0")
 
 
 def daily_totals(

@@ -1,6 +1,6 @@
 """Turning one row into many: by the tokens of a list, or by a count."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathspan.functions.text import split_list
@@ -24,10 +24,10 @@ def repeat_rows(df: DataFrame, copies: str, spread: bool = False) -> DataFrame:
     Copies are made a thousand at a time, so no count needs a large array. With ``spread``, the
     thousands are dealt out to all tasks, for when one row stands for much of the data.
     """
-    count: Column = F.col(copies).cast("bigint")
-    countdown = F.sequence(count, F.lit(1), F.lit(-_COPIES_PER_STEP))
-    steps = df.filter(count > 0).withColumn("_left", F.explode(countdown)).drop(copies)
+    countdown = f"sequence(bigint({copies}), 1, -{_COPIES_PER_STEP})"
+    counted = df.filter(f"{copies} > 0")
+    steps = counted.selectExpr(f"* EXCEPT ({copies})", f"explode({countdown}) AS _left")
     if spread:
         steps = steps.repartition(task_count(df.sparkSession), *steps.columns)
-    step = F.array_repeat(F.lit(True), F.least("_left", F.lit(_COPIES_PER_STEP)).cast("int"))
-    return steps.withColumn("_copy", F.explode(step)).drop("_left", "_copy")
+    step = f"array_repeat(true, int(least(_left, {_COPIES_PER_STEP})))"
+    return steps.selectExpr("*", f"explode({step}) AS _copy").drop("_left", "_copy")

@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathspan.workspace import checkpoint
-
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.pathspan.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 3000
@@ -80,12 +78,11 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a narrow ``lookup`` now, and mark it for broadcast if its count allows.
+    """Count a narrow ``lookup``, and mark it for broadcast if it is small. Else it is shuffled.
 
-    A larger one is left to a shuffle join.
+    Checkpoint a lookup first if it is costly to compute twice.
     """
-    computed = checkpoint(lookup)
-    return F.broadcast(computed) if computed.count() <= MAX_BROADCAST_KEYS else computed
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_KEYS else lookup
 
 
 def spread_join(

@@ -86,18 +86,18 @@ def kept_path_facts(paths: DataFrame, *facts: Column | str, keep_direct: bool =
 
 def explode_touches(paths: DataFrame) -> DataFrame:
     """One row per touch: its channel, its ``position`` from 0 and the ``path_length``."""
-    sized = paths.withColumn("path_length", F.size("touches"))
+    sized = paths.selectExpr("*", "size(touches) AS path_length")
     # No path is empty here. The outer form keeps Spark from rebuilding the array to check that.
-    each = sized.select("*", F.posexplode_outer("touches").alias("position", "touch"))
-    return each.select("*", "touch.*").drop("touches", "touch")
+    each = sized.selectExpr("*", "posexplode_outer(touches) AS (position, touch)")
+    return each.selectExpr("* EXCEPT (touches, touch)", "touch.*")
 
 
 def position_counts() -> list[Column]:
     """Aggregates of exploded touches: ``n_touches``, and how many paths they open and close."""
     return [
-        F.count("*").alias("n_touches"),
-        F.count_if(F.col("position") == 0).alias("opens"),
-        F.count_if(F.col("position") == F.col("path_length") - 1).alias("closes"),
+        F.expr("count(*) AS n_touches"),
+        F.expr("count_if(position = 0) AS opens"),
+        F.expr("count_if(position = path_length - 1) AS closes"),
     ]
 
 

@@ -19,6 +19,14 @@ from pathspan.operators.skew import HotKeys, find_hot_keys, spread_join
 _SEGMENT_ORDER = ("credit_arrive_dt", "credit_release_dt", "release_type")
 _PREVIOUS, _NEXT = "previous_credit_released", "next_credit_arrived"
 
+# Where identical segments stand: alone, or first, in the middle and last among their twins.
+_TWIN_PLACES = f"""stack(4,
+    release_before,    arrival_after,    bigint(twins = 1),
+    release_before,    credit_arrive_dt, bigint(twins > 1),
+    credit_release_dt, credit_arrive_dt, twins - 2,
+    credit_release_dt, arrival_after,    bigint(twins > 1)
+) AS ({_PREVIOUS}, {_NEXT}, copies)"""
+
 
 def is_temporary_release() -> Column:
     """Whether a segment ends in a temporary release."""
@@ -41,7 +49,8 @@ def _counted_releases(segments: DataFrame, as_of: datetime, hot: HotKeys) -> Dat
     """The rows of ``release_gaps``, with a count of ``copies`` in place of repeats.
 
     Identical segments are counted before they are ordered. They follow one another, so only the
-    first has a different segment before it and only the last has a different one after it.
+    first has a different segment before it and only the last has a different one after it. Segments
+    without a booking have no neighbours.
     """
     closed = fill_open_ends(segments, ["credit_release_dt"], as_of)
     distinct = closed.groupBy("booking_number", *_SEGMENT_ORDER).agg(F.count("*").alias("twins"))
@@ -52,23 +61,9 @@ def _counted_releases(segments: DataFrame, as_of: datetime, hot: HotKeys) -> Dat
         previous={"release_before": "credit_release_dt"},
         following={"arrival_after": "credit_arrive_dt"},
     ).filter(is_temporary_release())
-
-    has_booking, twins = F.col("booking_number").isNotNull(), F.col("twins")
-
-    def between(previous: str, following: str, copies: Column) -> Column:
-        return F.struct(
-            F.when(has_booking, F.col(previous)).alias(_PREVIOUS),
-            F.when(has_booking, F.col(following)).alias(_NEXT),
-            copies.cast("bigint").alias("copies"),
-        )
-
-    places = F.array(
-        between("release_before", "arrival_after", twins == 1),
-        between("release_before", "credit_arrive_dt", twins > 1),
-        between("credit_release_dt", "credit_arrive_dt", twins - 2),
-        between("credit_release_dt", "arrival_after", twins > 1),
-    )
-    placed = releases.select("*", F.inline(places)).filter(F.col("copies") > 0)
+    placed = releases.selectExpr("*", _TWIN_PLACES).filter("copies > 0")
+    has_booking = F.isnotnull("booking_number")
+    placed = placed.withColumns({c: F.when(has_booking, placed[c]) for c in (_PREVIOUS, _NEXT)})
     dated = truncate_to_dates(placed, [_PREVIOUS, "credit_arrive_dt", "credit_release_dt", _NEXT])
     return dated.select(_PREVIOUS, "booking_number", *_SEGMENT_ORDER, _NEXT, "copies")
 
@@ -112,6 +107,5 @@ def exclude_gaps(pieces: DataFrame, strict: bool = False) -> DataFrame:
     double the held days and bring back the released ones. With ``strict`` it counts once, and only
     if no gap covers it.
     """
-    gaps, covering = F.col("gaps"), F.col("covering")
-    copies = (covering == 0).cast("bigint") if strict else F.greatest(gaps, F.lit(1)) - covering
+    copies = F.expr("bigint(covering = 0)" if strict else "greatest(gaps, 1) - covering")
     return pieces.withColumn("copies", copies).filter("copies > 0").drop("gaps", "covering")

@@ -65,8 +65,7 @@ def release_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def court_hold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holds report: inmates, bookings and inmate-days of four courts in 2024."""
-    held = _held(spark, data_dir, strict=False)
-    return reports.holds_by_court(held, _REPORT_COURTS, *_REPORT_YEAR)
+    return reports.count_holds(*_extracts(spark, data_dir), _REPORT_COURTS, *_REPORT_YEAR, AS_OF)
 
 
 def hold_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:

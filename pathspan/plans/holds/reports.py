@@ -5,12 +5,12 @@ combines on the map side, so no inmate's rows are ever gathered however many the
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathspan.functions.dates import Period
+from pathspan.functions.dates import Period, moment
 from pathspan.functions.text import code_label, code_list, is_listed, norm_code
 from pathspan.operators.groups import top_per_key
 from pathspan.operators.intervals import (
@@ -114,6 +114,23 @@ def holds_by_court(held: DataFrame, courts: str, start: date, end: date) -> Data
     return held.sparkSession.range(1).select(every_line).join(counted, "court", "left").fillna(0)
 
 
+def count_holds(
+    stays: DataFrame,
+    segments: DataFrame,
+    courts: str,
+    start: date,
+    end: date,
+    as_of: datetime | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """``holds_by_court`` straight from the extracts. Stays outside the range stop at the scan."""
+    has_begun = F.col("in_date") <= moment(datetime.combine(end, time.max))
+    is_over = F.col("out_date") < moment(datetime.combine(start, time.min))
+    relevant = stays.filter(has_begun & (F.isnull("out_date") | ~is_over))
+    held = held_ranges(relevant, segments, as_of or datetime.now(), strict)
+    return holds_by_court(held, courts, start, end)
+
+
 def answer_hold_requests(held: DataFrame, requests: DataFrame) -> DataFrame:
     """Inmates, inmate-days and the busiest day's inmates for every ``holds`` request at once."""
     asked = requests.filter(F.col("report_kind") == "holds")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pathspan.functions.paths import collapse_runs, is_direct, join_nodes, node_count
 from pathspan.operators.groups import top_per_key, with_group_totals
-from pathspan.operators.skew import null_safe_join
+from pathspan.operators.skew import broadcast_if_small, null_safe_join
 from pathspan.plans.attribution.credit import PATH_KEY, kept_path_facts
 from pathspan.workspace import checkpoint
 
@@ -90,8 +90,9 @@ def source_pair_lift(paths: DataFrame, min_paths: int = 5) -> DataFrame:
     sets = checkpoint(alike.agg(F.min("row_ord").alias("set_id"), F.count("*").alias("paths")))
     members = sets.select("set_id", "paths", F.explode("sources").alias("source"))
     support = members.groupBy("source").agg(F.sum("paths").alias("support"))
+    frequent = broadcast_if_small(checkpoint(support.filter(F.col("support") >= min_paths)))
     common = (
-        null_safe_join(members, support.filter(F.col("support") >= min_paths), ["source"])
+        null_safe_join(members, frequent, ["source"])
         .groupBy("set_id", "paths")
         .agg(F.sort_array(F.collect_list(F.struct("source", "support"))).alias("members"))
     )

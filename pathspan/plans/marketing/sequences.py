@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathspan.functions.paths import join_nodes
-from pathspan.operators.groups import with_group_totals
+from pathspan.operators.skew import broadcast_if_small
 from pathspan.plans.attribution.credit import kept_path_facts
 from pathspan.workspace import checkpoint
 
@@ -23,12 +23,16 @@ def frequent_sequences(paths: DataFrame, min_percent: int = 3) -> DataFrame:
     total = state.agg(F.sum("paths")).first()[0] or 0
     state = state.withColumn("pattern", F.array().cast("array<string>"))
     levels = []
-    while not levels or not state.isEmpty():
-        counted = with_group_totals(_grow(state), ["pattern"], n_paths=F.sum("paths"))
-        state = checkpoint(counted.filter(F.col("n_paths") * 100 >= total * min_percent))
-        levels.append(state.select("pattern", "n_paths"))
-    patterns = reduce(DataFrame.union, levels).distinct()
-    return patterns.select(
+    while True:
+        grown = _grow(state)
+        counted = grown.groupBy("pattern").agg(F.sum("paths").alias("n_paths"))
+        levels.append(checkpoint(counted.filter(F.col("n_paths") * 100 >= total * min_percent)))
+        frequent = broadcast_if_small(levels[-1])
+        unfinished = grown.filter(F.size("rest") > 0).join(frequent, "pattern", "left_semi")
+        state = checkpoint(unfinished.groupBy("pattern", "rest").agg(F.sum("paths").alias("paths")))
+        if state.isEmpty():
+            break
+    return reduce(DataFrame.union, levels).select(
         join_nodes("pattern").alias("pattern"),
         F.size("pattern").alias("pattern_length"),
         "n_paths",
@@ -40,8 +44,8 @@ def _grow(state: DataFrame) -> DataFrame:
     """Extend each pattern by each medium that is left, moving past that medium's first touch."""
     each = state.withColumn("medium", F.explode(F.array_distinct("rest")))
     after = F.array_position("rest", F.col("medium")).cast("int") + 1
-    grown = each.groupBy(
+    return each.select(
         F.array_append("pattern", F.col("medium")).alias("pattern"),
         F.slice("rest", after, F.size("rest")).alias("rest"),
+        "paths",
     )
-    return grown.agg(F.sum("paths").alias("paths"))

@@ -79,7 +79,7 @@ def _site_moments(orders: DataFrame) -> DataFrame:
     path = ["row_ord", "website", "length", "log_value"]
     longer = orders.withColumn("length", F.size("medium")).filter("length >= 3")
     touches = longer.select(*path, F.posexplode("medium").alias("position", "medium"))
-    effects = broadcast_if_small(_medium_effects(orders))
+    effects = broadcast_if_small(checkpoint(_medium_effects(orders)))
     rated = null_safe_join(touches, effects, ["medium"], "left").fillna(0, "effect")
     is_first, is_last = F.col("position") == 0, F.col("position") == F.col("length") - 1
     places = dict(zip(POSITIONS, (is_first, ~is_first & ~is_last, is_last)))

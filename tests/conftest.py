@@ -10,14 +10,16 @@ from pathspan.operators.skew import HOT_KEY_ROWS_SETTING
 from pathspan.session import build_session
 from tests.messy import write_messy_tables
 
+# The tests run many plans over few rows, so compiling quickly beats compiling well.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The tests run many plans over few rows, so compiling quickly beats compiling well.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[*]", settings)

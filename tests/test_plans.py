@@ -69,8 +69,11 @@ def test_hold_days_are_expanded_after_every_shuffle(spark, small_dir):
     assert text.rindex("_offset") < text.index("Exchange")
 
 
-def test_hold_reports_read_no_names(spark, small_dir):
-    assert "last_nm" not in plan(QUERIES["court_hold_counts"](spark, small_dir))
+def test_the_holds_report_reads_no_names_and_filters_dates_at_the_scan(spark, small_dir, configure):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    text = plan(QUERIES["court_hold_counts"](spark, small_dir))
+    assert "last_nm" not in text
+    assert "LessThanOrEqual(in_date" in text and "GreaterThanOrEqual(out_date" in text
 
 
 def test_top_rows_are_chosen_before_the_shuffle(hot_rows):
