@@ -3,8 +3,9 @@
 import inspect
 import json
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from pathspan.plans.roster.current import refresh_roster
 from pathspan.session import build_session
 from pathspan.sources.inputs import read_input
 from pathspan.sources.jdbc import Database
+from pathspan.streaming import cases, leaves, movements, pages, revenue
+from pathspan.streaming.inbox import read_inbox
 
 _DAY = {"type": date.fromisoformat}
 _CLOCK = {"type": datetime.fromisoformat}
@@ -31,6 +34,7 @@ _ARGUMENTS = {
     "pages": {"help": "folder of saved JSON pages, or a .parquet table of them"},
     "data": {"help": "folder of input tables, or one that stage-extracts has filled"},
     "folder": {"help": "folder that holds the job's tables"},
+    "inbox": {"help": "folder in which Parquet files land"},
     "start": _DAY | {"help": "first day, as 2025-02-15"},
     "end": _DAY | {"help": "last day"},
     "as_of": _CLOCK | {"help": "the clock of the last refresh"},
@@ -45,6 +49,7 @@ _ARGUMENTS = {
     "--weights": {"type": Weights.parse, "default": STANDARD_WEIGHTS, "help": "as 30-30-40"},
     "--string-paths": {"action": "store_true", "help": "handle paths as delimited text"},
     "--strict": {"action": "store_true", "help": "apply the hold rules as they are documented"},
+    "--once": {"action": "store_true", "help": "stop when the inbox has been worked off"},
     "--login": {"type": Path, "help": "JSON file of connection properties, such as the user"},
     "--output": {"help": "new folder to write the result to (default: print its first rows)"},
     "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet"},
@@ -101,6 +106,33 @@ def _roster(spark: SparkSession, args: Namespace) -> DataFrame:
     return refresh_roster(roster, args.courts, args.locations, args.folder, args.as_of)
 
 
+def _stream_pages(spark: SparkSession, args: Namespace) -> None:
+    """Keep attribution current as report pages land."""
+    start = partial(pages.start_page_attribution, site_file=args.site_file)
+    _follow(spark, args, "report_pages", start)
+
+
+def _stream_revenue(spark: SparkSession, args: Namespace) -> None:
+    """Keep each medium's daily revenue current as conversion paths land."""
+    _follow(spark, args, "conversion_paths", revenue.start_medium_revenue)
+
+
+def _stream_leaves(spark: SparkSession, args: Namespace) -> None:
+    """Keep temporary leaves current as custody segments land."""
+    _follow(spark, args, "custody_segments", leaves.start_leaves)
+
+
+def _stream_movements(spark: SparkSession, args: Namespace) -> None:
+    """Keep each shift's arrivals and releases current as custody segments land."""
+    _follow(spark, args, "custody_segments", movements.start_shift_counts)
+
+
+def _stream_cases(spark: SparkSession, args: Namespace) -> None:
+    """Keep each court's open cases current as stay corrections land."""
+    start = partial(cases.start_open_case_counts, stays=read_input(spark, args.data, "stays"))
+    _follow(spark, args, "stay_changes", start)
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query with its standard parameters."""
     return QUERIES[args.name](spark, args.data)
@@ -117,6 +149,11 @@ _COMMANDS = {
     "update-holds": (_update_holds, "data folder as_of --strict"),
     "count-holds": (_count_holds, f"data courts start end --as-of --strict {_RESULT}"),
     "roster": (_roster, f"data folder courts locations --as-of {_RESULT}"),
+    "stream-pages": (_stream_pages, "site_file inbox folder --once"),
+    "stream-revenue": (_stream_revenue, "inbox folder --once"),
+    "stream-leaves": (_stream_leaves, "inbox folder --once"),
+    "stream-movements": (_stream_movements, "inbox folder --once"),
+    "stream-cases": (_stream_cases, "data inbox folder --once"),
     "query": (_query, f"name data {_RESULT}"),
 }
 
@@ -133,6 +170,17 @@ def _inputs(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame
     return [read_input(spark, args.data, name) for name in names]
 
 
+def _follow(spark: SparkSession, args: Namespace, name: str, start: Callable) -> None:
+    query = start(read_inbox(spark, args.inbox, name), folder=args.folder)
+    try:
+        if args.once:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
     parser = ArgumentParser(prog="pathspan", description="Attribution and custody jobs on Spark.")

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over several tasks.
+# A key with no more rows than this is never worth spreading over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.pathspan.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 3000
 
@@ -20,6 +20,7 @@ MAX_HOT_KEYS = 1000
 MAX_BROADCAST_KEYS = 500_000
 
 _SLICE = "_slice"
+_SLICES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,13 @@ class HotKeys:
         """Whether a row has one of the hot keys."""
         return F.xxhash64(*self.columns).isin(list(self.slices))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Partition ``rows`` by key, so that groupings, windows and joins on it share a shuffle.
+
+        If any key is hot they are left where they are, for each step to pre-aggregate or spread.
+        """
+        return rows if self else rows.repartition(*self.columns)
+
     def slice_count(self) -> Column:
         """The number of slices of a row's key: 1 unless it is hot."""
         counts = F.map_from_arrays(F.lit(list(self.slices)), F.lit(list(self.slices.values())))
@@ -61,20 +69,20 @@ def task_count(spark: SparkSession) -> int:
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Profile ``keys`` with one pre-aggregated pass that reads only those columns."""
-    spark = df.sparkSession
-    limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    heaviest = (
-        df.groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .filter(F.col("count") > limit)
-        .orderBy(F.desc("count"), "key_hash")
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
+    """The keys that alone would fill more than half of an average task.
+
+    It takes one pre-aggregated pass that reads only the ``keys``.
+    """
+    spark, tasks = df.sparkSession, task_count(df.sparkSession)
+    floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    counts = df.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
+    heaviest = counts.filter(F.col("count") > floor).orderBy(F.desc("count"), "key_hash")
+    sizes = dict(heaviest.limit(MAX_HOT_KEYS + 1).collect())
+    total = sizes.pop(None, 0)
     # Slices reach tasks by hash, so it takes several per task to load all tasks evenly.
-    slices = {key: 4 * min(rows // limit + 1, task_count(spark)) for key, rows in heaviest}
-    return HotKeys(tuple(keys), slices)
+    slices = {key: _SLICES_PER_TASK * tasks * rows // total for key, rows in sizes.items()}
+    hot = {key: count for key, count in slices.items() if count > _SLICES_PER_TASK // 2}
+    return HotKeys(tuple(keys), hot)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

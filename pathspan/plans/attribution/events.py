@@ -23,9 +23,10 @@ def attribute_events(
     """
     converts = F.col("event_type") == conversion_type
     complete = events.select("user_id", *_EVENT_ORDER).dropna()
+    hot = find_hot_keys(complete, ["user_id"])
     numbered = with_earlier(
-        complete.distinct(),
-        find_hot_keys(complete, ["user_id"]),
+        hot.gather(complete).distinct(),
+        hot,
         _EVENT_ORDER,
         place=(F.sum, F.lit(1)),
         path_no=(F.sum, converts.cast("int")),

@@ -54,7 +54,8 @@ def validate_stays(stays: DataFrame, folder: str, as_of: datetime) -> tuple[Data
 def segment_audit(segments: DataFrame, stays: DataFrame, as_of: datetime) -> DataFrame:
     """Bookings whose segments are missing, orphaned, repeated, reversed, tied or overlapping."""
     booked = segments.dropna(subset="booking_number")
-    distinct = booked.groupBy(*booked.columns).agg(F.count("*").alias("copies"))
+    hot = find_hot_keys(booked, ["booking_number"])
+    distinct = hot.gather(booked).groupBy(*booked.columns).agg(F.count("*").alias("copies"))
     arrival, release = F.col("credit_arrive_dt"), F.col("credit_release_dt")
     arrivals = (
         fill_open_ends(distinct, ["credit_release_dt"], as_of)
@@ -66,7 +67,6 @@ def segment_audit(segments: DataFrame, stays: DataFrame, as_of: datetime) -> Dat
             F.max(F.when(arrival.isNotNull(), release)).alias("last_release"),
         )
     )
-    hot = find_hot_keys(booked, ["booking_number"])
     ordered = with_earlier(arrivals, hot, [arrival], inside_until=(F.max, "last_release"))
 
     def variants_where(condition: Column) -> Column:

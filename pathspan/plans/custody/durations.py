@@ -55,13 +55,14 @@ def readmission_rates(stays: DataFrame, as_of: datetime) -> DataFrame:
     An inmate's stays that overlap or touch are one episode, which is a release once all are closed.
     """
     rows = stays.dropna(subset=["inmate_number", "booking_number", "in_date"])
+    hot = find_hot_keys(rows, ["inmate_number"])
     periods = (
-        rows.withColumn("until", F.coalesce("out_date", moment(as_of)))
+        hot.gather(rows)
+        .withColumn("until", F.coalesce("out_date", moment(as_of)))
         .filter(F.col("in_date") <= F.col("until"))
         .groupBy("inmate_number", "in_date")
         .agg(F.max("until").alias("until"), F.bool_or(F.isnull("out_date")).alias("is_open"))
     )
-    hot = find_hot_keys(rows, ["inmate_number"])
     episodes = (
         with_islands(periods, hot, "in_date", "until", "episode")
         .groupBy("inmate_number", "episode")

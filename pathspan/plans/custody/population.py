@@ -93,8 +93,9 @@ def _periods_inside(segments: DataFrame, as_of: datetime) -> DataFrame:
     )
     is_real = F.col("since") < F.col("until")
     periods = periods.dropna().filter(is_real)
-    longest = periods.groupBy("booking_number", "since").agg(F.max("until").alias("until"))
     hot = find_hot_keys(periods, ["booking_number"])
+    by_arrival = hot.gather(periods).groupBy("booking_number", "since")
+    longest = by_arrival.agg(F.max("until").alias("until"))
     ordered = with_earlier(longest, hot, ["since"], covered_until=(F.max, "until"))
     uncovered = ordered.select(F.greatest("since", "covered_until").alias("since"), "until")
     return uncovered.filter(is_real)

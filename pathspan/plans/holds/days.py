@@ -64,7 +64,7 @@ def _hold_ranges(
     stays: DataFrame, segments: DataFrame, as_of: datetime, hot: HotKeys, strict: bool
 ) -> DataFrame:
     # Repeats collapse on the values as extracted, before times and line breaks are dropped.
-    ranges = truncate_to_dates(distinct_stay_ranges(stays, as_of), _DATE_COLUMNS)
+    ranges = truncate_to_dates(distinct_stay_ranges(hot.gather(stays), as_of), _DATE_COLUMNS)
     eligible = eligible_ranges(ranges, segments, as_of, hot, strict)
     return eligible.withColumn("offense_notes", flatten_newlines("offense_notes"))
 

@@ -18,8 +18,8 @@ def hold_day_reasons(stays: DataFrame, segments: DataFrame, as_of: datetime) ->
 
     Days are counted by arithmetic on ranges; no day is ever a row.
     """
-    ranges = distinct_stay_ranges(stays, as_of)
-    pieces = cut_at_gaps(ranges, segments, as_of, hot_bookings(stays, segments))
+    hot = hot_bookings(stays, segments)
+    pieces = cut_at_gaps(distinct_stay_ranges(hot.gather(stays), as_of), segments, as_of, hot)
     remaining, in_custody = Period.of_row(), F.col("covering") == 0
     inside = pieces.withColumns(remaining.when(in_custody).columns() | {"booked": remaining.days()})
     pieces = rules.recognizance_filter(inside, strict=True)
@@ -54,7 +54,8 @@ def hold_day_reasons(stays: DataFrame, segments: DataFrame, as_of: datetime) ->
 
 def hold_rule_differences(stays: DataFrame, segments: DataFrame, as_of: datetime) -> DataFrame:
     """By court and month, how the default (``coded``) hold days differ from the ``strict`` ones."""
-    ranges, hot = distinct_stay_ranges(stays, as_of), hot_bookings(stays, segments)
+    hot = hot_bookings(stays, segments)
+    ranges = distinct_stay_ranges(hot.gather(stays), as_of)
     sides = {"coded": False, "strict": True}
 
     def months(side: str) -> DataFrame:

@@ -52,7 +52,7 @@ def _counted_releases(segments: DataFrame, as_of: datetime, hot: HotKeys) -> Dat
     first has a different segment before it and only the last has a different one after it. Segments
     without a booking have no neighbours.
     """
-    closed = fill_open_ends(segments, ["credit_release_dt"], as_of)
+    closed = fill_open_ends(hot.gather(segments), ["credit_release_dt"], as_of)
     distinct = closed.groupBy("booking_number", *_SEGMENT_ORDER).agg(F.count("*").alias("twins"))
     releases = with_neighbours(
         distinct,

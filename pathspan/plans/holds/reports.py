@@ -240,8 +240,8 @@ def hold_spells(held: DataFrame, hot: HotKeys) -> DataFrame:
     ``hot`` is the profile of ``inmate_number`` and ``court``.
     """
     ranges = held.select("inmate_number", "court", "booking_number", *RANGE)
-    ranges = ranges.withColumn("day_after", F.date_add("last_day", 1))
-    numbered = with_islands(ranges.distinct(), hot, "first_day", "day_after", "spell_no")
+    distinct = hot.gather(ranges).distinct().withColumn("day_after", F.date_add("last_day", 1))
+    numbered = with_islands(distinct, hot, "first_day", "day_after", "spell_no")
     spell = Period(F.min("first_day"), F.max("last_day"))
     spell_no = F.col("spell_no").cast("int").alias("spell_no")
     return numbered.groupBy("inmate_number", "court", spell_no).agg(

@@ -65,8 +65,8 @@ class Table:
         A new table gets a bucket per core of the cluster, and keeps that number while it has rows.
         """
         folders = cls(spark, path, schema).folders()
-        count = int(folders[0].split("-of-")[-1]) if folders else None
-        count = count or spark.sparkContext.defaultParallelism
+        cores = spark.sparkContext.defaultParallelism
+        count = int(folders[0].split("-of-")[-1]) if folders else cores
         bucket = F.concat(F.pmod(F.xxhash64(key), F.lit(count)), F.lit(f"-of-{count}"))
         return cls(spark, path, schema, "bucket", bucket, sort_by)
 
@@ -108,7 +108,7 @@ class Table:
     def replace_keys(
         self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None, clustered: bool = False
     ) -> None:
-        """Replace the stored rows of the distinct ``keys`` by ``rows``, which need not have all.
+        """Delete the stored rows that have one of the distinct ``keys``, and add ``rows``.
 
         The columns of ``keys`` must decide the partition. Other partitions are not rewritten. If
         the keys are few enough to broadcast, the rows that stay are copied without a shuffle.
@@ -155,9 +155,14 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention job to remove."""
-        in_use = {folder.split("/")[0] for folder in self.folders()}
         writes = [name for name in list_names(self.spark, self.path) if name.startswith("write=")]
-        return [name for name in writes if name not in in_use]
+        stored = {folder for write in writes for folder in self._folders_in(write) or [write]}
+        return sorted(stored - set(self.folders()))
+
+    def _folders_in(self, write: str) -> list[str]:
+        if self.partition_by is None:
+            return [write]
+        return [f"{write}/{name}" for name in list_names(self.spark, f"{self.path}/{write}")]
 
     def _partition_sizes(self, rows: DataFrame) -> dict[str, int]:
         partition = F.col(self.partition_by).cast("string")
@@ -202,9 +207,7 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partition, *self.sort_by)
         rows.write.partitionBy(*partition).parquet(f"{self.path}/{folder}")
-        if not partition:
-            return [folder]
-        return [f"{folder}/{name}" for name in list_names(self.spark, f"{self.path}/{folder}")]
+        return self._folders_in(folder)
 
 
 def _folder_values(partitions: Collection) -> set[str]:

@@ -46,4 +46,6 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     found, wanted = ([(f.name, f.type) for f in table.schema] for table in (actual, expected))
     assert found == wanted, f"{found} != {wanted}"
-    assert_same_rows(tuples(actual), tuples(expected))
+    order = [(name, "ascending") for name in actual.column_names]
+    if actual.sort_by(order).columns != expected.sort_by(order).columns:
+        assert_same_rows(tuples(actual), tuples(expected))

@@ -1,11 +1,16 @@
 """The command line."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from pathspan.cli import main
 from pathspan.plans.attribution.load import attribution_table
 from pathspan.plans.holds.days import hold_day_table
 from pathspan.sources.jdbc import embedded_database
+from pathspan.streaming.movements import read_shift_counts
+from tests.rows import arrow_table, january, segment
 
 CLOCK = ["--as-of", "2025-03-01T12:00"]
 
@@ -34,6 +39,14 @@ def test_reports_are_printed(spark, small_dir, folder, capsys):
     assert all(word in printed for word in ("inmate_days", "sort_rank", "offense_rows"))
 
 
+def test_a_stream_can_work_off_its_inbox_and_stop(spark, folder):
+    Path(folder, "inbox").mkdir()
+    arrival = arrow_table("custody_segments", [segment(1, january(1, 9), None)])
+    pq.write_table(arrival, f"{folder}/inbox/first.parquet")
+    main(["stream-movements", f"{folder}/inbox", folder, "--once"])
+    assert read_shift_counts(spark, folder).collect() == [(january(1, 8), 1, 0, 0)]
+
+
 @pytest.mark.parametrize("arguments", [[], ["query", "unknown", "data"], ["count-holds", "data"]])
 def test_bad_arguments_stop_before_any_work(arguments):
     with pytest.raises(SystemExit):

@@ -31,10 +31,12 @@ def ranges(spark):
     return spark.createDataFrame(data, "key string, first_day date, last_day date, weight int")
 
 
-def test_only_the_heaviest_keys_are_listed(skewed, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+def test_keys_are_hot_by_their_share_and_the_list_is_bounded(skewed, monkeypatch):
     hot = skew.find_hot_keys(skewed, ["key"])
     assert {row.key for row in skewed.filter(hot.matches()).collect()} == {0, None}
+    assert not skew.find_hot_keys(skewed.sparkSession.range(5000).selectExpr("id % 100 k"), ["k"])
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    assert len(skew.find_hot_keys(skewed, ["key"]).slices) == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

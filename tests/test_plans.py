@@ -63,12 +63,22 @@ def test_position_credit_shuffles_once(spark, small_dir):
     assert "partial_min_by" in text and "conversion_value" not in text
 
 
-def test_hold_days_are_expanded_after_every_shuffle(spark, small_dir):
+def test_hold_days_are_expanded_after_one_shuffle_of_each_input(spark, small_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     inputs = [read_input(spark, small_dir, name) for name in ("stays", "custody_segments")]
     text = plan(eligible_hold_days(*inputs, AS_OF))
+    assert text.count("Exchange") == 2
     assert text.rindex("_offset") < text.index("Exchange")
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("release_gaps", 1), ("event_path_attribution", 1), ("segment_audit", 2)],
+)
+def test_without_hot_keys_each_input_is_shuffled_once(spark, small_dir, name, shuffles):
+    assert plan(QUERIES[name](spark, small_dir)).count("Exchange hashpartitioning") == shuffles
+
+
 def test_the_holds_report_reads_no_names_and_filters_dates_at_the_scan(spark, small_dir, configure):
     configure("spark.sql.maxMetadataStringLength", 10_000)
     text = plan(QUERIES["court_hold_counts"](spark, small_dir))

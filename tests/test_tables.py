@@ -54,12 +54,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
 def test_a_refresh_deletes_nothing_and_disturbs_no_reader(table):
     bystander = Path(table.path, "notes.txt")
     bystander.write_text("kept")
-    opened_before, old_write = table.read(), table.folders()[0].split("/")[0]
+    opened_before, old_folders = table.read(), table.folders()
     table.refresh(opened_before.filter("key = 3"))
     assert content(table) == [(2, 3, 30)]
     assert sorted(opened_before.collect()) == ROWS
     assert bystander.exists()
-    assert table.unused_folders() == [old_write]
+    assert table.unused_folders() == old_folders
 
 
 def test_a_replayed_batch_is_skipped_also_after_compaction(spark, table, monkeypatch):
