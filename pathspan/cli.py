@@ -17,7 +17,7 @@ from pathspan.plans.attribution.backfill import backfill_attribution
 from pathspan.plans.attribution.delivery import deliver_attribution, delivered_totals
 from pathspan.plans.attribution.load import attribution_table, load_attribution
 from pathspan.plans.custody.staging import load_profile, stage_extracts
-from pathspan.plans.holds.days import refresh_hold_days, update_hold_days
+from pathspan.plans.holds.days import advance_hold_days, refresh_hold_days, update_hold_days
 from pathspan.plans.holds.reports import count_holds
 from pathspan.plans.roster.current import refresh_roster
 from pathspan.session import build_session
@@ -94,6 +94,12 @@ def _update_holds(spark: SparkSession, args: Namespace) -> None:
     update_hold_days(*inputs, args.folder, args.as_of, args.strict)
 
 
+def _advance_holds(spark: SparkSession, args: Namespace) -> None:
+    """Move the hold-day table to a new clock, recomputing only the open bookings."""
+    stays, segments = _inputs(spark, args, "stays", "custody_segments")
+    advance_hold_days(stays, segments, args.folder, args.as_of or datetime.now(), args.strict)
+
+
 def _count_holds(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the inmates and inmate-days that courts held in a range of days."""
     stays, segments = _inputs(spark, args, "stays", "custody_segments")
@@ -147,6 +153,7 @@ _COMMANDS = {
     "stage-extracts": (_stage_extracts, f"url folder --login --as-of {_RESULT}"),
     "refresh-holds": (_refresh_holds, "data folder --as-of --strict"),
     "update-holds": (_update_holds, "data folder as_of --strict"),
+    "advance-holds": (_advance_holds, "data folder --as-of --strict"),
     "count-holds": (_count_holds, f"data courts start end --as-of --strict {_RESULT}"),
     "roster": (_roster, f"data folder courts locations --as-of {_RESULT}"),
     "stream-pages": (_stream_pages, "site_file inbox folder --once"),

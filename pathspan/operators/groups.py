@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathspan.operators.skew import find_hot_keys, null_safe_join, spread_join
+from pathspan.operators.skew import broadcast_if_small, find_hot_keys, null_safe_join, spread_join
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -44,6 +44,14 @@ def with_group_totals(df: DataFrame, keys: Sequence[str], **totals: Column) -> D
     return null_safe_join(df, grouped, keys)
 
 
+def rows_with_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the distinct ``keys``, null included.
+
+    If the keys are few, as those of one batch usually are, the rows are not shuffled.
+    """
+    return null_safe_join(df, broadcast_if_small(keys), keys.columns, "left_semi")
+
+
 def groups_with_any(
     df: DataFrame, key: str, condition: Column, unless: Column | None = None
 ) -> DataFrame:

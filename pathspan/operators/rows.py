@@ -1,10 +1,11 @@
 """Turning one row into many: by the tokens of a list, or by a count."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathspan.functions.text import split_list
-from pathspan.operators.skew import task_count
 
 _COPIES_PER_STEP = 1000
 
@@ -18,16 +19,18 @@ def split_to_rows(df: DataFrame, column: str, delimiter: str = ",") -> DataFrame
     return df.select("*", tokens).withColumn("id", F.coalesce(F.col("id") + 1, F.lit(1)))
 
 
-def repeat_rows(df: DataFrame, copies: str, spread: bool = False) -> DataFrame:
+def repeat_rows(
+    df: DataFrame, copies: str, place: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, and drop that column.
 
-    Copies are made a thousand at a time, so no count needs a large array. With ``spread``, the
-    thousands are dealt out to all tasks, for when one row stands for much of the data.
+    A row first becomes one distinct row per thousand copies, so no count needs a large array.
+    ``place`` may shuffle those rows, for when one of them stands for much of the data.
     """
     countdown = f"sequence(bigint({copies}), 1, -{_COPIES_PER_STEP})"
     counted = df.filter(f"{copies} > 0")
     steps = counted.selectExpr(f"* EXCEPT ({copies})", f"explode({countdown}) AS _left")
-    if spread:
-        steps = steps.repartition(task_count(df.sparkSession), *steps.columns)
+    if place:
+        steps = place(steps)
     step = f"array_repeat(true, int(least(_left, {_COPIES_PER_STEP})))"
     return steps.selectExpr("*", f"explode({step}) AS _copy").drop("_left", "_copy")

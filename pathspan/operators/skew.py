@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+TASK_COUNT_SETTING = "spark.sql.shuffle.partitions"
+
 # A key with no more rows than this is never worth spreading over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.pathspan.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 3000
@@ -65,18 +67,31 @@ class HotKeys:
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that the session runs after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(TASK_COUNT_SETTING))
+
+
+def lasting_partition_count(spark: SparkSession) -> int:
+    """How many partitions to give a table or a stream's state, where Spark cannot merge them later.
+
+    One machine needs no more than it has cores. A cluster's executors may not all be there yet, so
+    it goes by its ``task_count``.
+    """
+    context = spark.sparkContext
+    is_local = context.master.startswith("local")
+    return min(task_count(spark), context.defaultParallelism) if is_local else task_count(spark)
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(df: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> HotKeys:
     """The keys that alone would fill more than half of an average task.
 
-    It takes one pre-aggregated pass that reads only the ``keys``.
+    It takes one pre-aggregated pass that reads only the ``keys``. A row that will be expanded
+    counts as its ``weight``.
     """
     spark, tasks = df.sparkSession, task_count(df.sparkSession)
     floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    counts = df.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
-    heaviest = counts.filter(F.col("count") > floor).orderBy(F.desc("count"), "key_hash")
+    hashed = df.select(F.xxhash64(*keys).alias("key_hash"), F.lit(weight).alias("size"))
+    counts = hashed.rollup("key_hash").agg(F.sum("size").alias("size"))
+    heaviest = counts.filter(f"size > {floor}").orderBy(F.desc("size"), "key_hash")
     sizes = dict(heaviest.limit(MAX_HOT_KEYS + 1).collect())
     total = sizes.pop(None, 0)
     # Slices reach tasks by hash, so it takes several per task to load all tasks evenly.

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pathspan.functions.dates import Period
 from pathspan.functions.paths import NODE_LISTS, UNSET_TRANSACTION, node_count, touch_count
 from pathspan.functions.text import is_blank
-from pathspan.operators.groups import with_group_totals
+from pathspan.operators.groups import rows_with_keys, with_group_totals
 from pathspan.operators.intervals import explode_days, with_range
 from pathspan.operators.ordered import with_earlier
-from pathspan.operators.skew import broadcast_if_small, find_hot_keys, null_safe_join
+from pathspan.operators.skew import find_hot_keys
 from pathspan.plans.attribution.credit import drop_unset_transactions
 from pathspan.sources.pages import FETCH, VIEW_DAY, parse_pages
 from pathspan.sources.sites import listed_sites, parse_site_lines
@@ -144,9 +144,7 @@ def duplicate_transactions(paths: DataFrame) -> DataFrame:
         recounted.cast("decimal(22,2)").alias("recounted_value"),
     )
     repeated = checkpoint(totals.filter(F.col("n_rows") > 1))
-    # Few transactions repeat, so if their keys can be broadcast, most lists are never shuffled.
-    keys = broadcast_if_small(repeated.select(*key))
-    versions = null_safe_join(identified, keys, key, "left_semi").groupBy(*key)
+    versions = rows_with_keys(identified, repeated.select(*key)).groupBy(*key)
     variants = versions.agg(F.count_distinct(F.struct(*NODE_LISTS)).alias("n_paths"))
     return repeated.join(variants, key).select(
         *key, "n_rows", "n_days", "n_paths", "first_date", "first_row_ord", "recounted_value"

@@ -6,10 +6,9 @@ from pyspark.sql.types import IntegerType
 
 from pathspan.functions.paths import NODE_LISTS, node_count, path_to_string
 from pathspan.operators.ordered import with_earlier
-from pathspan.operators.skew import find_hot_keys
 from pathspan.plans.attribution.load import quarantine_pages
 from pathspan.schemas import DATE, LONG, MONEY, TEXT, TIME, record
-from pathspan.sources.pages import FETCH, flatten_pages, page_order, parse_pages
+from pathspan.sources.pages import flatten_pages, hot_fetches, page_order, parse_pages
 from pathspan.sources.tables import Table
 from pathspan.workspace import cached
 
@@ -33,7 +32,7 @@ def path_rows(parsed: DataFrame) -> DataFrame:
 
     Only pages are sorted. A row's number in the fetch is its page's offset plus its own place.
     """
-    hot = find_hot_keys(parsed, FETCH)
+    hot = hot_fetches(parsed)
     filled = parsed.filter(node_count("paths") > 0).drop("body")
     pages = with_earlier(filled, hot, page_order(), rows_before=(F.sum, F.size("paths")))
     in_fetch = F.coalesce("rows_before", F.lit(0)) + F.col("row_in_page")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pathspan.functions.credit import STANDARD_WEIGHTS, Weights
 from pathspan.functions.dates import yesterday
 from pathspan.operators.rows import repeat_rows
-from pathspan.operators.skew import find_hot_keys, spread_join
+from pathspan.operators.skew import spread_join
 from pathspan.plans.attribution.credit import position_credit
 from pathspan.schemas import ATTRIBUTION
 from pathspan.sources.pages import (
-    FETCH,
     VIEW_DAY,
     flatten_pages,
+    hot_fetches,
     page_order,
     parse_pages,
     read_report_pages,
@@ -70,7 +70,7 @@ def attribute_conversions(
     twice is credited once and its rows are repeated.
     """
     wanted = latest_fetches(parsed).join(sites, "view_id")
-    pages = spread_join(parsed, wanted, find_hot_keys(parsed, FETCH))
+    pages = spread_join(parsed, wanted, hot_fetches(parsed))
     shares = credit_pages(pages, [*VIEW_DAY, "website", "listings"], weights, string_paths)
     return repeat_rows(shares, "listings")
 

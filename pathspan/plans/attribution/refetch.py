@@ -9,7 +9,7 @@ from pathspan.plans.attribution.load import credit_pages, latest_fetches
 from pathspan.schemas import CHANNEL_SHARE, DATE, TEXT, TIME, record
 from pathspan.sources.pages import FETCH, VIEW_DAY, parse_pages
 from pathspan.sources.tables import Table
-from pathspan.workspace import cached
+from pathspan.workspace import checkpoint
 
 _VIEW_DAY = record(view_id=TEXT, ga_date=DATE)
 
@@ -36,10 +36,10 @@ def merge_fetches(pages: DataFrame, folder: str) -> DataFrame:
     stored = latest_fetches(merged.read()).withColumnRenamed("fetched_at", "stored_at")
     is_newer = F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at"))
     newer = latest_fetches(pages).join(stored, list(VIEW_DAY), "left").filter(is_newer)
-    with cached(newer.select(*FETCH)) as fetches:
-        rows = credit_pages(parse_pages(pages_of(pages, fetches)))
-        credit.replace_keys(rows, fetches.select(*VIEW_DAY))
-        merged.append(fetches)
+    fetches = checkpoint(newer.select(*FETCH))
+    rows = credit_pages(parse_pages(pages_of(pages, fetches)))
+    credit.replace_keys(rows, fetches.select(*VIEW_DAY))
+    merged.append(fetches)
     return credit.read()
 
 

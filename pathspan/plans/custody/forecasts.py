@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathspan.functions.dates import Period
@@ -20,6 +20,9 @@ _YEARLY_DAMPING = 0.8
 # Stays are compared by their first 60 days, which are known for all but the latest months.
 _COMPARED_STAY_DAYS = 60
 
+# What a projection follows: admissions, the length of stay, and the peak's margin over the average.
+_TRENDS = ("admissions", "stay", "margin")
+
 # Standard deviations to either side that make a 90% range.
 _RANGE_WIDTH = 1.645
 
@@ -70,56 +73,54 @@ def project_bed_need(
     median change of its months over the same months a year earlier, which leaves out the seasons.
     The spread of those changes sets the range, so it does not cover changes of law or policy.
     """
-    months = _monthly_use(stays, segments, as_of)
-    series = {
-        "admissions": F.col("admissions") / F.day(F.last_day("month_start")),
-        "stay": F.col("compared_stay"),
-        "margin": F.try_divide("peak", F.col("bed_days") / F.day(F.last_day("month_start"))) - 1,
-    }
-    season = Window.partitionBy(F.month("month_start")).orderBy("month_start")
-    changes = months.withColumns(
-        {
-            f"{name}_change": F.log(value) - F.lag(F.log(value)).over(season)
-            for name, value in series.items()
-        }
-    )
     this_month = F.lit(as_of.date().replace(day=1))
-    growth = F.col("admissions_change") + F.coalesce("stay_change", F.lit(0.0))
-    base = (
-        changes.filter(F.col("month_start") >= F.add_months(this_month, -12))
-        .agg(
-            F.datediff(this_month, F.min("month_start")).alias("days"),
-            F.sum("admissions").alias("admissions"),
-            F.sum("bed_days").alias("bed_days"),
-            F.max("peak").alias("peak"),
-            F.stddev(growth).alias("spread"),
-            F.greatest(F.count(growth), F.lit(1)).alias("samples"),
-            *[F.median(f"{name}_change").alias(f"{name}_trend") for name in series],
-        )
-        .fillna(0)
-        .filter("admissions > 0 AND bed_days > 0")
-    )
-
+    base = _base_year(_monthly_use(stays, segments, as_of), this_month)
     ahead = F.col("years_ahead")
     steps = (1 - F.pow(F.lit(_YEARLY_DAMPING), ahead)) / (1 - _YEARLY_DAMPING)
-    grown = {name: F.exp(F.col(f"{name}_trend") * steps) for name in series}
-    base_population = F.col("bed_days") / F.col("days")
-    population = base_population * grown["admissions"] * grown["stay"]
-    peaking = 1 + (F.col("peak") / base_population - 1) * grown["margin"]
+    admissions, stay, margin = (F.exp(F.col(f"{name}_trend") * steps) for name in _TRENDS)
+    population = F.col("population") * admissions * stay
+    peaking_now = F.col("peak") / F.col("population")
+    peaking = 1 + (peaking_now - 1) * margin
     # Each year may stray from the trend, and the trend itself is only an estimate.
     doubt = F.exp(_RANGE_WIDTH * F.col("spread") * F.sqrt(ahead + steps**2 / F.col("samples")))
+    beds = {
+        "beds_low": population / doubt * F.least(peaking, peaking_now),
+        "beds": population * peaking,
+        "beds_high": population * doubt * F.greatest(peaking, peaking_now),
+    }
     return base.withColumn("years_ahead", F.explode(F.sequence(F.lit(1), F.lit(years)))).select(
         ahead,
         F.add_months(this_month, (ahead - 1) * 12).alias("year_start"),
-        (F.col("admissions") / F.col("days") * 365.25 * grown["admissions"]).alias("admissions"),
-        (F.col("bed_days") / F.col("admissions") * grown["stay"]).alias("mean_stay_days"),
+        (F.col("daily_admissions") * 365.25 * admissions).alias("admissions"),
+        (F.col("population") / F.col("daily_admissions") * stay).alias("mean_stay_days"),
         population.alias("average_population"),
         peaking.alias("peaking_factor"),
-        *[
-            F.ceil(F.round(population * peaking * factor, 6)).alias(name)
-            for name, factor in (("beds_low", 1 / doubt), ("beds", 1), ("beds_high", doubt))
-        ],
+        *[F.ceil(F.round(need, 6)).alias(name) for name, need in beds.items()],
+    )
+
+
+def _base_year(months: DataFrame, this_month: Column) -> DataFrame:
+    """One row with the levels of the last twelve months, and their yearly trends as logarithms."""
+    days = F.day(F.last_day("month_start"))
+    margin = F.try_divide("peak", F.col("bed_days") / days) - 1
+    series = (F.col("admissions") / days, F.col("compared_stay"), margin)
+    season = Window.partitionBy(F.month("month_start")).orderBy("month_start")
+    changes = {
+        f"{name}_change": F.log(value) - F.lag(F.log(value)).over(season)
+        for name, value in zip(_TRENDS, series)
+    }
+    year = months.withColumns(changes).filter(F.col("month_start") >= F.add_months(this_month, -12))
+    span = F.datediff(this_month, F.min("month_start"))
+    growth = F.col("admissions_change") + F.coalesce("stay_change", F.lit(0.0))
+    summary = year.agg(
+        (F.sum("admissions") / span).alias("daily_admissions"),
+        (F.sum("bed_days") / span).alias("population"),
+        F.max("peak").alias("peak"),
+        F.stddev(growth).alias("spread"),
+        F.greatest(F.count(growth), F.lit(1)).alias("samples"),
+        *[F.median(f"{name}_change").alias(f"{name}_trend") for name in _TRENDS],
     )
+    return summary.fillna(0).filter("daily_admissions > 0 AND population > 0")
 
 
 def _monthly_use(stays: DataFrame, segments: DataFrame, as_of: datetime) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pathspan.functions.dates import Period
 from pathspan.functions.text import code_label, flatten_newlines
+from pathspan.operators.groups import rows_with_keys
 from pathspan.operators.intervals import (
     day_ranges,
     distinct_day_ranges,
@@ -20,12 +21,13 @@ from pathspan.operators.intervals import (
     truncate_to_dates,
 )
 from pathspan.operators.rows import repeat_rows
-from pathspan.operators.skew import HotKeys, spread_join
+from pathspan.operators.skew import HotKeys
 from pathspan.plans.custody.corrections import corrected_stays
 from pathspan.plans.holds.gaps import cut_at_gaps, exclude_gaps, hot_bookings
 from pathspan.plans.holds.rules import disposition_filter, recognizance_filter
 from pathspan.schemas import DATE, HOLD_DAYS, STAYS
 from pathspan.sources.tables import Table
+from pathspan.workspace import checkpoint
 
 # A stay counts for its first 10,000 days only. Stay validation reports the longer ones.
 MAX_STAY_DAYS = 10_000
@@ -69,8 +71,10 @@ def _hold_ranges(
     return eligible.withColumn("offense_notes", flatten_newlines("offense_notes"))
 
 
-def _expand(ranges: DataFrame) -> DataFrame:
-    return explode_days(repeat_rows(ranges, "copies"), "booking_day")
+def _expand_into(table: Table, ranges: DataFrame, hot: HotKeys) -> DataFrame:
+    """The days of ``ranges``, made in the tasks that will write them to ``table``."""
+    repeated = repeat_rows(ranges, "copies", lambda rows: table.cluster(rows, hot))
+    return explode_days(repeated, "booking_day")
 
 
 def eligible_hold_days(
@@ -78,7 +82,7 @@ def eligible_hold_days(
 ) -> DataFrame:
     """The rows of the hold-day table."""
     ranges = _hold_ranges(stays, segments, as_of, hot_bookings(stays, segments), strict)
-    return _expand(ranges).select(*HOLD_DAYS.names)
+    return explode_days(repeat_rows(ranges, "copies"), "booking_day").select(*HOLD_DAYS.names)
 
 
 def hold_day_table(spark: SparkSession, folder: str) -> Table:
@@ -98,7 +102,7 @@ def refresh_hold_days(
     table = hold_day_table(stays.sparkSession, folder)
     hot = hot_bookings(stays, segments)
     ranges = _hold_ranges(stays, segments, as_of or datetime.now(), hot, strict)
-    table.refresh(_expand(table.cluster(ranges, hot)), clustered=True)
+    table.refresh(_expand_into(table, ranges, hot), clustered=True)
     return table.read()
 
 
@@ -115,11 +119,39 @@ def update_hold_days(
     ``changes`` holds every correction of those bookings since ``stays`` was extracted. ``as_of``
     and ``strict`` must be those of the last refresh.
     """
-    table = hold_day_table(stays.sparkSession, folder)
-    their_stays, their_segments, hot = _corrected_bookings(stays, changes, segments)
-    ranges = _hold_ranges(corrected_stays(their_stays, changes), their_segments, as_of, hot, strict)
     bookings = changes.select("booking_number").distinct()
-    table.replace_keys(_expand(table.cluster(ranges, hot)), bookings, clustered=True)
+    corrected = corrected_stays(rows_with_keys(stays, bookings), changes)
+    return _replace_bookings(bookings, corrected, segments, folder, as_of, strict)
+
+
+def advance_hold_days(
+    stays: DataFrame, segments: DataFrame, folder: str, as_of: datetime, strict: bool = False
+) -> DataFrame:
+    """Move the hold-day table to a new clock, and return it. The extracts must be unchanged.
+
+    Only a booking with an open stay, billing period or segment depends on the clock.
+    """
+    open_stays = stays.filter(F.isnull("out_date") | F.isnull("billing_end_date"))
+    open_segments = segments.filter(F.isnull("credit_release_dt"))
+    numbers = open_stays.select("booking_number").union(open_segments.select("booking_number"))
+    bookings = checkpoint(numbers.distinct())
+    their_stays = rows_with_keys(stays, bookings)
+    return _replace_bookings(bookings, their_stays, segments, folder, as_of, strict)
+
+
+def _replace_bookings(
+    bookings: DataFrame,
+    their_stays: DataFrame,
+    segments: DataFrame,
+    folder: str,
+    as_of: datetime,
+    strict: bool,
+) -> DataFrame:
+    table = hold_day_table(bookings.sparkSession, folder)
+    their_segments = rows_with_keys(segments, bookings)
+    hot = hot_bookings(their_stays, their_segments)
+    ranges = _hold_ranges(their_stays, their_segments, as_of, hot, strict)
+    table.replace_keys(_expand_into(table, ranges, hot), bookings, clustered=True)
     return table.read()
 
 
@@ -130,7 +162,9 @@ def hold_day_adjustments(
 
     ``bookings`` counts those that gain or lose rows there, for restating statements already sent.
     """
-    their_stays, their_segments, hot = _corrected_bookings(stays, changes, segments)
+    bookings = changes.select("booking_number").distinct()
+    before, their_segments = rows_with_keys(stays, bookings), rows_with_keys(segments, bookings)
+    hot = hot_bookings(before.unionByName(changes.select(*STAYS.names)), their_segments)
 
     def monthly_rows(version: DataFrame, sign: int) -> DataFrame:
         months = split_ranges(_hold_ranges(version, their_segments, as_of, hot, strict), "month")
@@ -138,8 +172,7 @@ def hold_day_adjustments(
         court = code_label("court_code").alias("court")
         return months.select(court, "month_start", "booking_number", rows.alias("net"))
 
-    after = monthly_rows(corrected_stays(their_stays, changes), 1)
-    both = after.union(monthly_rows(their_stays, -1))
+    both = monthly_rows(corrected_stays(before, changes), 1).union(monthly_rows(before, -1))
     court_month, net = ["court", "month_start"], F.col("net")
     per_booking = both.groupBy(*court_month, "booking_number").agg(F.sum(net).alias("net"))
     months = per_booking.filter(net != 0).groupBy(*court_month)
@@ -149,13 +182,3 @@ def hold_day_adjustments(
         F.sum(F.greatest(-net, F.lit(0))).alias("rows_removed"),
         F.sum(net).alias("net_rows"),
     )
-
-
-def _corrected_bookings(
-    stays: DataFrame, changes: DataFrame, segments: DataFrame
-) -> tuple[DataFrame, DataFrame, HotKeys]:
-    """The stays, as extracted, and the segments of the bookings that ``changes`` touch."""
-    hot = hot_bookings(stays.unionByName(changes.select(*STAYS.names)), segments)
-    bookings = changes.select("booking_number").distinct()
-    their_stays = spread_join(stays, bookings, hot, "left_semi")
-    return their_stays, spread_join(segments, bookings, hot, "left_semi"), hot

@@ -14,7 +14,7 @@ from pathspan.functions.text import norm_code
 from pathspan.operators.intervals import coverage, explode_ranges, fill_open_ends, truncate_to_dates
 from pathspan.operators.ordered import with_neighbours
 from pathspan.operators.rows import repeat_rows
-from pathspan.operators.skew import HotKeys, find_hot_keys, spread_join
+from pathspan.operators.skew import HotKeys, find_hot_keys, spread_join, task_count
 
 _SEGMENT_ORDER = ("credit_arrive_dt", "credit_release_dt", "release_type")
 _PREVIOUS, _NEXT = "previous_credit_released", "next_credit_arrived"
@@ -42,7 +42,11 @@ def hot_bookings(stays: DataFrame, segments: DataFrame) -> HotKeys:
 def release_gaps(segments: DataFrame, as_of: datetime) -> DataFrame:
     """Each temporary release, with the booking's release before it and its arrival after it."""
     hot = find_hot_keys(segments, ["booking_number"])
-    return repeat_rows(_counted_releases(segments, as_of, hot), "copies", spread=bool(hot))
+
+    def deal_out(rows: DataFrame) -> DataFrame:
+        return rows.repartition(task_count(rows.sparkSession), *rows.columns)
+
+    return repeat_rows(_counted_releases(segments, as_of, hot), "copies", deal_out if hot else None)
 
 
 def _counted_releases(segments: DataFrame, as_of: datetime, hot: HotKeys) -> DataFrame:

@@ -3,7 +3,7 @@
 Jobs that store tables write them to a new folder under ``spark.checkpoint.dir``.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +46,13 @@ def hold_days_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.update_hold_days(stays, changes, segments, folder, AS_OF)
 
 
+def hold_days_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the hold-day table as of a week ago, then move it on for the open bookings alone."""
+    extracts, folder = _extracts(spark, data_dir), new_run_folder(spark, "holds")
+    days.refresh_hold_days(*extracts, folder, AS_OF - timedelta(weeks=1))
+    return days.advance_hold_days(*extracts, folder, AS_OF)
+
+
 def hold_day_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """By court and month, the hold-day rows that the week's corrections add and remove."""
     stays, segments = _extracts(spark, data_dir)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
-from pathspan.functions.paths import NODE_LISTS
+from pathspan.functions.paths import NODE_LISTS, node_count
+from pathspan.operators.skew import HotKeys, find_hot_keys
 from pathspan.schemas import LONG, MONEY, REPORT_PAGES, REPORT_ROW, TEXT, record
 from pathspan.sources.files import is_small_file
 from pathspan.sources.inputs import is_parquet
@@ -108,6 +109,11 @@ def unreadable_pages(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select(*UNREADABLE_PAGES.names)
 
 
+def hot_fetches(parsed: DataFrame) -> HotKeys:
+    """The fetches with very many pages or paths."""
+    return find_hot_keys(parsed, FETCH, weight=node_count("paths") + 1)
+
+
 def page_order() -> list[Column]:
     """The order of a fetch's pages: along the chain, then as saved."""
     return [F.col("next_index").isNull(), F.col("next_index"), F.col("page_id")]

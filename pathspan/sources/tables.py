@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pathspan.operators.skew import MAX_BROADCAST_KEYS, HotKeys, null_safe_join, task_count
+from pathspan.operators.skew import (
+    MAX_BROADCAST_KEYS,
+    HotKeys,
+    lasting_partition_count,
+    null_safe_join,
+    task_count,
+)
 from pathspan.sources.files import create_text, list_names, read_text
 
 # Partitions are hashed into at least this many slots, so that few of them have to share a task.
@@ -62,11 +68,10 @@ class Table:
     ) -> "Table":
         """A table partitioned by a hash of ``key``, so that a change rewrites only its bucket.
 
-        A new table gets a bucket per core of the cluster, and keeps that number while it has rows.
+        A new table is sized for the session, and keeps its number of buckets while it has rows.
         """
         folders = cls(spark, path, schema).folders()
-        cores = spark.sparkContext.defaultParallelism
-        count = int(folders[0].split("-of-")[-1]) if folders else cores
+        count = int(folders[0].split("-of-")[-1]) if folders else lasting_partition_count(spark)
         bucket = F.concat(F.pmod(F.xxhash64(key), F.lit(count)), F.lit(f"-of-{count}"))
         return cls(spark, path, schema, "bucket", bucket, sort_by)
 

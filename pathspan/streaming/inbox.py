@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pathspan.operators.skew import TASK_COUNT_SETTING, lasting_partition_count, task_count
 from pathspan.schemas import INPUTS
 
 
@@ -24,4 +25,11 @@ def start_batches(
     An interrupted batch is offered again under the same id, so ``apply`` must be safe to repeat.
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_folder)
-    return writer.foreachBatch(apply).start()
+    # A stream copies this setting as it starts, and partitions its state by it for life.
+    spark = stream.sparkSession
+    for_batch_jobs = task_count(spark)
+    spark.conf.set(TASK_COUNT_SETTING, lasting_partition_count(spark))
+    try:
+        return writer.foreachBatch(apply).start()
+    finally:
+        spark.conf.set(TASK_COUNT_SETTING, for_batch_jobs)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pathspan.functions.dates import moment
+from pathspan.operators.groups import rows_with_keys
 from pathspan.operators.ordered import with_earlier
-from pathspan.operators.skew import find_hot_keys, spread_join
+from pathspan.operators.skew import find_hot_keys
 from pathspan.schemas import LONG, TIME, record
 from pathspan.sources.tables import Table
 from pathspan.streaming.inbox import start_batches
@@ -42,9 +43,9 @@ def start_leaves(segments: DataFrame, folder: str) -> StreamingQuery:
         log.append(batch.distinct(), batch_id)
         log.compact()
         touched = batch.select("booking_number").distinct()
-        known = log.read(log.partitions_of(batch))
+        known = rows_with_keys(log.read(log.partitions_of(batch)), touched)
         hot = find_hot_keys(known, ["booking_number"])
-        theirs = spread_join(known, touched, hot, "left_semi").distinct()
+        theirs = hot.gather(known).distinct()
         # Going back in time, with a leave ahead of an arrival at the same instant, the arrivals
         # already passed are those strictly after the leave.
         arrivals = (F.min, F.when(is_arrival, F.col("at")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pathspan.operators.skew import null_safe_join
+from pathspan.operators.groups import rows_with_keys
 from pathspan.plans.attribution.credit import credit_rows
 from pathspan.plans.attribution.load import attribute_conversions
 from pathspan.schemas import ATTRIBUTION, TEXT, record
@@ -52,7 +52,7 @@ def start_page_attribution(
         touched = batch.select(*VIEW_DAY).distinct()
         their_days = seen.read(seen.partitions_of(batch))
         sites = listed_sites(read_site_list(spark, site_file))
-        with cached(null_safe_join(their_days, touched, VIEW_DAY, "left_semi")) as their_pages:
+        with cached(rows_with_keys(their_days, touched)) as their_pages:
             rows = attribute_conversions(their_pages, sites)
             _attribution(spark, folder).replace_keys(rows, touched, batch_id)
 

@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, StructType
 
 from pathspan.functions.credit import STANDARD_WEIGHTS, Weights
+from pathspan.operators.groups import rows_with_keys
 from pathspan.plans.attribution.credit import PATH_KEY, drop_unset_transactions
 from pathspan.plans.marketing.channels import conversions, medium_paths, position_totals, revenue
 from pathspan.schemas import DATE, LONG, TEXT, record
 from pathspan.sources.tables import Table
 from pathspan.streaming.inbox import start_batches
+from pathspan.workspace import checkpoint
 
 _KEY = record(ga_date=DATE, medium=TEXT)
 _MEASURES = record(touches=LONG, conversions=DoubleType(), revenue=DoubleType())
@@ -42,15 +44,17 @@ def start_medium_revenue(
     def apply(batch: DataFrame, batch_id: int) -> None:
         totals = _totals(batch.sparkSession, folder)
         seen = _by_month(batch.sparkSession, f"{folder}/seen_transactions", _TRANSACTIONS)
-        months = seen.partitions_of(batch)
-        fresh = medium_paths(batch).join(seen.read(months), list(PATH_KEY), "left_anti")
+        transactions = checkpoint(batch.select(*PATH_KEY).distinct())
+        months = seen.partitions_of(transactions)
+        resent = rows_with_keys(seen.read(months), transactions)
+        fresh = medium_paths(batch).join(resent, list(PATH_KEY), "left_anti")
         by_key = position_totals(fresh, _KEY.names).groupBy(*_KEY.names)
         added = by_key.agg(F.sum("n_touches"), conversions(weights), revenue(weights))
         both = totals.read(months).union(added).groupBy(*_KEY.names)
         summed = both.agg(*[F.sum(name).alias(name) for name in _MEASURES.names])
         # Totals go first: after a stop in between, the batch's paths must still count as unseen.
         totals.replace_partitions(summed, batch_id=batch_id)
-        seen.append(batch.select(*PATH_KEY).distinct(), batch_id)
+        seen.append(transactions, batch_id)
         seen.compact()
 
     return start_batches(drop_unset_transactions(paths), apply, f"{folder}/medium_revenue_progress")

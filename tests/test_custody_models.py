@@ -1,5 +1,6 @@
 """Custody queries that SQL cannot state, against exact counts, planted truth or later months."""
 
+import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pathspan.plans.custody import forecasts, queries
+from pathspan.plans.custody import forecasts, long_stays, queries
 from pathspan.plans.custody.bookings import court_bookings
 from pathspan.plans.custody.summaries import audit_sample
 from pathspan.plans.defaults import AS_OF
@@ -16,32 +17,32 @@ from tests.compare import assert_same_rows
 from tests.rows import frame, segment
 
 
-@pytest.fixture(scope="module")
-def stays(spark, medium_dir):
-    return read_input(spark, medium_dir, "stays")
+@pytest.fixture(params=["medium_dir", "messy_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 def court_of(stay) -> str:
     return (stay.court_code or "").rstrip(" ").upper()
 
 
-def test_sketches_estimate_every_subtotal(spark, medium_dir, stays):
-    groups = defaultdict(list)
+def test_sketches_estimate_every_subtotal(spark, data_dir):
+    stays, groups = read_input(spark, data_dir, "stays"), defaultdict(list)
     for stay in stays.dropna(subset=["inmate_number", "in_date"]).collect():
         for court in (court_of(stay), None):
             for month in (stay.in_date.date().replace(day=1), None):
                 groups[court, month].append(stay.inmate_number)
-    found = queries.approx_inmates_by_court(spark, medium_dir).collect()
+    found = queries.approx_inmates_by_court(spark, data_dir).collect()
     assert {row[:2]: row.n_rows for row in found} == {key: len(v) for key, v in groups.items()}
     for row in found:
         assert row.approx_inmates == pytest.approx(len(set(groups[row[:2]])), rel=0.05, abs=2)
 
 
-def test_the_sample_is_even_and_depends_only_on_its_seed(spark, medium_dir, stays):
-    populations = defaultdict(set)
+def test_the_sample_is_even_and_depends_only_on_its_seed(spark, data_dir):
+    stays, populations = read_input(spark, data_dir, "stays"), defaultdict(set)
     for stay in stays.dropna(subset="booking_number").collect():
         populations[court_of(stay)].add(stay.booking_number)
-    sample = queries.booking_audit_sample(spark, medium_dir).collect()
+    sample = queries.booking_audit_sample(spark, data_dir).collect()
     places = []
     for court, members in populations.items():
         drawn, size = [row for row in sample if row.court == court], min(25, len(members))
@@ -65,7 +66,44 @@ def test_long_stays_are_ranked_above_short_ones_and_reruns_agree(spark, medium_d
     assert sorted(queries.long_stay_model(spark, medium_dir).collect()) == sorted(scored)
 
 
-def test_forecasts_are_close_and_blind_to_the_future(spark, medium_dir, stays):
+def test_planted_long_stay_rates_are_learned_despite_odd_rows(spark, folder):
+    def booking(number, start, hours, court=None):
+        end = None if hours is None else start + timedelta(hours=hours)
+        return {"booking_number": number, "in_date": start, "out_date": end, "court_code": court}
+
+    draw, rates = random.Random(0), {"SUP1": 0.8, "MUN01": 0.1}
+    earlier, later = datetime(2024, 1, 1), datetime(2024, 10, 1)
+    courts = draw.choices(list(rates), k=2000)
+    rows = [
+        booking(-number, earlier, 500 if draw.random() < rates[court] else 5, court)
+        for number, court in enumerate(courts)
+    ]
+    rows += [booking(1, later, 14 * 24, "sup1 "), booking(2, later, 14 * 24 + 1, "MUN01")] * 2
+    rows += [booking(3, later, None), booking(4, later, -1), booking(5, None, None)]
+    stays = frame(spark, "stays", [*rows, booking(None, later, 5)])
+    long_stays.train_long_stay_model(stays, AS_OF, later.date(), f"{folder}/model")
+    days = later.date(), later.date()
+    scored = sorted(long_stays.predict_long_stays(stays, AS_OF, *days, f"{folder}/model").collect())
+    assert [row[:2] for row in scored] == [(1, False), (2, True), (3, True)]
+    assert [row.probability for row in scored[:2]] == pytest.approx([0.8, 0.1], abs=0.04)
+
+
+def test_a_weekly_pattern_is_forecast_and_an_idle_court_stays_empty(spark):
+    saturdays = [datetime(2023, 1, 7, 9) + timedelta(weeks=week) for week in range(112)]
+    rows = [
+        {"court_code": "A", "in_date": day, "out_date": day + timedelta(days=1)}
+        for day in saturdays * 10
+    ]
+    rows += [{"in_date": datetime(2001, 1, 1), "out_date": datetime(2001, 1, 2)}]
+    rows += [{"court_code": "NEW", "in_date": datetime(2025, 2, 2)}, {"court_code": "NO START"}]
+    stays = frame(spark, "stays", [row | {"booking_number": n} for n, row in enumerate(rows)])
+    found = forecasts.forecast_population(stays, AS_OF, date(2025, 1, 31)).collect()
+    assert {(row.court, row.actual) for row in found} == {("A", 10), ("A", 0), ("", 0)}
+    assert all(abs(row.forecast - row.actual) < 0.1 for row in found)
+
+
+def test_forecasts_are_close_and_blind_to_the_future(spark, medium_dir):
+    stays = read_input(spark, medium_dir, "stays")
     found = queries.population_forecast(spark, medium_dir).collect()
     spans = court_bookings(stays, AS_OF).select("court", "first_day", "last_day").collect()
     for row in found:

@@ -87,11 +87,11 @@ def test_lists_split_at_any_one_character(spark, delimiter):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("spread", [False, True])
-def test_rows_repeat_by_their_count(spark, spread):
+@pytest.mark.parametrize("place", [None, lambda steps: steps.repartition(3)])
+def test_rows_repeat_by_their_count(spark, place):
     counts = (0, 1, 999, 1000, 1001, 2500)
     counted = spark.createDataFrame([(count, count) for count in counts], "id int, copies int")
-    found = rows.repeat_rows(counted, "copies", spread).groupBy("id").count()
+    found = rows.repeat_rows(counted, "copies", place).groupBy("id").count()
     assert dict(found.collect()) == {count: count for count in counts if count}
 
 

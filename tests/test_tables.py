@@ -72,10 +72,10 @@ def test_a_replayed_batch_is_skipped_also_after_compaction(spark, table, monkeyp
     assert len(table.folders()) == 2
 
 
-def test_a_table_keeps_its_buckets_on_a_cluster_of_another_size(spark, folder, monkeypatch):
+def test_a_table_keeps_its_buckets_on_a_cluster_of_another_size(spark, folder, configure):
     Table.bucketed(spark, folder, SCHEMA, "key").refresh(spark.createDataFrame(ROWS, SCHEMA))
     change = spark.createDataFrame([(1, 2, 21)], SCHEMA)
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1000)
+    configure("spark.sql.shuffle.partitions", 1)
     reopened = Table.bucketed(spark, folder, SCHEMA, "key")
     reopened.replace_keys(change, change.select("key"))
     assert content(reopened) == [(1, 1, 10), (1, 2, 21), (2, 3, 30)]
