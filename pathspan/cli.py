@@ -4,6 +4,7 @@ import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -16,7 +17,7 @@ from pathspan.functions.credit import STANDARD_WEIGHTS, Weights
 from pathspan.plans.attribution.backfill import backfill_attribution
 from pathspan.plans.attribution.delivery import deliver_attribution, delivered_totals
 from pathspan.plans.attribution.load import attribution_table, load_attribution
-from pathspan.plans.custody.staging import load_profile, stage_extracts
+from pathspan.plans.custody.staging import CUSTODY_EXTRACTS, load_profile, stage_extracts
 from pathspan.plans.holds.days import advance_hold_days, refresh_hold_days, update_hold_days
 from pathspan.plans.holds.reports import count_holds
 from pathspan.plans.roster.current import refresh_roster
@@ -51,6 +52,7 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "apply the hold rules as they are documented"},
     "--once": {"action": "store_true", "help": "stop when the inbox has been worked off"},
     "--login": {"type": Path, "help": "JSON file of connection properties, such as the user"},
+    "--queries": {"type": Path, "help": "JSON file that maps extracts to their source queries"},
     "--output": {"help": "new folder to write the result to (default: print its first rows)"},
     "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet"},
 }
@@ -79,7 +81,9 @@ def _deliver_attribution(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stage_extracts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Pull the custody extracts from the source database, and report their profile."""
-    return load_profile(stage_extracts(spark, _database(args), args.folder, args.as_of))
+    own = _json_file(args.queries)
+    extracts = [replace(each, query=own.get(each.name, each.query)) for each in CUSTODY_EXTRACTS]
+    return load_profile(stage_extracts(spark, _database(args), args.folder, args.as_of, extracts))
 
 
 def _refresh_holds(spark: SparkSession, args: Namespace) -> None:
@@ -150,7 +154,7 @@ _COMMANDS = {
     "load-attribution": (_load_attribution, f"{_LOAD} --start --end --as-of"),
     "backfill-attribution": (_backfill_attribution, f"{_LOAD} start end"),
     "deliver-attribution": (_deliver_attribution, f"folder start end url table --login {_RESULT}"),
-    "stage-extracts": (_stage_extracts, f"url folder --login --as-of {_RESULT}"),
+    "stage-extracts": (_stage_extracts, f"url folder --login --queries --as-of {_RESULT}"),
     "refresh-holds": (_refresh_holds, "data folder --as-of --strict"),
     "update-holds": (_update_holds, "data folder as_of --strict"),
     "advance-holds": (_advance_holds, "data folder --as-of --strict"),
@@ -170,7 +174,11 @@ def _model(args: Namespace) -> dict:
 
 
 def _database(args: Namespace) -> Database:
-    return Database(args.url, json.loads(args.login.read_text()) if args.login else {})
+    return Database(args.url, _json_file(args.login))
+
+
+def _json_file(path: Path | None) -> dict[str, str]:
+    return json.loads(path.read_text(encoding="utf-8")) if path else {}
 
 
 def _inputs(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame]:

@@ -3,7 +3,7 @@
 Every operator reduces a group on the map side or salts it, so one group may be most of the data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,9 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -> Dat
     return _one_per_key(df, keys, F.max_by, order)
 
 
-def _one_per_key(df, keys, pick, order) -> DataFrame:
+def _one_per_key(
+    df: DataFrame, keys: Sequence[str], pick: Callable, order: Column | str
+) -> DataFrame:
     rest = F.struct(*[name for name in df.columns if name not in keys])
     return df.groupBy(*keys).agg(pick(rest, order).alias("_row")).select(*keys, "_row.*")
 

@@ -102,14 +102,11 @@ def with_islands(df: DataFrame, hot: HotKeys, start: str, end: str, name: str) -
 
     No period may end before it starts.
     """
-    reached = with_earlier(df, hot, [start, end], _reach=(F.max, end))
-    opens = F.when(F.col(start) <= F.col("_reach"), 0).otherwise(1)
-    counted = with_earlier(
-        reached.withColumn("_opens", opens),
-        hot,
-        [start, end, F.desc("_opens")],
-        _opened=(F.sum, "_opens"),
-    )
+    # With the other columns breaking ties, a retried task lets the same row open each island.
+    order = [start, end, *[c for c in df.columns if c not in (*hot.columns, start, end)]]
+    reached = with_earlier(df, hot, order, _reach=(F.max, end))
+    marked = reached.withColumn("_opens", F.when(F.col(start) <= F.col("_reach"), 0).otherwise(1))
+    counted = with_earlier(marked, hot, [*order, F.desc("_opens")], _opened=(F.sum, "_opens"))
     number = F.coalesce("_opened", F.lit(0)) + F.col("_opens")
     return counted.select(*df.columns, number.alias(name))
 

@@ -1,7 +1,7 @@
 """Finding the keys that hold too many rows for one task, and joining in spite of them."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +18,7 @@ DEFAULT_HOT_KEY_ROWS = 3000
 # processed whole like every ordinary key.
 MAX_HOT_KEYS = 1000
 
-# The most narrow rows, such as keys, that are sent to every executor instead of being shuffled.
+# Up to this many narrow rows, such as keys, are sent to every executor instead of being shuffled.
 MAX_BROADCAST_KEYS = 500_000
 
 _SLICE = "_slice"
@@ -141,7 +141,14 @@ def null_safe_join(
     return _join(rows, lookup, keys, lambda left, right: left.eqNullSafe(right), how)
 
 
-def _join(rows, lookup, keys, equals, how, condition=None) -> DataFrame:
+def _join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    equals: Callable[[Column, Column], Column],
+    how: str,
+    condition: Column | None = None,
+) -> DataFrame:
     twins = {key: f"_lookup_{key}" for key in keys}
     tests = [equals(F.col(key), F.col(twin)) for key, twin in twins.items()]
     if condition is not None:

@@ -38,7 +38,8 @@ def backfill_attribution(
 
     Each step replaces its days in the attribution table and then records them in ``finished_days``,
     rows or no rows. A stop between the two only means that the step is done again. ``on_written``
-    is called between the two with the step's days; if it raises, they stay unfinished.
+    is called between the two with the step's days; if it raises, they stay unfinished. Unreadable
+    pages and rejected site lines are set aside by every attempt that meets them.
     """
     finished = Table(spark, f"{folder}/finished_days", record(ga_date=DATE))
     calendar = date_spine(spark, start, end, "ga_date")

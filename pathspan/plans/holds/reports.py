@@ -105,6 +105,7 @@ def holds_by_court(held: DataFrame, courts: str, start: date, end: date) -> Data
         cells.agg(F.bit_or("day_mask").alias("day_mask"))
         .groupBy("court")
         .agg(
+            # Two of the sets name an inmate, and only the second of them a month.
             (F.count(inmate) - F.count(month)).alias("inmates"),
             F.count(booking).alias("bookings"),
             _month_days().alias("inmate_days"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathspan.catalog import QUERIES
-from pathspan.operators.groups import top_per_key, with_group_totals
+from pathspan.operators.groups import with_group_totals
 from pathspan.operators.ordered import with_earlier
 from pathspan.operators.skew import find_hot_keys, spread_join
 from pathspan.plans.attribution.credit import position_credit
@@ -86,8 +86,11 @@ def test_the_holds_report_reads_no_names_and_filters_dates_at_the_scan(spark, sm
     assert "LessThanOrEqual(in_date" in text and "GreaterThanOrEqual(out_date" in text
 
 
-def test_top_rows_are_chosen_before_the_shuffle(hot_rows):
-    text = plan(top_per_key(hot_rows, ["key"], ["id"], 25, "place"))
+@pytest.mark.parametrize(
+    "name", ["top_conversion_paths", "top_inmates_by_court", "booking_audit_sample"]
+)
+def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir, name):
+    text = plan(QUERIES[name](spark, small_dir))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", text)
 
 

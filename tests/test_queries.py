@@ -1,21 +1,42 @@
 """Every query that plain SQL can state returns that statement's columns and rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from pathspan.catalog import QUERIES
+from pathspan.operators.skew import HOT_KEY_ROWS_SETTING
 from pathspan.plain_sql import plain_sql
 from tests.compare import assert_matches_sql
 
-STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
-
 MAIN_JOBS = ("attribution_load", "position_credit", "hold_days_refresh", "current_roster")
 
+CASES = [("sample", name) for name in MAIN_JOBS]
+CASES += [("messy", name) for name, query in QUERIES.items() if plain_sql(query)]
+
+
+def compare(name: str, spark: SparkSession, data_dir: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(QUERIES[name]), data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_dir, messy_dir) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the selected cases side by side, since each spends its time planning on one core.
 
-@pytest.mark.parametrize("name", STATED)
-def test_messy_tables_with_hot_keys(spark, messy_dir, split_hot_keys, name):
-    assert_matches_sql(QUERIES[name](spark, messy_dir), plain_sql(QUERIES[name]), messy_dir)
+    On the messy tables, a few rows are enough to make a key hot.
+    """
+    wary = spark.newSession()
+    wary.conf.set(HOT_KEY_ROWS_SETTING, "5")
+    inputs = {"sample": (spark, medium_dir), "messy": (wary, messy_dir)}
+    own = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["tables"], params["name"]) for params in own]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {(kind, name): pool.submit(compare, name, *inputs[kind]) for kind, name in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", MAIN_JOBS)
-def test_sample_tables(spark, medium_dir, name):
-    assert_matches_sql(QUERIES[name](spark, medium_dir), plain_sql(QUERIES[name]), medium_dir)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
