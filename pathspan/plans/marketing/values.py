@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathspan.functions.paths import NODE_LISTS, drop_direct_touches, zip_touches
-from pathspan.operators.groups import with_group_totals
-from pathspan.operators.skew import null_safe_join
+from pathspan.operators.skew import broadcast_if_small, null_safe_join
 from pathspan.plans.attribution.credit import PATH_KEY, first_paths
 from pathspan.workspace import checkpoint
 
@@ -18,6 +17,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A site's own level counts as much as the level of all sites once it has this many orders.
 _SITE_PRIOR_ORDERS = 2
 
+# Paths have some dozens of common terms. This many slots make it unlikely that two share one.
+_HASH_SLOTS = 1 << 14
+
 _SITE_LEVELS = "website string, level double"
 
 
@@ -43,24 +45,31 @@ def train_value_model(paths: DataFrame, before: date, model_folder: str) -> None
     alike = history.filter("conversion_value > 0").groupBy("website", "ends", "middle")
     log_values = F.sum(F.log("conversion_value"))
     cells = checkpoint(alike.agg(F.count("*").alias("n"), log_values.alias("total")))
-    n, total = F.col("n"), F.col("total")
-
-    centred = with_group_totals(cells, ["website"], site_mean=F.sum(total) / F.sum(n))
-    excess = centred.select("ends", "middle", n, (total - n * F.col("site_mean")).alias("total"))
-    # One neutral example keeps the fit defined when there is no history yet.
-    neutral = paths.sparkSession.range(1).select(F.array(), F.array(), F.lit(1), F.lit(0.0))
-    examples = excess.union(neutral).groupBy("ends", "middle")
-    weighted = examples.agg((F.sum(total) / F.sum(n)).alias("label"), F.sum(n).alias("n"))
-    learner = LinearRegression(solver="normal", regParam=0.01, weightCol="n")
-    regression = learner.fit(checkpoint(_with_features(weighted)))
+    regression = _fit_paths(cells, _site_levels(cells.withColumn("prediction", F.lit(0.0))))
+    levels = _site_levels(regression.transform(_with_features(cells)))
     regression.save(f"{model_folder}/regression")
+    levels.write.parquet(f"{model_folder}/site_levels")
+
 
-    sites = regression.transform(_with_features(cells)).rollup("website")
-    unexplained = F.sum(total - n * F.col("prediction"))
-    sums = checkpoint(sites.agg(unexplained.alias("total"), F.sum(n).alias("n")))
-    overall = sums.filter(F.isnull("website")).agg(F.sum(total) / F.sum(n)).scalar()
-    level = (total + overall * _SITE_PRIOR_ORDERS) / (n + _SITE_PRIOR_ORDERS)
-    sums.select("website", level.alias("level")).write.parquet(f"{model_folder}/site_levels")
+def _site_levels(cells: DataFrame) -> DataFrame:
+    """The ``level`` that each site adds to the ``prediction``; that of all sites under null."""
+    unexplained = F.expr("sum(total - n * prediction) AS total")
+    sums = checkpoint(cells.rollup("website").agg(unexplained, F.sum("n").alias("n")))
+    overall = sums.filter(F.isnull("website")).agg(F.sum("total") / F.sum("n")).scalar()
+    level = (F.col("total") + overall * _SITE_PRIOR_ORDERS) / (F.col("n") + _SITE_PRIOR_ORDERS)
+    return sums.select("website", level.alias("level"))
+
+
+def _fit_paths(cells: DataFrame, levels: DataFrame) -> LinearRegressionModel:
+    """Regress what the sites' levels leave over on the paths' terms."""
+    levelled = null_safe_join(cells, broadcast_if_small(levels), ["website"])
+    excess = levelled.selectExpr("ends", "middle", "n", "total - n * level AS total")
+    # One neutral example keeps the fit defined when there is no history yet.
+    neutral = cells.sparkSession.range(1).select(F.array(), F.array(), F.lit(1), F.lit(0.0))
+    alike = excess.union(neutral).groupBy("ends", "middle")
+    examples = alike.agg((F.sum("total") / F.sum("n")).alias("label"), F.sum("n").alias("n"))
+    learner = LinearRegression(solver="l-bfgs", regParam=0.01, weightCol="n", tol=1e-4)
+    return learner.fit(checkpoint(_with_features(examples)))
 
 
 def predict_values(paths: DataFrame, model_folder: str) -> DataFrame:
@@ -97,8 +106,8 @@ def _described_orders(paths: DataFrame) -> DataFrame:
 def _with_features(terms: DataFrame) -> DataFrame:
     """Hash the terms into a vector of fixed size, so that unseen mediums need no vocabulary."""
     steps = (
-        HashingTF(inputCol="ends", outputCol="end_flags", numFeatures=512),
-        HashingTF(inputCol="middle", outputCol="middle_counts", numFeatures=128),
+        HashingTF(inputCol="ends", outputCol="end_flags", numFeatures=_HASH_SLOTS),
+        HashingTF(inputCol="middle", outputCol="middle_counts", numFeatures=_HASH_SLOTS),
         Normalizer(inputCol="middle_counts", outputCol="middle_shares", p=1.0),
         VectorAssembler(inputCols=["end_flags", "middle_shares"], outputCol="features"),
     )
