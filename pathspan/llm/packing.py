@@ -4,6 +4,7 @@ import math
 import os
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -11,24 +12,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from pathspan.llm.words import text_chunks, texts_of
 
 ID_TYPE = np.dtype("<u4")
 
-_PIECE_COLUMNS = {
-    "doc_id": ("bigint", pa.int64()),
-    "piece": ("int", pa.int32()),
-    "start": ("bigint", pa.int64()),
-    "length": ("bigint", pa.int64()),
-    "token_ids": ("binary", pa.binary()),
-    "sequence_id": ("bigint", pa.int64()),
-    "offset": ("bigint", pa.int64()),
-}
+_PIECES = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "piece": pa.int32(),
+        "start": pa.int64(),
+        "length": pa.int64(),
+        "token_ids": pa.binary(),
+        "sequence_id": pa.int64(),
+        "offset": pa.int64(),
+    }
+)
 
 # Each stream ends with some bins part empty, so small partitions are merged to about this size.
 _STREAM_DOCUMENTS = 4096
+_CHUNK_BYTES = 1 << 21
 _REMEMBERED_WORDS = 600_000
 _SPACING_PROBE = " The  quick,\tbrown fox's\n\n42 légumes\r\n(end). "
 
@@ -47,8 +52,9 @@ def pack_documents(
     (from 0), ``start`` (the document's ids before it), ``length``, ``token_ids`` (little-endian
     unsigned 32-bit), ``sequence_id`` and ``offset`` (gapless from 0 within the sequence).
 
-    Each partition is packed as a stream, in its own order and with at most ``open_bins`` sequences
-    open, so nothing is shuffled. For retried tasks to pack alike, read ``docs`` from a table.
+    Each partition is packed as a stream with at most ``open_bins`` sequences open, so nothing is
+    shuffled. Texts are tokenised two megabytes at a time, and each lot arrives longest piece first.
+    For retried tasks to pack alike, read ``docs`` from a table.
 
     A null text is empty, and so just ``end_id``. Every row is packed, also one with a null or a
     repeated id. Of bins that fit equally well, the one touched last is taken. Further columns are
@@ -57,27 +63,31 @@ def pack_documents(
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be at least 1")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    ending, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
-    arrow_schema = pa.schema([(name, kind) for name, (_, kind) in _PIECE_COLUMNS.items()])
+    ending = np.array([end_id], ID_TYPE).tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, bins = None, OpenBins(capacity, open_bins)
-        for chunk in text_chunks(batches, 1 << 21):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             encoder = encoder or _Encoder(definition.value)
-            first_sequence, pieces = chunk["stream"][0].as_py() << 32, []
-            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
-                ids += ending
-                for piece, start in enumerate(range(0, len(ids) // width, capacity)):
-                    part = ids[start * width : (start + capacity) * width]
-                    length = len(part) // width
-                    number, offset = bins.place(length)
-                    sequence = first_sequence + number
-                    pieces.append((doc_id, piece, start, length, part, sequence, offset))
-            yield pa.record_batch(list(zip(*pieces)), arrow_schema)
+            encoded = zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"]))
+            pieces = [p for doc_id, ids in encoded for p in _cut(doc_id, ids + ending, capacity)]
+            first_sequence = chunk["stream"][0].as_py() << 32
+            for piece in sorted(pieces, key=itemgetter("length"), reverse=True):
+                number, offset = bins.place(piece["length"])
+                piece.update(sequence_id=first_sequence + number, offset=offset)
+            yield pa.RecordBatch.from_pylist(pieces, _PIECES)
 
     streams = texts_of(docs).coalesce(max(math.ceil(docs.count() / _STREAM_DOCUMENTS), 1))
-    schema = ", ".join(f"`{name}` {kind}" for name, (kind, _) in _PIECE_COLUMNS.items())
-    return streams.withColumn("stream", F.spark_partition_id()).mapInArrow(pack, schema)
+    numbered = streams.withColumn("stream", F.spark_partition_id())
+    return numbered.mapInArrow(pack, from_arrow_schema(_PIECES))
+
+
+def _cut(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[dict]:
+    width = ID_TYPE.itemsize
+    for piece, start in enumerate(range(0, len(ids) // width, capacity)):
+        part = ids[start * width : (start + capacity) * width]
+        length = len(part) // width
+        yield dict(doc_id=doc_id, piece=piece, start=start, length=length, token_ids=part)
 
 
 class OpenBins:
