@@ -5,12 +5,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathspan.llm.curriculum import plan_mix, schedules_in_turn
+from pathspan.llm.embeddings import embedding_duplicates
 from pathspan.llm.jaccard import jaccard_components
+from pathspan.llm.kneser_ney import train_kneser_ney
 from pathspan.llm.packing import pack_documents
+from pathspan.llm.quality import classify_quality
+from pathspan.llm.secret_scan import PATTERNS, find_secrets, fit_secret_model, labelled_samples
 from pathspan.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from pathspan.llm.urls import ALLOW, BLOCK, judge_urls
+from pathspan.llm.words import texts_of
+from pathspan.operators.groups import rows_with_keys
 from pathspan.sources.inputs import input_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
+
+# Weights at the start, middle and end of training. Their areas are 5, 2 and 1: the heavy sources
+# fade, the middling ones peak halfway, and the light ones come in late.
+SOURCE_SCHEDULES = ((7, 5, 3), (1, 3, 1), (0, 0.5, 3))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +42,16 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """``docs`` in sequences of 2,048 ids by the tokenizer in ``TOKENIZER_DIR``, with checksums."""
+    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return pieces.select(
+        *("doc_id", "piece", "start", "length"),
+        F.crc32("token_ids").alias("ids_crc32"),
+        *("sequence_id", "offset", "token_ids"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -36,21 +59,55 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of links and group of near copies, at a cosine from 0.9."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict, by ``URL_RULES`` or else by the models that they train."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies: 5-word shingles, Jaccard similarity from 0.8."""
     return jaccard_components(read_table(spark, data_dir, "documents"))
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """``docs`` in sequences of 2,048 ids by the tokenizer in ``TOKENIZER_DIR``, with checksums."""
-    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return pieces.select(
-        *("doc_id", "piece", "start", "length"),
-        F.crc32("token_ids").alias("ids_crc32"),
-        *("sequence_id", "offset", "token_ids"),
-    )
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity and verdict. Documents labelled good, unless held out, are trusted."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    good = labels.filter((F.col("quality") == 1) & ~is_held_out()).select("doc_id")
+    model = train_kneser_ney(rows_with_keys(texts_of(docs), good))
+    return classify_quality(docs, model).withColumn("held_out", is_held_out())
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document a mix by ``SOURCE_SCHEDULES`` takes, and when in training."""
+    docs = read_table(spark, data_dir, "documents")
+    return plan_mix(docs, schedules_in_turn(docs, SOURCE_SCHEDULES))
 
 
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     return packed_pieces(read_table(spark, data_dir, "documents")).drop("token_ids")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the matches of each fixed pattern, a digest of them, and all its secrets' spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_secrets(docs, fit_secret_model(labelled_samples(docs)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS],
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
