@@ -52,13 +52,13 @@ class Period:
             F.coalesce(day_of(last), before_all_days()),
         )
 
-    def __and__(self, other: "Period") -> "Period":
+    def __and__(self, second: "Period") -> "Period":
         """The days in both periods."""
-        return Period(F.greatest(self.first, other.first), F.least(self.last, other.last))
+        return Period(F.greatest(self.first, second.first), F.least(self.last, second.last))
 
-    def hull(self, other: "Period") -> "Period":
+    def hull(self, second: "Period") -> "Period":
         """The shortest period that holds both."""
-        return Period(F.least(self.first, other.first), F.greatest(self.last, other.last))
+        return Period(F.least(self.first, second.first), F.greatest(self.last, second.last))
 
     def when(self, condition: Column, otherwise: "Period | None" = None) -> "Period":
         """This period where ``condition`` is true; elsewhere ``otherwise``, or no days."""

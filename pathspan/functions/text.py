@@ -49,5 +49,5 @@ def flatten_newlines(c: Column | str) -> Column:
 
 
 def ascii_upper(c: Column | str) -> Column:
-    """Upper-case the ASCII letters and leave every other character alone."""
+    """Upper-case the ASCII letters and leave the rest alone."""
     return F.translate(c, string.ascii_lowercase, string.ascii_uppercase)

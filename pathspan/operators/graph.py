@@ -23,7 +23,7 @@ def link_by_shared_keys(keyed: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Map every linked ``node``, other than the lowest of its component, to that lowest ``root``.
+    """Map every linked ``node``, except the lowest of its component, to that lowest ``root``.
 
     ``edges`` has two columns of one orderable type. The method is the alternation of large-star and
     small-star steps from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the
@@ -52,7 +52,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a root is on no other edge."""
+    """Whether every node that has a root is on just that one edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
     degrees = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("n"))
     return degrees.filter((F.col("has_root") == 1) & (F.col("n") > 1)).isEmpty()

@@ -66,9 +66,3 @@ def groups_with_any(
         verdict &= F.count_if(unless) == 0
     chosen = df.groupBy(key).agg(verdict.alias("_chosen")).filter("_chosen").select(key)
     return spread_join(df, chosen, find_hot_keys(df, [key]), "left_semi")
-
-
-def groups_with_none(df: DataFrame, key: str, condition: Column) -> DataFrame:
-    """All rows of the groups in which no row meets ``condition``. Rows with a null key stay."""
-    excluded = df.filter(condition).select(key).distinct()
-    return spread_join(df, excluded, find_hot_keys(df, [key]), "left_anti")

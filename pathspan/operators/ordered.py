@@ -1,8 +1,8 @@
 """Order-dependent values per key, without sorting a hot key in one task.
 
 Ordinary keys take a plain window. The rows of hot keys are cut into blocks that are consecutive in
-the sort order. Each block is windowed on its own, and then corrected with what the other blocks
-contribute, which takes one summary row per block.
+the sort order. Each block is windowed on its own, and then corrected with what the blocks around
+it contribute, which takes one summary row per block.
 """
 
 from collections.abc import Callable, Sequence
@@ -102,7 +102,7 @@ def with_islands(df: DataFrame, hot: HotKeys, start: str, end: str, name: str) -
 
     No period may end before it starts.
     """
-    # With the other columns breaking ties, a retried task lets the same row open each island.
+    # With all columns breaking ties, a retried task lets the same row open each island.
     order = [start, end, *[c for c in df.columns if c not in (*hot.columns, start, end)]]
     reached = with_earlier(df, hot, order, _reach=(F.max, end))
     marked = reached.withColumn("_opens", F.when(F.col(start) <= F.col("_reach"), 0).otherwise(1))
@@ -134,7 +134,7 @@ def _correct(
     df: DataFrame, hot: HotKeys, blocks: DataFrame, carries: DataFrame, values: dict[str, Column]
 ) -> DataFrame:
     """Add ``values`` to ``df``. An ordinary key is a single block, with nothing carried into it."""
-    # Blocks are ranges of the key, so there are at most MAX_HOT_KEYS + task_count carries.
+    # Blocks are ranges of the key, so there are at most three carries per task.
     carried = null_safe_join(blocks, F.broadcast(carries), [*hot.columns, _BLOCK])
     rows = carried.unionByName(df.filter(~hot.matches()), allowMissingColumns=True)
     return rows.select(*df.columns, *[value.alias(name) for name, value in values.items()])

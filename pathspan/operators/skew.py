@@ -14,12 +14,9 @@ TASK_COUNT_SETTING = "spark.sql.shuffle.partitions"
 HOT_KEY_ROWS_SETTING = "spark.pathspan.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 3000
 
-# Only the heaviest keys are spread. Any other key holds under a thousandth of the rows, and is
-# processed whole like every ordinary key.
-MAX_HOT_KEYS = 1000
-
-# Up to this many narrow rows, such as keys, are sent to every executor instead of being shuffled.
+# A lookup within both of these limits is sent to every executor instead of being shuffled.
 MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 _SLICE = "_slice"
 _SLICES_PER_TASK = 16
@@ -92,7 +89,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], weight: Column | int = 1)
     hashed = df.select(F.xxhash64(*keys).alias("key_hash"), F.lit(weight).alias("size"))
     counts = hashed.rollup("key_hash").agg(F.sum("size").alias("size"))
     heaviest = counts.filter(f"size > {floor}").orderBy(F.desc("size"), "key_hash")
-    sizes = dict(heaviest.limit(MAX_HOT_KEYS + 1).collect())
+    # The grand total comes first, and at most two keys per task can each fill half of one.
+    sizes = dict(heaviest.limit(2 * tasks + 1).collect())
     total = sizes.pop(None, 0)
     # Slices reach tasks by hash, so it takes several per task to load all tasks evenly.
     slices = {key: _SLICES_PER_TASK * tasks * rows // total for key, rows in sizes.items()}
@@ -100,12 +98,28 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], weight: Column | int = 1)
     return HotKeys(tuple(keys), hot)
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether ``lookup`` may be broadcast, by a count of its rows and of their bytes as text."""
+    width = F.octet_length(F.struct("*").cast("string"))
+    rows, size = lookup.agg(F.count("*"), F.zeroifnull(F.sum(width))).first()
+    return rows <= MAX_BROADCAST_KEYS and size <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Count a narrow ``lookup``, and mark it for broadcast if it is small. Else it is shuffled.
+    """Mark ``lookup`` for broadcast if it ``is_small``. Else it is shuffled.
 
     Checkpoint a lookup first if it is costly to compute twice.
     """
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_KEYS else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a ``lookup`` with few rows per key: by broadcast if it is small, else salted."""
+    if is_small(lookup):
+        return _join(rows, F.broadcast(lookup), keys, operator.eq, how)
+    return spread_join(rows, lookup, find_hot_keys(rows, keys), how)
 
 
 def spread_join(

@@ -30,7 +30,7 @@ def split_parameter_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roster_blocking_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cases in other courts that keep the chosen courts' inmates from being moved."""
+    """The cases in unlisted courts that keep the chosen courts' inmates from being moved."""
     return reports.blocking_cases(read_input(spark, data_dir, "roster"), TRANSFER_COURTS, AS_OF)
 
 

@@ -60,7 +60,7 @@ def answer_roster_requests(roster: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def blocking_cases(roster: DataFrame, courts: str, as_of: datetime) -> DataFrame:
-    """Which other courts' cases keep sentenced inmates of ``courts`` from being moved."""
+    """Which unlisted courts' cases keep sentenced inmates of ``courts`` from being moved."""
     rows, active = _identified(roster), is_active_sentence(as_of)
     blocking = (
         rows.filter(is_blocking(courts, as_of))
@@ -124,7 +124,7 @@ def transfer_outlook(roster: DataFrame, courts: str, as_of: datetime, days: int
 
 
 def transfer_gain(roster: DataFrame, courts: str, locations: str, as_of: datetime) -> DataFrame:
-    """How many more inmates could be moved if each other court were added to ``courts``.
+    """How many more inmates could be moved if each unlisted court were added to ``courts``.
 
     Adding a court frees just the inmates whom it alone blocks, so one pass serves all courts.
     """
@@ -139,8 +139,8 @@ def transfer_gain(roster: DataFrame, courts: str, locations: str, as_of: datetim
     freed = candidates.groupBy("added_court").agg(F.count("*").alias("gained"))
     movable_now = candidates.agg(F.count_if(F.isnull("added_court"))).scalar()
 
-    others = roster.filter(~is_listed("court", courts))
-    added = others.select(norm_code("court").alias("added_court")).filter("added_court != ''")
+    unlisted = roster.filter(~is_listed("court", courts))
+    added = unlisted.select(norm_code("court").alias("added_court")).filter("added_court != ''")
     gains = added.distinct().join(freed, "added_court", "left").fillna(0)
     after = (F.col("movable_now") + F.col("gained")).alias("movable_after")
     return gains.withColumn("movable_now", movable_now).select(

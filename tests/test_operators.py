@@ -72,9 +72,9 @@ def test_groups_by_what_they_contain(skewed):
     data, is_three = skewed.collect(), F.col("value") == 3
     having = {row.key for row in data if row.value == 3} - {None}
     kept = groups.groups_with_any(skewed, "key", is_three).collect()
-    others = groups.groups_with_none(skewed, "key", is_three).collect()
+    without = groups.groups_with_any(skewed, "key", F.lit(True), unless=is_three).collect()
     assert_same_rows(kept, [row for row in data if row.key in having])
-    assert_same_rows(kept + others, data)
+    assert_same_rows(kept + without, [row for row in data if row.key is not None])
 
 
 @pytest.mark.parametrize("delimiter", [",", ".", "\\", "|", "\U0001f600"])
