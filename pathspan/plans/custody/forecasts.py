@@ -2,24 +2,24 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pathspan.functions.dates import Period
+from pathspan.functions.dates import Period, before_all_days
 from pathspan.operators.intervals import clip_ranges, daily_totals, explode_days
 from pathspan.plans.custody.bookings import bookings, court_bookings
 from pathspan.plans.custody.population import peak_occupancy
 from pathspan.workspace import checkpoint
 
-_HISTORY_DAYS = 52 * 7
+# All history counts, but less with age: a day or a month this old has half the weight of the
+# latest.
+_HALF_LIFE_DAYS = 90
+_HALF_LIFE_MONTHS = 12
 
 # Trends fade: each day, or each year, repeats this fraction of the growth of the one before.
 _DAILY_DAMPING = 0.97
 _YEARLY_DAMPING = 0.8
 
-# Stays are compared by their first 60 days, which are known for all but the latest months.
-_COMPARED_STAY_DAYS = 60
-
 # What a projection follows: admissions, the length of stay, and the peak's margin over the average.
 _TRENDS = ("admissions", "stay", "margin")
 
@@ -32,30 +32,41 @@ def forecast_population(
 ) -> DataFrame:
     """Each court's ``forecast`` and ``actual`` population on the days after ``last_known``.
 
-    The forecast is the last known week's level, plus the past year's trend, damped, plus the usual
-    difference of that weekday. It uses no population after ``last_known``.
+    The forecast is the last known week's level, plus the trend, damped, plus the usual difference
+    of that weekday. Those two are fitted to every day from the court's first through
+    ``last_known``.
     """
-    first_known = last_known - timedelta(days=_HISTORY_DAYS - 1)
-    span = Period(F.lit(first_known), F.lit(last_known + timedelta(days=days)))
+    span = Period(before_all_days(), F.lit(last_known + timedelta(days=days)))
     alike = court_bookings(stays, as_of).groupBy("court", "first_day", "last_day")
     ranges = checkpoint(alike.agg(F.count("*").alias("actual")))
-    courts = ranges.filter(F.col("first_day") <= last_known).select("court").distinct()
+    # A court that is new was empty before, so it too has the two weeks that show every weekday.
+    first_known = F.least(F.min("first_day"), F.lit(last_known - timedelta(days=13)))
+    courts = ranges.filter(F.col("first_day") <= last_known).groupBy("court")
+    courts = courts.agg(first_known.alias("first_day"), span.last.alias("last_day"))
     counts = daily_totals(clip_ranges(ranges, span), ["court"], ["actual"], "census_date")
-    calendar = explode_days(courts.withColumns(span.columns()), "census_date")
+    calendar = explode_days(courts, "census_date")
     series = calendar.join(counts, ["court", "census_date"], "left").fillna(0)
 
     ahead = F.datediff("census_date", F.lit(last_known))
     known = F.when(ahead <= 0, F.col("actual"))
     court = Window.partitionBy("court")
     week_around = court.orderBy("census_date").rowsBetween(-3, 3)
+    weight = F.pow(F.lit(2.0), ahead / _HALF_LIFE_DAYS)
+
+    def mean(value: Column, window: WindowSpec = court) -> Column:
+        counted = F.when((ahead <= 0) & value.isNotNull(), weight)
+        return F.sum(counted * value).over(window) / F.sum(counted).over(window)
+
+    week_mean = F.when(F.count(known).over(week_around) == 7, F.avg(known).over(week_around))
+    covariance = mean(ahead * known) - mean(ahead) * mean(known)
     fitted = series.withColumns(
         {
             "level": F.avg(F.when(ahead > -7, known)).over(court),
-            "slope": F.regr_slope(known, ahead).over(court),
-            "above_week": known - F.avg(known).over(week_around),
+            "slope": covariance / (mean(ahead**2) - mean(ahead) ** 2),
+            "above_week": known - week_mean,
         }
     )
-    weekday = F.avg("above_week").over(Window.partitionBy("court", F.weekday("census_date")))
+    weekday = mean(F.col("above_week"), Window.partitionBy("court", F.weekday("census_date")))
     # The level is that of the middle of the last week, three days before its end.
     steps = (1 - F.pow(F.lit(_DAILY_DAMPING), ahead + 3)) / (1 - _DAILY_DAMPING)
     forecast = F.greatest(F.col("level") + F.col("slope") * steps + weekday, F.lit(0.0))
@@ -70,8 +81,9 @@ def project_bed_need(
 
     The average population is admissions times the mean stay, and the beds are that population times
     a peaking factor. All three start from the last twelve whole months. Each then follows the
-    median change of its months over the same months a year earlier, which leaves out the seasons.
-    The spread of those changes sets the range, so it does not cover changes of law or policy.
+    median change of all its months over the same months a year earlier, which leaves out the
+    seasons. Recent and busy months weigh more. The spread of those changes sets the range, so it
+    does not cover changes of law or policy.
     """
     this_month = F.lit(as_of.date().replace(day=1))
     base = _base_year(_monthly_use(stays, segments, as_of), this_month)
@@ -103,38 +115,61 @@ def _base_year(months: DataFrame, this_month: Column) -> DataFrame:
     """One row with the levels of the last twelve months, and their yearly trends as logarithms."""
     days = F.day(F.last_day("month_start"))
     margin = F.try_divide("peak", F.col("bed_days") / days) - 1
-    series = (F.col("admissions") / days, F.col("compared_stay"), margin)
-    season = Window.partitionBy(F.month("month_start")).orderBy("month_start")
-    changes = {
-        f"{name}_change": F.log(value) - F.lag(F.log(value)).over(season)
-        for name, value in zip(_TRENDS, series)
-    }
-    year = months.withColumns(changes).filter(F.col("month_start") >= F.add_months(this_month, -12))
-    span = F.datediff(this_month, F.min("month_start"))
+    rate = F.col("admissions") / days
+
+    def last_year(value: Column | str) -> Column:
+        season = Window.partitionBy(F.month("month_start")).orderBy(F.year("month_start"))
+        return F.max(value).over(season.rangeBetween(-1, -1))
+
+    compared = zip(_TRENDS, (rate, "stay_now", margin), (rate, "stay_a_year_ago", margin))
+    changes = {f"{name}_change": F.log(a) - F.log(last_year(b)) for name, a, b in compared}
+    age = F.months_between(this_month, "month_start")
+    evidence = F.least("admissions", last_year("admissions"))
+    weight = F.ceil(1000 * F.zeroifnull(evidence) * F.pow(F.lit(0.5), age / _HALF_LIFE_MONTHS))
+
+    def lately(name: str) -> Column:
+        return F.when(age <= 12, F.col(name))
+
+    def quantile(value: Column | str, fraction: float) -> Column:
+        return F.percentile(value, fraction, F.col("weight"))
+
+    span = F.datediff(this_month, F.min(lately("month_start")))
     growth = F.col("admissions_change") + F.coalesce("stay_change", F.lit(0.0))
-    summary = year.agg(
-        (F.sum("admissions") / span).alias("daily_admissions"),
-        (F.sum("bed_days") / span).alias("population"),
-        F.max("peak").alias("peak"),
-        F.stddev(growth).alias("spread"),
-        F.greatest(F.count(growth), F.lit(1)).alias("samples"),
-        *[F.median(f"{name}_change").alias(f"{name}_trend") for name in _TRENDS],
+    counted = F.when(growth.isNotNull(), F.col("weight"))
+    summary = months.withColumns(changes | {"weight": weight}).agg(
+        (F.sum(lately("admissions")) / span).alias("daily_admissions"),
+        (F.sum(lately("bed_days")) / span).alias("population"),
+        F.max(lately("peak")).alias("peak"),
+        # Of a normal distribution, these quantiles are two standard deviations apart.
+        ((quantile(growth, 0.84) - quantile(growth, 0.16)) / 2).alias("spread"),
+        F.greatest(F.try_divide(F.sum(counted) ** 2, F.sum(counted**2)), F.lit(1)).alias("samples"),
+        *[quantile(f"{name}_change", 0.5).alias(f"{name}_trend") for name in _TRENDS],
     )
     return summary.fillna(0).filter("daily_admissions > 0 AND population > 0")
 
 
 def _monthly_use(stays: DataFrame, segments: DataFrame, as_of: datetime) -> DataFrame:
-    """For the last 24 months: admissions, their mean capped stay, bed-nights and the peak."""
-    cap = F.lit(_COMPARED_STAY_DAYS)
-    is_settled = F.datediff(F.lit(as_of.date()), F.last_day(F.max("first_day"))) >= cap
+    """For every whole month: admissions, their mean stay, bed-nights and the peak.
+
+    The mean stay is the days served per release, so people still inside count with their days so
+    far. It is also given as it stood a year ago, for comparing months that were followed as long.
+    """
+
+    def mean_stay(until: Column) -> Column:
+        served = Period(F.col("first_day"), F.least("last_day", until)).days()
+        is_released = ~F.col("is_open") & (F.col("last_day") <= until)
+        return F.try_divide(F.sum(served), F.count_if(is_released))
+
+    today = F.lit(as_of.date())
     cohorts = bookings(stays, as_of).groupBy(F.trunc("first_day", "month").alias("month_start"))
     admitted = cohorts.agg(
         F.count("*").alias("admissions"),
-        F.when(is_settled, F.avg(F.least("n_days", cap))).alias("compared_stay"),
+        mean_stay(today).alias("stay_now"),
+        mean_stay(F.add_months(today, -12)).alias("stay_a_year_ago"),
     )
     nights = peak_occupancy(segments, as_of)
     occupied = nights.groupBy(F.trunc("census_date", "month").alias("month_start")).agg(
         F.sum("at_midnight").alias("bed_days"), F.max("peak").alias("peak")
     )
-    age = F.months_between(F.lit(as_of.date().replace(day=1)), "month_start")
-    return admitted.join(occupied, "month_start", "full").filter(age.between(1, 24))
+    months = admitted.join(occupied, "month_start", "full")
+    return months.filter(F.col("month_start") < F.trunc(today, "month"))

@@ -1,4 +1,4 @@
-"""What each channel earns: totals, other models and weights, trends and tagging alerts."""
+"""What each channel earns: totals, alternative models and weights, trends and tagging alerts."""
 
 from collections.abc import Sequence
 

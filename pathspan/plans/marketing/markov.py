@@ -3,9 +3,12 @@
 Every path converts, so the loss is the chance that a walk from the start visits the medium. A walk
 visits it as often, on average, as an observed path does. Dividing that by the visits of a walk that
 begins at the medium gives the chance of at least one visit. The latter are the diagonal of the
-chain's fundamental matrix, so one inverse per site serves all its mediums, for walks of any length.
+chain's fundamental matrix, which covers walks of any length. It is found by sparse solves, one task
+for each site and block of mediums, so a site with very many mediums is spread over the cluster.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,17 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathspan.operators.groups import with_group_totals
-from pathspan.operators.skew import null_safe_join
+from pathspan.operators.skew import null_safe_join, task_count
 from pathspan.plans.marketing.routes import path_steps
 from pathspan.workspace import checkpoint
 
-# A chain of this many mediums is inverted in one task, as a matrix of 8 MB.
-MAX_DENSE_MEDIUMS = 1000
-
-_NEGLIGIBLE_CHANCE = 1e-16
+_STEP = ("from_node", "to_node")
 
 
-def markov_attribution(paths: DataFrame, max_dense_mediums: int = MAX_DENSE_MEDIUMS) -> DataFrame:
+def markov_attribution(paths: DataFrame, targets_per_block: int = 64) -> DataFrame:
     """Per site and medium, the ``removal_effect`` and the site's conversions shared by it."""
     steps = path_steps(paths, "medium")
     counts = checkpoint(steps.groupBy("website", "from_node", "to_node").count())
@@ -36,15 +36,10 @@ def markov_attribution(paths: DataFrame, max_dense_mediums: int = MAX_DENSE_MEDI
             paths=F.sum(F.when(F.isnull("from_node"), F.col("visits"))),
         ).dropna()
     )
-    chains = null_safe_join(counts.dropna(), nodes, ["website", "from_node"])
-    chance = (F.col("count") / F.col("visits")).alias("chance")
-    columns = ("website", "from_node", "to_node", chance)
-    is_dense = F.col("mediums") <= max_dense_mediums
-    returns = _returns_by_inverse(chains.filter(is_dense).select(*columns))
-    if not nodes.filter(~is_dense).isEmpty():
-        returns = returns.union(_returns_by_doubling(chains.filter(~is_dense).select(*columns)))
+    chains = null_safe_join(counts, nodes, ["website", "from_node"])
+    returns = _visits_from_self(chains, targets_per_block)
 
-    effect = F.col("visits") / F.col("paths") / (1 + F.coalesce("returns", F.lit(0.0)))
+    effect = F.col("visits") / F.col("paths") / F.col("visits_from_self")
     effects = checkpoint(
         nodes.join(returns, ["website", "from_node"], "left").select(
             "website",
@@ -59,40 +54,50 @@ def markov_attribution(paths: DataFrame, max_dense_mediums: int = MAX_DENSE_MEDI
     )
 
 
-def _returns_by_inverse(chains: DataFrame) -> DataFrame:
-    """How often a walk from each medium comes back to it, by one matrix inverse per site."""
+def _visits_from_self(chains: DataFrame, targets_per_block: int) -> DataFrame:
+    """How often, on average, a walk that begins at each medium is there."""
+    directions, tolerance = 24, 1e-13
 
-    # A nested function is sent to the executors whole, so they need not import this package.
-    def solve(chain: pa.Table) -> pa.Table:
-        ends = chain["from_node"], chain["to_node"]
-        mediums = pa.chunked_array(ends[0].chunks + ends[1].chunks).unique()
-        system = np.identity(len(mediums))
-        rows, columns = (pc.index_in(end, mediums).to_numpy() for end in ends)
-        system[rows, columns] -= chain["chance"].to_numpy()
-        returns = np.linalg.inv(system).diagonal() - 1
-        website = pa.repeat(chain["website"][0], len(mediums))
-        return pa.table({"website": website, "from_node": mediums, "returns": returns})
+    # Nested functions are sent to the executors whole, so those need not import this package.
+    def solve(apply: Callable, residuals: np.ndarray) -> np.ndarray:
+        """Solve ``apply(x) = row`` for each row, by restarted generalised conjugate residuals."""
+        solutions, basis = np.zeros_like(residuals), []
+        while np.abs(residuals).max() > tolerance:
+            is_unsolved = np.abs(residuals).max(1, keepdims=True) > tolerance
+            step = residuals * is_unsolved
+            image = apply(step)
+            for earlier_step, earlier_image in basis:
+                overlap = (image * earlier_image).sum(1, keepdims=True)
+                step, image = step - overlap * earlier_step, image - overlap * earlier_image
+            length = np.where(is_unsolved, np.linalg.norm(image, axis=1, keepdims=True), 1)
+            step, image = step / length, image / length
+            amount = (residuals * image).sum(1, keepdims=True)
+            solutions, residuals = solutions + amount * step, residuals - amount * image
+            basis = [*basis, (step, image)] if len(basis) < directions else []
+        return solutions
 
-    schema = "website string, from_node string, returns double"
-    return chains.groupBy("website").applyInArrow(solve, schema)
+    def solve_block(chain: pa.Table) -> pa.Table:
+        mediums = chain["from_node"].unique().sort()
+        visits = chain["visits"].take(pc.index_in(mediums, chain["from_node"])).to_numpy()
+        steps = chain.drop_null()
+        here, there = (pc.index_in(steps[end], mediums).to_numpy() for end in _STEP)
+        # A medium is entered as often as it is left. Scaled by the visits of both its ends, the
+        # chain keeps its diagonal and becomes positive definite, for which the method always
+        # converges.
+        flows = steps["count"].to_numpy() / np.sqrt(visits[here]) / np.sqrt(visits[there])
 
+        def apply(rows: np.ndarray) -> np.ndarray:
+            return rows - [np.bincount(here, flows * row[there], len(row)) for row in rows]
 
-def _returns_by_doubling(chains: DataFrame) -> DataFrame:
-    """The same for chains too wide for one task, by joins that double the walks' length.
+        first = chain["first_target"][0].as_py()
+        targets = mediums[first : first + targets_per_block]
+        found = solve(apply, np.eye(len(targets), len(mediums), first)).diagonal(first)
+        website = pa.repeat(chain["website"][0], len(targets))
+        return pa.table({"website": website, "from_node": targets, "visits_from_self": found})
 
-    ``chance`` is that of getting from one medium to another in exactly the current number of steps,
-    and ``expected`` the number of visits within them.
-    """
-    walks = checkpoint(chains.withColumn("expected", F.col("chance")))
-    while not walks.filter(F.col("chance") > _NEGLIGIBLE_CHANCE).isEmpty():
-        first_half = walks.select(
-            "website", "from_node", F.col("to_node").alias("via"), F.col("chance").alias("reach")
-        )
-        second_half = walks.withColumnRenamed("from_node", "via")
-        longer = first_half.join(second_half, ["website", "via"]).withColumns(
-            {name: F.col("reach") * F.col(name) for name in ("chance", "expected")}
-        )
-        both = walks.withColumn("chance", F.lit(0.0)).union(longer.select(*walks.columns))
-        sums = [F.sum(name).alias(name) for name in ("chance", "expected")]
-        walks = checkpoint(both.groupBy("website", "from_node", "to_node").agg(*sums))
-    return walks.filter("from_node = to_node").select("website", "from_node", "expected")
+    firsts = F.explode(F.sequence(F.lit(0), F.col("mediums") - 1, F.lit(targets_per_block)))
+    blocks = chains.select("website", *_STEP, "count", "visits", firsts.alias("first_target"))
+    block = ["website", "first_target"]
+    spread = blocks.repartition(task_count(chains.sparkSession), *block).groupBy(*block)
+    schema = "website string, from_node string, visits_from_self double"
+    return spread.applyInArrow(solve_block, schema)

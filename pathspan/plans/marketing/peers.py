@@ -1,17 +1,16 @@
 """Peer groups of sites whose conversion paths have a similar mix of mediums."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathspan.operators.groups import with_group_totals
+from pathspan.operators.ordered import with_row_number
 from pathspan.operators.skew import null_safe_join
+from pathspan.schemas import record
 from pathspan.workspace import checkpoint
 
-# The most used mediums have a dimension each. The others share as many again, by hash.
-_OWN_DIMENSIONS = 128
-
 # K-means can settle on a poor grouping, so the best of several starts is kept.
 _STARTS = 4
 
@@ -43,18 +42,12 @@ def peer_groups(paths: DataFrame, groups: int = 4, min_nodes: int = 100) -> Data
 
 
 def _cluster(mixes: DataFrame, groups: int) -> DataFrame:
-    """The ``peer_group`` of each ``website``."""
-    usage = mixes.groupBy("medium").agg(F.sum("count").alias("uses"))
-    leading = [row.medium for row in usage.orderBy(F.desc("uses"), "medium").take(_OWN_DIMENSIONS)]
-    place = F.array_position(F.lit(leading).cast("array<string>"), F.col("medium"))
-    own = F.nullif(place, F.lit(0)) - 1
-    shared = len(leading) + F.pmod(F.xxhash64("medium"), F.lit(_OWN_DIMENSIONS))
-    cells = mixes.groupBy("website", F.coalesce(own, shared).cast("int").alias("dimension"))
-    entries = F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("entries")
-    sparse = cells.agg(F.sum("share").alias("share")).groupBy("website").agg(entries)
-    dimensions = F.sequence(F.lit(0), F.lit(2 * len(leading) - 1))
-    dense = F.transform(dimensions, lambda index: F.coalesce(F.col("entries")[index], F.lit(0.0)))
-    points = sparse.select("website", array_to_vector(dense).alias("features"))
+    """The ``peer_group`` of each ``website``. Every medium has a dimension of its own."""
+    mediums = with_row_number(mixes.select("medium").distinct(), ["medium"], "number")
+    entries = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("index"), "share")))
+    sites = null_safe_join(mixes, mediums, ["medium"]).groupBy("website")
+    features = _sparse_vector(mediums.count(), entries["index"], entries["share"])
+    points = sites.agg(features.alias("features"))
     points = checkpoint(points.sortWithinPartitions("website"))
 
     groups = points.select("features").distinct().limit(groups).count()
@@ -65,3 +58,10 @@ def _cluster(mixes: DataFrame, groups: int) -> DataFrame:
     models = [learner.setSeed(seed).fit(points) for seed in range(_STARTS)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("website", "peer_group")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib sparse vector. Parsing its JSON form is the only built-in way to make one."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), record(vector=VectorUDT()))["vector"]

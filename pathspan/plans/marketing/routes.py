@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pathspan.functions.paths import collapse_runs, is_direct, join_nodes, node_count
 from pathspan.operators.groups import top_per_key, with_group_totals
+from pathspan.operators.rows import pairs_within
 from pathspan.operators.skew import broadcast_if_small, null_safe_join
 from pathspan.plans.attribution.credit import PATH_KEY, kept_path_facts
 from pathspan.workspace import checkpoint
@@ -63,7 +64,7 @@ def path_steps(paths: DataFrame, field: str, keep_direct: bool = False) -> DataF
 
 
 def source_transitions(paths: DataFrame) -> DataFrame:
-    """How often converting visitors go from each source to each other, and how likely that is."""
+    """How often converting visitors go from one source to the next, and how likely that is."""
     step = ["from_node", "to_node"]
     per_path = path_steps(paths, "source", keep_direct=True).groupBy(*PATH_KEY, *step)
     counts = per_path.count().groupBy(*step)
@@ -83,7 +84,8 @@ def source_pair_lift(paths: DataFrame, min_paths: int = 5) -> DataFrame:
     """Pairs of sources that share at least ``min_paths`` paths, with their lift over chance.
 
     Paths with the same sources are merged first, and sources too rare to be in any such pair are
-    removed from them. Pairs are only formed from what is left of one path.
+    removed from them. Pairs are only formed from what is left of one path, and those of a wide
+    path are spread over the tasks.
     """
     sources = F.sort_array(F.array_distinct("touches.source")).alias("sources")
     alike = kept_path_facts(paths, sources).groupBy("sources")
@@ -96,10 +98,9 @@ def source_pair_lift(paths: DataFrame, min_paths: int = 5) -> DataFrame:
         .groupBy("set_id", "paths")
         .agg(F.sort_array(F.collect_list(F.struct("source", "support"))).alias("members"))
     )
-    later = F.slice("members", F.col("index") + 2, F.size("members"))
     pairs = (
-        common.select("*", F.posexplode("members").alias("index", "a"))
-        .select("paths", "a.*", F.inline(later))
+        pairs_within(common, "members")
+        .select("paths", "a.*", "b.*")
         .toDF("paths", "source_a", "paths_a", "source_b", "paths_b")
         .groupBy("source_a", "source_b", "paths_a", "paths_b")
         .agg(F.sum("paths").alias("paths_both"))

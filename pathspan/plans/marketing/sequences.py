@@ -8,30 +8,32 @@ from pyspark.sql import functions as F
 from pathspan.functions.paths import join_nodes
 from pathspan.operators.skew import broadcast_if_small
 from pathspan.plans.attribution.credit import kept_path_facts
-from pathspan.workspace import checkpoint
+from pathspan.workspace import checkpoint, stored
 
 
 def frequent_sequences(paths: DataFrame, min_percent: int = 3) -> DataFrame:
     """Every pattern, of any length, that at least ``min_percent`` of all paths contain.
 
-    Patterns grow by one medium per pass, as in Pei et al., "PrefixSpan" (2001). The state holds,
-    for each frequent pattern, what remains of each path after its earliest match. Equal remainders
-    are one weighted row, so the passes cost what the distinct paths do, not what the rows do.
+    Patterns grow by one medium per pass, as in Pei et al., "PrefixSpan" (2001). Rare mediums
+    are removed first, and the paths that are then equal become one weighted row. Each is stored
+    once. A match is just a path's id, a pattern, and the offset at which its earliest match ends.
     """
-    distinct = kept_path_facts(paths, F.col("touches.medium").alias("rest")).groupBy("rest")
-    state = checkpoint(distinct.agg(F.count("*").alias("paths")))
-    total = state.agg(F.sum("paths")).first()[0] or 0
-    state = state.withColumn("pattern", F.array().cast("array<string>"))
-    levels = []
-    while True:
-        grown = _grow(state)
-        counted = grown.groupBy("pattern").agg(F.sum("paths").alias("n_paths"))
-        levels.append(checkpoint(counted.filter(F.col("n_paths") * 100 >= total * min_percent)))
-        frequent = broadcast_if_small(levels[-1])
-        unfinished = grown.filter(F.size("rest") > 0).join(frequent, "pattern", "left_semi")
-        state = checkpoint(unfinished.groupBy("pattern", "rest").agg(F.sum("paths").alias("paths")))
-        if state.isEmpty():
-            break
+    alike = kept_path_facts(paths, F.col("touches.medium").alias("mediums")).groupBy("mediums")
+    distinct = checkpoint(alike.agg(F.min("row_ord").alias("path"), F.count("*").alias("paths")))
+    total = distinct.agg(F.sum("paths")).first()[0] or 0
+
+    def frequent(rows: DataFrame, key: str) -> DataFrame:
+        counted = rows.groupBy(key).agg(F.sum("paths").alias("n_paths"))
+        return checkpoint(counted.filter(F.col("n_paths") * 100 >= total * min_percent))
+
+    touched = distinct.withColumn("medium", F.explode(F.array_distinct("mediums")))
+    pruned = stored(_with_only(distinct, frequent(touched, "medium")), "medium-paths")
+    empty = F.array().cast("array<string>")
+    matches, levels = pruned.select("path", empty.alias("pattern"), F.lit(0).alias("offset")), []
+    while not levels or not levels[-1].isEmpty():
+        grown = checkpoint(_grow(matches.join(pruned, "path")))
+        levels.append(frequent(grown, "pattern"))
+        matches = grown.drop("paths").join(broadcast_if_small(levels[-1]), "pattern", "left_semi")
     return reduce(DataFrame.union, levels).select(
         join_nodes("pattern").alias("pattern"),
         F.size("pattern").alias("pattern_length"),
@@ -40,12 +42,21 @@ def frequent_sequences(paths: DataFrame, min_percent: int = 3) -> DataFrame:
     )
 
 
-def _grow(state: DataFrame) -> DataFrame:
+def _with_only(paths: DataFrame, mediums: DataFrame) -> DataFrame:
+    """The distinct paths that are left when all but ``mediums`` are taken out."""
+    touches = paths.select("path", "paths", F.posexplode("mediums").alias("place", "medium"))
+    kept = touches.join(broadcast_if_small(mediums), "medium", "left_semi").groupBy("path", "paths")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "medium")))["medium"]
+    alike = kept.agg(in_order.alias("mediums")).groupBy("mediums")
+    return alike.agg(F.min("path").alias("path"), F.sum("paths").alias("paths"))
+
+
+def _grow(matches: DataFrame) -> DataFrame:
     """Extend each pattern by each medium that is left, moving past that medium's first touch."""
-    each = state.withColumn("medium", F.explode(F.array_distinct("rest")))
-    after = F.array_position("rest", F.col("medium")).cast("int") + 1
-    return each.select(
-        F.array_append("pattern", F.col("medium")).alias("pattern"),
-        F.slice("rest", after, F.size("rest")).alias("rest"),
+    left = matches.withColumn("rest", F.slice("mediums", F.col("offset") + 1, F.size("mediums")))
+    return left.withColumn("medium", F.explode(F.array_distinct("rest"))).select(
+        "path",
         "paths",
+        F.array_append("pattern", F.col("medium")).alias("pattern"),
+        (F.col("offset") + F.array_position("rest", F.col("medium"))).cast("int").alias("offset"),
     )

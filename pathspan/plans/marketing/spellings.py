@@ -40,7 +40,7 @@ def spelling_groups(paths: DataFrame) -> DataFrame:
 
 
 def merged_campaign_credit(paths: DataFrame) -> DataFrame:
-    """Each campaign's credit under its usual spelling, and how much of it other spellings held."""
+    """Each campaign's credit under its usual spelling, and how much of it the variants held."""
     totals = position_totals(kept_paths(paths), ["campaign"]).groupBy("campaign")
     credit = totals.agg(conversions().alias("conversions"), revenue().alias("revenue"))
     is_variant = F.col("campaign") != F.col("usual_spelling")

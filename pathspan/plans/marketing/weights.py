@@ -3,6 +3,7 @@
 Only converting paths are recorded, so the data cannot say what made a visitor buy. It can say what
 made the order large. Paths of one touch show each medium's effect on order value by itself. In
 longer paths, a position deserves the weight with which its medium's effect shows in the order.
+Two touches share the middle weight in the ratio of their own, so there both count for more.
 """
 
 from itertools import combinations_with_replacement
@@ -27,12 +28,17 @@ _EFFECT_PRIOR_ORDERS = 10
 _MOMENTS = {
     f"{a}_{b}": (a, b) for a, b in combinations_with_replacement((*POSITIONS, "log_value"), 2)
 }
+_SUMS = ("n_paths", *_MOMENTS, *[f"pair_{name}" for name in _MOMENTS])
+
+# How much more two touches count depends on the weights, so they are fitted several times in turn.
+_PASSES = 4
+_LARGEST_PAIR_SCALE = 10.0
 
 
 def learn_position_weights(paths: DataFrame) -> DataFrame:
     """Each site's three weights, which are not negative and total 1.
 
-    ``n_paths`` counts the site's evidence: orders of positive value with three or more touches. The
+    ``n_paths`` counts the site's evidence: orders of positive value with two or more touches. The
     fit is a ridge regression that pulls a site towards the weights of all sites, and those towards
     the standard ones, so a site without evidence simply gets the common weights.
     """
@@ -41,15 +47,13 @@ def learn_position_weights(paths: DataFrame) -> DataFrame:
     sites = paths.select("website").distinct().join(_site_moments(orders), "website", "left")
     sites = checkpoint(sites.fillna(0))
 
-    pooled = sites.agg(*[F.sum(name).alias(name) for name in (*_MOMENTS, "n_paths")])
+    pooled = sites.agg(*[F.sum(name).alias(name) for name in _SUMS])
     noise = F.try_divide("log_value_log_value", "n_paths")
     pooled = pooled.withColumn("pull", F.greatest(noise / _WEIGHT_SPREAD**2, F.lit(1e-6)))
     standard = [getattr(STANDARD_WEIGHTS, position) / 100 for position in POSITIONS]
-    pull, *common = pooled.fillna(0).select("pull", *_ridge(standard)).first()
+    pull, *common = _fit(pooled.fillna(0), standard).select("pull", *POSITIONS).first()
 
-    fitted = sites.withColumn("pull", F.lit(pull)).withColumns(
-        {name: F.greatest(slope, F.lit(0.0)) for name, slope in zip(POSITIONS, _ridge(common))}
-    )
+    fitted = _fit(sites.withColumn("pull", F.lit(pull)), common)
     total = sum(F.col(position) for position in POSITIONS)
     weights = [
         F.coalesce(F.try_divide(position, total), F.lit(fallback)).alias(f"{position}_weight")
@@ -59,7 +63,7 @@ def learn_position_weights(paths: DataFrame) -> DataFrame:
 
 
 def _medium_effects(orders: DataFrame) -> DataFrame:
-    """How far each medium's one-touch orders lie above their sites' others, in log value."""
+    """How far each medium's one-touch orders lie above their sites' mean, in log value."""
     cells = (
         orders.filter(F.size("medium") == 1)
         .groupBy("website", F.col("medium")[0].alias("medium"))
@@ -77,7 +81,7 @@ def _site_moments(orders: DataFrame) -> DataFrame:
     They are centred within each path length, since longer paths end in larger orders anyway.
     """
     path = ["row_ord", "website", "length", "log_value"]
-    longer = orders.withColumn("length", F.size("medium")).filter("length >= 3")
+    longer = orders.withColumn("length", F.size("medium")).filter("length >= 2")
     touches = longer.select(*path, F.posexplode("medium").alias("position", "medium"))
     effects = broadcast_if_small(checkpoint(_medium_effects(orders)))
     rated = null_safe_join(touches, effects, ["medium"], "left").fillna(0, "effect")
@@ -86,12 +90,31 @@ def _site_moments(orders: DataFrame) -> DataFrame:
     examples = rated.groupBy(*path).agg(
         *[F.avg(F.when(here, F.col("effect"))).alias(name) for name, here in places.items()]
     )
-    cells = examples.groupBy("website", "length").agg(
+    cells = examples.fillna(0, "middle").groupBy("website", "length").agg(
         F.count("*").alias("n_paths"),
         *[(F.covar_pop(*pair) * F.count("*")).alias(name) for name, pair in _MOMENTS.items()],
     )
-    sums = [F.sum(name).alias(name) for name in ("n_paths", *_MOMENTS)]
-    return cells.groupBy("website").agg(*sums)
+    is_pair = F.col("length") == 2
+    return cells.groupBy("website").agg(
+        F.sum("n_paths").alias("n_paths"),
+        *[F.sum(F.when(~is_pair, F.col(name))).alias(name) for name in _MOMENTS],
+        *[F.sum(F.when(is_pair, F.col(name))).alias(f"pair_{name}") for name in _MOMENTS],
+    )
+
+
+def _fit(moments: DataFrame, prior: list[float]) -> DataFrame:
+    """Add the three slopes, none negative, that fit each row's moments."""
+    fitted = moments.withColumns({name: F.lit(slope) for name, slope in zip(POSITIONS, prior)})
+    scale = 1 + F.try_divide("middle", F.col("first") + F.col("last"))
+    slopes = {name: F.greatest(slope, F.lit(0.0)) for name, slope in zip(POSITIONS, _ridge(prior))}
+    totals = {
+        f"all_{name}": F.expr(f"{name} + pair_{name} * pow(scale, {2 - pair.count('log_value')})")
+        for name, pair in _MOMENTS.items()
+    }
+    for _ in range(_PASSES):
+        fitted = fitted.withColumn("scale", F.least(scale, F.lit(_LARGEST_PAIR_SCALE)))
+        fitted = fitted.withColumns(totals).withColumns(slopes)
+    return fitted
 
 
 def _ridge(prior: list[float]) -> list[Column]:
@@ -99,10 +122,10 @@ def _ridge(prior: list[float]) -> list[Column]:
 
     def moment(a: str, b: str) -> str:
         name = f"{a}_{b}" if f"{a}_{b}" in _MOMENTS else f"{b}_{a}"
-        return f"({name} + pull)" if a == b else name
+        return f"(all_{name} + pull)" if a == b else f"all_{name}"
 
     system = [[moment(a, b) for b in POSITIONS] for a in POSITIONS]
-    targets = [f"({a}_log_value + pull * {p}D)" for a, p in zip(POSITIONS, prior)]
+    targets = [f"(all_{a}_log_value + pull * {p}D)" for a, p in zip(POSITIONS, prior)]
     # Cramer's rule. The system is symmetric, so its rows serve as its columns.
     return [
         _determinant([*system[:index], targets, *system[index + 1 :]]) / _determinant(system)

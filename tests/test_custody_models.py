@@ -123,11 +123,12 @@ def test_forecasts_are_close_and_blind_to_the_future(spark, medium_dir):
     assert_same_rows(crowded.drop("actual").collect(), [(*row[:2], row.forecast) for row in found])
 
 
-def projection(spark, admissions_per_day) -> list:
-    """Project a jail whose every inmate stays ten nights, from a history of three years."""
+def projection(spark, admissions_per_day, nights=lambda day: 10) -> list:
+    """Project a jail from a history of three years."""
     arrivals = [datetime(2022, 3, 1, 9) + timedelta(days=offset) for offset in range(3 * 365 + 1)]
     starts = [arrival for arrival in arrivals for _ in range(admissions_per_day(arrival))]
-    spans = [(n, start, start + timedelta(days=10, hours=6)) for n, start in enumerate(starts)]
+    ends = [start + timedelta(days=nights(start), hours=6) for start in starts]
+    spans = [(n, starts[n], end if end <= AS_OF else None) for n, end in enumerate(ends)]
     stays = [dict(zip(("booking_number", "in_date", "out_date"), span)) for span in spans]
     segments = frame(spark, "custody_segments", [segment(*span, "Bail") for span in spans])
     years = forecasts.project_bed_need(frame(spark, "stays", stays), segments, AS_OF)
@@ -149,6 +150,24 @@ def test_rising_admissions_raise_the_need_at_a_fading_rate(spark):
     assert (growth > 0).all() and (np.diff(growth) < 0).all()
 
 
+@pytest.mark.parametrize("usual", [20, 80])
+def test_longer_stays_raise_the_need_however_long_they_are(spark, usual):
+    years = projection(spark, lambda day: 1, lambda day: usual * (1.5 if day.year >= 2024 else 1))
+    assert 1.5 * usual < years[0].beds < years[-1].beds
+    assert years[0].mean_stay_days < years[-1].mean_stay_days
+
+
+def test_history_from_before_the_last_year_reaches_the_forecast(spark):
+    def forecast(*ends) -> float:
+        spans = [(n, datetime(2023, 1, 1), end) for n, end in enumerate(ends)]
+        rows = [dict(zip(("booking_number", "in_date", "out_date"), span)) for span in spans]
+        found = forecasts.forecast_population(frame(spark, "stays", rows), AS_OF, date(2025, 1, 31))
+        return found.agg(F.avg("forecast")).first()[0]
+
+    assert forecast(None, None) == pytest.approx(2)
+    assert 1.5 < forecast(None, None, *[datetime(2024, 1, 1)] * 5) < 1.99
+
+
 def test_the_range_of_beds_widens_with_the_years(spark, medium_dir):
     years = sorted(queries.bed_need_projection(spark, medium_dir).collect())
     assert all(0 < row.beds_low < row.beds < row.beds_high for row in years)

@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pathspan.functions.paths import DIRECT_CHANNEL, NODE_LISTS
 from pathspan.plans.marketing import queries, values
@@ -58,8 +59,8 @@ def sample_rows(spark, medium_dir) -> list[dict]:
     return read_input(spark, medium_dir, "conversion_paths").toArrow().to_pylist()
 
 
-@pytest.mark.parametrize("max_dense_mediums", [1000, 2])
-def test_removal_effects_by_either_method(spark, max_dense_mediums):
+@pytest.mark.parametrize("targets_per_block", [64, 2])
+def test_removal_effects_in_blocks_of_any_size(spark, targets_per_block):
     extra = {"lone": "A", "loop": "AAAA", "pair": "ABAB"}
     rows = messy_rows("conversion_paths")
     rows += [path(extra[site], 9000 + n, website=site) for n, site in enumerate(extra)]
@@ -68,10 +69,19 @@ def test_removal_effects_by_either_method(spark, max_dense_mediums):
         effects = {medium: chance_of_visiting(medium, walks) for medium in set().union(*walks)}
         scale = len(walks) / sum(effects.values())
         expected += [(site, medium, effect, effect * scale) for medium, effect in effects.items()]
-    found = markov_attribution(frame(spark, "conversion_paths", rows), max_dense_mediums)
+    found = markov_attribution(frame(spark, "conversion_paths", rows), targets_per_block)
     assert_same_rows(found.collect(), expected)
 
 
+def test_removal_effects_of_a_site_with_thousands_of_mediums(spark):
+    spokes = 2000
+    rows = [path(["hub", f"spoke{number}", "hub"], number) for number in range(spokes)]
+    found = markov_attribution(frame(spark, "conversion_paths", rows)).collect()
+    # From the hub a walk is as likely to end as to take some spoke and return.
+    expected = {f"spoke{number}": 1 / (spokes + 1) for number in range(spokes)} | {"hub": 1}
+    assert {row.medium: row.removal_effect for row in found} == pytest.approx(expected)
+
+
 def test_frequent_sequences_are_those_found_by_listing_all(spark, messy_dir):
     walks = sum(mediums_by_site(messy_rows("conversion_paths")).values(), [])
     counts = Counter()
@@ -170,6 +180,26 @@ def test_each_of_a_few_distinct_mixes_is_its_own_peer_group(spark, mixes):
     assert max(row.distance for row in found) < 1e-7
 
 
+def test_mixes_that_differ_only_in_rare_mediums_are_told_apart(spark):
+    names = spark.range(1000).select(F.concat(F.lit("rare"), "id").alias("name"))
+    alike_by_hash = names.filter(F.pmod(F.xxhash64("name"), F.lit(128)) == 0).take(4)
+    common = [f"common{number}" for number in range(200)]
+    rows = [path([*common, name], n, website=name) for n, (name,) in enumerate(alike_by_hash)]
+    found = peer_groups(frame(spark, "conversion_paths", rows)).collect()
+    assert sorted(row.peer_group for row in found) == [0, 1, 2, 3]
+
+
+def test_two_touch_paths_set_the_ratio_of_first_to_last(spark):
+    draw, effects, rows = random.Random(0), {"A": 0.8, "B": 0.2, "C": -0.3, "E": -0.7}, []
+    for row_ord in range(3000):
+        letters = draw.choices(list(effects), k=draw.choice((1, 2)))
+        lift = 0.8 * effects[letters[0]] + 0.2 * effects[letters[-1]] + draw.gauss(0, 0.2)
+        rows.append(path(letters, row_ord, conversion_value=round(Decimal(50 * math.exp(lift)), 2)))
+    found = learn_position_weights(frame(spark, "conversion_paths", rows)).first()
+    assert found.first_weight / found.last_weight == pytest.approx(4, rel=0.15)
+    assert found.middle_weight == pytest.approx(0.3, abs=0.03)
+
+
 def test_planted_position_weights_are_recovered(spark):
     draw = random.Random(0)
     effects = {"A": 0.8, "B": 0.2, "C": -0.3, "E": -0.7}
