@@ -1,7 +1,9 @@
 """The command line: one command per scheduled job, and ``query`` for the ready-made reports."""
 
+import csv
 import inspect
 import json
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -17,13 +19,23 @@ from pathspan.functions.credit import STANDARD_WEIGHTS, Weights
 from pathspan.plans.attribution.backfill import backfill_attribution
 from pathspan.plans.attribution.delivery import deliver_attribution, delivered_totals
 from pathspan.plans.attribution.load import attribution_table, load_attribution
+from pathspan.plans.attribution.repair import repair_attribution
+from pathspan.plans.custody.differences import compare_extracts
 from pathspan.plans.custody.staging import CUSTODY_EXTRACTS, load_profile, stage_extracts
-from pathspan.plans.holds.days import advance_hold_days, refresh_hold_days, update_hold_days
-from pathspan.plans.holds.reports import count_holds
+from pathspan.plans.holds.days import (
+    advance_hold_days,
+    read_hold_days,
+    refresh_hold_days,
+    update_hold_days,
+)
+from pathspan.plans.holds.publish import publish_custody_tables, published_counts
+from pathspan.plans.holds.reports import count_holds, count_stored_holds
 from pathspan.plans.roster.current import refresh_roster
 from pathspan.session import build_session
+from pathspan.sources.exports import export_folder
 from pathspan.sources.inputs import read_input
-from pathspan.sources.jdbc import Database
+from pathspan.sources.jdbc import Database, refresh_table
+from pathspan.sources.tables import unused_folders
 from pathspan.streaming import cases, leaves, movements, pages, revenue
 from pathspan.streaming.inbox import read_inbox
 
@@ -35,10 +47,12 @@ _ARGUMENTS = {
     "pages": {"help": "folder of saved JSON pages, or a .parquet table of them"},
     "data": {"help": "folder of input tables, or one that stage-extracts has filled"},
     "folder": {"help": "folder that holds the job's tables"},
+    "newer_data": {"help": "such a folder with a later extract"},
+    "destination": {"help": "folder from which report tools read"},
+    "stored_table": {"help": "path of one table in a job's folder, as out/hold_days"},
     "inbox": {"help": "folder in which Parquet files land"},
     "start": _DAY | {"help": "first day, as 2025-02-15"},
     "end": _DAY | {"help": "last day"},
-    "as_of": _CLOCK | {"help": "the clock of the last refresh"},
     "courts": {"help": "comma-separated court codes"},
     "locations": {"help": "comma-separated facilities"},
     "url": {"help": "JDBC URL of the database"},
@@ -50,10 +64,11 @@ _ARGUMENTS = {
     "--weights": {"type": Weights.parse, "default": STANDARD_WEIGHTS, "help": "as 30-30-40"},
     "--string-paths": {"action": "store_true", "help": "handle paths as delimited text"},
     "--strict": {"action": "store_true", "help": "apply the hold rules as they are documented"},
+    "--truncate": {"action": "store_true", "help": "empty the table by TRUNCATE, not by DELETE"},
     "--once": {"action": "store_true", "help": "stop when the inbox has been worked off"},
     "--login": {"type": Path, "help": "JSON file of connection properties, such as the user"},
     "--queries": {"type": Path, "help": "JSON file that maps extracts to their source queries"},
-    "--output": {"help": "new folder to write the result to (default: print its first rows)"},
+    "--output": {"help": "new folder to write the result to (default: print it as CSV)"},
     "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet"},
 }
 
@@ -71,6 +86,12 @@ def _backfill_attribution(spark: SparkSession, args: Namespace) -> None:
     print(f"days loaded: {len(loaded)}")
 
 
+def _repair_attribution(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the stored site-days that differ from the saved pages, and report them."""
+    places = args.site_file, args.pages, args.folder
+    return repair_attribution(spark, *places, args.start, args.end, **_model(args))
+
+
 def _deliver_attribution(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append stored days to a database table, and report that table's daily totals."""
     stored = attribution_table(spark, args.folder).read()
@@ -86,6 +107,12 @@ def _stage_extracts(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_profile(stage_extracts(spark, _database(args), args.folder, args.as_of, extracts))
 
 
+def _compare_stays(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store and report what changed between two full stay extracts."""
+    old, new = (read_input(spark, data, "stays") for data in (args.data, args.newer_data))
+    return compare_extracts(old, new, args.folder)
+
+
 def _refresh_holds(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the hold-day table."""
     stays, segments = _inputs(spark, args, "stays", "custody_segments")
@@ -105,11 +132,35 @@ def _advance_holds(spark: SparkSession, args: Namespace) -> None:
 
 
 def _count_holds(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Report the inmates and inmate-days that courts held in a range of days."""
+    """Report the inmates and inmate-days that courts held in a range of days, from the extracts."""
     stays, segments = _inputs(spark, args, "stays", "custody_segments")
     return count_holds(stays, segments, args.courts, args.start, args.end, args.as_of, args.strict)
 
 
+def _report_holds(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report what courts held in a range of days, from the corrected hold-day table."""
+    hold_days = read_hold_days(spark, args.folder)
+    return count_stored_holds(hold_days, args.courts, args.start, args.end)
+
+
+def _export_holds(spark: SparkSession, args: Namespace) -> None:
+    """Replace a plain Parquet folder, hold_days, by the current rows of the hold-day table."""
+    export_folder(read_hold_days(spark, args.folder), args.destination, "hold_days")
+
+
+def _deliver_holds(spark: SparkSession, args: Namespace) -> None:
+    """Replace a database table by the current rows of the hold-day table."""
+    hold_days = read_hold_days(spark, args.folder)
+    refresh_table(hold_days, _database(args), args.table, args.truncate)
+
+
+def _publish_custody(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the hold-day and roster folders that report tools read, and total them by court."""
+    inputs = _inputs(spark, args, "stays", "stay_changes", "custody_segments", "roster")
+    publish_custody_tables(*inputs, args.destination, args.courts, args.as_of, args.strict)
+    return published_counts(spark, args.destination)
+
+
 def _roster(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the inmates of some facilities who are held for the given courts only."""
     roster = read_input(spark, args.data, "roster")
@@ -143,6 +194,12 @@ def _stream_cases(spark: SparkSession, args: Namespace) -> None:
     _follow(spark, args, "stay_changes", start)
 
 
+def _unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a stored table that may be removed while no job is running."""
+    for folder in unused_folders(spark, args.stored_table):
+        print(f"{args.stored_table}/{folder}")
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query with its standard parameters."""
     return QUERIES[args.name](spark, args.data)
@@ -153,18 +210,25 @@ _LOAD, _RESULT = "site_file pages folder --weights --string-paths", "--output --
 _COMMANDS = {
     "load-attribution": (_load_attribution, f"{_LOAD} --start --end --as-of"),
     "backfill-attribution": (_backfill_attribution, f"{_LOAD} start end"),
+    "repair-attribution": (_repair_attribution, f"{_LOAD} start end {_RESULT}"),
     "deliver-attribution": (_deliver_attribution, f"folder start end url table --login {_RESULT}"),
     "stage-extracts": (_stage_extracts, f"url folder --login --queries --as-of {_RESULT}"),
+    "compare-stays": (_compare_stays, f"data newer_data folder {_RESULT}"),
     "refresh-holds": (_refresh_holds, "data folder --as-of --strict"),
-    "update-holds": (_update_holds, "data folder as_of --strict"),
+    "update-holds": (_update_holds, "data folder --as-of --strict"),
     "advance-holds": (_advance_holds, "data folder --as-of --strict"),
     "count-holds": (_count_holds, f"data courts start end --as-of --strict {_RESULT}"),
+    "report-holds": (_report_holds, f"folder courts start end {_RESULT}"),
+    "export-holds": (_export_holds, "folder destination"),
+    "deliver-holds": (_deliver_holds, "folder url table --login --truncate"),
+    "publish-custody": (_publish_custody, f"data destination courts --as-of --strict {_RESULT}"),
     "roster": (_roster, f"data folder courts locations --as-of {_RESULT}"),
     "stream-pages": (_stream_pages, "site_file inbox folder --once"),
     "stream-revenue": (_stream_revenue, "inbox folder --once"),
     "stream-leaves": (_stream_leaves, "inbox folder --once"),
     "stream-movements": (_stream_movements, "inbox folder --once"),
     "stream-cases": (_stream_cases, "data inbox folder --once"),
+    "unused-folders": (_unused_folders, "stored_table"),
     "query": (_query, f"name data {_RESULT}"),
 }
 
@@ -218,4 +282,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.output:
         result.write.format(args.format).option("header", True).save(args.output)
     else:
-        result.show(50, truncate=False)
+        printer = csv.writer(sys.stdout, lineterminator="\n")
+        printer.writerow(result.columns)
+        printer.writerows(result.toLocalIterator())

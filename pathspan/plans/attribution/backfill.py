@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathspan.functions.credit import STANDARD_WEIGHTS, Weights
@@ -11,14 +11,17 @@ from pathspan.operators.intervals import date_spine
 from pathspan.plans.attribution.load import (
     attribute_conversions,
     attribution_table,
+    choose_pages,
     quarantine_pages,
     reject_site_lines,
 )
-from pathspan.schemas import DATE, record
+from pathspan.schemas import DATE, TEXT, record
 from pathspan.sources.pages import parse_pages, read_report_pages
 from pathspan.sources.sites import listed_sites, read_site_list
 from pathspan.sources.tables import Table
-from pathspan.workspace import cached
+from pathspan.workspace import cached, checkpoint
+
+_SITE_DAY = record(website=TEXT, view_id=TEXT, ga_date=DATE)
 
 
 def backfill_attribution(
@@ -34,32 +37,44 @@ def backfill_attribution(
     string_paths: bool = False,
     on_written: Callable[[list[date]], None] | None = None,
 ) -> list[date]:
-    """Load the days of a range that are not yet recorded as finished, and return them.
+    """Load the site-days of a range that are not yet recorded as finished, and return their days.
 
-    Each step replaces its days in the attribution table and then records them in ``finished_days``,
-    rows or no rows. A stop between the two only means that the step is done again. ``on_written``
-    is called between the two with the step's days; if it raises, they stay unfinished. Unreadable
-    pages and rejected site lines are set aside by every attempt that meets them.
+    A site-day is one view of one listed website on one day. Each step replaces its own site-days in
+    the attribution table and then records them in ``finished_site_days``, rows or no rows. A stop
+    between the two only means that the step is done again. ``on_written`` is called between the two
+    with the step's days; if it raises, they stay unfinished.
     """
-    finished = Table(spark, f"{folder}/finished_days", record(ga_date=DATE))
-    calendar = date_spine(spark, start, end, "ga_date")
-    unfinished = calendar.join(finished.read(), "ga_date", "left_anti")
-    pending = sorted(day for (day,) in unfinished.collect())
+    finished = Table(spark, f"{folder}/finished_site_days", _SITE_DAY)
+    lines = read_site_list(spark, site_file)
+    calendar = date_spine(spark, start, end).agg(F.collect_list("day")).scalar()
+    listed = listed_sites(lines).withColumn("days", calendar)
+    wanted = listed.withColumn("ga_date", F.explode("days")).drop("days")
+    unfinished = checkpoint(wanted.join(finished.read(), _SITE_DAY.names, "left_anti"))
+    pending = sorted(day for (day,) in unfinished.select("ga_date").distinct().collect())
     if not pending:
         return pending
 
     table = attribution_table(spark, folder)
     pages = read_report_pages(spark, pages_path)
-    lines = read_site_list(spark, site_file)
     reject_site_lines(lines, folder)
     for offset in range(0, len(pending), days_per_step):
         days = pending[offset : offset + days_per_step]
         in_step = F.col("ga_date").isin(days)
-        with cached(parse_pages(pages.filter(in_step))) as parsed:
+        due = unfinished.filter(in_step)
+        with cached(parse_pages(choose_pages(pages.filter(in_step), due))) as parsed:
             quarantine_pages(parsed, folder)
-            rows = attribute_conversions(parsed, listed_sites(lines), weights, string_paths)
-            table.replace_partitions(rows, days)
+            rows = attribute_conversions(parsed, weights, string_paths)
+            table.replace_keys(rows, _already_stored(table.read(days), due))
         if on_written:
             on_written(days)
-        finished.append(calendar.filter(in_step).coalesce(1))
+        finished.append(due)
+        finished.compact()
     return pending
+
+
+def _already_stored(stored: DataFrame, due: DataFrame) -> DataFrame:
+    """The stored site-days that ``due`` replaces. Rows without a view stand for their site."""
+    held = stored.select(*_SITE_DAY.names).distinct()
+    is_same_view = held["view_id"].isNull() | (held["view_id"] == due["view_id"])
+    is_same_day = [held[name] == due[name] for name in ("website", "ga_date")]
+    return held.join(due, [*is_same_day, is_same_view], "left_semi")

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pathspan.functions.credit import STANDARD_WEIGHTS, Weights
 from pathspan.functions.dates import yesterday
 from pathspan.operators.rows import repeat_rows
-from pathspan.operators.skew import spread_join
-from pathspan.plans.attribution.credit import position_credit
-from pathspan.schemas import ATTRIBUTION
+from pathspan.operators.skew import lookup_join, null_safe_join
+from pathspan.plans.attribution.credit import credit_rows, position_credit
+from pathspan.schemas import ATTRIBUTION, SITE_LIST, TEXT, record
 from pathspan.sources.pages import (
+    FETCH,
+    UNREADABLE_PAGES,
     VIEW_DAY,
     flatten_pages,
-    hot_fetches,
     page_order,
     parse_pages,
     read_report_pages,
@@ -23,29 +24,56 @@ from pathspan.sources.pages import (
 )
 from pathspan.sources.sites import listed_sites, read_site_list, rejected_site_lines
 from pathspan.sources.tables import Table
-from pathspan.workspace import cached
+from pathspan.workspace import cached, checkpoint
 
 
 def attribution_table(spark: SparkSession, folder: str) -> Table:
-    """The attribution table in an output folder, partitioned by day."""
-    return Table(spark, f"{folder}/attribution", ATTRIBUTION, "ga_date")
+    """The attribution table in an output folder, by day. Loaded rows also name their view."""
+    return Table(spark, f"{folder}/attribution", record(ATTRIBUTION, view_id=TEXT), "ga_date")
+
+
+def read_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven reporting columns of the attribution table."""
+    return credit_rows(attribution_table(spark, folder).read())
+
+
+def quarantine_table(spark: SparkSession, folder: str) -> Table:
+    """The unreadable pages that jobs have met, with their reasons."""
+    return Table(spark, f"{folder}/unreadable_pages", UNREADABLE_PAGES)
+
+
+def rejected_lines_table(spark: SparkSession, folder: str) -> Table:
+    """The lines without a view id of the site list that was read last."""
+    return Table(spark, f"{folder}/rejected_site_lines", SITE_LIST)
 
 
 def quarantine_pages(parsed: DataFrame, folder: str) -> None:
-    """Add the unreadable pages, with their reasons, to ``unreadable_pages`` in ``folder``."""
-    unreadable_pages(parsed).write.mode("append").parquet(f"{folder}/unreadable_pages")
+    """Set the unreadable pages aside in ``folder``, each once however often it is met."""
+    table, page = quarantine_table(parsed.sparkSession, folder), [*FETCH, "page_id"]
+    met = unreadable_pages(parsed).distinct()
+    table.append(null_safe_join(met, table.read().select(*page), page, "left_anti"))
+    table.compact()
 
 
 def reject_site_lines(lines: DataFrame, folder: str) -> None:
-    """Add the site lines without a view id to ``rejected_site_lines`` in ``folder``."""
-    rejected_site_lines(lines).write.mode("append").parquet(f"{folder}/rejected_site_lines")
+    """Set the site lines without a view id aside in ``folder``."""
+    rejected_lines_table(lines.sparkSession, folder).refresh(rejected_site_lines(lines))
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
-    """The last fetch of each view and day. It replaces the others even if it is unreadable."""
+    """The last fetch of each view and day. It replaces earlier ones even if it is unreadable."""
     return pages.groupBy(*VIEW_DAY).agg(F.max("fetched_at").alias("fetched_at"))
 
 
+def choose_pages(pages: DataFrame, sites: DataFrame) -> DataFrame:
+    """The pages of each listed view's latest fetches, with their site. It reads no body to choose.
+
+    ``sites`` comes from ``listed_sites``. If it has a ``ga_date`` too, only those days are chosen.
+    """
+    wanted = latest_fetches(pages).join(sites, [key for key in VIEW_DAY if key in sites.columns])
+    return lookup_join(pages, checkpoint(wanted), FETCH)
+
+
 def credit_pages(
     parsed: DataFrame,
     report: Sequence[str] = VIEW_DAY,
@@ -59,19 +87,13 @@ def credit_pages(
 
 
 def attribute_conversions(
-    parsed: DataFrame,
-    sites: DataFrame,
-    weights: Weights = STANDARD_WEIGHTS,
-    string_paths: bool = False,
+    parsed: DataFrame, weights: Weights = STANDARD_WEIGHTS, string_paths: bool = False
 ) -> DataFrame:
-    """Attribution rows, with their ``view_id``, for the latest fetch of each listed site's days.
+    """Attribution rows, with their ``view_id``, for pages that were chosen and parsed.
 
-    ``parsed`` comes from ``parse_pages`` and ``sites`` from ``listed_sites``. A site that is listed
-    twice is credited once and its rows are repeated.
+    A site that is listed twice is credited once and its rows are repeated.
     """
-    wanted = latest_fetches(parsed).join(sites, "view_id")
-    pages = spread_join(parsed, wanted, hot_fetches(parsed))
-    shares = credit_pages(pages, [*VIEW_DAY, "website", "listings"], weights, string_paths)
+    shares = credit_pages(parsed, [*VIEW_DAY, "website", "listings"], weights, string_paths)
     return repeat_rows(shares, "listings")
 
 
@@ -89,21 +111,21 @@ def load_attribution(
 ) -> DataFrame:
     """Append the days from ``start`` through ``end`` to the attribution table, and return it.
 
-    Both dates default to the day before ``as_of``, which defaults to now. Unreadable pages and site
-    lines without a view id are set aside in ``folder`` too. Loading a day twice stores it twice;
-    ``backfill_attribution`` is the job to rerun freely.
+    Both dates default to the day before ``as_of``, which defaults to now. The chosen pages that are
+    unreadable, and site lines without a view id, are set aside in ``folder`` too. Loading a day
+    twice stores it twice; ``backfill_attribution`` is the job to rerun freely.
     """
     default_day = yesterday(as_of or datetime.now())
     start, end = start or default_day, end or default_day
     in_range = F.col("ga_date").between(start, end)
     lines = read_site_list(spark, site_file)
     reject_site_lines(lines, folder)
-    table = attribution_table(spark, folder)
-    with cached(parse_pages(read_report_pages(spark, pages_path).filter(in_range))) as parsed:
+    pages = read_report_pages(spark, pages_path).filter(in_range)
+    with cached(parse_pages(choose_pages(pages, listed_sites(lines)))) as parsed:
         quarantine_pages(parsed, folder)
-        rows = attribute_conversions(parsed, listed_sites(lines), weights, string_paths)
-        table.append(rows, clustered=start == end)
-    return table.read()
+        rows = attribute_conversions(parsed, weights, string_paths)
+        attribution_table(spark, folder).append(rows, clustered=start == end)
+    return read_attribution(spark, folder)
 
 
 def load_summary(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def attribution_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame
         backfill_attribution(*arguments, on_written=stop_in_second_step)
     backfill_attribution(*arguments)
     backfill_attribution(*arguments)
-    return load.attribution_table(spark, folder).read()
+    return load.read_attribution(spark, folder)
 
 
 def attribution_refetch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +82,9 @@ def position_credit(spark: SparkSession, data_dir: str, folder: str | None = Non
     """Attribute the whole path history by position and replace the stored days that it covers."""
     table = load.attribution_table(spark, folder or new_run_folder(spark, "history"))
     paths = read_input(spark, data_dir, "conversion_paths")
-    table.replace_partitions(credit.position_credit(paths), table.partitions_of(paths))
-    return table.read()
+    rows = credit.position_credit(paths).withColumn("view_id", F.lit(None).cast("string"))
+    table.replace_partitions(rows, table.partitions_of(paths) if table.folders() else ())
+    return credit.credit_rows(table.read())
 
 
 def attribution_database_append(

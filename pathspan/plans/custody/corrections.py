@@ -17,7 +17,7 @@ RECORD = ("booking_number", "offense_number")
 
 
 def is_deletion() -> Column:
-    """Whether a change deletes its record. Every other change holds the record's new row."""
+    """Whether a change deletes its record. Any that does not holds the record's new row."""
     return F.col("change_type").eqNullSafe("D")
 
 
@@ -51,8 +51,9 @@ class StoredStays:
         self._table.refresh(stays.withColumns(no_change))
 
     def apply(self, changes: DataFrame) -> None:
-        """Merge one batch, rewriting only the buckets in which it has something new."""
-        applied = self._table.read(self._table.partitions_of(changes)).dropna(subset="change_id")
+        """Merge one batch, writing only the records for which it has something new."""
+        # The files of the extract itself have no change id, so Parquet's statistics skip them.
+        applied = self._table.read().filter(F.isnotnull("change_id"))
         winners = latest_changes(applied.unionByName(changes))
         news = checkpoint(winners.join(applied, "change_id", "left_anti"))
         self._table.replace_keys(news, news.select(*RECORD))

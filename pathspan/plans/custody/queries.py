@@ -12,7 +12,7 @@ from pathspan.functions.dates import moment
 from pathspan.plans.custody import audits, durations, forecasts, long_stays, population, summaries
 from pathspan.plans.custody.corrections import StoredStays
 from pathspan.plans.defaults import AS_OF
-from pathspan.sources.inputs import input_path, read_input
+from pathspan.sources.inputs import read_input
 from pathspan.workspace import new_run_folder
 
 _SECOND_BATCH_FROM = AS_OF + timedelta(days=3)
@@ -38,7 +38,7 @@ def stay_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stay_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the stays that the hold-day job would lose or cut short, and list their faults."""
-    as_extracted = spark.read.parquet(input_path(data_dir, "stays"))
+    as_extracted = read_input(spark, data_dir, "stays", as_found=True)
     _, quarantined = audits.validate_stays(as_extracted, new_run_folder(spark, "validation"), AS_OF)
     return quarantined.select(
         "inmate_number", "booking_number", "offense_number", "in_date", "out_date", "faults"
@@ -111,7 +111,7 @@ def long_stay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each court's population in February 2025, forecast from the year before and as it was."""
+    """Each court's population in February 2025, forecast from all earlier days and as it was."""
     stays = read_input(spark, data_dir, "stays")
     return forecasts.forecast_population(stays, AS_OF, _LAST_KNOWN_POPULATION)
 

@@ -4,6 +4,8 @@ Stays travel through the rules and the join with temporary releases as ranges of
 expanded to single days only on their way into the files.
 """
 
+import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +23,11 @@ from pathspan.operators.intervals import (
     truncate_to_dates,
 )
 from pathspan.operators.rows import repeat_rows
-from pathspan.operators.skew import HotKeys
+from pathspan.operators.skew import HotKeys, broadcast_if_small, null_safe_join, task_count
 from pathspan.plans.custody.corrections import corrected_stays
-from pathspan.plans.holds.gaps import cut_at_gaps, exclude_gaps, hot_bookings
+from pathspan.plans.holds.gaps import cut_at_gaps, exclude_gaps, hot_bookings, hot_expansions
 from pathspan.plans.holds.rules import disposition_filter, recognizance_filter
-from pathspan.schemas import DATE, HOLD_DAYS, STAYS
+from pathspan.schemas import DATE, HOLD_DAYS, STAY_CHANGES, STAYS
 from pathspan.sources.tables import Table
 from pathspan.workspace import checkpoint
 
@@ -71,9 +73,19 @@ def _hold_ranges(
     return eligible.withColumn("offense_notes", flatten_newlines("offense_notes"))
 
 
-def _expand_into(table: Table, ranges: DataFrame, hot: HotKeys) -> DataFrame:
-    """The days of ``ranges``, made in the tasks that will write them to ``table``."""
-    repeated = repeat_rows(ranges, "copies", lambda rows: table.cluster(rows, hot))
+def _placed_days(
+    stays: DataFrame,
+    segments: DataFrame,
+    as_of: datetime,
+    strict: bool,
+    place: Callable[[DataFrame, HotKeys], DataFrame],
+) -> DataFrame:
+    """The hold days, made in the tasks to which ``place`` has sent their ranges."""
+    hot = hot_expansions(stay_ranges(stays, as_of), segments)
+    ranges = _hold_ranges(stays, segments, as_of, hot, strict)
+    if hot:
+        ranges = split_ranges(ranges, "month")
+    repeated = repeat_rows(ranges, "copies", lambda rows: place(rows, hot))
     return explode_days(repeated, "booking_day")
 
 
@@ -81,8 +93,12 @@ def eligible_hold_days(
     stays: DataFrame, segments: DataFrame, as_of: datetime, strict: bool = False
 ) -> DataFrame:
     """The rows of the hold-day table."""
-    ranges = _hold_ranges(stays, segments, as_of, hot_bookings(stays, segments), strict)
-    return explode_days(repeat_rows(ranges, "copies"), "booking_day").select(*HOLD_DAYS.names)
+
+    def deal_out(ranges: DataFrame, hot: HotKeys) -> DataFrame:
+        tasks = task_count(ranges.sparkSession)
+        return ranges.repartition(tasks, "booking_number", hot.slice_of(ranges)) if hot else ranges
+
+    return _placed_days(stays, segments, as_of, strict, deal_out).select(*HOLD_DAYS.names)
 
 
 def hold_day_table(spark: SparkSession, folder: str) -> Table:
@@ -91,6 +107,14 @@ def hold_day_table(spark: SparkSession, folder: str) -> Table:
     return Table.bucketed(spark, f"{folder}/hold_days", HOLD_DAYS, "booking_number", order)
 
 
+def read_hold_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The current hold days. Raises ``ValueError`` if ``folder`` has never had a refresh."""
+    table = hold_day_table(spark, folder)
+    if not table.properties():
+        raise ValueError(f"{folder} has no hold-day table")
+    return table.read()
+
+
 def refresh_hold_days(
     stays: DataFrame,
     segments: DataFrame,
@@ -98,11 +122,14 @@ def refresh_hold_days(
     as_of: datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Replace the whole hold-day table, and return it. ``as_of`` defaults to now."""
-    table = hold_day_table(stays.sparkSession, folder)
-    hot = hot_bookings(stays, segments)
-    ranges = _hold_ranges(stays, segments, as_of or datetime.now(), hot, strict)
-    table.refresh(_expand_into(table, ranges, hot), clustered=True)
+    """Replace the whole hold-day table, and return it. ``as_of`` defaults to now.
+
+    The extracts are taken to be new, so the corrections of earlier updates are forgotten.
+    """
+    table, as_of = hold_day_table(stays.sparkSession, folder), as_of or datetime.now()
+    rows = _placed_days(stays, segments, as_of, strict, table.cluster)
+    basis = {"as_of": as_of.isoformat(), "strict": strict, "extract": uuid.uuid4().hex}
+    table.refresh(rows, clustered=True, **basis)
     return table.read()
 
 
@@ -111,47 +138,68 @@ def update_hold_days(
     changes: DataFrame,
     segments: DataFrame,
     folder: str,
-    as_of: datetime,
+    as_of: datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Recompute only the bookings that ``changes`` touch, and return the hold-day table.
 
-    ``changes`` holds every correction of those bookings since ``stays`` was extracted. ``as_of``
-    and ``strict`` must be those of the last refresh.
+    The extracts are those of the last refresh. Changes may come in batches, in any order, and are
+    remembered. Raises ``ValueError`` if ``strict``, or a given ``as_of``, is not the table's own.
     """
-    bookings = changes.select("booking_number").distinct()
-    corrected = corrected_stays(rows_with_keys(stays, bookings), changes)
-    return _replace_bookings(bookings, corrected, segments, folder, as_of, strict)
+    table, applied, clock = _open_table(stays.sparkSession, folder, strict)
+    if as_of not in (None, clock):
+        raise ValueError(f"the hold-day table is as of {clock}; advance it to {as_of} first")
+    bookings = checkpoint(changes.select("booking_number").distinct())
+    applied.append(changes)
+    applied.compact()
+    return _replace_bookings(table, bookings, stays, applied.read(), segments, clock, strict)
 
 
 def advance_hold_days(
     stays: DataFrame, segments: DataFrame, folder: str, as_of: datetime, strict: bool = False
 ) -> DataFrame:
-    """Move the hold-day table to a new clock, and return it. The extracts must be unchanged.
+    """Move the hold-day table to a new clock, keeping its corrections, and return it.
 
-    Only a booking with an open stay, billing period or segment depends on the clock.
+    The extracts are those of the last refresh. Only a booking with an open stay, billing period or
+    segment depends on the clock. Raises ``ValueError`` if ``strict`` is not the table's own.
     """
-    open_stays = stays.filter(F.isnull("out_date") | F.isnull("billing_end_date"))
+    table, applied, _ = _open_table(stays.sparkSession, folder, strict)
+    changes = applied.read()
+    versions = stays.unionByName(changes.select(*STAYS.names))
+    open_stays = versions.filter(F.isnull("out_date") | F.isnull("billing_end_date"))
     open_segments = segments.filter(F.isnull("credit_release_dt"))
     numbers = open_stays.select("booking_number").union(open_segments.select("booking_number"))
     bookings = checkpoint(numbers.distinct())
-    their_stays = rows_with_keys(stays, bookings)
-    return _replace_bookings(bookings, their_stays, segments, folder, as_of, strict)
+    return _replace_bookings(table, bookings, stays, changes, segments, as_of, strict)
+
+
+def _open_table(spark: SparkSession, folder: str, strict: bool) -> tuple[Table, Table, datetime]:
+    """The hold-day table, the changes applied since its last refresh, and its clock."""
+    table = hold_day_table(spark, folder)
+    basis = table.properties()
+    if basis.get("strict") != strict:
+        raise ValueError(f"{folder} has no hold-day table that was refreshed with strict={strict}")
+    applied = Table(spark, f"{folder}/hold_day_corrections/{basis['extract']}", STAY_CHANGES)
+    return table, applied, datetime.fromisoformat(basis["as_of"])
 
 
 def _replace_bookings(
+    table: Table,
     bookings: DataFrame,
-    their_stays: DataFrame,
+    stays: DataFrame,
+    changes: DataFrame,
     segments: DataFrame,
-    folder: str,
     as_of: datetime,
     strict: bool,
 ) -> DataFrame:
-    table = hold_day_table(bookings.sparkSession, folder)
-    their_segments = rows_with_keys(segments, bookings)
-    hot = hot_bookings(their_stays, their_segments)
-    ranges = _hold_ranges(their_stays, their_segments, as_of, hot, strict)
-    table.replace_keys(_expand_into(table, ranges, hot), bookings, clustered=True)
+    lookup = broadcast_if_small(bookings)
+    stays, changes, segments = (
+        null_safe_join(rows, lookup, bookings.columns, "left_semi")
+        for rows in (stays, changes, segments)
+    )
+    corrected = checkpoint(corrected_stays(stays, changes))
+    rows = _placed_days(corrected, segments, as_of, strict, table.cluster)
+    table.replace_keys(rows, bookings, clustered=True, as_of=as_of.isoformat())
     return table.read()
 
 

@@ -19,6 +19,9 @@ from pathspan.operators.skew import HotKeys, find_hot_keys, spread_join, task_co
 _SEGMENT_ORDER = ("credit_arrive_dt", "credit_release_dt", "release_type")
 _PREVIOUS, _NEXT = "previous_credit_released", "next_credit_arrived"
 
+# Writing this many days takes about as long as bringing one row through the shuffles.
+_DAYS_PER_ROW = 30
+
 # Where identical segments stand: alone, or first, in the middle and last among their twins.
 _TWIN_PLACES = f"""stack(4,
     release_before,    arrival_after,    bigint(twins = 1),
@@ -39,6 +42,19 @@ def hot_bookings(stays: DataFrame, segments: DataFrame) -> HotKeys:
     return find_hot_keys(numbers, ["booking_number"])
 
 
+def hot_expansions(ranges: DataFrame, segments: DataFrame) -> HotKeys:
+    """Like ``hot_bookings``, but also those whose few stay ``ranges`` expand to very many days.
+
+    Each day can appear once for each of its booking's temporary releases.
+    """
+    days = ranges.select("booking_number", Period.of_row().days().alias("days"))
+    gaps = segments.select("booking_number", is_temporary_release().alias("is_gap"))
+    copies = F.greatest(F.count_if("is_gap"), F.lit(1))
+    load = F.ceil(F.count("*") + F.zeroifnull(F.sum("days")) / _DAYS_PER_ROW * copies).alias("load")
+    bookings = days.unionByName(gaps, allowMissingColumns=True).groupBy("booking_number").agg(load)
+    return find_hot_keys(bookings, ["booking_number"], F.col("load"))
+
+
 def release_gaps(segments: DataFrame, as_of: datetime) -> DataFrame:
     """Each temporary release, with the booking's release before it and its arrival after it."""
     hot = find_hot_keys(segments, ["booking_number"])

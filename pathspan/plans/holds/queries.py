@@ -4,18 +4,22 @@ Jobs that store tables write them to a new folder under ``spark.checkpoint.dir``
 """
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pathspan.functions.dates import moment
 from pathspan.functions.text import code_label
 from pathspan.operators.skew import find_hot_keys
-from pathspan.plans.defaults import AS_OF
-from pathspan.plans.holds import days, explain, gaps, reports
+from pathspan.plans.defaults import AS_OF, TRANSFER_COURTS
+from pathspan.plans.holds import days, explain, gaps, publish, reports, unheld
 from pathspan.sources.inputs import read_input
-from pathspan.workspace import new_run_folder
+from pathspan.workspace import checkpoint, new_run_folder
 
 _REPORT_COURTS = "DST1,DST2,MUN01,MUN12"
 _REPORT_YEAR = (date(2024, 1, 1), date(2024, 12, 31))
+_LAST_TWELVE_MONTHS = (date(2024, 3, 1), date(2025, 2, 28))
+_PUBLISHING_CLOCKS = [AS_OF + timedelta(days=later) for later in (0, 2, 8)]
 
 
 def _extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -75,6 +79,29 @@ def court_hold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.count_holds(*_extracts(spark, data_dir), _REPORT_COURTS, *_REPORT_YEAR, AS_OF)
 
 
+def hold_report_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holds report for the last twelve months, from the stored and corrected table alone."""
+    stored = hold_days_incremental(spark, data_dir)
+    return reports.count_stored_holds(stored, _REPORT_COURTS, *_LAST_TWELVE_MONTHS)
+
+
+def custody_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the hold days and the roster at three clocks, with control totals after each run."""
+    names = ("stays", "stay_changes", "custody_segments", "roster")
+    inputs = [read_input(spark, data_dir, name) for name in names]
+    destination, runs = new_run_folder(spark, "published"), []
+    for clock in _PUBLISHING_CLOCKS:
+        publish.publish_custody_tables(*inputs, destination, TRANSFER_COURTS, clock)
+        counts = publish.published_counts(spark, destination)
+        runs.append(checkpoint(counts.select(moment(clock).alias("run_at"), "*")))
+    return reduce(DataFrame.union, runs)
+
+
+def custody_without_hold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which an inmate is in custody although no court holds them."""
+    return unheld.unheld_runs(*_extracts(spark, data_dir), AS_OF)
+
+
 def hold_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested holds report, each with its own courts and dates, in one run."""
     requests = read_input(spark, data_dir, "report_requests")

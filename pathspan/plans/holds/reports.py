@@ -22,7 +22,7 @@ from pathspan.operators.intervals import (
     month_masks,
 )
 from pathspan.operators.ordered import with_islands
-from pathspan.operators.skew import HotKeys, broadcast_if_small, task_count
+from pathspan.operators.skew import HotKeys, broadcast_if_small, spread_join, task_count
 from pathspan.plans.holds.days import eligible_ranges, stay_ranges
 from pathspan.plans.holds.gaps import hot_bookings
 from pathspan.plans.holds.rules import SENTENCED, has_disposition
@@ -124,12 +124,25 @@ def count_holds(
     as_of: datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """``holds_by_court`` straight from the extracts. Stays outside the range stop at the scan."""
+    """``holds_by_court`` straight from the extracts.
+
+    Stays outside the range stop at the scan, and only the remaining bookings' gaps are worked out.
+    """
+    as_of = as_of or datetime.now()
     has_begun = F.col("in_date") <= moment(datetime.combine(end, time.max))
     is_over = F.col("out_date") < moment(datetime.combine(start, time.min))
-    relevant = stays.filter(has_begun & (F.isnull("out_date") | ~is_over))
-    held = held_ranges(relevant, segments, as_of or datetime.now(), strict)
-    return holds_by_court(held, courts, start, end)
+    in_range = stays.filter(has_begun & (F.isnull("out_date") | ~is_over))
+    relevant = in_range.filter(is_listed("court_code", courts))
+    hot = hot_bookings(relevant, segments)
+    theirs = spread_join(segments, relevant.select("booking_number").distinct(), hot, "left_semi")
+    held = eligible_ranges(stay_ranges(relevant, as_of), theirs, as_of, hot, strict)
+    return holds_by_court(_for_reports(held), courts, start, end)
+
+
+def count_stored_holds(hold_days: DataFrame, courts: str, start: date, end: date) -> DataFrame:
+    """``holds_by_court`` from the hold-day table alone, with whatever corrections it has taken."""
+    in_range = hold_days.filter(F.col("booking_day").between(start, end))
+    return holds_by_court(stored_held_ranges(in_range), courts, start, end)
 
 
 def answer_hold_requests(held: DataFrame, requests: DataFrame) -> DataFrame:

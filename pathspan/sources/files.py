@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -19,6 +20,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use. Raises ``FileExistsError`` if it is."""
+    (system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise FileExistsError(new_path)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan, even the empty ones it skips."""
+    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
+    return scan.sparkSession.createDataFrame(uris, "uri string")
+
+
 def is_small_file(spark: SparkSession, path: str, limit: int) -> bool:
     """Whether ``path`` is a single file of fewer than ``limit`` bytes."""
     system, location = _locate(spark, path)
@@ -37,12 +57,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, whole or not at all. Raises ``FileExistsError`` if it is there."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft, path)

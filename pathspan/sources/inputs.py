@@ -1,6 +1,7 @@
 """Input tables in Parquet, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pathspan.schemas import INPUTS
 from pathspan.sources.tables import Table
@@ -11,12 +12,21 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` from a folder of inputs: as staged there, or else as a Parquet file."""
-    staged = Table(spark, f"{data_dir.rstrip('/')}/{name}", INPUTS[name])
-    if staged.folders():
-        return staged.read()
-    return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
+def pulled_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> Table:
+    """The extract ``name`` as it was pulled from its database, with open periods still open."""
+    return Table(spark, f"{data_dir.rstrip('/')}/{name}_as_pulled", schema)
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str, as_found: bool = False) -> DataFrame:
+    """The table ``name`` from a folder of inputs: as pulled there, or else as a Parquet file.
+
+    ``as_found`` reads a file with the schema that it has, not the declared one.
+    """
+    pulled = pulled_table(spark, data_dir, name, INPUTS[name])
+    if pulled.folders():
+        return pulled.read()
+    reader = spark.read if as_found else spark.read.schema(INPUTS[name])
+    return reader.parquet(input_path(data_dir, name))
 
 
 def is_parquet(path: str) -> bool:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from pathspan.functions.paths import NODE_LISTS, node_count
-from pathspan.operators.skew import HotKeys, find_hot_keys
+from pathspan.operators.skew import HotKeys, find_hot_keys, null_safe_join
 from pathspan.schemas import LONG, MONEY, REPORT_PAGES, REPORT_ROW, TEXT, record
-from pathspan.sources.files import is_small_file
+from pathspan.sources.files import is_small_file, listed_files
 from pathspan.sources.inputs import is_parquet
 
 VIEW_DAY = ("view_id", "ga_date")
@@ -23,6 +23,8 @@ PARSED_PAGES = record(
 )
 
 _SPLIT_BYTES = 4 << 20
+_PAGE_FILES = """path string, modificationTime timestamp, length bigint, content binary,
+    ga_date date, view_id string, fetched_at timestamp_ntz"""
 
 _CELL = record(conversionPathValue=ArrayType(record(nodeValue=TEXT)), primitiveValue=TEXT)
 _BODY = record(
@@ -45,7 +47,7 @@ def read_report_pages(spark: SparkSession, path: str) -> DataFrame:
     """Saved pages, one row each, from a Parquet table or from a folder of JSON files.
 
     The files lie in ``ga_date=…/view_id=…/fetched_at=…/<page id>.json``, so a filter on days or
-    views skips whole folders.
+    views skips whole folders. An empty file is a page without a body.
     """
     if is_parquet(path):
         pages = spark.read.schema(REPORT_PAGES).parquet(path)
@@ -53,10 +55,24 @@ def read_report_pages(spark: SparkSession, path: str) -> DataFrame:
         # Bodies compress so well that a file too small to split is still slow to parse on one core.
         idles_cores = is_small_file(spark, path, cores * _SPLIT_BYTES)
         return pages.repartition(cores, "page_id") if idles_cores else pages
-    layout = "value string, ga_date date, view_id string, fetched_at timestamp_ntz"
-    files = spark.read.schema(layout).text(path, wholetext=True, pathGlobFilter="*.json")
-    page_id = F.regexp_extract("_metadata.file_name", r"([0-9]+)\.json$", 1).try_cast("bigint")
-    return files.select(page_id.alias("page_id"), *FETCH, F.col("value").alias("body"))
+    files = spark.read.load(path, "binaryFile", _PAGE_FILES, pathGlobFilter="*.json")
+    body = F.col("content").cast("string").alias("body")
+    filled = files.select(_page_id("path"), *FETCH, body)
+    listed = listed_files(files).select(_page_id("uri"), *map(_folder_value, FETCH))
+    empty = null_safe_join(listed, filled.drop("body"), listed.columns, "left_anti")
+    return filled.unionByName(empty, allowMissingColumns=True)
+
+
+def _page_id(path: str) -> Column:
+    return F.regexp_extract(path, r"([0-9]+)\.json$", 1).try_cast("bigint").alias("page_id")
+
+
+def _folder_value(name: str) -> Column:
+    """The value of ``name=…`` in a file's ``uri``, which is escaped as a folder and as a URI."""
+    value = F.regexp_extract("uri", f".*/{name}=([^/]*)/", 1)
+    for _ in range(2):
+        value = F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)
+    return value.cast(REPORT_PAGES[name].dataType).alias(name)
 
 
 def next_start_index(link: Column | str) -> Column:

@@ -1,34 +1,33 @@
 """Stored outputs: partitioned Parquet folders that are written first and published afterwards.
 
-Each write goes to a new folder. A short list in ``_published`` then says which folders make up the
-table. So a job that dies midway leaves the table as it was, a job may read the table that it is
-replacing, and no job ever deletes a file. A table has one writer at a time.
+Each write goes to a new folder in ``_data``, where a plain read of the table's path cannot mistake
+old rows for current ones. A short list in ``_published`` then says which folders make up the table,
+and which keys later writes have replaced. So a job that dies midway leaves the table as it was, a
+job may read the table that it is replacing, and no job ever deletes a file. A table has one writer
+at a time. For readers without this code, see ``exports``.
 """
 
 import json
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pathspan.operators.skew import (
-    MAX_BROADCAST_KEYS,
-    HotKeys,
-    lasting_partition_count,
-    null_safe_join,
-    task_count,
-)
+from pathspan.operators.skew import HotKeys, lasting_partition_count, task_count
 from pathspan.sources.files import create_text, list_names, read_text
 
 # Partitions are hashed into at least this many slots, so that few of them have to share a task.
 _MIN_WRITE_SLOTS = 64
 
-# How many small files or folders a partition may gather before it is written again as one.
+# How many folders a partition, or lists of replaced keys a table, may gather before it is
+# rewritten.
 _MAX_FRAGMENTS = 16
 
+_UNWRITTEN = {"version": 0, "batch_id": -1, "folders": [], "replaced": {}, "properties": {}}
+
 
 class Table:
     """A Parquet table at ``path``.
@@ -66,7 +65,7 @@ class Table:
         key: str,
         sort_by: Sequence[str] = (),
     ) -> "Table":
-        """A table partitioned by a hash of ``key``, so that a change rewrites only its bucket.
+        """A table partitioned by a hash of ``key``, so that a lookup reads only its bucket.
 
         A new table is sized for the session, and keeps its number of buckets while it has rows.
         """
@@ -77,23 +76,33 @@ class Table:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows published now, in all or the given partitions. Later writes do not show."""
-        folders = self.folders()
+        state = _published(self.spark, self.path)
+        folders = state["folders"]
         if partitions is not None:
             wanted = _folder_values(partitions)
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{f}" for f in folders]).select(*self.schema.names)
+
+        rows, lists_by_key = self._scan(folders, self.schema.names), defaultdict(list)
+        for folder, key in state["replaced"].items():
+            lists_by_key[tuple(key)].append(folder)
+        for key, lists in lists_by_key.items():
+            replaced = self._scan(lists, key)
+            is_same_key = [rows[name].eqNullSafe(replaced[name]) for name in key]
+            rows = rows.join(replaced, [*is_same_key, rows["write"] < replaced["write"]], "anti")
+        return rows.select(*self.schema.names)
 
     def append(self, rows: DataFrame, batch_id: int | None = None, clustered: bool = False) -> None:
         """Add ``rows`` and leave the stored ones as they are."""
-        self._publish(rows, lambda partition, written: True, batch_id, clustered)
+        self._publish(rows, lambda *_: True, batch_id, clustered)
 
-    def refresh(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Replace all rows."""
-        self._publish(rows, lambda partition, written: False, None, clustered)
+    def refresh(
+        self, rows: DataFrame, batch_id: int | None = None, clustered: bool = False, **properties
+    ) -> None:
+        """Replace all rows, and note ``properties`` of them."""
+        self._publish(rows, lambda *_: False, batch_id, clustered, **properties)
 
     def replace_partitions(
         self,
@@ -111,108 +120,127 @@ class Table:
         self._publish(rows, stays, batch_id, clustered)
 
     def replace_keys(
-        self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None, clustered: bool = False
+        self,
+        rows: DataFrame,
+        keys: DataFrame,
+        batch_id: int | None = None,
+        clustered: bool = False,
+        **properties,
     ) -> None:
         """Delete the stored rows that have one of the distinct ``keys``, and add ``rows``.
 
-        The columns of ``keys`` must decide the partition. Other partitions are not rewritten. If
-        the keys are few enough to broadcast, the rows that stay are copied without a shuffle.
+        Only those two are written. Readers leave the old rows out until the table is compacted.
         """
-        touched = self._partition_sizes(keys)
-        if not touched:
-            return
-        is_small = sum(touched.values()) <= MAX_BROADCAST_KEYS
-        lookup = F.broadcast(keys) if is_small else keys
-        kept = null_safe_join(self.read(touched), lookup, keys.columns, "left_anti")
-        # Each such copy leaves one more file per partition, so now and then they are merged.
-        in_place = is_small and self._published()["version"] % _MAX_FRAGMENTS > 0
-        kept = self._with_partition(kept) if in_place else self.cluster(kept)
-        added = (rows if clustered else self.cluster(rows)).select(*kept.columns)
-        self.replace_partitions(kept.union(added), touched, batch_id, clustered=True)
+        self._publish(rows, lambda *_: True, batch_id, clustered, keys, **properties)
+        self.compact()
 
     def compact(self) -> None:
-        """Rewrite the partitions that many appends have scattered. The rows stay the same."""
-        folders = Counter(_partition_of(folder) for folder in self.folders())
-        scattered = [partition for partition, count in folders.items() if count > _MAX_FRAGMENTS]
-        if scattered:
+        """Rewrite what many small changes have scattered. The rows stay the same."""
+        state = _published(self.spark, self.path)
+        folders = Counter(_partition_of(folder) for folder in state["folders"])
+        limit = _MAX_FRAGMENTS + len(state["replaced"])
+        if len(state["replaced"]) > _MAX_FRAGMENTS:
+            self.refresh(self.read())
+        elif scattered := [part for part, count in folders.items() if count > limit]:
             self.replace_partitions(self.read(scattered), scattered)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in."""
-        return list(self._partition_sizes(rows))
+        values = self._with_partition(rows).select(F.col(self.partition_by).cast("string"))
+        return [value for (value,) in values.distinct().collect()]
 
     def cluster(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Bring each partition's rows together, so that it is written as few files.
 
         Adaptive execution splits the partitions that are large now. If the rows will be multiplied
-        before they are written, pass their ``hot`` keys to have those spread regardless.
+        before they are written, their size now says nothing. Pass their ``hot`` keys instead: those
+        are spread, and no partitions are merged.
         """
         if self.partition_by is None:
             return rows
         slots = max(task_count(self.spark), _MIN_WRITE_SLOTS)
         salt = {"_slice": hot.slice_of(rows)} if hot else {}
         placed = self._with_partition(rows).withColumns(salt)
-        return placed.hint("rebalance", slots, self.partition_by, *salt).drop(*salt)
+        if hot is None:
+            return placed.hint("rebalance", slots, self.partition_by)
+        return placed.repartition(slots, self.partition_by, *salt).drop(*salt)
 
     def folders(self) -> list[str]:
-        """The folders, relative to ``path``, that make up the table."""
-        return self._published()["folders"]
+        """The folders, relative to ``path``, that hold the table's rows."""
+        return _published(self.spark, self.path)["folders"]
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for a retention job to remove."""
-        writes = [name for name in list_names(self.spark, self.path) if name.startswith("write=")]
-        stored = {folder for write in writes for folder in self._folders_in(write) or [write]}
-        return sorted(stored - set(self.folders()))
+    def properties(self) -> dict:
+        """What the writes so far have noted about the rows."""
+        return _published(self.spark, self.path)["properties"]
 
-    def _folders_in(self, write: str) -> list[str]:
-        if self.partition_by is None:
-            return [write]
-        return [f"{write}/{name}" for name in list_names(self.spark, f"{self.path}/{write}")]
-
-    def _partition_sizes(self, rows: DataFrame) -> dict[str, int]:
-        partition = F.col(self.partition_by).cast("string")
-        return dict(self._with_partition(rows).groupBy(partition).count().collect())
+    def _scan(self, folders: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """``columns``, and the name of each row's ``write``. Later writes have higher names."""
+        schema = StructType([self.schema[name] for name in columns]).add("write", "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/_data")
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if self.partition_value is None:
             return rows
         return rows.withColumn(self.partition_by, self.partition_value)
 
-    def _published(self) -> dict:
-        lists = list_names(self.spark, f"{self.path}/_published")
-        if not lists:
-            return {"version": 0, "batch_id": -1, "folders": []}
-        return json.loads(read_text(self.spark, f"{self.path}/_published/{lists[-1]}"))
-
     def _publish(
         self,
         rows: DataFrame,
         stays: Callable[[str, set[str]], bool],
         batch_id: int | None,
         clustered: bool,
+        keys: DataFrame | None = None,
+        **properties,
     ) -> None:
         """Publish ``rows`` with the old folders for which ``stays(partition, written)`` holds."""
-        before = self._published()
+        before = _published(self.spark, self.path)
         if batch_id is not None and batch_id <= before["batch_id"]:
             return
-        new = self._write(rows if clustered else self.cluster(rows))
+        version = before["version"] + 1
+        stem = f"_data/write={version:012d}-{uuid.uuid4().hex}"
+        new = self._write(rows if clustered else self.cluster(rows), f"{stem}-rows")
         written = {_partition_of(folder) for folder in new}
+        old = [folder for folder in before["folders"] if stays(_partition_of(folder), written)]
+        replaced = before["replaced"] if old else {}
+        if old and keys is not None and not keys.isEmpty():
+            # This name sorts before that of the rows, so the keys do not hide their replacements.
+            keys.write.parquet(f"{self.path}/{stem}-keys")
+            replaced = replaced | {f"{stem}-keys": keys.columns}
         after = {
-            "version": before["version"] + 1,
+            "version": version,
             "batch_id": before["batch_id"] if batch_id is None else batch_id,
-            "folders": [f for f in before["folders"] if stays(_partition_of(f), written)] + new,
+            "folders": old + new,
+            "replaced": replaced,
+            "properties": before["properties"] | properties,
         }
-        name = f"{self.path}/_published/{after['version']:012d}.json"
+        name = f"{self.path}/_published/{version:012d}.json"
         create_text(self.spark, name, json.dumps(after, indent=1))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write={uuid.uuid4()}"
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
         partition = [self.partition_by] if self.partition_by else []
         rows = rows.select(*dict.fromkeys([*self.schema.names, *partition]))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partition, *self.sort_by)
         rows.write.partitionBy(*partition).parquet(f"{self.path}/{folder}")
-        return self._folders_in(folder)
+        return _partition_folders(self.spark, self.path, folder) if partition else [folder]
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of replaced or unfinished writes to the table at ``path``, relative to it."""
+    state = _published(spark, path)
+    writes = [f"_data/{name}" for name in list_names(spark, f"{path}/_data")]
+    stored = {f for write in writes for f in _partition_folders(spark, path, write) or [write]}
+    return sorted(stored - {*state["folders"], *state["replaced"]})
+
+
+def _published(spark: SparkSession, path: str) -> dict:
+    lists = list_names(spark, f"{path}/_published")
+    return json.loads(read_text(spark, f"{path}/_published/{lists[-1]}")) if lists else _UNWRITTEN
+
+
+def _partition_folders(spark: SparkSession, path: str, write: str) -> list[str]:
+    return [f"{write}/{name}" for name in list_names(spark, f"{path}/{write}") if "=" in name]
 
 
 def _folder_values(partitions: Collection) -> set[str]:
@@ -221,5 +249,5 @@ def _folder_values(partitions: Collection) -> set[str]:
 
 
 def _partition_of(folder: str) -> str:
-    """The value in ``write=…/column=value``; ``''`` in a table without partitions."""
-    return folder.partition("/")[2].partition("=")[2]
+    """The value in ``_data/write=…/column=value``; ``''`` in a table without partitions."""
+    return "".join(folder.split("/")[2:]).partition("=")[2]

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from pathspan.functions.text import code_label
+from pathspan.operators.groups import rows_with_keys
 from pathspan.plans.custody.corrections import RECORD, is_deletion, latest_changes
 from pathspan.plans.holds.rules import PENDING, has_disposition
 from pathspan.schemas import LONG, TEXT, record
@@ -52,7 +53,8 @@ def start_open_case_counts(changes: DataFrame, stays: DataFrame, folder: str) ->
     """Start from ``stays``, which is read on the first start only, and follow ``changes``.
 
     Streaming state holds the winning change of each corrected record, so a change that arrives
-    after a newer one has no effect. The open cases are a table, from which the counts are taken.
+    after a newer one has no effect. The open cases are a table, and each batch adjusts the counts
+    by what it does to the cases of its own bookings.
     """
     cases, counts = _cases(stays.sparkSession, folder), _counts(stays.sparkSession, folder)
     if not counts.folders():
@@ -61,10 +63,22 @@ def start_open_case_counts(changes: DataFrame, stays: DataFrame, folder: str) ->
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         winners = checkpoint(batch)
-        stored = _cases(winners.sparkSession, folder)
-        replacements = open_cases(winners.filter(~is_deletion()))
-        stored.replace_keys(replacements, winners.select(*RECORD), batch_id)
-        _counts(winners.sparkSession, folder).refresh(court_counts(stored.read()))
+        stored, totals = _cases(batch.sparkSession, folder), _counts(batch.sparkSession, folder)
+        records, replacements = winners.select(*RECORD), open_cases(winners.filter(~is_deletion()))
+        bookings = winners.select("booking_number").distinct()
+        before = checkpoint(rows_with_keys(stored.read(), bookings))
+        after = before.join(records, list(RECORD), "left_anti").unionByName(replacements)
+        # The counts go first: after a stop in between, the batch's old cases must still be stored.
+        totals.refresh(_adjusted(totals.read(), before, after), batch_id)
+        stored.replace_keys(replacements, records, batch_id)
 
     winning = latest_changes(changes.select(*RECORD, *_TRACKED))
     return start_batches(winning, apply, f"{folder}/open_cases_progress")
+
+
+def _adjusted(counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """``counts`` once the cases of some bookings have gone from ``before`` to ``after``."""
+    measures = _COURT_COUNTS.names[1:]
+    lost = court_counts(before).select("court", *[-F.col(name) for name in measures])
+    courts = counts.union(court_counts(after)).union(lost).groupBy("court")
+    return courts.agg(*[F.sum(name).alias(name) for name in measures]).filter("open_cases > 0")

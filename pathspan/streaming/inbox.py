@@ -1,12 +1,22 @@
 """What the streaming jobs share: their file source and their restartable sink."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pathspan.operators.skew import TASK_COUNT_SETTING, lasting_partition_count, task_count
+from pathspan.operators.skew import TASK_COUNT_SETTING, lasting_partition_count
 from pathspan.schemas import INPUTS
+from pathspan.workspace import setting
+
+# No row is too late for these streams, so their state never expires and must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_inbox(
@@ -25,11 +35,10 @@ def start_batches(
     An interrupted batch is offered again under the same id, so ``apply`` must be safe to repeat.
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_folder)
-    # A stream copies this setting as it starts, and partitions its state by it for life.
+    # A stream copies these settings as it starts, and keeps its state by them for life.
     spark = stream.sparkSession
-    for_batch_jobs = task_count(spark)
-    spark.conf.set(TASK_COUNT_SETTING, lasting_partition_count(spark))
-    try:
+    with ExitStack() as settings:
+        partitions = {TASK_COUNT_SETTING: str(lasting_partition_count(spark))}
+        for name, value in (_STATE_ON_DISK | partitions).items():
+            settings.enter_context(setting(spark, name, value))
         return writer.foreachBatch(apply).start()
-    finally:
-        spark.conf.set(TASK_COUNT_SETTING, for_batch_jobs)

@@ -1,8 +1,10 @@
 """Temporary leaves, closed as soon as the return is seen and corrected by late segments."""
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +16,10 @@ from pathspan.schemas import LONG, TIME, record
 from pathspan.sources.tables import Table
 from pathspan.streaming.inbox import start_batches
 from pathspan.streaming.movements import ARRIVAL, MOVEMENTS, TEMPORARY_RELEASE, movements
+from pathspan.workspace import checkpoint
 
 _LEAVES = record(booking_number=LONG, left_at=TIME, returned_at=TIME)
+_LOOKUP_RANGES = 32
 
 
 def _leaves(spark: SparkSession, folder: str) -> Table:
@@ -39,11 +43,12 @@ def start_leaves(segments: DataFrame, folder: str) -> StreamingQuery:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        log = Table.bucketed(spark, f"{folder}/leave_movements", MOVEMENTS, "booking_number")
+        path, order = f"{folder}/leave_movements", ["booking_number"]
+        log = Table.bucketed(spark, path, MOVEMENTS, "booking_number", order)
         log.append(batch.distinct(), batch_id)
         log.compact()
-        touched = batch.select("booking_number").distinct()
-        known = rows_with_keys(log.read(log.partitions_of(batch)), touched)
+        touched = checkpoint(batch.select("booking_number").distinct())
+        known = rows_with_keys(log.read().filter(_near(touched)), touched)
         hot = find_hot_keys(known, ["booking_number"])
         theirs = hot.gather(known).distinct()
         # Going back in time, with a leave ahead of an arrival at the same instant, the arrivals
@@ -55,3 +60,12 @@ def start_leaves(segments: DataFrame, folder: str) -> StreamingQuery:
 
     relevant = movements(segments).filter(F.col("kind").isin(ARRIVAL, TEMPORARY_RELEASE))
     return start_batches(relevant, apply, f"{folder}/leaves_progress")
+
+
+def _near(bookings: DataFrame) -> Column:
+    """A few ranges that hold all ``bookings``, by which Parquet skips most of a sorted history."""
+    number = F.col("booking_number")
+    low, high = bookings.agg(F.min(number), F.max(number)).first()
+    ranges = bookings.groupBy(F.width_bucket(number, F.lit(low), F.lit(high), _LOOKUP_RANGES))
+    ends = ranges.agg(F.min(number), F.max(number)).collect()
+    return reduce(or_, [number.between(first, last) for _, first, last in ends], F.lit(False))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pathspan.operators.groups import rows_with_keys
 from pathspan.plans.attribution.credit import credit_rows
-from pathspan.plans.attribution.load import attribute_conversions
+from pathspan.plans.attribution.load import attribute_conversions, choose_pages
 from pathspan.schemas import ATTRIBUTION, TEXT, record
 from pathspan.sources.pages import (
     PARSED_PAGES,
@@ -20,7 +20,7 @@ from pathspan.sources.pages import (
 from pathspan.sources.sites import listed_sites, read_site_list
 from pathspan.sources.tables import Table
 from pathspan.streaming.inbox import start_batches
-from pathspan.workspace import cached
+from pathspan.workspace import cached, checkpoint
 
 
 def _attribution(spark: SparkSession, folder: str) -> Table:
@@ -49,11 +49,11 @@ def start_page_attribution(
             for table, rows in ((quarantine, unreadable_pages(parsed)), (seen, parsed)):
                 table.append(rows, batch_id)
                 table.compact()
-        touched = batch.select(*VIEW_DAY).distinct()
-        their_days = seen.read(seen.partitions_of(batch))
+        touched = checkpoint(batch.select(*VIEW_DAY).distinct())
+        their_days = seen.read(seen.partitions_of(touched))
         sites = listed_sites(read_site_list(spark, site_file))
         with cached(rows_with_keys(their_days, touched)) as their_pages:
-            rows = attribute_conversions(their_pages, sites)
+            rows = attribute_conversions(choose_pages(their_pages, sites))
             _attribution(spark, folder).replace_keys(rows, touched, batch_id)
 
     in_range = pages.filter(F.col("ga_date").between(start.isoformat(), end.isoformat()))

@@ -8,10 +8,11 @@ from urllib.parse import quote
 import pyarrow.parquet as pq
 import pytest
 
-from pathspan.plans.attribution import queries
+from pathspan.plans.attribution import load, queries
 from pathspan.plans.attribution.backfill import backfill_attribution
 from pathspan.plans.attribution.load import attribution_table, load_attribution
 from pathspan.plans.attribution.refetch import merge_fetches, view_credit_table
+from pathspan.plans.attribution.repair import repair_attribution
 from pathspan.sources.pages import flatten_pages, next_start_index, parse_pages
 from pathspan.sources.sites import read_site_list
 from tests.rows import DAY, FETCHED, arrow_table, body, frame, page, path
@@ -31,6 +32,9 @@ def saved(tmp_path) -> tuple[str, str]:
         page(5, body([path("X", 9)]), view_id="01"),
         page(6, body([]), ga_date=DAYS[1]),
         page(7, body([path("E", 3)]), ga_date=DAYS[2]),
+        page(8, "<html>", fetched_at=FETCHED - timedelta(hours=1)),
+        page(9, body([path("Y", 9)]), view_id="a+b c"),
+        page(10, "", view_id="a+b c", fetched_at=FETCHED + timedelta(hours=1)),
     ]
     for row in pages:
         parts = [f"{key}={quote(str(row[key]))}" for key in ("ga_date", "view_id", "fetched_at")]
@@ -46,9 +50,9 @@ def sources(table) -> list[str]:
 
 def test_load_from_a_text_file_and_json_files(spark, saved, folder):
     assert sources(load_attribution(spark, *saved, folder, DAYS[0], DAYS[1])) == ["A", "C"]
-    quarantined = spark.read.parquet(f"{folder}/unreadable_pages")
+    quarantined = load.quarantine_table(spark, folder).read()
     assert quarantined.collect() == [(3, "1", DAY, FETCHED, '{"rows": [[', "malformed_body")]
-    rejected = spark.read.parquet(f"{folder}/rejected_site_lines")
+    rejected = load.rejected_lines_table(spark, folder).read()
     assert rejected.collect() == [(3, "no-view.example")]
 
     earlier = attribution_table(spark, folder).folders()
@@ -70,6 +74,35 @@ def test_backfill_resumes_without_losing_or_repeating_a_day(spark, saved, folder
     assert sources(attribution_table(spark, folder).read()) == ["A", "C", "E"]
 
 
+def test_backfilling_more_sites_keeps_the_earlier_ones(spark, saved, folder):
+    def stop(days):
+        raise InterruptedError
+
+    def backfill(lines: str, **options) -> list[str]:
+        Path(saved[0]).write_text(lines)
+        backfill_attribution(spark, *saved, folder, DAYS[0], DAYS[2], **options)
+        return sources(load.read_attribution(spark, folder))
+
+    with pytest.raises(InterruptedError):
+        backfill("a.example;1", on_written=stop)
+    assert backfill("a.example;1") == ["A", "C", "E"]
+    assert backfill("a.example;01") == ["A", "C", "E", "X"]
+    # The latest fetch of the third view is one empty file.
+    assert backfill("a.example;1\nb.example;01\nc.example;a+b c") == ["A", "C", "E", "X", "X"]
+    quarantined = load.quarantine_table(spark, folder).read().select("page_id", "reason")
+    assert sorted(quarantined.collect()) == [(3, "malformed_body"), (10, "missing_body")]
+
+
+def test_repair_mends_doubled_and_missed_days_and_then_finds_nothing(spark, saved, folder):
+    for _ in range(2):
+        load_attribution(spark, *saved, folder, DAYS[0], DAYS[0])
+    arguments = (spark, *saved, folder, DAYS[0], DAYS[2])
+    expected = [("a.example", DAYS[0], 4, 0, 2, 2), ("a.example", DAYS[2], 0, 1, 0, 1)]
+    assert sorted(repair_attribution(*arguments).collect()) == expected
+    assert sources(load.read_attribution(spark, folder)) == ["A", "C", "E"]
+    assert repair_attribution(*arguments).isEmpty()
+
+
 def test_a_newer_fetch_without_rows_empties_its_day_for_good(spark, folder):
     first = [page(1, body([path("A")])), page(2, body([path("B")]), ga_date=DAYS[1])]
     withdrawn = [page(3, body([]), fetched_at=FETCHED + timedelta(days=1))]

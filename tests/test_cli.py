@@ -26,9 +26,20 @@ def test_load_yesterday_and_deliver_it(spark, small_dir, folder):
     assert totals.n_rows == attribution_table(spark, folder).read().count()
 
 
-def test_refresh_holds(spark, small_dir, folder):
-    main(["refresh-holds", small_dir, folder, "--strict", *CLOCK])
-    assert not hold_day_table(spark, folder).read().isEmpty()
+def test_corrected_holds_are_exported_delivered_and_reported(spark, small_dir, folder, capsys):
+    for command in ("refresh-holds", "refresh-holds", "update-holds"):
+        main([command, small_dir, folder, "--strict", *CLOCK])
+    main(["export-holds", folder, f"{folder}/reports"])
+    with embedded_database(spark) as database:
+        main(["deliver-holds", folder, database.url, "hold_days", "--truncate"])
+        delivered = spark.read.jdbc(database.url, "hold_days").count()
+    exported = pq.read_table(f"{folder}/reports/hold_days")
+    assert 0 < hold_day_table(spark, folder).read().count() == len(exported) == delivered
+
+    main(["report-holds", folder, "ZZ9", "2024-01-01", "2024-12-31"])
+    main(["unused-folders", f"{folder}/hold_days"])
+    printed = capsys.readouterr().out
+    assert "ZZ9,0,0,0" in printed and "write=000000000001" in printed
 
 
 def test_reports_are_printed(spark, small_dir, folder, capsys):

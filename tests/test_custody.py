@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pathspan.plans.custody.audits import validate_stays
 from pathspan.plans.custody.corrections import StoredStays
+from pathspan.plans.custody.differences import compare_extracts, difference_table
 from pathspan.plans.custody.population import peak_occupancy
 from pathspan.plans.defaults import AS_OF
 from pathspan.sources.inputs import read_input
@@ -32,6 +33,19 @@ def test_late_and_replayed_batches_do_not_undo_newer_changes(spark, folder):
     assert_same_rows(found, [(2, "higher id"), (3, "added"), (None, "as extracted")])
 
 
+def test_extracts_are_compared_record_by_record(spark, folder):
+    old = [row(1, "same"), row(2, "gone"), row(3, "twice"), row(None, None)]
+    new = [row(1, "same"), row(3, "twice"), row(3, "twice"), row(4, "new")]
+    new.append(row(None, "") | {"last_nm": "OAK"})
+    found = compare_extracts(frame(spark, "stays", old), frame(spark, "stays", new), folder)
+    expected = [(2, 1, "deleted", 1, 0, None), (3, 1, "updated", 1, 2, "")]
+    expected += [(4, 1, "inserted", 0, 1, None)]
+    expected += [(None, 1, "updated", 1, 1, "last_nm,offense_notes")]
+    assert_same_rows(found.collect(), expected)
+    stored = difference_table(spark, folder).read().select("booking_number", "offense_notes")
+    assert_same_rows(stored.collect(), [(2, None), *[(3, "twice")] * 2, (4, "new"), (None, "")])
+
+
 def test_accepted_and_quarantined_rows_make_up_the_extract(spark, messy_dir, folder):
     stays = read_input(spark, messy_dir, "stays")
     accepted, quarantined = validate_stays(stays, folder, AS_OF)
@@ -39,7 +53,7 @@ def test_accepted_and_quarantined_rows_make_up_the_extract(spark, messy_dir, fol
     assert_same_rows(accepted.union(quarantined.drop("faults")).collect(), stays.collect())
 
 
-def test_an_extract_with_other_columns_is_refused(spark, folder):
+def test_an_extract_with_different_columns_is_refused(spark, folder):
     retyped = frame(spark, "stays", []).withColumn("in_date", F.lit("soon"))
     with pytest.raises(ValueError, match="in_date:string"):
         validate_stays(retyped, folder, AS_OF)

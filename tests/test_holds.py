@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pathspan.catalog import QUERIES
+from pathspan.plain_sql import plain_sql
 from pathspan.plans.defaults import AS_OF
 from pathspan.plans.holds import days, reports
 from pathspan.plans.holds.rules import mentions_recognizance
 from pathspan.sources.inputs import read_input
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, run_sql, tuples
 from tests.rows import frame, january, segment
 
 CLOCK = datetime(2016, 3, 1, 12)
@@ -133,7 +135,7 @@ def test_refresh_leaves_one_copy_in_sorted_files_that_reports_can_use(spark, sma
     assert has_inmates == {"dst1 ": True, "SUP1": True, "ZZ9": False, "ALL": True}
 
 
-def test_update_rewrites_only_the_corrected_bucket_and_can_be_repeated(spark, folder):
+def test_update_writes_only_the_corrected_days_and_can_be_repeated(spark, folder):
     stays = frame(spark, "stays", [stay(number, offense_number=1) for number in range(30)])
     segments = frame(spark, "custody_segments", [])
     change = stay(7, offense_number=1, out_date=january(2), change_id=1, changed_at=CLOCK)
@@ -143,4 +145,49 @@ def test_update_rewrites_only_the_corrected_bucket_and_can_be_repeated(spark, fo
     for _ in range(2):
         found = days_by_booking(days.update_hold_days(stays, changes, segments, folder, CLOCK))
         assert [len(found[number]) for number in range(30)] == [10] * 7 + [2] + [10] * 22
-    assert len(before - set(days.hold_day_table(spark, folder).folders())) == 1
+    table = days.hold_day_table(spark, folder)
+    added = [Path(table.path, part) for part in set(table.folders()) - before]
+    assert before < set(table.folders())
+    assert [pq.read_metadata(f).num_rows for part in added for f in part.glob("part*")] == [2, 2]
+
+
+def test_advancing_the_clock_keeps_corrections_and_extends_open_stays(spark, folder):
+    def change(booking: int, day: int, **columns) -> dict:
+        header = {"change_id": booking * 100 + day, "changed_at": january(day), "change_type": "U"}
+        return stay(booking, offense_number=1, **header, **columns)
+
+    still_open = {"out_date": None, "billing_end_date": None}
+    rows = [stay(1, **still_open), stay(2, **still_open), stay(3), stay(4)]
+    stays = frame(spark, "stays", [row | {"offense_number": 1} for row in rows])
+    segments = frame(spark, "custody_segments", [])
+    days.refresh_hold_days(stays, segments, folder, january(12))
+    newer = [change(2, 14, out_date=january(3)), change(3, 14, **still_open)]
+    older = [change(2, 13)]
+    for batch in (newer, older):
+        changes = frame(spark, "stay_changes", batch)
+        days.update_hold_days(stays, changes, segments, folder)
+    found = days_by_booking(days.advance_hold_days(stays, segments, folder, january(20)))
+    assert [len(found[booking]) for booking in (1, 2, 3, 4)] == [20, 3, 20, 10]
+
+    for mismatch in ({"as_of": january(12)}, {"strict": True}):
+        with pytest.raises(ValueError):
+            days.update_hold_days(stays, changes, segments, folder, **mismatch)
+
+
+def test_each_publication_shows_the_corrections_and_open_days_of_its_clock(spark, messy_dir):
+    tables = {
+        "hold_days": ("court_code", plain_sql(QUERIES["hold_days_incremental"])),
+        "qualifying_roster": (
+            "court",
+            plain_sql(QUERIES["current_roster"]).replace("WHERE located AND", "WHERE"),
+        ),
+    }
+    expected = []
+    for clock in (AS_OF.replace(day=day) for day in (1, 3, 9)):
+        for name, (court, statement) in tables.items():
+            known = f"(SELECT * FROM stay_changes WHERE changed_at <= '{clock}')"
+            rows = statement.replace(str(AS_OF), str(clock)).replace("stay_changes", known)
+            counts = f"""SELECT coalesce(upper(rtrim({court}, ' ')), ''), count(*),
+                count(DISTINCT t), count(DISTINCT inmate_number) FROM ({rows}) t GROUP BY 1"""
+            expected += [(clock, name, *row) for row in tuples(run_sql(counts, messy_dir))]
+    assert_same_rows(QUERIES["custody_tables_publish"](spark, messy_dir).collect(), expected)

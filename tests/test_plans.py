@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,11 +10,16 @@ from pyspark.sql import functions as F
 from pathspan.catalog import QUERIES
 from pathspan.operators.groups import with_group_totals
 from pathspan.operators.ordered import with_earlier
+from pathspan.operators.rows import pairs_within
 from pathspan.operators.skew import find_hot_keys, spread_join
 from pathspan.plans.attribution.credit import position_credit
+from pathspan.plans.attribution.load import choose_pages
 from pathspan.plans.defaults import AS_OF
 from pathspan.plans.holds.days import eligible_hold_days
 from pathspan.sources.inputs import read_input
+from pathspan.sources.pages import parse_pages
+from pathspan.sources.sites import listed_sites
+from tests.rows import frame, segment
 
 ROWS = 60_000
 
@@ -25,7 +31,8 @@ def plan(df: DataFrame) -> str:
 def largest_task_share(df: DataFrame) -> float:
     """The fraction of the rows that the busiest task of the last stage produces."""
     tasks = df.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.struct("*")))
-    return max(row[1] for row in tasks.collect()) / ROWS
+    sizes = [row[1] for row in tasks.collect()]
+    return max(sizes) / sum(sizes)
 
 
 @pytest.fixture
@@ -84,6 +91,13 @@ def test_the_holds_report_reads_no_names_and_filters_dates_at_the_scan(spark, sm
     text = plan(QUERIES["court_hold_counts"](spark, small_dir))
     assert "last_nm" not in text
     assert "LessThanOrEqual(in_date" in text and "GreaterThanOrEqual(out_date" in text
+    assert text.rindex("lead(credit_arrive_dt") < text.rindex("LeftSemi")
+
+
+def test_pages_are_chosen_before_any_body_is_parsed(spark, small_dir):
+    pages, lines = (read_input(spark, small_dir, name) for name in ("report_pages", "site_list"))
+    text = plan(parse_pages(choose_pages(pages, listed_sites(lines))))
+    assert text.rindex("from_json") < text.index("Join")
 
 
 @pytest.mark.parametrize(
@@ -101,6 +115,21 @@ def test_a_hot_key_is_spread_in_windows_and_joins(hot_rows):
     assert largest_task_share(with_earlier(hot_rows, hot, ["id"], total=(F.sum, "id"))) < 0.25
 
 
+def test_the_pairs_of_one_wide_row_are_spread(spark):
+    pairs = pairs_within(spark.range(1).selectExpr("sequence(1, 1500) AS items"), "items")
+    assert pairs.count() == pairs.distinct().count() == 1500 * 1499 / 2
+    assert largest_task_share(pairs) < 0.25
+
+
+def test_the_days_of_one_much_expanded_booking_are_spread(spark):
+    start = datetime(2000, 1, 1)
+    stay = {"booking_number": 1, "in_date": start, "offense_date": start, "disposition": ""}
+    arrivals = [start + timedelta(days=2 * number) for number in range(20)]
+    segments = frame(spark, "custody_segments", [segment(1, day, day) for day in arrivals])
+    hold_days = eligible_hold_days(frame(spark, "stays", [stay]), segments, AS_OF)
+    assert largest_task_share(hold_days.select("booking_day")) < 0.25
+
+
 def test_adaptive_execution_can_split_the_join_to_group_totals(hot_rows, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)

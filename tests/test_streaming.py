@@ -100,6 +100,7 @@ def test_each_movement_counts_once_in_its_own_shift(spark, folder, feed):
     )
     expected = [(january(1, 16), 1, 0, 0), (january(5), 1, 0, 0), (january(5, 8), 0, 1, 1)]
     assert_same_rows(movements.read_shift_counts(spark, folder).collect(), expected)
+    assert "RocksDB" in Path(folder, "shift_counts_progress/offsets/0").read_text()
 
 
 def test_closed_moved_and_deleted_cases_lower_the_counts(spark, folder, feed):

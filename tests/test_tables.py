@@ -3,14 +3,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from pathspan.schemas import LONG, record
 from pathspan.sources import tables
+from pathspan.sources.exports import export_folder
 from pathspan.sources.files import create_text, read_text
-from pathspan.sources.tables import Table
+from pathspan.sources.tables import Table, unused_folders
 from pathspan.workspace import CHECKPOINT_SETTING, shared_folder
 
 SCHEMA = record(part=LONG, key=LONG, value=LONG)
@@ -36,14 +38,42 @@ def test_named_partitions_are_replaced_even_by_nothing(spark, table):
     assert content(table) == [(2, 5, 50), (3, 4, 40)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_keys_are_updated_inserted_and_deleted(spark, table, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", broadcast_limit)
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_keys_are_updated_inserted_and_deleted(spark, table, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     keys = spark.createDataFrame([(1, 2), (2, 3), (4, 4)], "part long, key long")
     table.replace_keys(spark.createDataFrame([(1, 2, 21), (4, 4, 40)], SCHEMA), keys)
     assert content(table) == [(1, 1, 10), (1, 2, 21), (4, 4, 40)]
 
 
+def test_a_change_writes_only_its_own_rows_until_the_table_is_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_FRAGMENTS", 2)
+    for value, stored_rows in ((21, 4), (22, 5), (23, 3)):
+        change = spark.createDataFrame([(1, 2, value)], SCHEMA)
+        table.replace_keys(change, change.select("key"))
+        assert content(table) == [(1, 1, 10), (1, 2, value), (2, 3, 30)]
+        files = [file for part in table.folders() for file in Path(table.path, part).glob("part*")]
+        assert sum(pq.read_metadata(file).num_rows for file in files) == stored_rows
+
+
+def test_a_deleted_key_can_be_appended_again(spark, table):
+    row = spark.createDataFrame([(2, 3, 31)], SCHEMA)
+    table.replace_keys(row.limit(0), row.select("key"))
+    table.append(row)
+    assert content(table) == [*ROWS[:2], (2, 3, 31)]
+
+
+def test_a_plain_read_fails_on_a_table_and_is_current_on_its_export(spark, table, folder):
+    for lowest_key in (1, 3, 4):
+        table.refresh(table.read().filter(F.col("key") >= lowest_key))
+        export_folder(table.read(), folder, "export")
+        assert sorted(spark.read.parquet(f"{folder}/export").collect()) == ROWS[lowest_key - 1 :]
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.path)
+    with pytest.raises(FileExistsError):
+        export_folder(table.read(), folder, "table")
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table):
     failing = table.read().withColumn("value", F.raise_error("lost").cast("long"))
     with pytest.raises(PySparkException):
@@ -59,7 +89,7 @@ def test_a_refresh_deletes_nothing_and_disturbs_no_reader(table):
     assert content(table) == [(2, 3, 30)]
     assert sorted(opened_before.collect()) == ROWS
     assert bystander.exists()
-    assert table.unused_folders() == old_folders
+    assert unused_folders(table.spark, table.path) == old_folders
 
 
 def test_a_replayed_batch_is_skipped_also_after_compaction(spark, table, monkeypatch):
