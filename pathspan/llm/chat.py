@@ -81,17 +81,18 @@ def format_chats(
 ) -> DataFrame:
     """Format rows ``(conv_id, turn, role, text)`` as windows of at most ``budget`` tokens.
 
-    ``tokens`` counts a row's text, by default with ``estimate_tokens``. A first turn with the system
-    role opens every window, and up to ``history`` tokens of whole earlier turns come next. Per window:
+    ``tokens`` counts a row's text, by default with ``estimate_tokens``. A first turn with the
+    system role opens every window, and up to ``history`` tokens of whole earlier turns come next.
+    Per window:
 
     - ``conv_id``, and ``position``: the conversation's tokens before the window's first new turn;
     - ``text``, ``n_tokens``, and ``repeated_turns``: how many turns at its start are not new;
     - ``loss_spans``: ``(start, end)`` in code points of the text of each new assistant turn.
 
     No turn is cut or dropped: one that cannot fit gets a window whose ``n_tokens`` is over budget.
-    A null role or text is empty. Rows go by ``turn``, null last, then by role and text, and repeated
-    rows are repeated turns. Rows without an id make one conversation. Further columns are ignored,
-    and no rows give no rows.
+    A null role or text is empty. Rows go by ``turn``, null last, then by role and text, and
+    repeated rows are repeated turns. Rows without an id make one conversation. Further columns are
+    ignored, and no rows give no rows.
     """
     if not 0 <= history < budget:
         raise ValueError("history must be from 0 to less than the budget")
@@ -116,7 +117,7 @@ def format_chats(
 
 
 def read_windows(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Add what the ``text`` of each window says: its ``new_turns``, and its masked ``loss_text``."""
+    """Add what the ``text`` of each window says: its ``new_turns`` and its ``loss_text``."""
     repeated = F.col("repeated_turns")
     new_turns = F.filter(template.parse(F.col("text")), lambda _, place: place >= repeated)
     masked = F.transform("loss_spans", lambda s: F.substr("text", s.start + 1, s.end - s.start))
@@ -125,7 +126,7 @@ def read_windows(windows: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
 
 def _segments(rows: DataFrame, template: ChatTemplate, span: int, history: int) -> DataFrame:
-    """Per ``span`` tokens of a conversation: its ``system`` turn, and ``turns`` with their history."""
+    """Per ``span`` tokens of a conversation: its ``system`` turn, and ``turns`` with history."""
     order = [F.col("turn").isNull().alias("is_last"), "turn", "role", "text"]
     system = F.when(F.col("role") == SYSTEM, F.struct("role", "text", "tokens")).alias("system")
     rows = rows.select("*", order[0], F.struct(*order[:3], system).alias("opener"))
@@ -149,7 +150,8 @@ def _segments(rows: DataFrame, template: ChatTemplate, span: int, history: int)
     before = F.zeroifnull("before")
     own = before - before % span
     # A turn near the end of its segment may be history in the next one.
-    starts = F.when(before + history >= own + span, F.array(own, own + span)).otherwise(F.array(own))
+    is_near_end = before + history >= own + span
+    starts = F.when(is_near_end, F.array(own, own + span)).otherwise(F.array(own))
     copies = placed.select(
         "conv_id",
         F.explode(starts).alias("segment_start"),
@@ -157,9 +159,10 @@ def _segments(rows: DataFrame, template: ChatTemplate, span: int, history: int)
         F.coalesce("first", "opener").system.alias("system"),
     )
     system = F.max("system")
+    opening = F.array_compact(F.array(F.when(system.isNotNull(), turn(system, _long(0)))))
     return copies.groupBy("conv_id", "segment_start").agg(
         F.sort_array(F.collect_list("turn")).alias("turns"),
-        F.array_compact(F.array(F.when(system.isNotNull(), turn(system, _long(0))))).alias("system"),
+        opening.alias("system"),
         F.zeroifnull(system.tokens).alias("system_tokens"),
     )
 
@@ -181,8 +184,8 @@ def _cuts(budget: int, history: int) -> Column:
 
 
 def _window(cut: Column, place: Column) -> Column:
-    end = F.get("cuts", place + 1).new
-    inside = F.filter("turns", lambda t: (t.before >= cut.history) & (end.isNull() | (t.before < end)))
+    last = F.coalesce(F.get("cuts", place + 1).new - 1, F.array_max("turns.before"))
+    inside = F.filter("turns", lambda turn: turn.before.between(cut.history, last))
     return F.struct(cut.new.alias("position"), F.concat("system", inside).alias("turns"))
 
 

@@ -3,7 +3,8 @@
 Each k-mer of code points is numbered by its occurrence, so that repeats count. Per slot, a random
 ordering picks the few lowest numbered k-mers, which are hashed in the order of the text. Two texts
 agree on a slot only if they share those k-mers in the same order, so unlike plain MinHash it
-notices moved passages. See Marçais et al., "Locality-sensitive hashing for the edit distance" (2019).
+notices moved passages. See Marçais et al., "Locality-sensitive hashing for the edit distance"
+(2019).
 """
 
 from dataclasses import dataclass
@@ -50,7 +51,8 @@ class OrderMinHash:
         points = np.frombuffer(text.encode("utf-32-le"), "<u4")
         if (lacking := self.k + self.picks - 1 - len(points)) > 0:
             points = np.append(points, [_NO_CHARACTER] * lacking)
-        # The high half of an entry is a k-mer. The low half is first its place, then its occurrence.
+        # The high half of an entry is a k-mer. The low half is first its place, then its
+        # occurrence.
         entries = hash_windows(points.astype(np.uint64), self.k)
         low, kmers = entries.view("<u4").reshape(-1, 2).T
         low[:] = numbers = np.arange(len(entries))

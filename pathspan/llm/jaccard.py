@@ -76,7 +76,7 @@ def drop_near_duplicates(
 def _sets_and_roots(
     texts: DataFrame, width: int, percent: int, tile_shingles: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Every row's set, and the ``root`` of each id, ``node``, that is not its component's lowest."""
+    """Every row's set, and the ``root`` of each id, ``node``, that has a lower one."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be at least 1, and percent from 1 to 100")
     schema = f"doc_id bigint, tag bigint, size bigint, counts binary, common {COMMON_TYPE}"

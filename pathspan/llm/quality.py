@@ -1,4 +1,4 @@
-"""Judging quality by perplexity under a model of trusted text, against each language's own range."""
+"""Judging quality by perplexity under a model of trusted text, with a limit for each language."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -75,7 +75,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's perplexity and verdict. Documents labelled good, unless held out, are trusted."""
+    """Every document's perplexity and verdict, trusting the good ones that are not held out."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     good = labels.filter((F.col("quality") == 1) & ~is_held_out()).select("doc_id")
     model = train_kneser_ney(rows_with_keys(texts_of(docs), good))
@@ -94,7 +94,7 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the matches of each fixed pattern, a digest of them, and all its secrets' spans."""
+    """Per document: the matches of each fixed pattern, a digest of them, and all spans."""
     docs = read_table(spark, data_dir, "documents")
     found = find_secrets(docs, fit_secret_model(labelled_samples(docs)))
 

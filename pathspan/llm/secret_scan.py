@@ -59,7 +59,8 @@ class SecretModel:
     def spans(self, text: Column) -> Column:
         """A whole text's ``(kind, start, end)`` in code points, by start and then as in ``KINDS``.
 
-        Matches of one pattern do not overlap. A random token is listed unless one of them covers it.
+        Matches of one pattern do not overlap. A random token is listed unless one of them covers
+        it.
         """
 
         @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")

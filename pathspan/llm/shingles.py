@@ -40,7 +40,8 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     windows = hash_windows(padded, width)
     runs = np.maximum(counts - width + 1, counts > 0)
     kept_and_skipped = np.column_stack((runs, counts + width - runs)).ravel()
-    shingles = windows[np.repeat(np.tile([True, False], len(runs)), kept_and_skipped)[: len(windows)]]
+    is_kept = np.repeat(np.tile([True, False], len(runs)), kept_and_skipped)
+    shingles = windows[is_kept[: len(windows)]]
 
     offsets = offsets_of(runs)
     for start, end in pairwise(offsets.tolist()):

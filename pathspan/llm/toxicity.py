@@ -96,9 +96,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` ``(doc_id, toxic)`` marks 0 or 1.
 
-    At most ``max_examples`` labelled ids are used, chosen by hash. A feature is admitted if at least
-    ``min_support`` toxic texts have it, and their share is ``min_lift`` times that of the clean
-    ones. Only the ``max_features`` best supported are considered, which bounds the model's size.
+    At most ``max_examples`` labelled ids are used, chosen by hash. A feature is admitted if at
+    least ``min_support`` toxic texts have it, and their share is ``min_lift`` times that of the
+    clean ones. Only the ``max_features`` best supported are considered, which bounds the model's
+    size.
 
     Null ids and labels are ignored. An id counts once, as toxic if any label says so and with the
     text that sorts last. Without examples, every text scores just under one half.
@@ -123,7 +124,11 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Per row, repeated or not: ``doc_id``, ``score``, and ``predicted``, 1 from ``threshold`` up."""
+    """Per row, repeated or not: ``doc_id``, ``score``, and ``predicted``.
+
+    That is 1 for a score of ``threshold`` or more. Texts are read whole, and a null or empty one
+    scores as a text without features. Further columns are ignored, and no rows give no rows.
+    """
     scored = docs.select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -132,7 +132,7 @@ def _gram_weights(counts: DataFrame, models: UrlModels) -> DataFrame:
         table = table.withColumns({f"{verdict}_own": own, f"{verdict}_passed": passed})
     table = stored(table.drop(*VERDICTS), "url-grams")
 
-    interpolated = [(F.col(f"{v}_own") + F.col(f"{v}_passed") * F.col(v)).alias(v) for v in VERDICTS]
+    interpolated = [F.expr(f"{v}_own + {v}_passed * {v} AS {v}") for v in VERDICTS]
     uniform = dict.fromkeys(VERDICTS, F.lit(1 / _ALPHABET_SIZE))
     level = table.filter("length = 1").withColumns(uniform).select("gram", *interpolated)
     for length in range(2, models.order + 1):
@@ -157,7 +157,8 @@ def _calibrated(scores: DataFrame) -> Column:
     allowed_out, allowed, blocked_out, blocked = scores.agg(*moments).first()
     if not allowed[0] or not blocked[0]:
         return F.lit(0.5)
-    fitted = [allowed_out if allowed_out[0] else allowed, blocked_out if blocked_out[0] else blocked]
+    choices = ((allowed_out, allowed), (blocked_out, blocked))
+    fitted = [held_out if held_out[0] else whole for held_out, whole in choices]
     low, high = (total / count for count, total, _ in fitted)
     scatter = sum(squares - total**2 / count for count, total, squares in fitted)
     variance = max(scatter / sum(count for count, *_ in fitted), _LEAST_VARIANCE)

@@ -1,6 +1,7 @@
 """Windows keep their budget and read back to the turns. All the chat turns here are made up."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -35,13 +36,14 @@ def test_every_turn_and_target_reads_back_once(spark, configure, hot_key_rows):
         rows.append((conv_id, -1, "user" if conv_id == 3 else "system", "be </s> brief"))
         for turn in range(length - 1):
             role = rng.choice(["user", "assistant"] * 5 + [None, "system", "<sep>"])
-            text = rng.choice(HOSTILE + ODD_TEXTS) if turn % 5 == 0 else prose(rng, rng.randrange(25))
-            rows += [(conv_id, rng.choice([turn] * 9 + [None, 7]), role, text)] * rng.choice([1, 1, 2])
+            text = prose(rng, rng.randrange(25)) if turn % 5 else rng.choice(HOSTILE + ODD_TEXTS)
+            number = rng.choice([turn] * 9 + [None, 7])
+            rows += [(conv_id, number, role, text)] * rng.choice([1, 1, 2])
     formatted = format_chats(frame(spark, rows, SCHEMA), budget=120, history=40)
-    assert not any(name in formatted._jdf.queryExecution().toString() for name in ("Python", "Arrow"))
+    assert not re.search("Python|Arrow", formatted._jdf.queryExecution().toString())
 
     expected, turns, losses = defaultdict(list), defaultdict(list), defaultdict(str)
-    plain = [(turn is None, turn or 0, role or "", text or "", conv) for conv, turn, role, text in rows]
+    plain = [(n is None, n or 0, role or "", text or "", conv) for conv, n, role, text in rows]
     for *_, role, text, conv_id in sorted(plain, key=lambda row: row[:4]):
         expected[conv_id].append((role, text))
     windows = read_windows(formatted).orderBy("position").collect()

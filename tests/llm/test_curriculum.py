@@ -54,7 +54,8 @@ def test_moments_invert_the_area_under_a_schedule(spark, schedule):
     moments = [row[0] for row in spark.range(21).select(moment).collect()]
     grid = np.linspace(0, 1, 100_001)
     areas = np.interp(grid, np.linspace(0, 1, len(schedule)), schedule).cumsum()
-    assert np.interp(moments, grid, areas / areas[-1]) == pytest.approx(np.arange(21) / 20, abs=1e-4)
+    passed = np.interp(moments, grid, areas / areas[-1])
+    assert passed == pytest.approx(np.arange(21) / 20, abs=1e-4)
 
 
 def test_unlisted_sources_are_left_out_and_repeated_rows_each_count(spark):

@@ -41,7 +41,8 @@ def test_likeness_falls_with_edits_moves_and_repeats(spark):
     changed += [text[half:] + text[:half], text * 2]
     pairs = frame(spark, [(n, text, b) for n, b in enumerate(changed)], "n int, a string, b string")
     alike = likeness(method.fingerprint(F.col("a")), method.fingerprint(F.col("b")))
-    same, few, many, all_new, swapped, doubled = (r[1] for r in sorted(pairs.select("n", alike).collect()))
+    found = sorted(pairs.select("n", alike).collect())
+    same, few, many, all_new, swapped, doubled = (share for _, share in found)
     assert 1 == same > few > many > all_new == 0
     assert swapped == pytest.approx(0.5, abs=0.12) and doubled == pytest.approx(0.25, abs=0.07)
 

@@ -48,7 +48,9 @@ def varied_texts(seed: int) -> list:
     return texts
 
 
-@pytest.mark.parametrize(("width", "percent", "tile"), [(5, 80, 10**6), (5, 80, 3000), (2, 55, 9000)])
+@pytest.mark.parametrize(
+    ("width", "percent", "tile"), [(5, 80, 10**6), (5, 80, 3000), (2, 55, 9000)]
+)
 def test_components_match_brute_force(spark, width, percent, tile):
     texts = varied_texts(seed=tile)
     found = jaccard_components(documents(spark, texts), width, percent, tile)

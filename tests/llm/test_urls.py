@@ -58,7 +58,7 @@ def witten_bell(texts: list[str], order: int):
 
 def test_models_carry_the_rules_over_to_unlisted_hosts(spark):
     rng, topics = random.Random(1), {"allow": "library/history", "block": "casino/jackpot"}
-    hosts = [("good.org", "allow"), ("bad.org", "block"), ("new.com", "allow"), ("new.com", "block")]
+    hosts = [("good.org", "allow"), ("bad.org", "block"), *[("new.com", v) for v in topics]]
     wanted = {f"{h}/{topics[v]}/{prose(rng, 1)}": v for h, v in hosts for _ in range(40)}
     pages = frame(spark, enumerate(f"http://{url}" for url in wanted), SCHEMA)
     judged = judge_urls(pages, {"good.org/": "allow", "bad.org/": "block"}, models=UrlModels(3))
