@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage is a function of a session, the documents that the last stage left, and the corpus folder.
-All but the last return the columns of the documents that they were given.
+Each stage is a function of a session, the documents that the last stage left, and the corpus
+folder. All but the last return the columns of the documents that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
