@@ -2,20 +2,18 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pathspan.schemas import INPUTS
-from pathspan.sources.inputs import input_path
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the input tables as views."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            connection.read_parquet(input_path(data_dir, name)).create_view(name)
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         return connection.sql(statement).to_arrow_table()
 
 
