@@ -5,8 +5,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathspan.llm.chat import format_chats
 from pathspan.llm.curriculum import plan_mix, schedules_in_turn
 from pathspan.llm.embeddings import embedding_duplicates
+from pathspan.llm.fingerprints import fingerprint_documents
 from pathspan.llm.jaccard import jaccard_components
 from pathspan.llm.kneser_ney import train_kneser_ney
 from pathspan.llm.packing import pack_documents
@@ -88,9 +90,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(docs, schedules_in_turn(docs, SOURCE_SCHEDULES))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document, with its token ids and its place in the training sequences."""
+    return packed_pieces(read_table(spark, data_dir, "documents"))
+
+
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return packed_pieces(read_table(spark, data_dir, "documents")).drop("token_ids")
+    """The same with only the checksum of each piece's ids."""
+    return training_sequences(spark, data_dir).drop("token_ids")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Order MinHash fingerprint."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as formatted windows of 1,024 tokens, with their loss masks."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
