@@ -4,6 +4,8 @@ Each stage is a function of a session, the documents that the last stage left, a
 folder. All but the last return the columns of the documents that they were given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from pathspan.llm.jaccard import drop_near_duplicates
 from pathspan.llm.queries import SOURCE_SCHEDULES, packed_pieces, read_table, toxicity_model
 from pathspan.llm.secret_scan import fit_secret_model, labelled_samples, redact_secrets
 from pathspan.llm.toxicity import drop_toxic
+from pathspan.session import build_session
 from pathspan.workspace import stored
 
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder to write the packed pieces to")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
