@@ -1,24 +1,20 @@
 """Packing tokenised documents into training sequences, by bounded-space online best fit."""
 
 import math
-import os
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
+from pathspan.llm.token_ids import ID_TYPE, Encoder
 from pathspan.llm.words import text_chunks, texts_of
 
-ID_TYPE = np.dtype("<u4")
-
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -31,11 +27,10 @@ _PIECES = pa.schema(
     }
 )
 
-# Each stream ends with some bins part empty, so small partitions are merged to about this size.
-_STREAM_DOCUMENTS = 4096
+# Each stream starts with no words remembered and ends with some bins part empty, so small
+# partitions are merged to about this size.
+_STREAM_DOCUMENTS = 16_384
 _CHUNK_BYTES = 1 << 21
-_REMEMBERED_WORDS = 600_000
-_SPACING_PROBE = " The  quick,\tbrown fox's\n\n42 légumes\r\n(end). "
 
 
 def pack_documents(
@@ -68,7 +63,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, bins = None, OpenBins(capacity, open_bins)
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            encoder = encoder or _Encoder(definition.value)
+            encoder = encoder or Encoder(definition.value)
             encoded = zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"]))
             pieces = [p for doc_id, ids in encoded for p in _cut(doc_id, ids + ending, capacity)]
             first_sequence = chunk["stream"][0].as_py() << 32
@@ -125,35 +120,3 @@ class OpenBins:
             self.spaces ^= 1 << space
         self.open -= 1
         return number, space
-
-
-class _Encoder:
-    """Encodes texts. If the tokenizer drops white space, each distinct word is encoded once."""
-
-    def __init__(self, definition: str) -> None:
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self.drops_space = whole == b"".join(words)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        texts = texts.fill_null("")
-        if not self.drops_space:
-            return self._encode(texts.to_pylist())
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        self.known.update(zip(new, self._encode(new)))
-        ids = pa.array([self.known[word] for word in words], pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
-
-    def _encode(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]

@@ -2,13 +2,17 @@
 
 import os
 import random
+import string
 from itertools import groupby
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pathspan.llm.packing import ID_TYPE, OpenBins, pack_documents
+from pathspan.llm.packing import OpenBins, pack_documents
+from pathspan.llm.token_ids import ID_TYPE, Encoder
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
 
@@ -56,3 +60,14 @@ def test_bitset_picks_the_bins_that_a_plain_search_picks(limit):
 
 def test_no_rows_give_no_rows(spark):
     assert pack_documents(documents(spark, []), tokenizer_file("word_bpe_49k.json")).collect() == []
+
+
+def test_encoding_word_by_word_changes_no_id():
+    rng, file = random.Random(1), tokenizer_file("word_bpe_49k.json")
+    parts = [*string.punctuation, *"astdJÉéßİµΣ😀19  \t\n\x0b\x1c\u0301\u0338\u00a0"]
+    parts.append("<|endoftext|>")
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(5000)]
+    encoder, tokenizer = Encoder(Path(file).read_text("utf-8")), Tokenizer.from_file(file)
+    found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoder.encode(pa.array(texts))]
+    assert encoder.is_wordwise
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
