@@ -41,6 +41,8 @@ _TOKEN_BYTES = bytes(byte if _SYMBOL_OF[byte] else ord(" ") for byte in range(25
 _CONTEXT_PRIOR = 50
 _LONGER_CONTEXT_WEIGHT = 0.5
 
+_DOCUMENTS_PER_TASK = 250
+
 Span = tuple[str, int, int]
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -147,7 +149,9 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     def with_next(word: Column, place: Column) -> Column:
         return F.slice("words", place + 1, 3)
 
-    runs = chosen.agg(words.alias("words")).select(F.explode(F.transform("words", with_next)))
+    # Spread over all of a cluster's tasks, so small a sample would leave none anything to add up.
+    worded = chosen.agg(words.alias("words")).coalesce(max(max_documents // _DOCUMENTS_PER_TASK, 1))
+    runs = worded.select(F.explode(F.transform("words", with_next)))
     runs = runs.selectExpr("array_join(col, ' ') AS run", "abs(hash(col) % 100000000) AS number")
     run, number = F.col("run"), F.col("number")
     camel, snake = F.replace(F.initcap(run), F.lit(" ")), F.translate(F.lower(run), " ", "_")
