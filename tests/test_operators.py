@@ -31,12 +31,23 @@ def ranges(spark):
     return spark.createDataFrame(data, "key string, first_day date, last_day date, weight int")
 
 
-def test_keys_are_hot_by_their_share_and_the_list_is_bounded(skewed, monkeypatch):
+def test_keys_are_hot_by_their_share_of_a_task_however_many_tasks_there_are(skewed, configure):
     hot = skew.find_hot_keys(skewed, ["key"])
     assert {row.key for row in skewed.filter(hot.matches()).collect()} == {0, None}
     assert not skew.find_hot_keys(skewed.sparkSession.range(5000).selectExpr("id % 100 k"), ["k"])
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
-    assert len(skew.find_hot_keys(skewed, ["key"]).slices) == 1
+    configure(skew.TASK_COUNT_SETTING, 800)
+    many = skewed.sparkSession.range(12_000).selectExpr("id % 1200 k")
+    assert len(skew.find_hot_keys(many, ["k"]).slices) == 1200
+
+
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, skewed, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    for width in (10, 2000):
+        lookup = spark.range(1).selectExpr("int(id) key", f"repeat('x', {width}) note")
+        joined = skew.lookup_join(skewed, lookup, ["key"])
+        assert ("Broadcast" in joined._jdf.queryExecution().toString()) == (width == 10)
+        assert joined.count() == skewed.filter("key = 0").count()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
