@@ -138,6 +138,7 @@ class Table:
         """Rewrite what many small changes have scattered. The rows stay the same."""
         state = _published(self.spark, self.path)
         folders = Counter(_partition_of(folder) for folder in state["folders"])
+        # The folders that merges have added wait for the rewrite that also drops their keys.
         limit = _MAX_FRAGMENTS + len(state["replaced"])
         if len(state["replaced"]) > _MAX_FRAGMENTS:
             self.refresh(self.read())
