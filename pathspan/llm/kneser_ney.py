@@ -3,9 +3,11 @@
 The smoothing is that of Chen and Goodman (1998). A trigram ``u v w`` is sharded by its middle word,
 so that one shard has every count of order two and three that its probability needs. A frequent
 middle word is sliced over several shards by ``u``, and its bigrams are copied to each slice. Words
-are hashed to 21-bit codes, which bounds every context and the one broadcast table, the unigrams.
+are hashed into two million buckets, which bounds every context and the two broadcast tables: the
+buckets' codes and their unigram probabilities.
 
-Counts and look-ups travel as compressed blocks of sorted keys, at about five bytes an n-gram.
+Counts and look-ups travel as compressed blocks of sorted keys. Frequent words have the lowest
+codes, which brings that to three or four bytes an n-gram.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pathspan.llm.arrays import expand, look_up, mix, run_bounds
+from pathspan.llm.compression import pack, pack_keys, unpack, unpack_keys
 from pathspan.llm.words import hash_words, text_chunks, texts_of
 from pathspan.operators.skew import task_count
 from pathspan.workspace import stored
@@ -31,7 +34,8 @@ Counts = tuple[np.ndarray, np.ndarray]
 
 WORD_BITS = 21
 CODES = 1 << WORD_BITS
-START, END = 0, 1
+START, END, UNKNOWN, _FIRST_WORD = range(4)
+BUCKETS = CODES - _FIRST_WORD
 
 _CHUNK_BYTES = 1 << 22
 _FEWEST_SHARDS = 16
@@ -52,26 +56,39 @@ _TEXT_KEYS = "array<struct<doc_id: bigint, text_hash: bigint>>"
 
 
 @dataclass(frozen=True)
-class Sharding:
-    """``count`` shards. The sorted ``frequent`` words are each spread over so many ``slices``."""
+class Vocabulary:
+    """Each bucket's code, and over how many ``shards`` each of the lowest codes is sliced."""
 
-    count: int
-    frequent: np.ndarray
+    codes: Broadcast
     slices: np.ndarray
+    shards: int
+
+    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The key, ``v u w``, of every trigram ``u v w``, and the row of its text."""
+        buckets, counts = _buckets(texts)
+        codes = np.insert(self.codes.value[buckets].astype(np.int64), np.cumsum(counts), END)
+        rows, places = expand(counts + 1)
+        middle, first = (np.where(places >= back, np.roll(codes, back), START) for back in (1, 2))
+        return middle << 2 * WORD_BITS | first << WORD_BITS | codes, rows
 
     def slices_of(self, words: np.ndarray) -> np.ndarray:
-        return look_up(self.frequent, self.slices, words, 1)
+        return self.slices.take(words, mode="clip")
+
+    def home_shards(self, words: np.ndarray) -> np.ndarray:
+        return (mix(words) % self.shards).view(np.int64)
 
-    def of_trigrams(self, keys: np.ndarray) -> np.ndarray:
+    def trigram_shards(self, keys: np.ndarray) -> np.ndarray:
         middle, first = keys >> 2 * WORD_BITS, (keys >> WORD_BITS) % CODES
-        return (middle + first % self.slices_of(middle)) % self.count
+        # A context with an unknown word has no counts, so any slice can answer for it.
+        salt = np.where((first == UNKNOWN) | (middle == UNKNOWN), np.arange(len(keys)), first)
+        return (self.home_shards(middle) + salt % self.slices_of(middle)) % self.shards
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
     """Blocks of trigram counts and of bigram continuation counts, and what is left to broadcast."""
 
-    sharding: Sharding
+    vocabulary: Vocabulary
     trigrams: DataFrame
     bigrams: DataFrame
     discounts: dict[int, np.ndarray]
@@ -85,17 +102,17 @@ def train_kneser_ney(trusted: DataFrame, shard_tokens: int = 1_500_000) -> Knese
     row counts again. Without rows, the model finds all words equally likely.
     """
     texts = trusted.select(F.col("text").cast("string"))
-    sharding = _plan_shards(texts, shard_tokens)
+    vocabulary = _vocabulary(texts, shard_tokens)
 
     def count(batches: Batches) -> Batches:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            keys, counts = _counted(_trigrams(chunk["text"])[0])
-            yield _blocks(keys, counts, sharding.of_trigrams(keys))
+            keys, counts = _counted(vocabulary.trigrams(chunk["text"])[0])
+            yield _blocks(keys, counts, vocabulary.trigram_shards(keys))
 
     def continue_bigrams(batches: Batches) -> Batches:
         for row in _rows(batches):
             keys, counts = _counted(_bigrams_of(_unpack_counts(row)[0]))
-            yield _blocks(keys, counts, (keys >> WORD_BITS) % sharding.count)
+            yield _blocks(keys, counts, vocabulary.home_shards(keys >> WORD_BITS))
 
     def last_words(batches: Batches) -> Iterator[np.ndarray]:
         return (_unpack_counts(row)[0] % CODES for row in _rows(batches))
@@ -104,10 +121,10 @@ def train_kneser_ney(trusted: DataFrame, shard_tokens: int = 1_500_000) -> Knese
     bigrams = _summed(trigrams, continue_bigrams, "bigrams")
     words, counts = _word_counts(bigrams, last_words)
     lowest = _Order(words, counts, estimate_discounts(_tally(counts)))
-    unigrams = lowest.interpolate(np.arange(CODES), 1 / (CODES - 1)).astype(np.float32)
+    unigrams = lowest.interpolate(np.arange(CODES), 1 / (BUCKETS + 1)).astype(np.float32)
     discounts = {2: _discounts_of(bigrams), 3: _discounts_of(trigrams)}
     shared = trusted.sparkSession.sparkContext.broadcast(unigrams)
-    return KneserNeyModel(sharding, trigrams, bigrams, discounts, shared)
+    return KneserNeyModel(vocabulary, trigrams, bigrams, discounts, shared)
 
 
 def cross_entropies(docs: DataFrame, model: KneserNeyModel, passes: int) -> DataFrame:
@@ -115,19 +132,19 @@ def cross_entropies(docs: DataFrame, model: KneserNeyModel, passes: int) -> Data
 
     The texts are joined to the counts in ``passes`` parts, so only one part is on disk at a time.
     """
-    sharding, discounts, unigrams = model.sharding, model.discounts, model.unigrams
+    vocabulary, discounts, unigrams = model.vocabulary, model.discounts, model.unigrams
     # A small model is copied into lanes, so that a large corpus can still use every task.
-    lanes = max(task_count(docs.sparkSession) // (sharding.count * passes), 1)
+    lanes = max(task_count(docs.sparkSession) // (vocabulary.shards * passes), 1)
 
     def ask(batches: Batches) -> Batches:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            yield _requests(chunk, sharding, lanes)
+            yield _requests(chunk, vocabulary, lanes)
 
     def answer(batches: Batches) -> Batches:
         for _, rows in groupby(_rows(batches), itemgetter("shard", "lane")):
             yield from _answer(rows, discounts, unigrams.value)
 
-    sliced = model.bigrams.mapInArrow(partial(_to_slices, sharding), from_arrow_schema(_BLOCKS))
+    sliced = model.bigrams.mapInArrow(partial(_to_slices, vocabulary), from_arrow_schema(_BLOCKS))
     counts = sliced.selectExpr("*", "2 AS order").union(model.trigrams.selectExpr("*", "3"))
     counts = counts.drop("tally").selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
@@ -156,13 +173,6 @@ def estimate_discounts(tally: Iterable[int]) -> np.ndarray:
     return np.array([0, *_USUAL_DISCOUNTS])
 
 
-def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of each text's words and of its end, and how many codes each text has."""
-    hashes, counts = hash_words(texts)
-    codes = (hashes % np.uint64(CODES - 2)).view(np.int64) + 2
-    return np.insert(codes, np.cumsum(counts), END), counts + 1
-
-
 class _Order:
     """The n-grams of one order. A key's last word is in its low bits, and its context above."""
 
@@ -178,27 +188,28 @@ class _Order:
         return look_up(self.keys, self.kept, keys) + passed * lower
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The key, ``v u w``, of every trigram ``u v w``, and the row of its text."""
-    codes, counts = word_codes(texts)
-    rows, places = expand(counts)
-    middle, first = (np.where(places >= back, np.roll(codes, back), START) for back in (1, 2))
-    return middle << 2 * WORD_BITS | first << WORD_BITS | codes, rows
+def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, counts = hash_words(texts)
+    return (hashes % BUCKETS).view(np.int64), counts
 
 
 def _bigrams_of(trigrams: np.ndarray) -> np.ndarray:
     return trigrams >> 2 * WORD_BITS << WORD_BITS | trigrams % CODES
 
 
-def _plan_shards(texts: DataFrame, shard_tokens: int) -> Sharding:
-    def codes(batches: Batches) -> Iterator[np.ndarray]:
-        return (word_codes(chunk["text"])[0] for chunk in text_chunks(batches))
+def _vocabulary(texts: DataFrame, shard_tokens: int) -> Vocabulary:
+    def buckets_of(batches: Batches) -> Iterator[np.ndarray]:
+        return (_buckets(chunk["text"])[0] for chunk in text_chunks(batches))
 
-    words, counts = _word_counts(texts, codes)
+    buckets, counts = _word_counts(texts, buckets_of)
+    order = np.argsort(-counts, kind="stable")
+    codes = np.full(BUCKETS, UNKNOWN, np.int32)
+    codes[buckets[order]] = _FIRST_WORD + np.arange(len(order))
     total = max(int(counts.sum()), 1)
     shards = max(-(-total // shard_tokens), _FEWEST_SHARDS)
-    slices = np.minimum(np.ceil(counts / total * shards * _SLICES_PER_SHARD), shards).astype(int)
-    return Sharding(shards, words[slices > 1], slices[slices > 1])
+    wanted = np.minimum(np.ceil(counts[order] / total * shards * _SLICES_PER_SHARD), shards)
+    slices = np.array([*[shards] * _FIRST_WORD, *wanted[wanted > 1], 1], np.int64)
+    return Vocabulary(texts.sparkSession.sparkContext.broadcast(codes), slices, shards)
 
 
 def _word_counts(rows: DataFrame, codes: Callable[[Batches], Iterator[np.ndarray]]) -> Counts:
@@ -233,40 +244,42 @@ def _discounts_of(blocks: DataFrame) -> np.ndarray:
     return estimate_discounts(blocks.agg(*sums).first())
 
 
-def _to_slices(sharding: Sharding, batches: Batches) -> Batches:
+def _to_slices(vocabulary: Vocabulary, batches: Batches) -> Batches:
     """Copy the bigrams of each word to all shards that have a slice of its trigrams."""
     for row in _rows(batches):
         keys, counts = _unpack_counts(row)
-        slices = sharding.slices_of(keys >> WORD_BITS)
+        slices = vocabulary.slices_of(keys >> WORD_BITS)
         for step in range(slices.max()):
             keys, counts, slices = (column[slices > step] for column in (keys, counts, slices))
-            shard = (row["shard"] + step) % sharding.count
+            shard = (row["shard"] + step) % vocabulary.shards
             yield _blocks(keys, counts, np.full(len(keys), shard))
 
 
-def _requests(chunk: pa.RecordBatch, sharding: Sharding, lanes: int) -> pa.RecordBatch:
+def _requests(chunk: pa.RecordBatch, vocabulary: Vocabulary, lanes: int) -> pa.RecordBatch:
     """Per shard, the trigrams that a chunk asks for, each with its place in a list of ``texts``."""
-    keys, rows = _trigrams(chunk["text"])
+    keys, rows = vocabulary.trigrams(chunk["text"])
     names = chunk.select(["doc_id", "text_hash"]).to_struct_array()
     lane = int(mix(names.field("doc_id").fill_null(0).to_numpy()).sum()) % lanes
     blocks = []
-    for shard, places in _by_shard(sharding.of_trigrams(keys)):
+    for shard, places in _by_shard(vocabulary.trigram_shards(keys)):
         bounds, order = run_bounds(rows[places]), np.argsort(keys[places])
         askers = expand(np.diff(bounds))[0][order]
         texts = names.take(rows[places[bounds[:-1]]])
         columns = {
             "shard": [shard],
             "lane": [lane],
-            "keys": [_pack(np.diff(keys[places[order]], prepend=0))],
-            "values": [_pack(askers)],
+            "keys": [pack_keys(keys[places[order]], WORD_BITS)],
+            "values": [pack(askers)],
             "texts": pa.ListArray.from_arrays([0, len(texts)], texts),
         }
         blocks.append(pa.record_batch(columns))
     return pa.concat_batches(blocks)
 
 
-def _answer(rows: Iterator[dict], discounts: dict[int, np.ndarray], unigrams: np.ndarray) -> Batches:
-    """Read a shard's counts, then sum the cost of each text's trigrams in the requests after them."""
+def _answer(
+    rows: Iterator[dict], discounts: dict[int, np.ndarray], unigrams: np.ndarray
+) -> Batches:
+    """Read a shard's counts, then sum each text's costs in the requests that follow them."""
     orders = {order: _Order(*_merged([]), discounts[order]) for order in discounts}
     for order, blocks in groupby(rows, itemgetter("order")):
         if order:
@@ -288,7 +301,7 @@ def _counted(keys: np.ndarray) -> Counts:
 
 
 def _merged(blocks: Iterable[dict]) -> Counts:
-    """The summed counts of ``blocks``. It merges as it reads, so memory follows the distinct keys."""
+    """The summed counts of ``blocks``. Merging as it reads, it holds few keys twice."""
 
     def add_up(parts: list[Counts]) -> Counts:
         keys, counts = map(np.concatenate, zip(*parts))
@@ -318,7 +331,7 @@ def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def _blocks(keys: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     """The sorted ``keys`` and their ``counts``, as one block for each of their ``shards``."""
     rows = [
-        (shard, _pack(np.diff(keys[own], prepend=0)), _pack(counts[own]), _tally(counts[own]))
+        (shard, pack_keys(keys[own], WORD_BITS), pack(counts[own]), _tally(counts[own]))
         for shard, own in _by_shard(shards)
     ]
     return pa.record_batch(list(map(list, zip(*rows))), _BLOCKS)
@@ -332,16 +345,5 @@ def _rows(batches: Batches) -> Iterator[dict]:
             yield dict(zip(batch.column_names, values))
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress integers, with their bytes of equal rank side by side."""
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd")
-    return np.frombuffer(np.frombuffer(planes, np.uint8).reshape(8, -1).T.tobytes(), "<i8")
-
-
 def _unpack_counts(block: dict) -> Counts:
-    return np.cumsum(_unpack(block["keys"])), _unpack(block["values"])
+    return unpack_keys(block["keys"], WORD_BITS), unpack(block["values"])[0]

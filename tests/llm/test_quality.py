@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from pathspan.llm.kneser_ney import CODES, train_kneser_ney
+from pathspan.llm.compression import pack_keys, unpack_keys
+from pathspan.llm.kneser_ney import BUCKETS, train_kneser_ney
 from pathspan.llm.quality import classify_quality
 from pathspan.llm.queries import quality_verdicts, read_table
 from tests.llm.corpus import ODD_TEXTS, documents, frame
@@ -34,10 +36,11 @@ def plain_model(texts: list):
 
     def probability(gram: tuple) -> float:
         if not gram:
-            return 1 / (CODES - 1)
+            return 1 / (BUCKETS + 1)
         count, lower = counts[len(gram)][gram], probability(gram[1:])
         kept = count - discounts[len(gram)][min(count, 3)]
-        return (kept + passed[gram[:-1]] * lower) / totals[gram[:-1]] if totals[gram[:-1]] else lower
+        total = totals[gram[:-1]]
+        return (kept + passed[gram[:-1]] * lower) / total if total else lower
 
     def perplexity(text: str | None) -> float:
         grams = trigrams(text)
@@ -71,15 +74,23 @@ def test_perplexities_and_thresholds_match_a_plain_model(spark, configure):
         assert row.kept == (row.perplexity <= row.threshold)
 
 
+def test_packed_keys_come_back():
+    fields = np.random.default_rng(1).choice([0, 1, 2, 300, 2**21 - 1], (3, 400))
+    keys = np.sort(fields[0] << 42 | fields[1] << 21 | fields[2])
+    for part in (keys, keys[200:], keys[:0]):
+        assert unpack_keys(pack_keys(part, 21), 21).tolist() == part.tolist()
+
+
 def test_empty_tables(spark):
     model = train_kneser_ney(documents(spark, []))
     row = classify_quality(frame(spark, [(1, "a b", "en")], SCHEMA), model, passes=1).first()
-    assert row.kept and row.perplexity == pytest.approx(CODES - 1, rel=1e-5)
+    assert row.kept and row.perplexity == pytest.approx(BUCKETS + 1, rel=1e-5)
     assert classify_quality(frame(spark, [], SCHEMA), model, passes=1).collect() == []
 
 
 def test_held_out_good_documents_stay_and_most_bad_ones_go(spark, medium_dir):
-    verdicts = quality_verdicts(spark, medium_dir).join(read_table(spark, medium_dir, "labels"), "doc_id")
+    labels = read_table(spark, medium_dir, "labels")
+    verdicts = quality_verdicts(spark, medium_dir).join(labels, "doc_id")
     unseen = verdicts.filter("held_out OR quality = 0").selectExpr("quality", "int(kept)")
     kept = dict(unseen.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.97 and kept[0] < 0.5
