@@ -30,7 +30,8 @@ _PIECES = pa.schema(
 # Each stream starts with no words remembered and ends with some bins part empty, so small
 # partitions are merged to about this size.
 _STREAM_DOCUMENTS = 16_384
-_CHUNK_BYTES = 1 << 21
+_ENCODED_BYTES = 1 << 22
+_LOT_BYTES = 1 << 21
 
 
 def pack_documents(
@@ -48,7 +49,7 @@ def pack_documents(
     unsigned 32-bit), ``sequence_id`` and ``offset`` (gapless from 0 within the sequence).
 
     Each partition is packed as a stream with at most ``open_bins`` sequences open, so nothing is
-    shuffled. Texts are tokenised two megabytes at a time, and each lot arrives longest piece first.
+    shuffled. Texts arrive in lots of two megabytes, each lot with its longest piece first.
     For retried tasks to pack alike, read ``docs`` from a table.
 
     A null text is empty, and so just ``end_id``. Every row is packed, also one with a null or a
@@ -60,11 +61,16 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     ending = np.array([end_id], ID_TYPE).tobytes()
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, bins = None, OpenBins(capacity, open_bins)
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
+        for chunk in text_chunks(batches, _ENCODED_BYTES):
             encoder = encoder or Encoder(definition.value)
-            encoded = zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"]))
+            yield chunk.append_column("ids", encoder.encode(chunk["text"]))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bins = OpenBins(capacity, open_bins)
+        for chunk in text_chunks(encode(batches), _LOT_BYTES):
+            encoded = zip(chunk["doc_id"].to_pylist(), chunk["ids"].to_pylist())
             pieces = [p for doc_id, ids in encoded for p in _cut(doc_id, ids + ending, capacity)]
             first_sequence = chunk["stream"][0].as_py() << 32
             for piece in sorted(pieces, key=itemgetter("length"), reverse=True):

@@ -2,21 +2,22 @@
 
 import os
 import string
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from pathspan.llm.arrays import binary_column
+
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 800_000
+_REMEMBERED_WORDS = 1_500_000
 _WORDS_AT_ONCE = 128
 _DIVIDER = "~"
 
 # Beyond Latin-1, lower-casing a letter can leave a mark that joins the punctuation after it.
-_LAST_LATIN_LETTER = "ÿ"
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 # On this text, encoding word by word must give a tokenizer's own ids before it is relied on.
 _PROBE = " The  quick\tfox's\n\n42 été.\r\n(end) " + " word".join(string.punctuation) + ". "
@@ -35,52 +36,46 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         (self.divider,) = self._ids([_DIVIDER])
-        self.is_wordwise = self._by_words(pa.array([_PROBE])) == self._whole([_PROBE])
+        probe = pa.array([_PROBE])
+        self.is_wordwise = self._by_words(probe).equals(self._whole(probe))
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as bytes of ``ID_TYPE``. A null text is empty."""
-        texts = texts.fill_null("")
-        return self._by_words(texts) if self.is_wordwise else self._whole(texts.to_pylist())
+        return (self._by_words if self.is_wordwise else self._whole)(texts.fill_null(""))
 
-    def _by_words(self, texts: pa.Array) -> list[bytes]:
+    def _by_words(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
-        self._learn([word for word in words if word not in self.known])
-        ids = pa.array([self.known[word] for word in words], pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
-
-    def _learn(self, words: list[str]) -> None:
-        known, parts, punctuated = self.known, set(), []
-        for word in words:
-            stem = word.rstrip(string.punctuation)
-            if stem != word and stem.isalpha() and stem[-1] <= _LAST_LATIN_LETTER:
-                punctuated.append((stem, word[len(stem) :]))
-                parts.update(part for part in punctuated[-1] if part not in known)
-            else:
-                parts.add(word)
-        new = list(parts)
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            lot = new[start : start + _WORDS_AT_ONCE]
-            known.update(zip(lot, self._together(lot)))
-        known.update((stem + signs, known[stem] + known[signs]) for stem, signs in punctuated)
-
-    def _together(self, words: list[str]) -> list[bytes]:
+        words = coded.dictionary
+        stems, signs = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LETTERS)
+        is_parted = pc.equal(pc.binary_join_element_wise(stems, signs, ""), words)
+        parts = self._look_up(pc.if_else(is_parted, stems, words), pc.if_else(is_parted, signs, ""))
+        ids = pc.binary_join_element_wise(parts[: len(words)], parts[len(words) :], b"")
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices)), b"")
+
+    def _look_up(self, *words: pa.Array) -> pa.Array:
+        """The ids of ``words``. If too many are known, those met first, the commonest, are kept."""
+        known = min(len(self.words), _REMEMBERED_WORDS)
+        coded = pa.concat_arrays([self.words[:known], *words]).dictionary_encode()
+        self.words = coded.dictionary
+        starts = range(known, len(self.words), _WORDS_AT_ONCE)
+        lots = [self._together(self.words[start : start + _WORDS_AT_ONCE]) for start in starts]
+        self.word_ids = pa.concat_arrays([self.word_ids[:known], *lots])
+        return self.word_ids.take(coded.indices[known:])
+
+    def _together(self, words: pa.Array) -> pa.Array:
         """Encode words in one call, with a divider between them unless that is ambiguous."""
-        (ids,) = self._ids([f" {_DIVIDER} ".join(words)])
-        cuts = np.flatnonzero(ids == self.divider) if len(self.divider) == 1 else ids[:0]
-        if len(cuts) != len(words) - 1:
+        (ids,) = self._ids([f" {_DIVIDER} ".join(words.to_numpy(zero_copy_only=False))])
+        cuts = np.flatnonzero(ids[:, None] == self.divider)
+        if len(self.divider) != 1 or len(cuts) != len(words) - 1:
             return self._whole(words)
-        data, width = ids.tobytes(), ID_TYPE.itemsize
-        ends = [-width, *(cuts * width).tolist(), len(data)]
-        return [data[start + width : end] for start, end in pairwise(ends)]
+        ends = np.append(cuts, len(ids)) - np.arange(len(words))
+        return binary_column(np.delete(ids, cuts), np.append(0, ends))
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [ids.tobytes() for ids in self._ids(texts)]
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array([ids.tobytes() for ids in self._ids(texts.to_pylist())], pa.binary())
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
