@@ -105,3 +105,12 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         waiting.append(batch.slice(last))
     if waiting:
         yield pa.concat_batches(waiting)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a Python worker outlives its tasks.
+
+    Arrow and NumPy have an allocator each, and each would else keep its own peak for good.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

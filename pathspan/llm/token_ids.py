@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pathspan.llm.arrays import binary_column
+from pathspan.llm.arrays import binary_column, release_memory
 
 ID_TYPE = np.dtype("<u4")
 
@@ -58,6 +58,7 @@ class Encoder:
     def _look_up(self, *words: pa.Array) -> pa.Array:
         """The ids of ``words``. If too many are known, those met first, the commonest, are kept."""
         known = min(len(self.words), _REMEMBERED_WORDS)
+        release_memory()
         coded = pa.concat_arrays([self.words[:known], *words]).dictionary_encode()
         self.words = coded.dictionary
         starts = range(known, len(self.words), _WORDS_AT_ONCE)

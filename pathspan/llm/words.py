@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathspan.llm.arrays import GOLDEN, expand, mix, offsets_of, run_bounds
+from pathspan.llm.arrays import GOLDEN, expand, mix, offsets_of, release_memory, run_bounds
 
 # What counts as a word wherever sizes and shingles are concerned.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -38,10 +38,12 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def text_chunks(batches: Iterator[Rows], size: int = 1 << 18) -> Iterator[Rows]:
     """Cut arrays of texts, or batches with a ``text``, to at most ``size`` bytes plus one text."""
     for batch in batches:
+        release_memory()
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
         lengths = pc.binary_length(texts).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(offsets_of(lengths)[:-1] // size)):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 class Words(NamedTuple):
