@@ -8,13 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pathspan.llm.token_ids import ID_TYPE, Encoder
-from pathspan.llm.words import text_chunks, texts_of
+from pathspan.llm.words import text_chunks
 
+_CARRIED = ["doc_id", "position"]
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -24,6 +25,7 @@ _PIECES = pa.schema(
         "token_ids": pa.binary(),
         "sequence_id": pa.int64(),
         "offset": pa.int64(),
+        "position": pa.int64(),
     }
 )
 
@@ -40,13 +42,15 @@ def pack_documents(
     capacity: int = 2048,
     end_id: int = 0,
     open_bins: int = 512,
+    position: Column | None = None,
 ) -> DataFrame:
     """One row per piece of a document, with the sequence of at most ``capacity`` ids that holds it.
 
     A document is its ids by the ``tokenizers`` file, then ``end_id``. Only one that is longer than
     ``capacity`` is cut, into full pieces and a remainder. The columns are ``doc_id``, ``piece``
     (from 0), ``start`` (the document's ids before it), ``length``, ``token_ids`` (little-endian
-    unsigned 32-bit), ``sequence_id`` and ``offset`` (gapless from 0 within the sequence).
+    unsigned 32-bit), ``sequence_id`` and ``offset`` (gapless from 0 within the sequence). A whole
+    number given as a document's ``position`` is passed on to its pieces, to order the sequences by.
 
     Each partition is packed as a stream with at most ``open_bins`` sequences open, so nothing is
     shuffled. Texts arrive in lots of two megabytes, each lot with its longest piece first.
@@ -70,25 +74,30 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(capacity, open_bins)
         for chunk in text_chunks(encode(batches), _LOT_BYTES):
-            encoded = zip(chunk["doc_id"].to_pylist(), chunk["ids"].to_pylist())
-            pieces = [p for doc_id, ids in encoded for p in _cut(doc_id, ids + ending, capacity)]
+            encoded = zip(chunk.select(_CARRIED).to_pylist(), chunk["ids"].to_pylist())
+            pieces = [p for doc, ids in encoded for p in _cut(doc, ids + ending, capacity)]
             first_sequence = chunk["stream"][0].as_py() << 32
             for piece in sorted(pieces, key=itemgetter("length"), reverse=True):
                 number, offset = bins.place(piece["length"])
                 piece.update(sequence_id=first_sequence + number, offset=offset)
             yield pa.RecordBatch.from_pylist(pieces, _PIECES)
 
-    streams = texts_of(docs).coalesce(max(math.ceil(docs.count() / _STREAM_DOCUMENTS), 1))
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"),
+        F.col("text").cast("string"),
+        F.lit(position).cast("bigint").alias("position"),
+    )
+    streams = texts.coalesce(max(math.ceil(docs.count() / _STREAM_DOCUMENTS), 1))
     numbered = streams.withColumn("stream", F.spark_partition_id())
     return numbered.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
-def _cut(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[dict]:
+def _cut(doc: dict, ids: bytes, capacity: int) -> Iterator[dict]:
     width = ID_TYPE.itemsize
     for piece, start in enumerate(range(0, len(ids) // width, capacity)):
         part = ids[start * width : (start + capacity) * width]
         length = len(part) // width
-        yield dict(doc_id=doc_id, piece=piece, start=start, length=length, token_ids=part)
+        yield dict(doc, piece=piece, start=start, length=length, token_ids=part)
 
 
 class OpenBins:

@@ -44,13 +44,14 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
+def packed_pieces(docs: DataFrame, position: Column | None = None) -> DataFrame:
     """``docs`` in sequences of 2,048 ids by the tokenizer in ``TOKENIZER_DIR``, with checksums."""
-    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = pack_documents(docs, tokenizer_file, position=position)
     return pieces.select(
         *("doc_id", "piece", "start", "length"),
         F.crc32("token_ids").alias("ids_crc32"),
-        *("sequence_id", "offset", "token_ids"),
+        *("sequence_id", "offset", "token_ids", "position"),
     )
 
 
@@ -92,7 +93,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document, with its token ids and its place in the training sequences."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("position")
 
 
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
