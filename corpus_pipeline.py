@@ -42,8 +42,13 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack every row. A document that the mix repeats has its pieces as often."""
-    return packed_pieces(docs)
+    """Tokenise and pack every row. A document that the mix repeats has its pieces as often.
+
+    The mix is stored sorted, so the number of a row's file is its ``position`` in the curriculum.
+    Train on the sequences in the order of their lowest position.
+    """
+    file_number = F.regexp_extract(F.input_file_name(), "/part-([0-9]+)[^/]*$", 1)
+    return packed_pieces(docs, file_number.try_cast("bigint"))
 
 
 STAGES = [
