@@ -40,6 +40,7 @@ def test_stages_drop_mask_repeat_and_pack(spark, folder):
     from_source = Counter(row.source for row in results[3])
     assert abs(from_source["a"] / from_source["b"] - 5 / 2) < 0.1
     assert packed == mixed and max(mixed.values()) == 3
+    assert min(piece.position for piece in results[4]) == 0
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, folder):
