@@ -20,27 +20,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pathspan.llm.arrays import unite
 from pathspan.operators.graph import connected_components
 from pathspan.operators.ordered import with_row_number
-from pathspan.operators.skew import null_safe_join
+from pathspan.operators.skew import null_safe_join, task_count
 from pathspan.workspace import checkpoint, stored
 
 _LEAF_ROWS = 256
+_FEWEST_BLOCK_ROWS = 4 * _LEAF_ROWS
 _FAN_OUT = 32
-_ROUNDING = 1e-9
+
+# Positions travel in single precision, so epsilon is widened by more than that can move them.
+_ROUNDING = 1e-6
+
+# ``length`` is the number of a vector's components, and ``width`` the bytes of each.
+_BLOCKS = pa.schema(
+    {"block": pa.int64(), "length": pa.int32(), "width": pa.int32(), "points": pa.binary()}
+)
 
 
 def embedding_duplicates(
-    vectors: DataFrame, threshold: float = 0.9, dimensions: int = 8, block_rows: int = 4096
+    vectors: DataFrame, threshold: float = 0.9, dimensions: int = 8, block_bytes: int = 32 << 20
 ) -> DataFrame:
     """Per row ``(vec_id, embedding)``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two rows link if their cosine, in double precision, is at least ``threshold``. ``component_id``
     is the lowest id that links lead to, and that row is ``kept``. The grid has ``dimensions`` axes,
-    and a task holds two blocks of ``block_rows`` at a time. Links are counted, never listed, and
-    identical vectors are compared once.
+    and a task holds two blocks of at most ``block_bytes`` of vectors at a time. Links are counted,
+    never listed, and identical vectors are compared once.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and nor do vectors of unequal lengths. Repeated rows link like any copies, and rows that share
@@ -58,9 +67,11 @@ def embedding_duplicates(
     points = points.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
 
     epsilon = math.sqrt(2 - 2 * threshold) + _ROUNDING
-    ranked = _in_grid_order(stored(points, "distinct-vectors"), dimensions, epsilon)
-    ranked = stored(ranked.withColumn("block", F.expr(f"rank div {block_rows}")), "grid-order")
-    blocks = ranked.groupBy("block").applyInArrow(_pack, "block bigint, length int, points binary")
+    points = stored(points, "distinct-vectors")
+    block = F.expr(f"(rank - 1) div {block_rows(points, block_bytes)}")
+    ranked = _in_grid_order(points, dimensions, epsilon).withColumn("block", block)
+    ranked = stored(ranked, "grid-order")
+    blocks = ranked.groupBy("block").applyInArrow(_pack, from_arrow_schema(_BLOCKS))
     sides = _close_blocks(ranked, dimensions, epsilon).withColumn(
         "block", F.explode(F.array_distinct(F.array("low", "high")))
     )
@@ -85,6 +96,17 @@ def embedding_duplicates(
     )
 
 
+def block_rows(points: DataFrame, block_bytes: int) -> int:
+    """The most rows to a block that fit in ``block_bytes`` and still give every task a pair.
+
+    A vector is shuffled once for each block that its own is close to, so fewer blocks cost less.
+    """
+    count, longest = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    blocks = math.ceil(math.sqrt(2 * task_count(points.sparkSession)))
+    fitting = max(block_bytes // (np.float64().itemsize * (longest or 1)), 1)
+    return min(max(math.ceil(count / blocks), _FEWEST_BLOCK_ROWS), fitting)
+
+
 def _in_grid_order(points: DataFrame, dimensions: int, epsilon: float) -> DataFrame:
     """Add each point's ``position`` on the leading axes, and its ``rank`` by grid cell."""
     principal = _principal_axes(points, dimensions)
@@ -92,10 +114,10 @@ def _in_grid_order(points: DataFrame, dimensions: int, epsilon: float) -> DataFr
     @F.arrow_udf("array<double>")
     def position(embeddings: pa.Array) -> pa.Array:
         positions = np.zeros((len(embeddings), dimensions))
-        for rows, units in _unit_vectors(embeddings):
-            length = units.shape[1]
+        for rows, matrix in _matrices(embeddings):
+            length = matrix.shape[1]
             axes = principal if length == len(principal) else np.eye(length, dimensions)
-            positions[rows, : axes.shape[1]] = units @ axes
+            positions[rows, : axes.shape[1]] = _unit_vectors(matrix) @ axes
         offsets = np.arange(len(embeddings) + 1) * dimensions
         return pa.ListArray.from_arrays(offsets, positions.ravel())
 
@@ -115,8 +137,8 @@ def _principal_axes(points: DataFrame, count: int) -> np.ndarray:
         # With a 1 appended to each vector, one product holds their count, sum and squares.
         products = np.zeros((length + 1, length + 1))
         for batch in batches:
-            for _, units in _unit_vectors(batch["embedding"]):
-                extended = np.column_stack((units, np.ones(len(units))))
+            for _, matrix in _matrices(batch["embedding"]):
+                extended = np.column_stack((_unit_vectors(matrix), np.ones(len(matrix))))
                 products += extended.T @ extended
         yield pa.record_batch({"cell": np.flatnonzero(products), "value": products[products != 0]})
 
@@ -158,44 +180,65 @@ def _close_blocks(ranked: DataFrame, dimensions: int, epsilon: float) -> DataFra
     return pairs
 
 
-def _unit_vectors(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length of vector: which rows have it, and those vectors at length 1."""
+def _matrices(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of vector: which rows have it, and those vectors."""
     lengths = embeddings.value_lengths().to_numpy()
     for length in np.unique(lengths):
         rows = lengths == length
-        matrix = embeddings.filter(rows).flatten().to_numpy().reshape(-1, length)
-        # Scaling first keeps the squares of huge and tiny components in range.
-        matrix = matrix / np.abs(matrix).max(1, keepdims=True)
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        yield rows, embeddings.filter(rows).flatten().to_numpy().reshape(-1, length)
 
 
-def _point_type(length: int, dimensions: int) -> np.dtype:
+def _unit_vectors(matrix: np.ndarray) -> np.ndarray:
+    units = matrix.astype(np.float64)
+    # Scaling first keeps the squares of huge and tiny components in range.
+    units /= np.abs(units).max(1, keepdims=True)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    return units
+
+
+def _point_type(length: int, width: int, dimensions: int) -> np.dtype:
     numbers = [(name, "<i8") for name in ("rank", "first_id", "copies")]
-    return np.dtype([*numbers, ("position", "<f8", (dimensions,)), ("unit", "<f8", (length,))])
+    coordinates = [("position", "<f4", (dimensions,)), ("vector", f"<f{width}", (length,))]
+    return np.dtype(numbers + coordinates)
 
 
 def _pack(block: pa.Table) -> pa.Table:
-    """A block's points in rank order, as one cell of bytes for each length of vector."""
+    """A block's points in rank order, as one cell of bytes for each length of vector.
+
+    Vectors are packed in single precision if that loses nothing.
+    """
     block, packed = block.sort_by("rank"), []
     positions = block["position"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-    for rows, units in _unit_vectors(block["embedding"].combine_chunks()):
+    for rows, matrix in _matrices(block["embedding"].combine_chunks()):
         numbers = [block[name].to_numpy()[rows] for name in ("rank", "first_id", "copies")]
-        kind = _point_type(units.shape[1], positions.shape[1])
-        points = np.rec.fromarrays([*numbers, positions[rows], units], kind)
-        packed.append((block["block"][0].as_py(), np.int32(units.shape[1]), points.tobytes()))
-    return pa.table(list(map(list, zip(*packed))), ["block", "length", "points"])
+        with np.errstate(over="ignore"):
+            width = 4 if (matrix.astype(np.float32) == matrix).all() else 8
+        kind = _point_type(matrix.shape[1], width, positions.shape[1])
+        points = np.rec.fromarrays([*numbers, positions[rows], matrix], kind)
+        packed.append((block["block"][0].as_py(), matrix.shape[1], width, points.tobytes()))
+    return pa.table(list(map(list, zip(*packed))), schema=_BLOCKS)
 
 
 def _join_blocks(pair: pa.Table, dimensions: int, threshold: float, epsilon: float) -> pa.Table:
     """For each linked point of one block or two: its links here, and a root that they lead to."""
-    kind = _point_type(pair["length"][0].as_py(), dimensions)
-    cells = pair["points"].to_pylist()
-    points = np.frombuffer(b"".join(cells), kind)
-    first = range(len(cells[0]) // kind.itemsize)
-    second = range(len(first), len(points)) or first
-    units, copies = np.ascontiguousarray(points["unit"]), points["copies"]
-    links, roots = np.zeros(len(points), np.int64), np.arange(len(points))
-    for a, b in close_intervals(points["position"], first, second, epsilon):
+    sides = [
+        np.frombuffer(side["points"], _point_type(side["length"], side["width"], dimensions))
+        for side in pair.to_pylist()
+    ]
+    ranks, ids, copies, positions = (
+        np.concatenate([side[name] for side in sides])
+        for name in ("rank", "first_id", "copies", "position")
+    )
+    units = np.concatenate([_unit_vectors(side["vector"]) for side in sides])
+    first = range(len(sides[0]))
+    second = range(len(first), len(units)) or first
+    # Single precision rules intervals out in half the time, and errs by less than this margin.
+    rough = units.astype(np.float32)
+    rough_threshold = threshold - (units.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    links, roots = np.zeros(len(units), np.int64), np.arange(len(units))
+    for a, b in close_intervals(positions.astype(np.float64), first, second, epsilon):
+        if (rough[a.start : a.stop] @ rough[b.start : b.stop].T).max() < rough_threshold:
+            continue
         cosines = units[a.start : a.stop] @ units[b.start : b.stop].T
         left, right = np.divmod(np.flatnonzero(cosines >= threshold), len(b))
         once = left + a.start < right + b.start
@@ -203,10 +246,9 @@ def _join_blocks(pair: pa.Table, dimensions: int, threshold: float, epsilon: flo
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         unite(roots, left, right)
-    ids = points["first_id"].copy()
     lowest = ids.copy()
     np.minimum.at(lowest, roots, ids)
-    columns = {"rank": points["rank"].copy(), "links": links, "node": ids, "root": lowest[roots]}
+    columns = {"rank": ranks, "links": links, "node": ids, "root": lowest[roots]}
     return pa.table(columns).filter(links > 0)
 
 

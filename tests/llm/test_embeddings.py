@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from pathspan.llm.embeddings import close_intervals, embedding_duplicates
+from pathspan.llm.embeddings import block_rows, close_intervals, embedding_duplicates
 from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, lowest_reachable
 
@@ -19,17 +19,29 @@ def brute_force(vectors: np.ndarray, threshold: float) -> list[tuple]:
     return [(row, linked[row].sum() - 1, root, row == root) for row, root in roots.items()]
 
 
-@pytest.mark.parametrize(("length", "threshold", "block_rows"), [(24, 0.9, 600), (3, 0.995, 25)])
-def test_links_and_components_match_brute_force(spark, length, threshold, block_rows):
+@pytest.mark.parametrize(("length", "threshold", "per_block"), [(24, 0.9, 600), (3, 0.995, 25)])
+def test_links_and_components_match_brute_force(spark, length, threshold, per_block):
     rng = np.random.default_rng(length)
     spread = rng.normal(size=(600, length))
     near = spread[rng.integers(0, 20, 300)] + rng.normal(scale=0.35, size=(300, length))
     vectors = rng.permutation(np.vstack([spread, near, spread[[0] * 400]]))
     rows = frame(spark, enumerate(vectors.tolist()), SCHEMA)
-    found = embedding_duplicates(rows, threshold, block_rows=block_rows)
+    found = embedding_duplicates(rows, threshold, block_bytes=per_block * length * 8)
     assert_same_rows(found.collect(), brute_force(vectors, threshold))
 
 
+def test_cosines_next_to_the_threshold_are_told_apart_in_blocks_of_either_precision(spark):
+    angles = [math.acos(0.9 + 1e-12), -math.acos(0.9 - 1e-12)]
+    vectors = np.array([[1, 0], *([math.cos(angle), math.sin(angle)] for angle in angles)])
+    found = embedding_duplicates(frame(spark, enumerate(vectors.tolist()), SCHEMA), block_bytes=1)
+    assert_same_rows(found.collect(), [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])
+
+
+def test_blocks_grow_with_the_rows_up_to_their_bytes(spark):
+    tables = [spark.range(n).selectExpr("array(1D, 0D) AS embedding") for n in (8000, 40000, 90000)]
+    assert [block_rows(table, 16 * 15000) for table in tables] == [2000, 10000, 15000]
+
+
 def test_distant_intervals_are_skipped():
     rows = range(256 * 64)
     pairs = list(close_intervals(np.linspace(-1, 1, len(rows))[:, None], rows, rows, 0.01))
