@@ -15,7 +15,7 @@ from pathspan.llm.packing import pack_documents
 from pathspan.llm.quality import classify_quality
 from pathspan.llm.secret_scan import PATTERNS, find_secrets, fit_secret_model, labelled_samples
 from pathspan.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from pathspan.llm.urls import ALLOW, BLOCK, judge_urls
+from pathspan.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
 from pathspan.llm.words import texts_of
 from pathspan.operators.groups import rows_with_keys
 from pathspan.sources.inputs import input_path
@@ -69,7 +69,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict, by ``URL_RULES`` or else by the models that they train."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ import string
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pathspan.operators.skew import broadcast_if_small, null_safe_join
+from pathspan.operators.skew import broadcast_if_small, lookup_join, null_safe_join
 from pathspan.workspace import stored
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
@@ -36,17 +36,22 @@ class UrlModels:
     min_context: int = 2
 
 
+def rule_table(spark: SparkSession, rules: Mapping[str, str]) -> DataFrame:
+    """A short list of rules, each mapped to its verdict, as a table ``(rule, verdict)``."""
+    columns = {"rule": list(rules), "verdict": list(rules.values())}
+    lists = [F.lit(values).cast("array<string>").alias(name) for name, values in columns.items()]
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*lists)))
+
+
 def judge_urls(
-    pages: DataFrame,
-    rules: Mapping[str, str],
-    threshold: float = 0.5,
-    models: UrlModels = UrlModels(),
+    pages: DataFrame, rules: DataFrame, threshold: float = 0.5, models: UrlModels = UrlModels()
 ) -> DataFrame:
     """Per row ``(page_id, url)``: its ``host``, ``path``, ``rule``, ``verdict`` and model scores.
 
-    ``rules`` maps a host and path, such as ``example.org/fr/``, to ``allow`` or ``block``. A rule
-    fits its host and all subdomains if the URL's path starts with its own. The longest wins, and of
-    equally long ones that with the longer host. Without a rule, a URL is blocked if its
+    ``rules`` is a table of any size. Each ``rule`` is a host and path, such as ``example.org/fr/``,
+    and its ``verdict`` is ``allow`` or ``block``; anything else raises ``ValueError``. A rule fits
+    its host and all subdomains if the URL's path starts with its own. The longest wins, then that
+    with the longer host, then one that blocks. Without a rule, a URL is blocked if its
     ``block_probability``, calibrated from ``log_ratio``, is above ``threshold``.
 
     A null URL, or one without ``://``, has an empty host and path and is left to the models. Until
@@ -60,7 +65,7 @@ def judge_urls(
         F.regexp_extract(url, _PARTS, 2).alias("path"),
         _shape(url).alias("shape"),
     )
-    urls = urls.withColumn("fit", _best_rule(rules)).select("*", "fit.*").drop("fit")
+    urls = null_safe_join(urls, _best_rules(urls, rules), ["host", "path"], "left")
     urls = stored(urls.withColumn("key", F.xxhash64("shape")), "urls")
     shapes = urls.groupBy("key", "shape").agg(
         *[F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS]
@@ -84,21 +89,30 @@ def _shape(url: Column) -> Column:
     return F.translate(F.regexp_replace(F.lower(url), "^[a-z]+://", ""), "123456789", "0" * 9)
 
 
-def _best_rule(rules: Mapping[str, str]) -> Column:
-    """The winning ``(rule, verdict)`` for a row's ``host`` and ``path``, or null."""
-    if any("/" not in rule or verdict not in VERDICTS for rule, verdict in rules.items()):
+def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The winning ``rule`` and ``verdict`` of each ``host`` and ``path`` that some rule fits.
+
+    A URL looks up the domains that its host ends with, and then its path cut to each length that
+    their rules have. So its work does not grow with the number of rules.
+    """
+    rule, verdict = F.col("rule"), F.col("verdict")
+    domain = F.substring_index(rule, "/", 1)
+    is_valid = (rule.contains("/") & verdict.isin(*VERDICTS)).eqNullSafe(True)
+    invalid, depth = rules.agg(F.count_if(~is_valid), F.max(F.size(F.split(domain, "[.]")))).first()
+    if invalid:
         raise ValueError(f"each rule must be host/path, and lead to one of {VERDICTS}")
-    ranked = sorted(rules, key=lambda rule: (-len(rule), -rule.index("/")))
-    columns = {
-        "rule": ranked,
-        "verdict": [rules[rule] for rule in ranked],
-        "domain": ["." + rule[: rule.index("/")].lower() for rule in ranked],
-        "prefix": [rule[rule.index("/") :] for rule in ranked],
-    }
-    table = F.arrays_zip(*[F.lit(v).cast("array<string>").alias(k) for k, v in columns.items()])
-    dotted = F.concat(F.lit("."), "host")
-    fits = F.filter(table, lambda r: dotted.endswith(r.domain) & F.col("path").startswith(r.prefix))
-    return F.get(fits, 0).dropFields("domain", "prefix")
+    prefix = F.substr(rule, F.length(domain) + 1).alias("prefix")
+    listed = rules.select(rule, verdict, _lower_ascii(domain).alias("domain"), prefix)
+    lengths = listed.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+
+    endings = [F.substring_index("host", ".", -1 - dots) for dots in range(depth or 1)]
+    domains = F.explode(F.array_distinct(F.array(*endings))).alias("domain")
+    tried = lookup_join(urls.select("host", "path", domains), lengths, ["domain"])
+    prefixes = F.explode(F.transform("lengths", lambda length: F.left("path", length)))
+    fitting = lookup_join(tried.withColumn("prefix", prefixes), listed, ["domain", "prefix"])
+    best = F.max(F.struct(F.length(rule), F.length("domain"), verdict, rule)).alias("best")
+    winners = fitting.groupBy("host", "path").agg(best)
+    return winners.select("host", "path", "best.rule", "best.verdict")
 
 
 def _is_held_out() -> Column:

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pathspan.llm.queries import URL_RULES
-from pathspan.llm.urls import UrlModels, judge_urls
+from pathspan.llm.urls import UrlModels, judge_urls, rule_table
+from pathspan.operators import skew
 from tests.llm.corpus import frame, prose
 
 SCHEMA = "page_id bigint, url string"
@@ -28,11 +29,45 @@ def test_longest_fitting_rule_wins(spark):
         (None, "", "", None),
         (None, "", "", None),
     ]
-    judged = judge_urls(frame(spark, enumerate(case[0] for case in cases), SCHEMA), URL_RULES)
+    pages = frame(spark, enumerate(case[0] for case in cases), SCHEMA)
+    judged = judge_urls(pages, rule_table(spark, URL_RULES))
     for row, case in zip(sorted(judged.collect()), cases, strict=True):
         assert row[1 : len(case)] == case[1:] and row.verdict in ("allow", "block")
 
 
+def test_rules_too_many_to_broadcast_match_a_plain_search(spark, monkeypatch, split_hot_keys):
+    rng = random.Random(1)
+
+    def address() -> str:
+        host = ".".join(rng.choices(["a", "b", "ab", "org"], k=rng.randint(2, 4)))
+        return host + "/" + "".join(rng.choices("xy/", k=rng.randrange(4)))
+
+    def winner(url: str) -> tuple:
+        host, path = url.split("/", 1)
+        fitting = [
+            (len(rule), len(domain), verdict, rule)
+            for rule, verdict in rules
+            for domain, prefix in [rule.split("/", 1)]
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        return max(fitting, default=())[2:]
+
+    rules = [(address(), rng.choice(["allow", "block"])) for _ in range(200)]
+    rules += [("hot.org/", "block"), ("hot.org/", "allow")]
+    urls = [address() for _ in range(400)] + ["hot.org/x"] * 200
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    pages = frame(spark, enumerate(f"http://{url}" for url in urls), SCHEMA)
+    table = frame(spark, rules, "rule string, verdict string")
+    judged = sorted(judge_urls(pages, table, models=UrlModels(2)).collect())
+    assert [(row.verdict, row.rule) if row.rule else () for row in judged] == [*map(winner, urls)]
+
+
+@pytest.mark.parametrize("rules", [{"net": "block"}, {"net/": "ban"}, {None: "block"}])
+def test_malformed_rules_are_refused(spark, rules):
+    with pytest.raises(ValueError):
+        judge_urls(frame(spark, [], SCHEMA), rule_table(spark, rules))
+
+
 def witten_bell(texts: list[str], order: int):
     after = defaultdict(Counter)
 
@@ -61,7 +96,8 @@ def test_models_carry_the_rules_over_to_unlisted_hosts(spark):
     hosts = [("good.org", "allow"), ("bad.org", "block"), *[("new.com", v) for v in topics]]
     wanted = {f"{h}/{topics[v]}/{prose(rng, 1)}": v for h, v in hosts for _ in range(40)}
     pages = frame(spark, enumerate(f"http://{url}" for url in wanted), SCHEMA)
-    judged = judge_urls(pages, {"good.org/": "allow", "bad.org/": "block"}, models=UrlModels(3))
+    rules = rule_table(spark, {"good.org/": "allow", "bad.org/": "block"})
+    judged = judge_urls(pages, rules, models=UrlModels(3))
     judged = judged.withColumn("url", F.concat("host", "path"))
     rows = judged.withColumn("trains", F.pmod(F.xxhash64("url"), F.lit(5)) > 0).collect()
     assert {row.url: row.verdict for row in rows} == wanted
@@ -76,5 +112,6 @@ def test_models_carry_the_rules_over_to_unlisted_hosts(spark):
 
 def test_without_both_kinds_of_example_nothing_more_is_blocked(spark):
     pages = frame(spark, [(1, "http://a.net/"), (None, "http://a.net.org/")], SCHEMA)
-    assert judge_urls(pages, {"net/": "block"}).filter("rule IS NULL").first().verdict == "allow"
-    assert judge_urls(frame(spark, [], SCHEMA), {}).collect() == []
+    judged = judge_urls(pages, rule_table(spark, {"net/": "block"}))
+    assert judged.filter("rule IS NULL").first().verdict == "allow"
+    assert judge_urls(frame(spark, [], SCHEMA), rule_table(spark, {})).collect() == []
