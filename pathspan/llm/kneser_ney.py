@@ -7,13 +7,14 @@ are hashed into two million buckets, which bounds every context and the two broa
 buckets' codes and their unigram probabilities.
 
 Counts and look-ups travel as compressed blocks of sorted keys. Frequent words have the lowest
-codes, which brings that to three or four bytes an n-gram.
+codes, which brings that to three or four bytes an n-gram. A look-up names its text by the row in a
+chunk, and the answers go back to that chunk, so ids travel once however many shards there are.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, pairwise
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -41,6 +42,7 @@ _CHUNK_BYTES = 1 << 22
 _FEWEST_SHARDS = 16
 _SLICES_PER_SHARD = 4
 _MERGE_KEYS = 1 << 21
+_ANSWERS_PER_BATCH = 64
 
 # Log-probabilities are summed as integers, so that the order of adding changes nothing.
 _UNITS_PER_NAT = 1_000_000
@@ -52,7 +54,13 @@ _USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
 _BLOCKS = pa.schema(
     {"shard": pa.int64(), "keys": pa.binary(), "values": pa.binary(), "tally": pa.list_(pa.int64())}
 )
-_TEXT_KEYS = "array<struct<doc_id: bigint, text_hash: bigint>>"
+
+# Only the first block of a chunk carries its ``texts``, each with its number of trigrams.
+_TEXTS = pa.list_(pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64(), "n": pa.int64()}))
+_ANSWERS = pa.schema({"chunk": pa.int64(), "values": pa.binary(), "texts": _TEXTS})
+_REQUESTS = pa.schema([("shard", "int64"), ("lane", "int64"), ("keys", "binary"), *_ANSWERS])
+
+_CHANGED_INPUT = "a retried task met the documents in a different order; store them in a table"
 
 
 @dataclass(frozen=True)
@@ -131,34 +139,37 @@ def cross_entropies(docs: DataFrame, model: KneserNeyModel, passes: int) -> Data
     """Per distinct ``doc_id`` and ``text_hash``, the ``entropy`` in nats a word, its end included.
 
     The texts are joined to the counts in ``passes`` parts, so only one part is on disk at a time.
+    For a retried task to cut the same chunks, read ``docs`` from a table.
     """
     vocabulary, discounts, unigrams = model.vocabulary, model.discounts, model.unigrams
     # A small model is copied into lanes, so that a large corpus can still use every task.
     lanes = max(task_count(docs.sparkSession) // (vocabulary.shards * passes), 1)
 
     def ask(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
-            yield _requests(chunk, vocabulary, lanes)
+        for number, chunk in enumerate(text_chunks(batches, _CHUNK_BYTES)):
+            yield _requests(chunk, number, vocabulary, lanes)
 
     def answer(batches: Batches) -> Batches:
         for _, rows in groupby(_rows(batches), itemgetter("shard", "lane")):
-            yield from _answer(rows, discounts, unigrams.value)
+            answers = _answers(rows, discounts, unigrams.value)
+            while some := list(islice(answers, _ANSWERS_PER_BATCH)):
+                chunks, values, texts = zip(*some)
+                yield pa.record_batch([chunks, values, _text_lists(texts)], _ANSWERS)
 
     sliced = model.bigrams.mapInArrow(partial(_to_slices, vocabulary), from_arrow_schema(_BLOCKS))
     counts = sliced.selectExpr("*", "2 AS order").union(model.trigrams.selectExpr("*", "3"))
     counts = counts.drop("tally").selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-    texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
+    marks = {"text_hash": F.xxhash64("text"), "partition": F.spark_partition_id()}
     parts = []
     for part in range(passes):
-        requests = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == part).mapInArrow(
-            ask, f"shard bigint, lane bigint, keys binary, values binary, texts {_TEXT_KEYS}"
-        )
+        texts = texts_of(docs).filter(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == part)
+        requests = texts.withColumns(marks).mapInArrow(ask, from_arrow_schema(_REQUESTS))
         joined = counts.unionByName(requests, allowMissingColumns=True).repartition("shard", "lane")
         ordered = joined.sortWithinPartitions("shard", "lane", F.asc_nulls_last("order"))
-        sums = ordered.mapInArrow(answer, "doc_id bigint, text_hash bigint, n bigint, cost bigint")
-        entropy = F.sum("cost") / F.sum("n") / _UNITS_PER_NAT
-        totals = sums.groupBy("doc_id", "text_hash").agg(entropy.alias("entropy"))
-        parts.append(stored(totals, "entropies"))
+        answers = ordered.mapInArrow(answer, from_arrow_schema(_ANSWERS)).repartition("chunk")
+        gathered = answers.sortWithinPartitions("chunk", F.isnull("texts"))
+        totals = gathered.mapInArrow(_entropies, "doc_id bigint, text_hash bigint, entropy double")
+        parts.append(stored(totals.distinct(), "entropies"))
     return reduce(lambda done, part: done.union(part), parts)
 
 
@@ -255,30 +266,28 @@ def _to_slices(vocabulary: Vocabulary, batches: Batches) -> Batches:
             yield _blocks(keys, counts, np.full(len(keys), shard))
 
 
-def _requests(chunk: pa.RecordBatch, vocabulary: Vocabulary, lanes: int) -> pa.RecordBatch:
-    """Per shard, the trigrams that a chunk asks for, each with its place in a list of ``texts``."""
+def _requests(
+    chunk: pa.RecordBatch, number: int, vocabulary: Vocabulary, lanes: int
+) -> pa.RecordBatch:
+    """Per shard, the trigrams that a partition's chunk asks for, each with the row of its text."""
     keys, rows = vocabulary.trigrams(chunk["text"])
-    names = chunk.select(["doc_id", "text_hash"]).to_struct_array()
-    lane = int(mix(names.field("doc_id").fill_null(0).to_numpy()).sum()) % lanes
+    fields = [chunk["doc_id"], chunk["text_hash"], np.bincount(rows)]
+    texts = pa.StructArray.from_arrays(fields, fields=_TEXTS.value_type.fields)
+    # The name depends on the chunk's place and rows, so answers never reach different texts.
+    cells = [chunk[name].fill_null(0).to_numpy() for name in ("partition", "doc_id", "text_hash")]
+    marks = mix(np.concatenate([[number], *cells]))
+    name = int(mix(marks + np.arange(len(marks), dtype=np.uint64)).sum()) >> 1
     blocks = []
     for shard, places in _by_shard(vocabulary.trigram_shards(keys)):
-        bounds, order = run_bounds(rows[places]), np.argsort(keys[places])
-        askers = expand(np.diff(bounds))[0][order]
-        texts = names.take(rows[places[bounds[:-1]]])
-        columns = {
-            "shard": [shard],
-            "lane": [lane],
-            "keys": [pack_keys(keys[places[order]], WORD_BITS)],
-            "values": [pack(askers)],
-            "texts": pa.ListArray.from_arrays([0, len(texts)], texts),
-        }
-        blocks.append(pa.record_batch(columns))
-    return pa.concat_batches(blocks)
-
-
-def _answer(
+        own = places[np.argsort(keys[places])]
+        blocks.append((shard, name % lanes, pack_keys(keys[own], WORD_BITS), name, pack(rows[own])))
+    carried = _text_lists([texts, *[None] * (len(blocks) - 1)])
+    return pa.record_batch([*zip(*blocks), carried], _REQUESTS)
+
+
+def _answers(
     rows: Iterator[dict], discounts: dict[int, np.ndarray], unigrams: np.ndarray
-) -> Batches:
+) -> Iterator[tuple]:
     """Read a shard's counts, then sum each text's costs in the requests that follow them."""
     orders = {order: _Order(*_merged([]), discounts[order]) for order in discounts}
     for order, blocks in groupby(rows, itemgetter("order")):
@@ -289,9 +298,35 @@ def _answer(
             keys, askers = _unpack_counts(block)
             lower = orders[2].interpolate(_bigrams_of(keys), unigrams[keys % CODES])
             costs = np.rint(-np.log(orders[3].interpolate(keys, lower)) * _UNITS_PER_NAT)
-            sums = [np.bincount(askers), np.bincount(askers, costs).astype(np.int64)]
-            names = ["doc_id", "text_hash", "n", "cost"]
-            yield pa.record_batch([*block["texts"].flatten(), *sums], names)
+            texts, counts = _counted(askers)
+            sums = np.bincount(askers, costs)[texts].astype(np.int64)
+            yield block["chunk"], pack(np.diff(texts, prepend=0), counts, sums), block["texts"]
+
+
+def _entropies(batches: Batches) -> Batches:
+    """Add up the answers to each chunk, of which the one with its ``texts`` comes first."""
+    for _, blocks in groupby(_rows(batches), itemgetter("chunk")):
+        first = next(blocks)
+        if first["texts"] is None:
+            raise RuntimeError(_CHANGED_INPUT)
+        ids, hashes, wanted = first["texts"].flatten()
+        totals = np.zeros((2, len(ids)), np.int64)
+        for block in chain([first], blocks):
+            steps, *sums = unpack(block["values"])
+            totals[:, np.cumsum(steps)] += sums
+        counts, costs = totals
+        if not np.array_equal(counts, wanted):
+            raise RuntimeError(_CHANGED_INPUT)
+        entropies = costs / counts / _UNITS_PER_NAT
+        yield pa.record_batch([ids, hashes, entropies], ["doc_id", "text_hash", "entropy"])
+
+
+def _text_lists(cells: Sequence[pa.Array | None]) -> pa.Array:
+    """One list of texts per cell, or null."""
+    missing = pa.nulls(1, _TEXTS)
+    return pa.concat_arrays(
+        [missing if c is None else pa.ListArray.from_arrays([0, len(c)], c, _TEXTS) for c in cells]
+    )
 
 
 def _counted(keys: np.ndarray) -> Counts:

@@ -19,7 +19,7 @@ def classify_quality(
 
     The threshold is the ``keep_percent`` quantile over all rows of the language, rounded up by at
     most a thousandth. A row is kept if its perplexity is not above it, so ties are kept together.
-    More ``passes`` need less disk at a time.
+    More ``passes`` need less disk at a time. Each reads ``docs``, so give it a stored table.
 
     A null text is empty, and scores by how likely a text is to end at once. Long texts are scored
     whole. A null language is a language of its own, a null id is an id like any, and repeated rows

@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 
 from pathspan.llm.compression import pack_keys, unpack_keys
-from pathspan.llm.kneser_ney import BUCKETS, train_kneser_ney
+from pathspan.llm.kneser_ney import BUCKETS, cross_entropies, train_kneser_ney
 from pathspan.llm.quality import classify_quality
 from pathspan.llm.queries import quality_verdicts, read_table
+from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, frame
+from tests.test_recovery import losing_the_executor
 
 SCHEMA = "doc_id bigint, text string, lang string"
 
@@ -74,6 +76,17 @@ def test_perplexities_and_thresholds_match_a_plain_model(spark, configure):
         assert row.kept == (row.perplexity <= row.threshold)
 
 
+def test_neither_many_shards_nor_lost_work_change_an_entropy(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents")
+    trusted = docs.filter("doc_id % 2 = 0")
+    few, many = train_kneser_ney(trusted), train_kneser_ney(trusted, shard_tokens=50)
+    assert many.vocabulary.shards > 10 * few.vocabulary.shards
+    with losing_the_executor(spark) as losses:
+        found = cross_entropies(docs, many, passes=2).collect()
+    assert losses
+    assert_same_rows(found, cross_entropies(docs, few, passes=1).collect())
+
+
 def test_packed_keys_come_back():
     fields = np.random.default_rng(1).choice([0, 1, 2, 300, 2**21 - 1], (3, 400))
     keys = np.sort(fields[0] << 42 | fields[1] << 21 | fields[2])
