@@ -5,12 +5,14 @@ folder. All but the last return the columns of the documents that they were give
 """
 
 from argparse import ArgumentParser
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathspan.llm.curriculum import mix_sources, schedules_in_turn
 from pathspan.llm.jaccard import drop_near_duplicates
+from pathspan.llm.packing import assemble_sequences
 from pathspan.llm.queries import SOURCE_SCHEDULES, packed_pieces, read_table, toxicity_model
 from pathspan.llm.secret_scan import fit_secret_model, labelled_samples, redact_secrets
 from pathspan.llm.toxicity import drop_toxic
@@ -68,9 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages, and write one row per sequence in the order of the curriculum."""
     parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder to write the packed pieces to")
-    args = parser.parse_args()
-    run(build_session(), args.corpus).write.parquet(args.output)
+    parser.add_argument("output", help="new folder to write the sequences to")
+    args = parser.parse_args(argv)
+    sequences = assemble_sequences(run(build_session(), args.corpus))
+    sequences.orderBy("position", "sequence_id").write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

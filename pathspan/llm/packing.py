@@ -92,6 +92,26 @@ def pack_documents(
     return numbered.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """Join the pieces of ``pack_documents`` into one row per sequence, as a trainer reads it.
+
+    The columns are ``sequence_id``, the lowest ``position`` of its pieces, ``length``,
+    ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces in order, to mask attention by.
+    The capacity bounds each group. No rows give no rows.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.min("position").alias("position"), F.sum("length").alias("length"), in_order.alias("own")
+    )
+    token_ids = F.aggregate("own.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    return sequences.select(
+        *("sequence_id", "position", "length"),
+        token_ids.alias("token_ids"),
+        F.col("own.doc_id").alias("doc_ids"),
+        F.col("own.offset").alias("offsets"),
+    )
+
+
 def _cut(doc: dict, ids: bytes, capacity: int) -> Iterator[dict]:
     width = ID_TYPE.itemsize
     for piece, start in enumerate(range(0, len(ids) // width, capacity)):

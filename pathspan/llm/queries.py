@@ -11,7 +11,7 @@ from pathspan.llm.embeddings import embedding_duplicates
 from pathspan.llm.fingerprints import fingerprint_documents
 from pathspan.llm.jaccard import jaccard_components
 from pathspan.llm.kneser_ney import train_kneser_ney
-from pathspan.llm.packing import pack_documents
+from pathspan.llm.packing import assemble_sequences, pack_documents
 from pathspan.llm.quality import classify_quality
 from pathspan.llm.secret_scan import PATTERNS, find_secrets, fit_secret_model, labelled_samples
 from pathspan.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -92,13 +92,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids and its place in the training sequences."""
-    return packed_pieces(read_table(spark, data_dir, "documents")).drop("position")
+    """All documents as training sequences, each with its token ids and its pieces' boundaries."""
+    pieces = packed_pieces(read_table(spark, data_dir, "documents"))
+    return assemble_sequences(pieces).drop("position")
 
 
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with only the checksum of each piece's ids."""
-    return training_sequences(spark, data_dir).drop("token_ids")
+    """Every piece of every document: the checksum of its ids, and its place in the sequences."""
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("position", "token_ids")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pathspan.llm.packing import OpenBins, pack_documents
+from pathspan.llm.packing import OpenBins, assemble_sequences, pack_documents
 from pathspan.llm.token_ids import ID_TYPE, Encoder
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
@@ -47,6 +47,19 @@ def test_pieces_are_the_tokenizers_ids_in_nearly_full_sequences(spark, name):
     assert len(sequences) <= 1.02 * sum(piece.length for piece in pieces) / capacity
 
 
+def test_assembled_sequences_split_back_into_their_pieces(spark):
+    rng = random.Random(1)
+    docs = documents(spark, [None, "", *(prose(rng, rng.randint(1, 60)) for _ in range(100))])
+    pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), 64, position=docs.doc_id)
+    found = []
+    for row in assemble_sequences(pieces).collect():
+        ids = np.frombuffer(row.token_ids, ID_TYPE)
+        assert len(ids) == row.length <= 64 and row.position == min(row.doc_ids)
+        found += zip(row.doc_ids, (part.tobytes() for part in np.split(ids, row.offsets[1:])))
+    assert sorted(found) == sorted((row.doc_id, row.token_ids) for row in pieces.collect())
+    assert assemble_sequences(pieces.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("limit", [1, 3, 50])
 def test_bitset_picks_the_bins_that_a_plain_search_picks(limit):
     rng, bins, spaces = random.Random(limit), OpenBins(100, limit), []

@@ -45,4 +45,6 @@ def test_stages_drop_mask_repeat_and_pack(spark, folder):
 
 def test_an_empty_corpus_gives_no_sequences(spark, folder):
     write_corpus(spark, folder, [], [])
-    assert corpus_pipeline.run(spark, folder).collect() == []
+    corpus_pipeline.main([folder, f"{folder}/out"])
+    written = spark.read.parquet(f"{folder}/out")
+    assert written.collect() == [] and "offsets" in written.columns
