@@ -154,17 +154,17 @@ class Table:
         """Bring each partition's rows together, so that it is written as few files.
 
         Adaptive execution splits the partitions that are large now. If the rows will be multiplied
-        before they are written, their size now says nothing. Pass their ``hot`` keys instead: those
-        are spread, and no partitions are merged.
+        before they are written, their size now says nothing. For a bucketed table, pass their
+        ``hot`` keys instead: those are spread, and each bucket gets a task of its own.
         """
         if self.partition_by is None:
             return rows
-        slots = max(task_count(self.spark), _MIN_WRITE_SLOTS)
-        salt = {"_slice": hot.slice_of(rows)} if hot else {}
-        placed = self._with_partition(rows).withColumns(salt)
+        placed, tasks = self._with_partition(rows), task_count(self.spark)
         if hot is None:
-            return placed.hint("rebalance", slots, self.partition_by)
-        return placed.repartition(slots, self.partition_by, *salt).drop(*salt)
+            return placed.hint("rebalance", max(tasks, _MIN_WRITE_SLOTS), self.partition_by)
+        # Hashed, the buckets would leave a third of the tasks idle and give some four or five.
+        bucket = F.substring_index(self.partition_by, "-", 1).cast("int")
+        return placed.repartitionById(tasks, bucket + hot.slice_of(rows) if hot else bucket)
 
     def folders(self) -> list[str]:
         """The folders, relative to ``path``, that hold the table's rows."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from pathspan.operators.skew import HotKeys
 from pathspan.schemas import LONG, record
 from pathspan.sources import tables
 from pathspan.sources.exports import export_folder
@@ -111,6 +112,13 @@ def test_a_table_keeps_its_buckets_on_a_cluster_of_another_size(spark, folder, c
     assert content(reopened) == [(1, 1, 10), (1, 2, 21), (2, 3, 30)]
 
 
+def test_each_bucket_of_rows_that_will_expand_has_its_own_task(spark, folder):
+    table = Table.bucketed(spark, folder, SCHEMA, "key")
+    rows = table.cluster(spark.range(1000).toDF("key"), HotKeys(("key",), {}))
+    places = rows.select("bucket", F.spark_partition_id()).distinct().collect()
+    assert places and all(bucket.startswith(f"{task}-of-") for bucket, task in places)
+
+
 def test_a_published_file_is_never_overwritten(spark, folder):
     create_text(spark, f"{folder}/list.json", "première")
     with pytest.raises(FileExistsError):
