@@ -2,13 +2,14 @@
 
 The smoothing is that of Chen and Goodman (1998). A trigram ``u v w`` is sharded by its middle word,
 so that one shard has every count of order two and three that its probability needs. A frequent
-middle word is sliced over several shards by ``u``, and its bigrams are copied to each slice. Words
-are hashed into two million buckets, which bounds every context and the two broadcast tables: the
-buckets' codes and their unigram probabilities.
+middle word is sliced over several shards by ``u``, and its lower orders are copied to each slice.
 
-Counts and look-ups travel as compressed blocks of sorted keys. Frequent words have the lowest
-codes, which brings that to three or four bytes an n-gram. A look-up names its text by the row in a
-chunk, and the answers go back to that chunk, so ids travel once however many shards there are.
+The vocabulary has no limit. A word's id is its 64-bit hash, or a short code if it is among the
+frequent words, which alone are broadcast. That saves bytes and changes no probability.
+
+Counts and look-ups travel as compressed blocks of sorted codes, with the hashes of the words that
+have none. A look-up names its text by the row in a chunk, and the answers go back to that chunk, so
+the ids of texts travel once however many shards there are.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -24,19 +25,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pathspan.llm.arrays import expand, look_up, mix, run_bounds
+from pathspan.llm.arrays import expand, look_up, mix, release_memory, run_bounds
 from pathspan.llm.compression import pack, pack_keys, unpack, unpack_keys
 from pathspan.llm.words import hash_words, text_chunks, texts_of
 from pathspan.operators.skew import task_count
 from pathspan.workspace import stored
 
 Batches = Iterator[pa.RecordBatch]
+
+# N-grams as one row of word ids per place, and one or more rows of counts.
 Counts = tuple[np.ndarray, np.ndarray]
 
-WORD_BITS = 21
-CODES = 1 << WORD_BITS
-START, END, UNKNOWN, _FIRST_WORD = range(4)
-BUCKETS = CODES - _FIRST_WORD
+_CODE_BITS = 21
+_CODES = 1 << _CODE_BITS
+
+# The edge is a text's start in a context, and its end as a last word. In a block, ``_HASHED`` holds
+# the place of a word without a code.
+_EDGE, _HASHED, _FIRST_WORD = range(3)
 
 _CHUNK_BYTES = 1 << 22
 _FEWEST_SHARDS = 16
@@ -50,89 +55,108 @@ _UNITS_PER_NAT = 1_000_000
 # The discounts of counts of one, two, and more, where too few n-grams are there to estimate them.
 _USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# ``tally`` says how many of a block's keys have a count of 1, 2, 3 and 4.
+# ``tally`` says how many of a block's n-grams have a count of 1, 2, 3, 4 and more.
+_GRAMS = pa.schema({"codes": pa.binary(), "hashes": pa.binary(), "values": pa.binary()})
 _BLOCKS = pa.schema(
-    {"shard": pa.int64(), "keys": pa.binary(), "values": pa.binary(), "tally": pa.list_(pa.int64())}
+    [("shard", "int64"), ("order", "int64"), *_GRAMS, ("tally", pa.list_(pa.int64()))]
 )
 
 # Only the first block of a chunk carries its ``texts``, each with its number of trigrams.
 _TEXTS = pa.list_(pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64(), "n": pa.int64()}))
 _ANSWERS = pa.schema({"chunk": pa.int64(), "values": pa.binary(), "texts": _TEXTS})
-_REQUESTS = pa.schema([("shard", "int64"), ("lane", "int64"), ("keys", "binary"), *_ANSWERS])
+_REQUESTS = pa.schema(
+    [("shard", "int64"), ("lane", "int64"), ("chunk", "int64"), *_GRAMS, ("texts", _TEXTS)]
+)
 
 _CHANGED_INPUT = "a retried task met the documents in a different order; store them in a table"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each bucket's code, and over how many ``shards`` each of the lowest codes is sliced."""
+    """The frequent words' sorted hashes and codes, and over how many ``shards`` each is sliced."""
 
-    codes: Broadcast
+    frequent: Broadcast
     slices: np.ndarray
     shards: int
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The key, ``v u w``, of every trigram ``u v w``, and the row of its text."""
-        buckets, counts = _buckets(texts)
-        codes = np.insert(self.codes.value[buckets].astype(np.int64), np.cumsum(counts), END)
+        """The ids, ``v u w``, of every trigram ``u v w``, and the row of its text."""
+        hashes, counts = hash_words(texts)
+        words = pa.array(hashes.view(np.int64)).dictionary_encode()
+        distinct = words.dictionary.to_numpy()
+        ids = look_up(*self.frequent.value, distinct, distinct)[words.indices.to_numpy()]
+        ids = np.insert(ids, np.cumsum(counts), _EDGE)
         rows, places = expand(counts + 1)
-        middle, first = (np.where(places >= back, np.roll(codes, back), START) for back in (1, 2))
-        return middle << 2 * WORD_BITS | first << WORD_BITS | codes, rows
+        middle, first = (np.where(places >= back, np.roll(ids, back), _EDGE) for back in (1, 2))
+        return np.stack([middle, first, ids]), rows
 
     def slices_of(self, words: np.ndarray) -> np.ndarray:
-        return self.slices.take(words, mode="clip")
+        return self.slices.take(_codes(words), mode="clip")
 
     def home_shards(self, words: np.ndarray) -> np.ndarray:
         return (mix(words) % self.shards).view(np.int64)
 
-    def trigram_shards(self, keys: np.ndarray) -> np.ndarray:
-        middle, first = keys >> 2 * WORD_BITS, (keys >> WORD_BITS) % CODES
-        # A context with an unknown word has no counts, so any slice can answer for it.
-        salt = np.where((first == UNKNOWN) | (middle == UNKNOWN), np.arange(len(keys)), first)
-        return (self.home_shards(middle) + salt % self.slices_of(middle)) % self.shards
+    def trigram_shards(self, grams: np.ndarray) -> np.ndarray:
+        middle, first, _ = grams
+        return (self.home_shards(middle) + first % self.slices_of(middle)) % self.shards
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Blocks of trigram counts and of bigram continuation counts, and what is left to broadcast."""
+    """Blocks of trigram counts and of continuation counts, and the summed tally of each order.
+
+    A bigram has two counts: its own, and that of its last word.
+    """
 
     vocabulary: Vocabulary
     trigrams: DataFrame
     bigrams: DataFrame
-    discounts: dict[int, np.ndarray]
-    unigrams: Broadcast
+    unigrams: DataFrame
+    tallies: dict[int, np.ndarray]
 
 
-def train_kneser_ney(trusted: DataFrame, shard_tokens: int = 1_500_000) -> KneserNeyModel:
+def train_kneser_ney(
+    trusted: DataFrame, shard_tokens: int = 1_500_000, broadcast_words: int = 1_000_000
+) -> KneserNeyModel:
     """Count every ``text`` of ``trusted`` as one sentence, into shards of about ``shard_tokens``.
 
-    Words lie between ASCII white space, with A-Z lower-cased. A null text is empty, and a repeated
+    Words lie between ASCII white space, with A-Z lower-cased. Each has counts of its own, whether
+    or not it is among the ``broadcast_words`` most frequent. A null text is empty, and a repeated
     row counts again. Without rows, the model finds all words equally likely.
     """
+    if not 0 <= broadcast_words <= _CODES - _FIRST_WORD:
+        raise ValueError(f"broadcast_words must be from 0 to {_CODES - _FIRST_WORD}")
     texts = trusted.select(F.col("text").cast("string"))
-    vocabulary = _vocabulary(texts, shard_tokens)
+    vocabulary = _vocabulary(texts, shard_tokens, broadcast_words)
 
     def count(batches: Batches) -> Batches:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            keys, counts = _counted(vocabulary.trigrams(chunk["text"])[0])
-            yield _blocks(keys, counts, vocabulary.trigram_shards(keys))
+            grams, counts = _counted(vocabulary.trigrams(chunk["text"])[0])
+            yield _blocks(grams, counts, vocabulary.trigram_shards(grams))
 
     def continue_bigrams(batches: Batches) -> Batches:
         for row in _rows(batches):
-            keys, counts = _counted(_bigrams_of(_unpack_counts(row)[0]))
-            yield _blocks(keys, counts, vocabulary.home_shards(keys >> WORD_BITS))
+            grams, counts = _counted(_bigrams_of(_unpack_grams(row)[0]))
+            yield _blocks(grams, counts, vocabulary.home_shards(grams[1]))
 
-    def last_words(batches: Batches) -> Iterator[np.ndarray]:
-        return (_unpack_counts(row)[0] % CODES for row in _rows(batches))
+    def continue_words(batches: Batches) -> Batches:
+        for row in _rows(batches):
+            words, counts = _counted(_unpack_grams(row)[0][1:])
+            yield _blocks(words, counts, vocabulary.home_shards(words[0]))
+
+    def add_word_counts(batches: Batches) -> Batches:
+        for row in _rows(batches):
+            grams, counts = _unpack_grams(row)
+            _, words, word_counts = np.unique(grams[1], return_inverse=True, return_counts=True)
+            counts = np.vstack([counts, word_counts[words]])
+            yield _blocks(grams, counts, vocabulary.home_shards(grams[0]))
 
     trigrams = _summed(texts, count, "trigrams")
-    bigrams = _summed(trigrams, continue_bigrams, "bigrams")
-    words, counts = _word_counts(bigrams, last_words)
-    lowest = _Order(words, counts, estimate_discounts(_tally(counts)))
-    unigrams = lowest.interpolate(np.arange(CODES), 1 / (BUCKETS + 1)).astype(np.float32)
-    discounts = {2: _discounts_of(bigrams), 3: _discounts_of(trigrams)}
-    shared = trusted.sparkSession.sparkContext.broadcast(unigrams)
-    return KneserNeyModel(vocabulary, trigrams, bigrams, discounts, shared)
+    by_last = _summed(trigrams, continue_bigrams, "bigrams-by-last-word")
+    bigrams = _summed(by_last, add_word_counts, "bigrams")
+    unigrams = stored(by_last.mapInArrow(continue_words, from_arrow_schema(_BLOCKS)), "unigrams")
+    tallies = {1: _tally_of(unigrams), 2: _tally_of(bigrams), 3: _tally_of(trigrams)}
+    return KneserNeyModel(vocabulary, trigrams, bigrams, unigrams, tallies)
 
 
 def cross_entropies(docs: DataFrame, model: KneserNeyModel, passes: int) -> DataFrame:
@@ -141,7 +165,7 @@ def cross_entropies(docs: DataFrame, model: KneserNeyModel, passes: int) -> Data
     The texts are joined to the counts in ``passes`` parts, so only one part is on disk at a time.
     For a retried task to cut the same chunks, read ``docs`` from a table.
     """
-    vocabulary, discounts, unigrams = model.vocabulary, model.discounts, model.unigrams
+    vocabulary, tallies = model.vocabulary, model.tallies
     # A small model is copied into lanes, so that a large corpus can still use every task.
     lanes = max(task_count(docs.sparkSession) // (vocabulary.shards * passes), 1)
 
@@ -151,13 +175,14 @@ def cross_entropies(docs: DataFrame, model: KneserNeyModel, passes: int) -> Data
 
     def answer(batches: Batches) -> Batches:
         for _, rows in groupby(_rows(batches), itemgetter("shard", "lane")):
-            answers = _answers(rows, discounts, unigrams.value)
+            answers = _answers(rows, tallies)
             while some := list(islice(answers, _ANSWERS_PER_BATCH)):
                 chunks, values, texts = zip(*some)
                 yield pa.record_batch([chunks, values, _text_lists(texts)], _ANSWERS)
 
-    sliced = model.bigrams.mapInArrow(partial(_to_slices, vocabulary), from_arrow_schema(_BLOCKS))
-    counts = sliced.selectExpr("*", "2 AS order").union(model.trigrams.selectExpr("*", "3"))
+    lower = model.unigrams.union(model.bigrams)
+    sliced = lower.mapInArrow(partial(_to_slices, vocabulary), from_arrow_schema(_BLOCKS))
+    counts = sliced.union(model.trigrams)
     counts = counts.drop("tally").selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     marks = {"text_hash": F.xxhash64("text"), "partition": F.spark_partition_id()}
     parts = []
@@ -185,56 +210,81 @@ def estimate_discounts(tally: Iterable[int]) -> np.ndarray:
 
 
 class _Order:
-    """The n-grams of one order. A key's last word is in its low bits, and its context above."""
+    """The n-grams of one order, sorted by key. All words of one but the last are its context."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-        bounds = run_bounds(keys >> WORD_BITS)
-        taken, totals = discounts[np.minimum(counts, 3)], np.add.reduceat(counts, bounds[:-1])
-        self.keys, self.kept = keys, (counts - taken) / np.repeat(totals, np.diff(bounds))
-        self.contexts = keys[bounds[:-1]] >> WORD_BITS
-        self.passed = np.add.reduceat(taken, bounds[:-1]) / totals
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, tally: np.ndarray) -> None:
+        self.keys, self.last_word_counts = _keys(grams), counts[-1]
+        self.contexts, owners = np.unique(_keys(grams[:-1]), return_inverse=True)
+        taken = estimate_discounts(tally[:4])[np.minimum(counts[0], 3)]
+        totals = np.bincount(owners, counts[0])
+        self.kept = (counts[0] - taken) / totals[owners]
+        self.passed = np.bincount(owners, taken) / totals
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        passed = look_up(self.contexts, self.passed, keys >> WORD_BITS, 1)
-        return look_up(self.keys, self.kept, keys) + passed * lower
+    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        passed = look_up(self.contexts, self.passed, _keys(grams[:-1]), 1)
+        return look_up(self.keys, self.kept, _keys(grams)) + passed * lower
 
+    def word_counts(self, grams: np.ndarray) -> np.ndarray:
+        """The continuation count of each unigram's or bigram's last word; 0 for an unseen one."""
+        return look_up(self.keys, self.last_word_counts, _keys(grams))
 
-def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, counts = hash_words(texts)
-    return (hashes % BUCKETS).view(np.int64), counts
 
+def _unigram_probabilities(counts: np.ndarray, tallies: dict[int, np.ndarray]) -> np.ndarray:
+    """From continuation counts. The trusted words, the end and the unknown share what is taken."""
+    discounts, total = estimate_discounts(tallies[1][:4]), tallies[2].sum()
+    if not total:
+        return np.full(len(counts), 1 / 2)
+    share = tallies[1] @ discounts[[1, 2, 3, 3, 3]] / (tallies[1].sum() + 1)
+    return (counts - discounts[np.minimum(counts, 3)] + share) / total
 
-def _bigrams_of(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams >> 2 * WORD_BITS << WORD_BITS | trigrams % CODES
 
+def _codes(words: np.ndarray) -> np.ndarray:
+    return np.where(words >> _CODE_BITS, _HASHED, words)
 
-def _vocabulary(texts: DataFrame, shard_tokens: int) -> Vocabulary:
-    def buckets_of(batches: Batches) -> Iterator[np.ndarray]:
-        return (_buckets(chunk["text"])[0] for chunk in text_chunks(batches))
 
-    buckets, counts = _word_counts(texts, buckets_of)
-    order = np.argsort(-counts, kind="stable")
-    codes = np.full(BUCKETS, UNKNOWN, np.int32)
-    codes[buckets[order]] = _FIRST_WORD + np.arange(len(order))
-    total = max(int(counts.sum()), 1)
-    shards = max(-(-total // shard_tokens), _FEWEST_SHARDS)
-    wanted = np.minimum(np.ceil(counts[order] / total * shards * _SLICES_PER_SHARD), shards)
-    slices = np.array([*[shards] * _FIRST_WORD, *wanted[wanted > 1], 1], np.int64)
-    return Vocabulary(texts.sparkSession.sparkContext.broadcast(codes), slices, shards)
+def _joined(codes: np.ndarray) -> np.ndarray:
+    keys = np.zeros(codes.shape[1], np.int64)
+    for row in codes:
+        keys <<= _CODE_BITS
+        keys |= row
+    return keys
 
 
-def _word_counts(rows: DataFrame, codes: Callable[[Batches], Iterator[np.ndarray]]) -> Counts:
-    """How often ``codes`` yields each code, of which there are at most ``CODES``."""
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """Each n-gram's codes side by side or, if a word has none, a 64-bit hash of its ids."""
+    keys = _joined(grams)
+    hashed = np.flatnonzero(np.bitwise_or.reduce(grams) >> _CODE_BITS)
+    hashes = np.zeros(len(hashed), np.int64)
+    for words in grams:
+        hashes = mix(hashes ^ words[hashed]).view(np.int64)
+    keys[hashed] = hashes
+    return keys
+
+
+def _bigrams_of(trigrams: np.ndarray) -> np.ndarray:
+    return trigrams[::2]
 
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros(CODES, np.int64)
-        for found in codes(batches):
-            np.add.at(counts, found, 1)
-        yield pa.record_batch({"code": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    summed = rows.mapInArrow(count, "code bigint, n bigint").groupBy("code").sum("n")
-    words, counts = summed.toArrow().sort_by("code").columns
-    return words.to_numpy(), counts.to_numpy()
+def _vocabulary(texts: DataFrame, shard_tokens: int, broadcast_words: int) -> Vocabulary:
+    def count(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            hashes = hash_words(chunk["text"])[0].view(np.int64)
+            yield pa.record_batch(pa.array(hashes).value_counts().flatten(), ["word", "n"])
+
+    counted = texts.mapInArrow(count, "word bigint, n bigint")
+    words = stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    histogram = words.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    times, sizes = (column.to_numpy() for column in histogram.columns)
+    too_rare = int(times[np.cumsum(sizes) > broadcast_words].max(initial=0))
+    frequent = words.filter(F.col("n") > too_rare).toArrow().sort_by("word")
+    hashes, counts = (column.to_numpy() for column in frequent.columns)
+    order = np.argsort(-counts, kind="stable")
+    codes = _FIRST_WORD + np.argsort(order)
+    total = max(int(times @ sizes), 1)
+    shards = max(-(-total // shard_tokens), _FEWEST_SHARDS)
+    wanted = np.minimum(np.ceil(counts[order] / total * shards * _SLICES_PER_SHARD), shards)
+    slices = np.array([*[1] * _FIRST_WORD, *wanted[wanted > 1], 1], np.int64)
+    return Vocabulary(texts.sparkSession.sparkContext.broadcast((hashes, codes)), slices, shards)
 
 
 def _summed(rows: DataFrame, count: Callable[[Batches], Batches], name: str) -> DataFrame:
@@ -242,65 +292,74 @@ def _summed(rows: DataFrame, count: Callable[[Batches], Batches], name: str) ->
 
     def merge(batches: Batches) -> Batches:
         for shard, blocks in groupby(_rows(batches), itemgetter("shard")):
-            keys, counts = _merged(blocks)
-            yield _blocks(keys, counts, np.full(len(keys), shard))
+            grams, counts = _merged(blocks)
+            yield _blocks(grams, counts, np.full(grams.shape[1], shard))
 
     schema = from_arrow_schema(_BLOCKS)
     dealt = rows.mapInArrow(count, schema).repartition("shard").sortWithinPartitions("shard")
     return stored(dealt.mapInArrow(merge, schema), name)
 
 
-def _discounts_of(blocks: DataFrame) -> np.ndarray:
-    sums = [F.zeroifnull(F.sum(F.col("tally")[place])) for place in range(4)]
-    return estimate_discounts(blocks.agg(*sums).first())
+def _tally_of(blocks: DataFrame) -> np.ndarray:
+    sums = [F.zeroifnull(F.sum(F.col("tally")[place])) for place in range(5)]
+    return np.array(blocks.agg(*sums).first())
 
 
 def _to_slices(vocabulary: Vocabulary, batches: Batches) -> Batches:
-    """Copy the bigrams of each word to all shards that have a slice of its trigrams."""
+    """Copy the unigram or bigrams of each word to all shards that have a slice of its trigrams."""
     for row in _rows(batches):
-        keys, counts = _unpack_counts(row)
-        slices = vocabulary.slices_of(keys >> WORD_BITS)
+        grams, counts = _unpack_grams(row)
+        slices = vocabulary.slices_of(grams[0])
         for step in range(slices.max()):
-            keys, counts, slices = (column[slices > step] for column in (keys, counts, slices))
+            grams, counts, slices = (a.compress(slices > step, -1) for a in (grams, counts, slices))
             shard = (row["shard"] + step) % vocabulary.shards
-            yield _blocks(keys, counts, np.full(len(keys), shard))
+            yield _blocks(grams, counts, np.full(len(slices), shard))
 
 
 def _requests(
     chunk: pa.RecordBatch, number: int, vocabulary: Vocabulary, lanes: int
 ) -> pa.RecordBatch:
     """Per shard, the trigrams that a partition's chunk asks for, each with the row of its text."""
-    keys, rows = vocabulary.trigrams(chunk["text"])
+    grams, rows = vocabulary.trigrams(chunk["text"])
     fields = [chunk["doc_id"], chunk["text_hash"], np.bincount(rows)]
     texts = pa.StructArray.from_arrays(fields, fields=_TEXTS.value_type.fields)
     # The name depends on the chunk's place and rows, so answers never reach different texts.
     cells = [chunk[name].fill_null(0).to_numpy() for name in ("partition", "doc_id", "text_hash")]
     marks = mix(np.concatenate([[number], *cells]))
     name = int(mix(marks + np.arange(len(marks), dtype=np.uint64)).sum()) >> 1
-    blocks = []
-    for shard, places in _by_shard(vocabulary.trigram_shards(keys)):
-        own = places[np.argsort(keys[places])]
-        blocks.append((shard, name % lanes, pack_keys(keys[own], WORD_BITS), name, pack(rows[own])))
+    blocks = [
+        (shard, name % lanes, name, *_pack_grams(grams.take(own, 1), rows[None, own]))
+        for shard, own in _by_shard(vocabulary.trigram_shards(grams))
+    ]
     carried = _text_lists([texts, *[None] * (len(blocks) - 1)])
     return pa.record_batch([*zip(*blocks), carried], _REQUESTS)
 
 
-def _answers(
-    rows: Iterator[dict], discounts: dict[int, np.ndarray], unigrams: np.ndarray
-) -> Iterator[tuple]:
-    """Read a shard's counts, then sum each text's costs in the requests that follow them."""
-    orders = {order: _Order(*_merged([]), discounts[order]) for order in discounts}
+def _answers(rows: Iterator[dict], tallies: dict[int, np.ndarray]) -> Iterator[tuple]:
+    """Read a shard's counts, then sum each text's costs in the requests that follow them.
+
+    The shard of ``u v w`` knows the unigram probability of ``w`` only if ``v w`` was seen, but else
+    that is a mere factor. So it is always divided out, and the next trigram, which has ``w`` in the
+    middle, puts it back. The first trigram of a text does so for the end.
+    """
+    nothing = np.empty((3, 0), np.int64)
+    orders = {order: _Order(nothing[:order], nothing, tallies[order]) for order in tallies}
     for order, blocks in groupby(rows, itemgetter("order")):
         if order:
-            orders[order] = _Order(*_merged(blocks), discounts[order])
+            orders[order] = _Order(*_merged(blocks), tallies[order])
             continue
         for block in blocks:
-            keys, askers = _unpack_counts(block)
-            lower = orders[2].interpolate(_bigrams_of(keys), unigrams[keys % CODES])
-            costs = np.rint(-np.log(orders[3].interpolate(keys, lower)) * _UNITS_PER_NAT)
-            texts, counts = _counted(askers)
+            grams, (askers,) = _unpack_grams(block)
+            bigrams = _bigrams_of(grams)
+            middle = _unigram_probabilities(orders[1].word_counts(grams[:1]), tallies)
+            last = _unigram_probabilities(orders[2].word_counts(bigrams), tallies)
+            found = orders[3].interpolate(grams, orders[2].interpolate(bigrams, last))
+            costs = np.rint(-np.log(found / last * middle) * _UNITS_PER_NAT)
+            counts = np.bincount(askers)
+            texts = np.flatnonzero(counts)
             sums = np.bincount(askers, costs)[texts].astype(np.int64)
-            yield block["chunk"], pack(np.diff(texts, prepend=0), counts, sums), block["texts"]
+            values = pack(np.diff(texts, prepend=0), counts[texts], np.abs(sums), sums < 0)
+            yield block["chunk"], values, block["texts"]
 
 
 def _entropies(batches: Batches) -> Batches:
@@ -312,8 +371,8 @@ def _entropies(batches: Batches) -> Batches:
         ids, hashes, wanted = first["texts"].flatten()
         totals = np.zeros((2, len(ids)), np.int64)
         for block in chain([first], blocks):
-            steps, *sums = unpack(block["values"])
-            totals[:, np.cumsum(steps)] += sums
+            steps, counts, sums, is_negative = unpack(block["values"])
+            totals[:, np.cumsum(steps)] += [counts, np.where(is_negative, -sums, sums)]
         counts, costs = totals
         if not np.array_equal(counts, wanted):
             raise RuntimeError(_CHANGED_INPUT)
@@ -329,32 +388,32 @@ def _text_lists(cells: Sequence[pa.Array | None]) -> pa.Array:
     )
 
 
-def _counted(keys: np.ndarray) -> Counts:
-    keys = np.sort(keys)
-    bounds = run_bounds(keys)
-    return keys[bounds[:-1]], np.diff(bounds)
+def _counted(grams: np.ndarray) -> Counts:
+    return _added([(grams, np.ones((1, grams.shape[1]), np.int64))])
 
 
-def _merged(blocks: Iterable[dict]) -> Counts:
-    """The summed counts of ``blocks``. Merging as it reads, it holds few keys twice."""
+def _added(parts: list[Counts]) -> Counts:
+    """The distinct n-grams of ``parts``, sorted by key, and their summed counts."""
+    grams, counts = parts[0] if len(parts) == 1 else map(np.hstack, zip(*parts))
+    keys = _keys(grams)
+    order = np.argsort(keys)
+    starts = run_bounds(keys[order])[:-1]
+    return grams.take(order[starts], 1), np.add.reduceat(counts.take(order, 1), starts, 1)
 
-    def add_up(parts: list[Counts]) -> Counts:
-        keys, counts = map(np.concatenate, zip(*parts))
-        order = np.argsort(keys, kind="stable")
-        starts = run_bounds(keys[order])[:-1]
-        return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
-    parts, waiting = [(np.empty(0, np.int64),) * 2], 0
+def _merged(blocks: Iterable[dict]) -> Counts:
+    """The summed counts of ``blocks``. Merging as it reads, it holds few n-grams twice."""
+    parts, waiting = [], 0
     for block in blocks:
-        parts.append(_unpack_counts(block))
-        waiting += len(parts[-1][0])
+        parts.append(_unpack_grams(block))
+        waiting += parts[-1][0].shape[1]
         if waiting > _MERGE_KEYS:
-            parts, waiting = [add_up(parts)], 0
-    return add_up(parts)
+            parts, waiting = [_added(parts)], 0
+    return _added(parts)
 
 
 def _tally(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:]
 
 
 def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -363,12 +422,12 @@ def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(shards[order[start]]), order[start:end]
 
 
-def _blocks(keys: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """The sorted ``keys`` and their ``counts``, as one block for each of their ``shards``."""
-    rows = [
-        (shard, pack_keys(keys[own], WORD_BITS), pack(counts[own]), _tally(counts[own]))
-        for shard, own in _by_shard(shards)
-    ]
+def _blocks(grams: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+    """``grams`` and their ``counts``, as one block for each of their ``shards``."""
+    rows = []
+    for shard, own in _by_shard(shards):
+        packed = _pack_grams(grams.take(own, 1), counts.take(own, 1))
+        rows.append((shard, len(grams), *packed, _tally(counts[0, own])))
     return pa.record_batch(list(map(list, zip(*rows))), _BLOCKS)
 
 
@@ -378,7 +437,21 @@ def _rows(batches: Batches) -> Iterator[dict]:
         for cells in zip(*batch.columns):
             values = [c.values if isinstance(c, pa.ListScalar) else c.as_py() for c in cells]
             yield dict(zip(batch.column_names, values))
+    release_memory()
+
+
+def _pack_grams(grams: np.ndarray, values: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """A block's ``codes`` in order, the ``hashes`` of its words without one, and its ``values``."""
+    codes = _joined(_codes(grams))
+    order = np.argsort(codes)
+    hashes = [words[order[_codes(words)[order] == _HASHED]].tobytes() for words in grams]
+    return pack_keys(codes[order], _CODE_BITS), b"".join(hashes), pack(*values.take(order, 1))
 
 
-def _unpack_counts(block: dict) -> Counts:
-    return unpack_keys(block["keys"], WORD_BITS), unpack(block["values"])[0]
+def _unpack_grams(block: dict) -> Counts:
+    """A block's n-grams and values. A request has no ``order``, and holds trigrams."""
+    shifts = _CODE_BITS * np.arange(block["order"] or 3)[::-1, None]
+    grams = unpack_keys(block["codes"], _CODE_BITS) >> shifts
+    grams &= _CODES - 1
+    grams[grams == _HASHED] = np.frombuffer(block["hashes"], np.int64)
+    return grams, np.stack(unpack(block["values"]))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from pathspan.llm.compression import pack_keys, unpack_keys
-from pathspan.llm.kneser_ney import BUCKETS, cross_entropies, train_kneser_ney
+from pathspan.llm.kneser_ney import cross_entropies, train_kneser_ney
 from pathspan.llm.quality import classify_quality
 from pathspan.llm.queries import quality_verdicts, read_table
 from tests.compare import assert_same_rows
@@ -38,7 +38,7 @@ def plain_model(texts: list):
 
     def probability(gram: tuple) -> float:
         if not gram:
-            return 1 / (BUCKETS + 1)
+            return 1 / (len(counts[1]) + 1)
         count, lower = counts[len(gram)][gram], probability(gram[1:])
         kept = count - discounts[len(gram)][min(count, 3)]
         total = totals[gram[:-1]]
@@ -76,6 +76,25 @@ def test_perplexities_and_thresholds_match_a_plain_model(spark, configure):
         assert row.kept == (row.perplexity <= row.threshold)
 
 
+def test_no_unseen_word_is_taken_for_a_trusted_one(spark):
+    trusted = [" ".join(f"w{row}x{place}" for place in range(500)) for row in range(200)]
+    model = train_kneser_ney(documents(spark, trusted))
+    unseen = documents(spark, [f"unseen{number}" for number in range(500)])
+    assert cross_entropies(unseen, model, passes=1).select("entropy").distinct().count() == 1
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 20])
+def test_words_that_are_not_broadcast_keep_their_own_counts(spark, broadcast_words):
+    rng = random.Random(2)
+    trusted = [skewed_prose(rng, rng.randint(1, 80)) for _ in range(200)]
+    texts = [*ODD_TEXTS, *trusted[:20], *(skewed_prose(rng, 2**power) for power in range(12))]
+    model = train_kneser_ney(documents(spark, trusted), broadcast_words=broadcast_words)
+    assert len(model.vocabulary.frequent.value[0]) <= broadcast_words
+    found = cross_entropies(documents(spark, texts), model, passes=1).orderBy("doc_id").collect()
+    expected = list(map(plain_model(trusted), texts))
+    assert [math.exp(row.entropy) for row in found] == pytest.approx(expected, rel=1e-5)
+
+
 def test_neither_many_shards_nor_lost_work_change_an_entropy(spark, small_dir):
     docs = read_table(spark, small_dir, "documents")
     trusted = docs.filter("doc_id % 2 = 0")
@@ -97,7 +116,7 @@ def test_packed_keys_come_back():
 def test_empty_tables(spark):
     model = train_kneser_ney(documents(spark, []))
     row = classify_quality(frame(spark, [(1, "a b", "en")], SCHEMA), model, passes=1).first()
-    assert row.kept and row.perplexity == pytest.approx(BUCKETS + 1, rel=1e-5)
+    assert row.kept and row.perplexity == pytest.approx(2, rel=1e-5)
     assert classify_quality(frame(spark, [], SCHEMA), model, passes=1).collect() == []
 
 
