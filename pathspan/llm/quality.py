@@ -1,6 +1,6 @@
 """Judging quality by perplexity under a model of trusted text, with a limit for each language."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathspan.llm.kneser_ney import KneserNeyModel, cross_entropies
@@ -13,7 +13,11 @@ _STEPS_PER_NAT = 1000
 
 
 def classify_quality(
-    docs: DataFrame, model: KneserNeyModel, keep_percent: int = 90, passes: int = 4
+    docs: DataFrame,
+    model: KneserNeyModel,
+    keep_percent: int = 90,
+    passes: int = 4,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``perplexity``, its language's ``threshold``, and ``kept``.
 
@@ -21,6 +25,10 @@ def classify_quality(
     most a thousandth. A row is kept if its perplexity is not above it, so ties are kept together.
     More ``passes`` need less disk at a time. Each reads ``docs``, so give it a stored table.
 
+    Given ``labels`` ``(doc_id, quality)`` of a random part of the rows, a language with both good
+    and bad ones instead gets the quantile with the fewest estimated errors, the lowest of equals.
+    A quality of 0 is bad, a null one is no label, and of an id's several labels the lowest counts.
+
     A null text is empty, and scores by how likely a text is to end at once. Long texts are scored
     whole. A null language is a language of its own, a null id is an id like any, and repeated rows
     each count. Further columns are ignored, and no rows give no rows.
@@ -33,9 +41,7 @@ def classify_quality(
     step = F.ceil(F.col("entropy") * _STEPS_PER_NAT)
     scored = stored(scored.withColumn("step", step), "perplexities")
 
-    histogram = scored.groupBy("lang", "step").count()
-    flagged = with_quantile_flags(histogram, ["lang"], "step", "count", is_enough=keep_percent)
-    limits = flagged.groupBy("lang").agg(quantile("step", "is_enough").alias("limit"))
+    limits = language_limits(scored, keep_percent, labels)
     return null_safe_join(scored, stored(limits, "perplexity-limits"), ["lang"]).select(
         "doc_id",
         "lang",
@@ -43,3 +49,31 @@ def classify_quality(
         F.exp(F.col("limit") / _STEPS_PER_NAT).alias("threshold"),
         (F.col("step") <= F.col("limit")).alias("kept"),
     )
+
+
+def language_limits(scored: DataFrame, keep_percent: int, labels: DataFrame | None) -> DataFrame:
+    """Per ``lang``, the ``limit``: the highest ``step`` of ``scored`` that is kept.
+
+    The model has seen the good labelled texts, so their scores say nothing of other good texts.
+    The bad rows up to a step are therefore scaled up from the bad labels, and the rest are good.
+    """
+    if labels is None:
+        scored = scored.withColumn("is_bad", F.lit(None).cast("boolean"))
+    else:
+        verdicts = labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
+        verdicts = verdicts.agg((F.min("quality") == 0).alias("is_bad"))
+        scored = null_safe_join(scored, verdicts, ["doc_id"], "left")
+    histogram = scored.groupBy("lang", "step").agg(
+        F.count("*").alias("count"),
+        F.count("is_bad").alias("labelled"),
+        F.count_if("is_bad").alias("bad"),
+    )
+    language = Window.partitionBy("lang")
+    rows, labelled, bad = (F.sum(name).over(language) for name in ("count", "labelled", "bad"))
+    kept, bad_kept = (F.sum(name).over(language.orderBy("step")) for name in ("count", "bad"))
+    # Good rows kept less bad rows kept, which is highest where the errors are fewest.
+    gain = F.when((bad > 0) & (bad < labelled), kept - 2 * bad_kept * F.try_divide(rows, labelled))
+    flagged = with_quantile_flags(histogram, ["lang"], "step", "count", is_enough=keep_percent)
+    rated = flagged.withColumn("gain", gain)
+    best = F.max_by("step", F.when(F.isnotnull("gain"), F.struct("gain", -F.col("step"))))
+    return rated.groupBy("lang").agg(F.coalesce(best, quantile("step", "is_enough")).alias("limit"))

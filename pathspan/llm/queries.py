@@ -78,11 +78,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's perplexity and verdict, trusting the good ones that are not held out."""
+    """Every document's perplexity and verdict, learned from the labels that are not held out."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    good = labels.filter((F.col("quality") == 1) & ~is_held_out()).select("doc_id")
+    labels = labels.filter(~is_held_out())
+    good = labels.filter(F.col("quality") == 1).select("doc_id")
     model = train_kneser_ney(rows_with_keys(texts_of(docs), good))
-    return classify_quality(docs, model).withColumn("held_out", is_held_out())
+    return classify_quality(docs, model, labels=labels).withColumn("held_out", is_held_out())
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from pathspan.llm.compression import pack_keys, unpack_keys
 from pathspan.llm.kneser_ney import cross_entropies, train_kneser_ney
-from pathspan.llm.quality import classify_quality
+from pathspan.llm.quality import classify_quality, language_limits
 from pathspan.llm.queries import quality_verdicts, read_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, frame
@@ -120,9 +120,23 @@ def test_empty_tables(spark):
     assert classify_quality(frame(spark, [], SCHEMA), model, passes=1).collect() == []
 
 
+def test_labels_set_the_limit_of_each_language(spark):
+    first_bad, rows, labels = {"en": 70, None: 96, "fr": 100, "de": None}, [], []
+    for lang, first in first_bad.items():
+        for step in range(100):
+            rows.append((len(rows), lang, step))
+            if first and step % 2 == 0:
+                labels.append((rows[-1][0], int(step < first)))
+    scored = spark.createDataFrame(rows, "doc_id bigint, lang string, step bigint")
+    known = frame(spark, [*labels, labels[0], (1, None)], "doc_id bigint, quality int")
+    found = dict(language_limits(scored, 90, known).collect())
+    assert found == {"en": 69, None: 95, "fr": 89, "de": 89}
+    assert dict(language_limits(scored, 90, None).collect()) == dict.fromkeys(first_bad, 89)
+
+
 def test_held_out_good_documents_stay_and_most_bad_ones_go(spark, medium_dir):
     labels = read_table(spark, medium_dir, "labels")
     verdicts = quality_verdicts(spark, medium_dir).join(labels, "doc_id")
     unseen = verdicts.filter("held_out OR quality = 0").selectExpr("quality", "int(kept)")
     kept = dict(unseen.groupBy("quality").avg("kept").collect())
-    assert kept[1] > 0.97 and kept[0] < 0.5
+    assert kept[1] > 0.97 and kept[0] < 0.1
