@@ -7,9 +7,11 @@ folder. All but the last return the columns of the documents that they were give
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathspan.llm.arrays import offsets_of
 from pathspan.llm.curriculum import mix_sources, schedules_in_turn
 from pathspan.llm.jaccard import drop_near_duplicates
 from pathspan.llm.packing import assemble_sequences
@@ -46,11 +48,22 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise and pack every row. A document that the mix repeats has its pieces as often.
 
-    The mix is stored sorted, so the number of a row's file is its ``position`` in the curriculum.
-    Train on the sequences in the order of their lowest position.
+    The mix is stored sorted, so a row's ``position`` in the curriculum is the number of rows before
+    it, in its own file and in the earlier ones. Train on the sequences in the order of their lowest
+    position. Rows that do not come straight from files are stored first.
     """
-    file_number = F.regexp_extract(F.input_file_name(), "/part-([0-9]+)[^/]*$", 1)
-    return packed_pieces(docs, file_number.try_cast("bigint"))
+    part = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).try_cast("bigint")
+    columns = ["doc_id", "text", part.alias("part"), "_metadata.file_path", "_metadata.row_index"]
+    try:
+        rows = docs.select(columns)
+    except AnalysisException:
+        rows = stored(docs, "mix").select(columns)
+    files = rows.groupBy("part", "file_path").count().toArrow()
+    files = files.sort_by([("part", "ascending"), ("file_path", "ascending")])
+    files = files.append_column("file_start", [offsets_of(files["count"].to_numpy())[:-1]])
+    starts = spark.createDataFrame(files.select(["file_path", "file_start"]))
+    placed = rows.join(F.broadcast(starts), "file_path")
+    return packed_pieces(placed, F.col("file_start") + F.col("row_index"))
 
 
 STAGES = [

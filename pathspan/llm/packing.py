@@ -52,8 +52,10 @@ def pack_documents(
     unsigned 32-bit), ``sequence_id`` and ``offset`` (gapless from 0 within the sequence). A whole
     number given as a document's ``position`` is passed on to its pieces, to order the sequences by.
 
-    Each partition is packed as a stream with at most ``open_bins`` sequences open, so nothing is
-    shuffled. Texts arrive in lots of two megabytes, each lot with its longest piece first.
+    Each partition is packed as a stream with at most ``open_bins`` sequences open. Without a
+    ``position`` nothing is shuffled. With one, the streams are equally wide ranges of it, each in
+    order, so that a sequence only holds documents of one range.
+    Texts arrive in lots of two megabytes, each lot with its longest piece first.
     For retried tasks to pack alike, read ``docs`` from a table.
 
     A null text is empty, and so just ``end_id``. Every row is packed, also one with a null or a
@@ -87,7 +89,7 @@ def pack_documents(
         F.col("text").cast("string"),
         F.lit(position).cast("bigint").alias("position"),
     )
-    streams = texts.coalesce(max(math.ceil(docs.count() / _STREAM_DOCUMENTS), 1))
+    streams = texts.coalesce(_stream_count(docs.count())) if position is None else _in_ranges(texts)
     numbered = streams.withColumn("stream", F.spark_partition_id())
     return numbered.mapInArrow(pack, from_arrow_schema(_PIECES))
 
@@ -112,6 +114,21 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _stream_count(rows: int) -> int:
+    return max(math.ceil(rows / _STREAM_DOCUMENTS), 1)
+
+
+def _in_ranges(texts: DataFrame) -> DataFrame:
+    """One sorted partition per range of ``position``. Unlike sampled ranges, reruns agree."""
+    rows, lowest, highest = texts.agg(F.count("*"), F.min("position"), F.max("position")).first()
+    count = _stream_count(rows)
+    if lowest is None:
+        return texts.coalesce(count)
+    stream = F.expr(f"(position - {lowest}) div {(highest - lowest) // count + 1}")
+    ranges = texts.repartitionById(count, F.zeroifnull(stream).cast("int"))
+    return ranges.sortWithinPartitions("position", "doc_id", "text")
+
+
 def _cut(doc: dict, ids: bytes, capacity: int) -> Iterator[dict]:
     width = ID_TYPE.itemsize
     for piece, start in enumerate(range(0, len(ids) // width, capacity)):

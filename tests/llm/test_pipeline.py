@@ -3,7 +3,10 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from pathspan.llm import packing
 from pathspan.llm.queries import read_table
 from pathspan.sources.inputs import input_path
 from pathspan.workspace import stored
@@ -43,6 +46,18 @@ def test_stages_drop_mask_repeat_and_pack(spark, folder):
     assert min(piece.position for piece in results[4]) == 0
 
 
+@pytest.mark.parametrize(("files", "is_stored"), [(1, True), (7, True), (3, False)])
+def test_rows_keep_their_place_and_are_packed_with_neighbours(spark, monkeypatch, files, is_stored):
+    monkeypatch.setattr(packing, "_STREAM_DOCUMENTS", 50)
+    ids = spark.range(0, 200, numPartitions=files)
+    docs = ids.selectExpr("id AS doc_id", "repeat('ka lo ', int(id * 37 % 90)) AS text")
+    mix = stored(docs, "mix") if is_stored else docs
+    pieces = corpus_pipeline.pack_sequences(spark, mix, "").collect()
+    assert sorted((p.position, p.doc_id) for p in pieces) == [(n, n) for n in range(200)]
+    ranges = {(p.sequence_id, p.position // 50) for p in pieces}
+    assert len(ranges) == len({p.sequence_id for p in pieces}) < 50
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, folder):
     write_corpus(spark, folder, [], [])
     corpus_pipeline.main([folder, f"{folder}/out"])
