@@ -58,17 +58,17 @@ class SecretModel:
     min_length: int = 16
     min_log_ratio: float = 8.0
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: Column, whole_matches: bool = False) -> Column:
         """A whole text's ``(kind, start, end)`` in code points, by start and then as in ``KINDS``.
 
         Matches of one pattern do not overlap. A random token is listed unless one of them covers
-        it.
+        it. An assignment's span is its value, or with ``whole_matches`` starts at its keyword.
         """
 
         @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
         def secret_spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in text_chunks(batches):
-                yield pa.array(self._scan(texts), _SPANS)
+                yield pa.array(self._scan(texts, whole_matches), _SPANS)
 
         return secret_spans(text.cast("string"))
 
@@ -85,14 +85,16 @@ class SecretModel:
         # Only the texts that change are sent back.
         return F.coalesce(masked(text.cast("string")), text)
 
-    def _scan(self, texts: pa.Array) -> list[list[Span]]:
+    def _scan(self, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
         spans = [[] for _ in range(len(texts))]
         for kind, (pattern, least) in PATTERNS.items():
             # Arrow finds the few texts that match much faster than ``re`` finds the places.
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-                matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-                places = (match.span(match.re.groups) for match in matches)
-                spans[row] += [(kind, start, end) for start, end in places if end - start >= least]
+                spans[row] += [
+                    (kind, *match.span(0 if whole_matches else match.re.groups))
+                    for match in re.finditer(pattern, texts[row].as_py(), re.ASCII)
+                    if len(match[match.re.groups]) >= least
+                ]
         for row, start, end in self._random_tokens(texts):
             spans[row].append((RANDOM, start, end))
         return [list(_uncovered(sorted(found, key=lambda span: span[1]))) for found in spans]
@@ -181,12 +183,13 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     return runs.select(F.inline(F.array(sample(identifiers, False), sample(keys, True))))
 
 
-def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: SecretModel, whole_matches: bool = False) -> DataFrame:
     """Per row, repeated or not: ``doc_id`` and the ``spans`` of its whole text.
 
-    A null or empty text has none. Further columns are ignored, and no rows give no rows.
+    A null or empty text has none. Further columns are ignored, and no rows give no rows. With
+    ``whole_matches`` an assignment's span takes in its keyword, not just the secret value.
     """
-    return docs.select("doc_id", model.spans(F.col("text")).alias("spans"))
+    return docs.select("doc_id", model.spans(F.col("text"), whole_matches).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]") -> DataFrame:

@@ -11,6 +11,7 @@ from pathspan.llm.__main__ import main
 from pathspan.plain_sql import plain_sql
 from pathspan.sources.inputs import input_path
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.llm.corpus import documents
 from tests.test_recovery import losing_the_executor
 
 
@@ -40,7 +41,7 @@ def test_secret_findings_are_the_plain_matches_and_little_else(spark, medium_dir
     for row in queries.secret_findings(spark, medium_dir).collect():
         text = texts.pop(row.doc_id)
         base = sorted(
-            (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, least) in enumerate(kinds)
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least
@@ -52,6 +53,17 @@ def test_secret_findings_are_the_plain_matches_and_little_else(spark, medium_dir
     assert not texts
 
 
+def test_an_assignment_is_reported_from_its_keyword(spark, folder):
+    # These credentials are made up for the test.
+    texts = ["é passwd=" + "0a" * 8, "password = abcdefghijk", None]
+    documents(spark, texts).write.parquet(input_path(folder, "documents"))
+    rows = sorted(queries.secret_findings(spark, folder).collect())
+    listed = ["assign:2:25,hex:9:25", "", ""]
+    assert [row.spans for row in rows] == listed
+    assert [row.base_sha256 for row in rows] == [sha256(s.encode()).hexdigest() for s in listed]
+    assert [row[1:4] for row in rows] == [(1, 0, 1), (0, 0, 0), (0, 0, 0)]
+
+
 def test_a_job_runs_from_the_command_line(spark, small_dir, folder):
     main(["fingerprints", small_dir, f"{folder}/out"])
     documents = pq.read_table(input_path(small_dir, "documents"))
