@@ -1,6 +1,6 @@
 """The shapes of conversion paths: common routes, lengths, steps and sources that go together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathspan.functions.paths import collapse_runs, is_direct, join_nodes, node_count
@@ -54,21 +54,27 @@ def path_length_profile(paths: DataFrame) -> DataFrame:
 def path_steps(paths: DataFrame, field: str, keep_direct: bool = False) -> DataFrame:
     """One row per step ``from_node`` to ``to_node`` along one field of each kept path's touches.
 
-    The first step comes from null, the start, and the last goes to null, the conversion.
+    The first step comes from null, the start, and the last goes to null, the conversion. Of a
+    path's equal steps all but one are marked ``is_repeat``. That is settled within the path's own
+    row, so counting paths per step takes no memory per path.
     """
     ends = F.array_append(F.col(f"touches.{field}"), F.lit(None))
     nodes = kept_path_facts(paths, ends.alias("nodes"), keep_direct=keep_direct)
-    steps = nodes.select("*", F.posexplode_outer("nodes").alias("position", "to_node"))
-    from_node = F.get("nodes", F.col("position") - 1)
-    return steps.select(*PATH_KEY, from_node.alias("from_node"), "to_node")
+
+    def step(node: Column, position: Column) -> Column:
+        return F.struct(F.get("nodes", position - 1).alias("from_node"), node.alias("to_node"))
+
+    lined = nodes.select(*PATH_KEY, F.sort_array(F.transform("nodes", step)).alias("steps"))
+    each = lined.select("*", F.posexplode_outer("steps").alias("place", "step"))
+    is_repeat = F.col("step").eqNullSafe(F.get("steps", F.col("place") - 1))
+    return each.select(*PATH_KEY, "step.*", is_repeat.alias("is_repeat"))
 
 
 def source_transitions(paths: DataFrame) -> DataFrame:
     """How often converting visitors go from one source to the next, and how likely that is."""
-    step = ["from_node", "to_node"]
-    per_path = path_steps(paths, "source", keep_direct=True).groupBy(*PATH_KEY, *step)
-    counts = per_path.count().groupBy(*step)
-    steps = checkpoint(counts.agg(F.sum("count").alias("n_steps"), F.count("*").alias("n_paths")))
+    alike = path_steps(paths, "source", keep_direct=True).groupBy("from_node", "to_node")
+    n_paths = F.count_if(~F.col("is_repeat"))
+    steps = checkpoint(alike.agg(F.count("*").alias("n_steps"), n_paths.alias("n_paths")))
     kind = F.when(F.isnull("from_node"), "start").when(F.isnull("to_node"), "conversion")
     return with_group_totals(steps, ["from_node"], leaving=F.sum("n_steps")).select(
         kind.otherwise("next").alias("step_kind"),
