@@ -1,9 +1,20 @@
 """Listing folders and keeping small text files on whatever file system a path names."""
 
 import uuid
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pathspan.operators.skew import task_count
+from pathspan.workspace import stored
+
+_NAMES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 8 << 20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -39,6 +50,73 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return scan.sparkSession.createDataFrame(uris, "uri string")
 
 
+def arrow_uri(spark: SparkSession, folder: str) -> str | None:
+    """The URI by which Arrow opens ``folder``; ``None`` if that is left to Spark's own readers."""
+    system, location = _locate(spark, folder)
+    uri = system.makeQualified(location).toUri().toASCIIString()
+    try:
+        arrow_system, root = FileSystem.from_uri(uri)
+        return uri if arrow_system.get_file_info(root).type == FileType.Directory else None
+    except (pa.ArrowException, OSError):
+        return None
+
+
+def walk_files(spark: SparkSession, uri: str, suffix: str) -> DataFrame:
+    """The ``path`` of each file below an ``arrow_uri`` that ends in ``suffix`` and is not hidden.
+
+    Spark's readers keep every file's status in one process. Here tasks list the folders, level by
+    level, into stored tables, so none holds more than one folder's names.
+    """
+
+    def is_wanted(entry: FileInfo) -> bool:
+        name = entry.base_name
+        is_hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
+        is_match = entry.is_file and name.endswith(suffix)
+        return not is_hidden and (is_match or entry.type == FileType.Directory)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = FileSystem.from_uri(uri)
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        entries = (entry for path in paths for entry in system.get_file_info(FileSelector(path)))
+        wanted = filter(is_wanted, entries)
+        while lot := list(islice(wanted, _NAMES_PER_BATCH)):
+            names, kinds = [entry.path for entry in lot], [entry.is_file for entry in lot]
+            yield pa.record_batch({"path": names, "is_file": kinds})
+
+    _, root = FileSystem.from_uri(uri)
+    folders, levels = spark.range(1).select(F.lit(root).alias("path")), []
+    while count := folders.count():
+        dealt = folders.repartition(min(count, task_count(spark)), "path")
+        level = stored(dealt.mapInArrow(list_folders, "path string, is_file boolean"), "listing")
+        levels.append(level.filter("is_file").select("path"))
+        folders = level.filter("NOT is_file").select("path")
+    return reduce(DataFrame.union, levels)
+
+
+def file_content(uri: str, path: Column) -> Column:
+    """The bytes of the file at a ``path`` that ``walk_files`` found below ``uri``; null if empty.
+
+    Only the rows that pass the filters on other columns are read, and none if it goes unused.
+    """
+
+    @F.arrow_udf("binary")
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, _ = FileSystem.from_uri(uri)
+        for paths in batches:
+            contents, size = [], 0
+            for name in paths.to_pylist():
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.array(contents, pa.binary())
+                    contents, size = [], 0
+                with system.open_input_file(name) as file:
+                    content = file.read()
+                contents.append(content or None)
+                size += len(content)
+            yield pa.array(contents, pa.binary())
+
+    return read_files(path)
+
+
 def is_small_file(spark: SparkSession, path: str, limit: int) -> bool:
     """Whether ``path`` is a single file of fewer than ``limit`` bytes."""
     system, location = _locate(spark, path)

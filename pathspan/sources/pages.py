@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from pathspan.functions.paths import NODE_LISTS, node_count
-from pathspan.operators.skew import HotKeys, find_hot_keys, null_safe_join
+from pathspan.operators.skew import HotKeys, find_hot_keys, null_safe_join, task_count
 from pathspan.schemas import LONG, MONEY, REPORT_PAGES, REPORT_ROW, TEXT, record
-from pathspan.sources.files import is_small_file, listed_files
+from pathspan.sources.files import arrow_uri, file_content, is_small_file, listed_files, walk_files
 from pathspan.sources.inputs import is_parquet
+from pathspan.workspace import stored
 
 VIEW_DAY = ("view_id", "ga_date")
 FETCH = (*VIEW_DAY, "fetched_at")
@@ -23,8 +24,6 @@ PARSED_PAGES = record(
 )
 
 _SPLIT_BYTES = 4 << 20
-_PAGE_FILES = """path string, modificationTime timestamp, length bigint, content binary,
-    ga_date date, view_id string, fetched_at timestamp_ntz"""
 
 _CELL = record(conversionPathValue=ArrayType(record(nodeValue=TEXT)), primitiveValue=TEXT)
 _BODY = record(
@@ -46,8 +45,10 @@ _STRICT_JSON = {
 def read_report_pages(spark: SparkSession, path: str) -> DataFrame:
     """Saved pages, one row each, from a Parquet table or from a folder of JSON files.
 
-    The files lie in ``ga_date=…/view_id=…/fetched_at=…/<page id>.json``, so a filter on days or
-    views skips whole folders. An empty file is a page without a body.
+    The files lie in ``ga_date=…/view_id=…/fetched_at=…/<page id>.json``. To save folders, any of
+    those keys may lead the file's name instead, as in ``fetched_at=…,<page id>.json``. Tasks list
+    and read the files, and a filter on days or views leaves the others unread. An empty file is a
+    page without a body.
     """
     if is_parquet(path):
         pages = spark.read.schema(REPORT_PAGES).parquet(path)
@@ -55,24 +56,39 @@ def read_report_pages(spark: SparkSession, path: str) -> DataFrame:
         # Bodies compress so well that a file too small to split is still slow to parse on one core.
         idles_cores = is_small_file(spark, path, cores * _SPLIT_BYTES)
         return pages.repartition(cores, "page_id") if idles_cores else pages
-    files = spark.read.load(path, "binaryFile", _PAGE_FILES, pathGlobFilter="*.json")
+    uri = arrow_uri(spark, path)
+    if uri is None:
+        return _scan_page_files(spark, path)
+    keyed = walk_files(spark, uri, ".json").select(*_page_keys(F.col("path")), "path")
+    files = stored(keyed, "page-files").repartition(task_count(spark), "path")
+    return files.withColumn("body", file_content(uri, F.col("path")).cast("string")).drop("path")
+
+
+def _scan_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """The pages at a glob, or on a file system that Arrow cannot open. Spark holds the listing."""
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
     body = F.col("content").cast("string").alias("body")
-    filled = files.select(_page_id("path"), *FETCH, body)
-    listed = listed_files(files).select(_page_id("uri"), *map(_folder_value, FETCH))
+    filled = files.select(*_page_keys(_unescaped(F.col("_metadata.file_path"))), body)
+    listed = listed_files(files).select(*_page_keys(_unescaped(F.col("uri"))))
     empty = null_safe_join(listed, filled.drop("body"), listed.columns, "left_anti")
     return filled.unionByName(empty, allowMissingColumns=True)
 
 
-def _page_id(path: str) -> Column:
-    return F.regexp_extract(path, r"([0-9]+)\.json$", 1).try_cast("bigint").alias("page_id")
+def _page_keys(path: Column) -> list[Column]:
+    """The ``page_id`` and the fetch that a file's path spells out."""
+
+    def key(name: str) -> Column:
+        in_name = F.regexp_extract(path, f"[/,]{name}=([^/,]*),[^/]*$", 1)
+        in_folder = F.regexp_extract(path, f"^.*/{name}=([^/]*)/", 1)
+        value = _unescaped(F.coalesce(F.nullif(in_name, F.lit("")), in_folder))
+        return value.cast(REPORT_PAGES[name].dataType).alias(name)
+
+    page_id = F.regexp_extract(path, r"([0-9]+)\.json$", 1).try_cast("bigint")
+    return [page_id.alias("page_id"), *map(key, FETCH)]
 
 
-def _folder_value(name: str) -> Column:
-    """The value of ``name=…`` in a file's ``uri``, which is escaped as a folder and as a URI."""
-    value = F.regexp_extract("uri", f".*/{name}=([^/]*)/", 1)
-    for _ in range(2):
-        value = F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)
-    return value.cast(REPORT_PAGES[name].dataType).alias(name)
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def next_start_index(link: Column | str) -> Column:

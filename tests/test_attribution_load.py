@@ -13,7 +13,8 @@ from pathspan.plans.attribution.backfill import backfill_attribution
 from pathspan.plans.attribution.load import attribution_table, load_attribution
 from pathspan.plans.attribution.refetch import merge_fetches, view_credit_table
 from pathspan.plans.attribution.repair import repair_attribution
-from pathspan.sources.pages import flatten_pages, next_start_index, parse_pages
+from pathspan.sources import files
+from pathspan.sources.pages import flatten_pages, next_start_index, parse_pages, read_report_pages
 from pathspan.sources.sites import read_site_list
 from tests.rows import DAY, FETCHED, arrow_table, body, frame, page, path
 
@@ -61,6 +62,39 @@ def test_load_from_a_text_file_and_json_files(spark, saved, folder):
     assert attribution_table(spark, folder).folders()[:-1] == earlier
 
 
+def test_page_files_stay_out_of_the_sessions_file_index(spark, saved):
+    pages = read_report_pages(spark, saved[1])
+    assert sorted(row.page_id for row in pages.collect()) == list(range(1, 11))
+    assert not [name for name in pages.inputFiles() if name.endswith(".json")]
+
+
+@pytest.mark.parametrize("place", ["saved pagés", "saved*"])
+def test_page_keys_come_from_folders_or_file_names(spark, tmp_path, monkeypatch, configure, place):
+    monkeypatch.setattr(files, "_BYTES_PER_BATCH", 1)
+    configure("spark.sql.shuffle.partitions", 1)
+    day, fetch = f"ga_date={DAY}", f"fetched_at={quote(str(FETCHED))}"
+    texts = {
+        f"{day}/view_id=a,b/{fetch}/1.json": "é\n",
+        f"7/view_id=007/{day},{fetch},2.json": "",
+        f"view_id=%2541+%2F%2C,{day},{fetch},3.json": "{}",
+        f"_drafts/view_id=1,{day},{fetch},4.json": "{}",
+        f"{day}/notes.txt": "no page",
+    }
+    for name, text in texts.items():
+        file = tmp_path / "saved pagés" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(text.encode())
+    assert sorted(read_report_pages(spark, f"{tmp_path}/{place}").collect()) == [
+        (1, "a,b", DAY, FETCHED, "é\n"),
+        (2, "007", DAY, FETCHED, None),
+        (3, "%41+/,", DAY, FETCHED, "{}"),
+    ]
+
+
+def test_a_folder_without_files_has_no_pages(spark, folder):
+    assert read_report_pages(spark, folder).collect() == []
+
+
 def test_backfill_resumes_without_losing_or_repeating_a_day(spark, saved, folder):
     def stop_on_last_day(days):
         if DAYS[2] in days:
