@@ -7,6 +7,7 @@ far demands its middle word. Sorting by that ``position`` gives a stream that fo
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,39 @@ from pathspan.operators.skew import find_hot_keys, null_safe_join
 from pathspan.workspace import stored
 
 
+@dataclass(frozen=True)
+class Mix:
+    """A ``plan`` with one row per input row, and the training ``stream`` that it gives.
+
+    The stream has the whole ``document`` each time that it is taken, with the ``position`` at which
+    it is due and its ``place`` among those of all sources, from 1 and without gaps.
+    """
+
+    plan: DataFrame
+    stream: DataFrame
+
+    def documents(self) -> DataFrame:
+        """The stream's documents in training order, with their own columns."""
+        return self.stream.orderBy("place").select("document.*")
+
+    def usage(self) -> DataFrame:
+        """The columns of ``plan_mix`` as the stream bears them out, and each row's ``places``."""
+        used = self.stream.groupBy("row").agg(
+            F.sum(_size(F.col("document.text"))).alias("taken"),
+            F.sort_array(F.collect_list(F.struct("place", "position"))).alias("turns"),
+        )
+        return (
+            self.plan.drop("taken", "positions")
+            .join(used, "row", "left")
+            .select(
+                *("doc_id", "size", "source_size", "target"),
+                F.zeroifnull("taken").alias("taken"),
+                F.coalesce("turns.position", F.array()).alias("positions"),
+                F.coalesce("turns.place", F.array()).alias("places"),
+            )
+        )
+
+
 def schedules_in_turn(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
     """Deal ``schedules``, over and over, to the sources by code point, a null source last."""
     sources = docs.select(F.col("source").cast("string")).distinct()
@@ -41,23 +75,34 @@ def plan_mix(
     schedule has no weight. Repeated rows and null ids count like any row. The order within a source
     is a hash of id and text, so reruns agree. Further columns are ignored; no rows give no rows.
     """
-    return _plan(docs, F.lit(0), schedules, share, max_epochs).drop("row_key")
+    return _plan(docs, F.lit(0), schedules, share, max_epochs).drop("row", "row_key")
 
 
 def mix_sources(
     docs: DataFrame, schedules: DataFrame, share: float = 1.0, max_epochs: int = 3
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, as often and in the order ``plan_mix`` says."""
+    return build_mix(docs, schedules, share, max_epochs).documents()
+
+
+def build_mix(
+    docs: DataFrame, schedules: DataFrame, share: float = 1.0, max_epochs: int = 3
+) -> Mix:
+    """Plan the mix as ``plan_mix`` does, and interleave what it takes into one training stream."""
     # Rows are packed into one column, so that none of their names can clash with those of the plan.
     cells = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns]
     content = F.xxhash64(*[F.xxhash64(cell.cast("string")) for cell in cells])
     row_key = F.concat_ws(":", F.col("doc_id").cast("string"), content)
     plan = _plan(docs, row_key, schedules, share, max_epochs)
-    due = plan.select("row_key", F.explode("positions").alias("position"))
-    rows = docs.select(row_key.alias("row_key"), F.struct(*cells).alias("row"))
+    due = stored(plan.select("row", "row_key", F.explode("positions").alias("position")), "due")
+    ordered = with_row_number(due, ["position", "row_key", "row"], "place")
+    rows = docs.select(row_key.alias("row_key"), F.struct(*cells).alias("document"))
     # Of identical rows only one is shuffled, and it is taken at the positions of them all.
-    taken = rows.dropDuplicates(["row_key"]).join(due, "row_key")
-    return taken.orderBy("position", "row_key").select("row.*")
+    return Mix(plan, rows.dropDuplicates(["row_key"]).join(ordered, "row_key"))
+
+
+def _size(text: Column) -> Column:
+    return F.zeroifnull(F.regexp_count(text.cast("string"), F.lit(WORD_PATTERN))).cast("bigint")
 
 
 def _plan(
@@ -70,7 +115,7 @@ def _plan(
         "doc_id",
         F.col("source").cast("string"),
         row_key.alias("row_key"),
-        F.zeroifnull(F.regexp_count(text, F.lit(WORD_PATTERN))).cast("bigint").alias("size"),
+        _size(text).alias("size"),
         F.xxhash64("doc_id", text).alias("draw"),
         F.monotonically_increasing_id().alias("row"),
     )
@@ -104,7 +149,7 @@ def _plan(
         *("doc_id", "size", "source_size", "target"),
         (size * times).alias("taken"),
         positions.alias("positions"),
-        "row_key",
+        *("row", "row_key"),
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from pathspan.llm import queries
 from pathspan.llm.__main__ import main
+from pathspan.llm.curriculum import mix_sources, plan_mix, schedules_in_turn
 from pathspan.plain_sql import plain_sql
 from pathspan.sources.inputs import input_path
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -34,6 +35,19 @@ def test_the_mix_meets_its_targets_and_is_the_same_after_lost_work(spark, medium
     assert_same_rows(again, mix.collect())
 
 
+def test_the_mix_reports_the_training_stream_in_its_order(spark, small_dir):
+    docs = queries.read_table(spark, small_dir, "documents")
+    schedules = schedules_in_turn(docs, queries.SOURCE_SCHEDULES)
+    stream = mix_sources(docs, schedules).collect()
+    rows = queries.source_mix(spark, small_dir).collect()
+    placed = sorted((place, row.doc_id) for row in rows for place in row.places)
+    assert placed == list(enumerate((row.doc_id for row in stream), 1))
+    moments = [at for _, at in sorted(t for row in rows for t in zip(row.places, row.positions))]
+    assert moments == sorted(moments)
+    planned = plan_mix(docs, schedules).collect()
+    assert sorted(row[:-1] for row in rows) == sorted(map(tuple, planned))
+
+
 def test_secret_findings_are_the_plain_matches_and_little_else(spark, medium_dir):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     kinds = [("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
