@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathspan.functions.dates import Period
@@ -79,9 +79,11 @@ def _placed_days(
     as_of: datetime,
     strict: bool,
     place: Callable[[DataFrame, HotKeys], DataFrame],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The hold days, made in the tasks to which ``place`` has sent their ranges."""
-    hot = hot_expansions(stay_ranges(stays, as_of), segments)
+    if hot is None:
+        hot = hot_expansions(stay_ranges(stays, as_of), segments)
     ranges = _hold_ranges(stays, segments, as_of, hot, strict)
     if hot:
         ranges = split_ranges(ranges, "month")
@@ -92,13 +94,22 @@ def _placed_days(
 def eligible_hold_days(
     stays: DataFrame, segments: DataFrame, as_of: datetime, strict: bool = False
 ) -> DataFrame:
-    """The rows of the hold-day table."""
+    """The rows of the hold-day table.
+
+    Only hot bookings pay for the shuffles that spread them. All other stays are shuffled once.
+    """
 
     def deal_out(ranges: DataFrame, hot: HotKeys) -> DataFrame:
         tasks = task_count(ranges.sparkSession)
         return ranges.repartition(tasks, "booking_number", hot.slice_of(ranges)) if hot else ranges
 
-    return _placed_days(stays, segments, as_of, strict, deal_out).select(*HOLD_DAYS.names)
+    def days_of(bookings: Column, hot: HotKeys) -> DataFrame:
+        extracts = stays.filter(bookings), segments.filter(bookings)
+        return _placed_days(*extracts, as_of, strict, deal_out, hot).select(*HOLD_DAYS.names)
+
+    hot = hot_expansions(stay_ranges(stays, as_of), segments)
+    ordinary = days_of(~hot.matches(), HotKeys(hot.columns, {}))
+    return ordinary.union(days_of(hot.matches(), hot)) if hot else ordinary
 
 
 def hold_day_table(spark: SparkSession, folder: str) -> Table:

@@ -1,5 +1,6 @@
 """The scheduled custody run, which replaces the two tables that outside report tools read."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,14 +38,30 @@ def publish_custody_tables(
 def published_counts(spark: SparkSession, destination: str) -> DataFrame:
     """Control totals by court of both tables, read as plain Parquet just as a report tool does."""
 
-    def counts(name: str, court: str) -> DataFrame:
-        rows = spark.read.parquet(f"{destination}/{name}")
-        alike = rows.groupBy(*rows.columns).count()
+    def counts(name: str, court: str, tally: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        alike = tally(spark.read.parquet(f"{destination}/{name}"))
         courts = alike.groupBy(F.lit(name).alias("table_name"), code_label(court).alias("court"))
         return courts.agg(
             F.sum("count").alias("n_rows"),
-            F.count("*").alias("distinct_rows"),
+            F.sum("distinct").alias("distinct_rows"),
             F.count_distinct("inmate_number").alias("inmates"),
         )
 
-    return counts("hold_days", "court_code").union(counts("qualifying_roster", "court"))
+    hold_days = counts("hold_days", "court_code", _tally_days)
+    return hold_days.union(counts("qualifying_roster", "court", _tally_rows))
+
+
+def _tally_rows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).count().withColumn("distinct", F.lit(1))
+
+
+def _tally_days(rows: DataFrame) -> DataFrame:
+    """The ``count`` of all and of ``distinct`` rows, per stay and block of 64 days.
+
+    Rows that differ only in their day become bits of one number before the shuffle, which so
+    carries a stay's columns once per block instead of once per day. Null days have their own block.
+    """
+    stay, day = [name for name in rows.columns if name != "booking_day"], F.unix_date("booking_day")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.zeroifnull(day).bitwiseAND(63))
+    blocks = rows.groupBy(*stay, F.shiftright(day, 6).alias("block"))
+    return blocks.agg(F.count("*").alias("count"), F.bit_count(F.bit_or(bit)).alias("distinct"))
